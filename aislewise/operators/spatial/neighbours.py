@@ -30,7 +30,7 @@ _MATCH = "struct<rank: double, id: bigint, value: double>"
 class Nearest:
     """A search for the ``k`` nearest members by Euclidean distance. Subclasses search by other measures.
 
-    ``radius`` leaves out members beyond it. A query that finds any ``k`` members within ``good_enough`` stops
+    ``radius`` leaves out members beyond it. A query that finds any ``k`` members nearer than ``good_enough`` stops
     looking for nearer ones. With ``slack`` above 0 the search skips cells that could improve little: the k-th
     distance found is then at most ``1 + slack`` times the true one.
     """
@@ -140,7 +140,7 @@ def _best_matches(
 
 
 def _cells_to_visit(search: Nearest, cells: CellMap, queries: pa.Table, ceiling: np.ndarray) -> pa.ListArray:
-    open_rows = np.flatnonzero(ceiling > search.good_enough)
+    open_rows = np.flatnonzero(ceiling >= search.good_enough)
     searching = queries.take(open_rows)
     reach = (ceiling[open_rows, None] + TIE_WIDTH) / (1 + search.slack)
     rows, to_visit = arrays.true_entries(

@@ -24,7 +24,7 @@ def load_customer_files(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Load the branches' customer files into a typed table, quarantining bad lines and listing refused files."""
     outputs = Outputs(spark, output_dir, "load_customer_files")
     inbox = outputs.path("inbox")
-    csv_files.lay_out_files(read_table(spark, data_dir, "customer_csv"), inbox, "overwrite")
+    csv_files.lay_out_files(read_table(spark, data_dir, "customer_csv"), inbox)
     loaded = csv_files.load_lines(csv_files.read_lines(spark.read, inbox, csv_files.RECORD_END), CUSTOMER_RECORD)
     return run_together(
         spark,
@@ -47,7 +47,7 @@ def load_basket_files(
     due = delivery_number(files, "start", deliveries)
     for delivery in range(deliveries):
         delivered = lookup_join(lines, files.where(due == delivery), "file_name", "left_semi")
-        deliver = partial(csv_files.lay_out_files, delivered, inbox, "append")
+        deliver = partial(csv_files.lay_out_files, delivered, f"{inbox}/delivery-{delivery}")
         outputs.stage(f"delivery-{delivery}", {"data_dir": data_dir}, deliver)
         loaded = load_new_files(inbox, BASKET_RECORD, outputs, csv_files.RECORD_END)
     return loaded.rows

@@ -15,7 +15,6 @@ from aislewise.operators.scaling import MinMaxScaler
 from aislewise.plans import views
 from aislewise.plans.mining import MIN_CONFIDENCE, MIN_SUPPORT
 from aislewise.schema import TABLES
-from aislewise.session import run_together
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.tables import read_table
 from aislewise.streaming import customers, feeds, invoices

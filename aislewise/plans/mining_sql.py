@@ -2,28 +2,27 @@
 
 from aislewise.plans import views_sql as views
 
-_ALL_BASKETS = f"select row_number() over () as basket, 0 as segment, list_distinct(goods) as items from ({views.BASKETS})"
+ALL_BASKETS = f"select row_number() over () as basket, 0 as segment, list_distinct(goods) as items from ({views.BASKETS})"
 _CATEGORIES = "select product_name as item, min(category) as category from product_mapping group by all"
 _CONFIDENT = "5 * both_count >= 3 * antecedent_count"
 
 
-def _itemsets(baskets: str, one_in: int) -> str:
+def itemsets(baskets: str, one_in: int) -> str:
     """The itemsets that at least one in so many of a segment's baskets hold, grown item by item."""
     return f"""
-        with recursive mined as materialized (
-            select *, count(*) over (partition by segment) as total from ({baskets})
-        ), singles as materialized (
-            select segment, total, item, list(basket) as holders
-            from (select segment, total, basket, unnest(items) as item from mined)
-            group by all having {one_in} * count(*) >= total
+        with recursive holdings as materialized (
+            select * from (
+                select segment, total, basket, unnest(items) as item
+                from (select *, count(*) over (partition by segment) as total from ({baskets}))
+            ) qualify {one_in} * count(*) over (partition by segment, item) >= total
         ), grown as (
-            select segment, total, [item] as itemset, holders from singles
+            select segment, total, [item] as itemset, list(basket) as holders from holdings group by all
             union all
-            select * from (
-                select segment, grown.total, list_append(itemset, item),
-                       list_intersect(grown.holders, singles.holders) as shared
-                from grown join singles using (segment) where item > itemset[-1]
-            ) where {one_in} * len(shared) >= total
+            select segment, total, list_append(itemset, item), list(basket)
+            from (select itemset, itemset[-1] as last_item, unnest(holders) as basket from grown)
+            join holdings using (basket)
+            where item > last_item
+            group by segment, total, itemset, item having {one_in} * count(*) >= total
         )
         select segment, itemset, len(holders) as baskets, total from grown
     """
@@ -31,16 +30,19 @@ def _itemsets(baskets: str, one_in: int) -> str:
 
 def _rules(baskets: str, one_in: int) -> str:
     return f"""
-        with itemsets as materialized ({_itemsets(baskets, one_in)})
-        select whole.segment, a.itemset as antecedents, c.itemset as consequents,
+        with itemsets as materialized ({itemsets(baskets, one_in)}), splits as materialized (
+            select *, list_filter(itemset, lambda item, i: (mask >> (i - 1)) & 1 = 1) as antecedents,
+                   list_filter(itemset, lambda item, i: (mask >> (i - 1)) & 1 = 0) as consequents
+            from (select *, unnest(range(1, (1::bigint << len(itemset)) - 1)) as mask from itemsets)
+        )
+        select whole.segment, antecedents, consequents,
                a.baskets / a.total as antecedent_support, c.baskets / c.total as consequent_support,
                whole.baskets / whole.total as support, whole.baskets / a.baskets as confidence,
                confidence / consequent_support as lift,
                whole.baskets as both_count, a.baskets as antecedent_count, c.baskets as consequent_count, whole.total
-        from itemsets whole
-        join itemsets a on a.segment = whole.segment and list_has_all(whole.itemset, a.itemset)
-        join itemsets c on c.segment = whole.segment
-            and c.itemset = list_filter(whole.itemset, lambda item: not list_contains(a.itemset, item))
+        from splits whole
+        join itemsets a on a.segment = whole.segment and a.itemset = antecedents
+        join itemsets c on c.segment = whole.segment and c.itemset = consequents
     """
 
 
@@ -62,13 +64,13 @@ PREPARED_BASKETS = f"""
 SPARSE_MATRIX_ROWS = f"""
     with baskets as materialized ({views.SEGMENT_BASKETS})
     select segment, invoice_id, customer_id, len(vocabulary)::int as width,
-           list_sort(list_transform(items, lambda item: list_position(vocabulary, item))) as positions
+           list_sort(list_transform(items, lambda item: list_position(vocabulary, item) - 1)) as positions
     from baskets join (
         select segment, list_sort(list_distinct(flatten(list(items)))) as vocabulary from baskets group by segment
     ) using (segment)
 """
 
-FREQUENT_ITEMSETS = f"select itemset, baskets, baskets / total as support from ({_itemsets(_ALL_BASKETS, 5)})"
+FREQUENT_ITEMSETS = f"select itemset, baskets, baskets / total as support from ({itemsets(ALL_BASKETS, 5)})"
 
 RULES_WITH_ALL_MEASURES = f"""
     select antecedents, consequents, antecedent_support, consequent_support, support, confidence, lift,
@@ -78,12 +80,12 @@ RULES_WITH_ALL_MEASURES = f"""
            s / (a + c - s) as jaccard,
            if(c = 1, 0, (confidence - c) / (1 - c)) as certainty,
            (s / a + s / c) / 2 as kulczynski
-    from (select *, support as s, antecedent_support as a, consequent_support as c from ({_rules(_ALL_BASKETS, 5)}))
+    from (select *, support as s, antecedent_support as a, consequent_support as c from ({_rules(ALL_BASKETS, 5)}))
     where {_CONFIDENT}
 """
 
 RARE_RULES_BY_LIFT = f"""
-    select antecedents, consequents, support, confidence, lift from ({_rules(_ALL_BASKETS, 100)})
+    select antecedents, consequents, support, confidence, lift from ({_rules(ALL_BASKETS, 100)})
     where both_count * total >= 2 * antecedent_count * consequent_count
 """
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.functions.goods import format_goods
 from aislewise.functions.sql import quoted
+from aislewise.sources.storage import publish
 
 FORMATS = ("csv", "parquet")
 
@@ -30,9 +31,9 @@ def export_table(df: DataFrame, folder: str, name: str, file_format: str = "csv"
     if file_format == "csv":
         converted = {column: _csv_value(column, data_type) for column, data_type in df.dtypes}
         fields = df.withColumns({column: value for column, value in converted.items() if value is not None})
-        fields.write.mode("overwrite").options(**_CSV_DIALECT, emptyValue="").csv(path)
+        publish(df.sparkSession, path, fields.write.options(**_CSV_DIALECT, emptyValue="").csv)
     else:
-        df.write.mode("overwrite").parquet(path)
+        publish(df.sparkSession, path, df.write.parquet)
     return path
 
 
@@ -50,6 +51,8 @@ def read_export(
 def _export_path(folder: str, name: str, file_format: str) -> str:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown export format {file_format!r}; choose one of {', '.join(FORMATS)}")
+    if not name or "/" in name:
+        raise ValueError(f"The name of an export must be a plain file name, not {name!r}")
     return f"{folder}/{name}.{file_format}"
 
 

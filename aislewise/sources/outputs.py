@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.functions.sql import quoted
 from aislewise.sources.export import export_table, read_export
-from aislewise.sources.storage import SharedPath, new_folder
+from aislewise.sources.storage import SharedPath, new_folder, publish
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +34,8 @@ class Outputs:
         return Outputs(self.spark, self.path(name), name)
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        publish(self.spark, self.path(name), writer.parquet)
 
     def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return its stored rows, so that later steps do not compute them again."""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +47,24 @@ def snapshot(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Make ``path`` hold what ``write`` puts into a new folder, without destroying what it held before.
+
+    A replacement is written in full before it takes the path, so a failed run leaves the earlier output as it was.
+    That output is then kept in the folder ``_replaced`` beside it, which Spark's readers skip.
+    """
+    if not SharedPath(spark, path).exists():
+        write(path)
+        return
+    folder, name = posixpath.split(path.rstrip("/"))
+    version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged = posixpath.join(folder, "_staged", version)
+    write(staged)
+    SharedPath(spark, path).move_to(posixpath.join(folder, "_replaced", version))
+    SharedPath(spark, staged).move_to(path)
+    spark.catalog.refreshByPath(path)
+
+
 class SharedPath:
     """A small file or a folder on any file system that Spark can write to."""
 
@@ -63,6 +84,12 @@ class SharedPath:
         """The names of a folder's entries; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
+    def move_to(self, path: str) -> None:
+        target = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Could not move {self._path} to {path}")
+
     def write_text(self, content: str) -> None:
         stream = self._files.create(self._path, True)
         try:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aislewise.sources.storage import SharedPath
+from aislewise.sources.storage import SharedPath, publish
 
 _PARTIAL, _COMPLETE = "partial", "complete"
 
@@ -43,7 +43,7 @@ class BatchTable:
         rows, pieces, kind = rows.select(*self._schema.names), self._pieces(finished), _PARTIAL
         if self._fold and len(pieces) >= self._max_pieces:
             rows, kind = self._fold(rows.union(self.read_batches(*pieces))), _COMPLETE
-        rows.write.mode("overwrite").parquet(self._folder(batch))
+        publish(self._spark, self._folder(batch), rows.write.parquet)
         SharedPath(self._spark, f"{self._path}/_finished/{batch}.{kind}").write_text("")
 
     def read(self) -> DataFrame:

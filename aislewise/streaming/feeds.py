@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.functions.sql import number
-from aislewise.sources.storage import materialize
+from aislewise.sources.storage import materialize, publish
 
 
 def delivery_number(table: DataFrame, arrival: str, deliveries: int) -> Column:
@@ -25,7 +25,7 @@ def delivery_number(table: DataFrame, arrival: str, deliveries: int) -> Column:
 def land(table: DataFrame, folder: str, arrival: str, deliveries: int) -> None:
     """Write a recorded feed as files by delivery, to be read again as a stream."""
     delivered = table.withColumn("delivery", delivery_number(table, arrival, deliveries))
-    delivered.write.mode("overwrite").partitionBy("delivery").parquet(folder)
+    publish(table.sparkSession, folder, delivered.write.partitionBy("delivery").parquet)
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, batches: int) -> DataFrame:

@@ -30,11 +30,17 @@ def sql_frame(data_dir: str, query: str) -> pd.DataFrame:
     return run_sql(data_dir, query).to_pandas().set_index("customer_id").sort_index()
 
 
-def frame(df, key: str = "customer_id") -> pd.DataFrame:
+def frame(df, key: str | list[str] = "customer_id") -> pd.DataFrame:
     """A Spark result indexed and ordered by its key."""
     return df.toArrow().to_pandas().set_index(key).sort_index()
 
 
+def read_csv_parts(folder: str | Path) -> pd.DataFrame:
+    """An export as a tool other than Spark reads it, indexed and ordered by customer."""
+    parts = [pd.read_csv(part) for part in sorted(Path(folder).glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)]).set_index("customer_id").sort_index()
+
+
 @cache
 def spending_matrix(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
     """The customers' ids in ascending order, and their spending points."""
