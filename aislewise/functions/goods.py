@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the call stack, however long a list is.
 _ITEM = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
 _LIST = rf"(?s)\A *+\[ *+(?:{_ITEM}(?: *+, *+{_ITEM})*+)? *+\] *+\z"
-_ITEM_WITHOUT_ESCAPES = r"""['"]((?<=')[^']*+|[^"]*+)['"]"""
+# A well-formed list without backslashes is also JSON of this dialect, whose parser is faster than a pattern.
+_JSON_DIALECT = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
 
 
 def is_well_formed(list_text: Column) -> Column:
@@ -23,7 +24,7 @@ def is_well_formed(list_text: Column) -> Column:
 
 def parse_goods(list_text: Column) -> Column:
     """The items in list order, repeats kept; null if the text is not a well-formed list."""
-    plain = F.regexp_extract_all(list_text, F.lit(_ITEM_WITHOUT_ESCAPES), 1)
+    plain = F.from_json(list_text, "array<string>", _JSON_DIALECT)
     escaped = F.transform(F.regexp_extract_all(list_text, F.lit("(?s)" + _ITEM), 0), _unquote)
     return F.when(is_well_formed(list_text), F.when(list_text.contains("\\"), escaped).otherwise(plain))
 

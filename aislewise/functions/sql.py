@@ -20,6 +20,6 @@ def number(value: float | None) -> str:
     return "double(null)" if value is None else f"double('{float(value)!r}')"
 
 
-def integers(values: Iterable[int]) -> str:
-    """A literal array of integers."""
-    return f"array({', '.join(str(int(value)) for value in values)})"
+def integers(values: Iterable[int], data_type: str = "int") -> str:
+    """A constant array of integers, written as one string so that even a long one is parsed at once."""
+    return f"from_json('{[int(value) for value in values]}', 'array<{data_type}>')"

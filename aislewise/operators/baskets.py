@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from aislewise.functions.goods import is_well_formed, parse_goods
 from aislewise.functions.sql import quoted, text
-from aislewise.operators.joins import lookup_join
+from aislewise.operators.joins import fits_broadcast, lookup_join
 from aislewise.operators.ranking import with_index
-from aislewise.schema import CUSTOMER_ID
+from aislewise.operators.spatial.arrays import as_lists
+from aislewise.schema import CUSTOMER_ID, without
 from aislewise.sources.storage import materialize
 from aislewise.sources.tables import collect_at_most
 
@@ -40,6 +43,13 @@ def with_sizes(parsed: DataFrame) -> DataFrame:
     )
 
 
+def with_text_sizes(baskets: DataFrame) -> DataFrame:
+    """Add the number of ``characters`` in the unparsed list, and how many of them occur only once in it."""
+    once = "symbol -> length(list_of_goods) - length(replace(list_of_goods, symbol)) = 1"
+    lone = F.expr(f"array_size(filter(array_distinct(split(list_of_goods, '')), {once}))")
+    return baskets.withColumns({"characters": F.length("list_of_goods"), "lone_characters": lone})
+
+
 def item_sets(baskets: DataFrame) -> DataFrame:
     """The well-formed baskets with their distinct ``items``, the form in which baskets are mined."""
     return well_formed(baskets).withColumn("items", F.array_distinct("goods")).drop("goods")
@@ -118,15 +128,19 @@ def item_categories(mapping: DataFrame) -> DataFrame:
 
 
 def translate_items(baskets: DataFrame, lookup: DataFrame, value: str, into: str) -> DataFrame:
-    """Add the array ``into``: the lookup's ``value`` for each of a basket's ``items`` that it lists, sorted.
+    """Replace ``items`` by the array ``into``: the lookup's ``value`` for each item that it lists, sorted.
 
-    The lookup is keyed by ``item`` and by any other columns that it shares with the baskets.
+    The lookup is keyed by ``item`` and by any other columns that it shares with the baskets. If it is small enough to
+    broadcast, baskets are translated where they lie; otherwise they are taken apart, joined and put together again.
     """
+    shared = without(lookup.columns, "item", value)
+    if fits_broadcast(lookup):
+        return baskets.withColumn(into, F.sort_array(_looked_up(lookup, shared, value))).drop("items")
     # Baskets may be exact copies of each other, so each gets a serial number, fixed before it is used.
     numbered = materialize(baskets.withColumn("_basket", F.monotonically_increasing_id()))
-    carried = [name for name in numbered.columns if name != "items"]
+    carried = without(numbered.columns, "items")
     entries = numbered.select(*carried, F.explode_outer("items").alias("item"))
-    found = lookup_join(entries, lookup, [name for name in lookup.columns if name != value], "left")
+    found = lookup_join(entries, lookup, [*shared, "item"], "left")
     return found.groupBy(*carried).agg(F.sort_array(F.collect_list(value)).alias(into)).drop("_basket")
 
 
@@ -179,7 +193,7 @@ def audit(baskets: DataFrame, customers: DataFrame, segments: DataFrame, mapping
         .join(segments.selectExpr(CUSTOMER_ID, "true as labelled").distinct(), CUSTOMER_ID, "left")
     )
     lists = with_goods(baskets).selectExpr("goods as items", "array_size(goods) as length")
-    per_list = translate_items(lists, item_categories(mapping), "category", "categories")
+    per_list = translate_items(lists, materialize(item_categories(mapping)), "category", "categories")
     return (
         _problem_counts(
             per_invoice,
@@ -205,6 +219,21 @@ def audit(baskets: DataFrame, customers: DataFrame, segments: DataFrame, mapping
     )
 
 
+def _looked_up(lookup: DataFrame, shared: list[str], value: str) -> Column:
+    """A hash join inside each batch of baskets. A Spark map would be searched from its start for every item."""
+    table = lookup.toArrow()
+
+    @F.arrow_udf(ArrayType(lookup.schema[value].dataType))
+    def look_up(*columns: pa.Array) -> pa.Array:
+        items, *keys = columns
+        basket = items.value_parent_indices()
+        entries = pa.table([basket, items.flatten(), *(key.take(basket) for key in keys)], ["_basket", "item", *shared])
+        found = entries.join(table, [*shared, "item"], join_type="inner", use_threads=False).sort_by("_basket")
+        return as_lists(found[value].combine_chunks(), found["_basket"].to_numpy(), len(items))
+
+    return look_up("items", *shared)
+
+
 def _problem_counts(df: DataFrame, **totals: str) -> DataFrame:
     counted = df.selectExpr(*[f"coalesce({total}, 0L) as {problem}" for problem, total in totals.items()])
     pairs = ", ".join(f"{text(problem)}, {problem}" for problem in totals)

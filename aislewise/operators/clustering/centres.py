@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.numbers import uniform_hash
-from aislewise.operators.segments import MAX_SEGMENTS, relabel
+from aislewise.operators.segments import MAX_SEGMENTS
 from aislewise.operators.spatial import arrays
-from aislewise.operators.spatial.points import sum_over_batches
-from aislewise.sources.storage import materialize
+from aislewise.operators.spatial.points import as_point, require_complete, sum_over_batches
+from aislewise.schema import require_columns
 from aislewise.sources.tables import collect_at_most, small_table
 
 MIN_MICRO_CLUSTERS = 96
@@ -23,7 +25,7 @@ ROWS_PER_MICRO_CLUSTER = 8
 
 @dataclass(frozen=True)
 class Centres:
-    """One centre per label, in ascending order of the labels."""
+    """Labelled centres. A point belongs to the nearest, and to the first of these on ties."""
 
     labels: np.ndarray
     points: np.ndarray
@@ -34,7 +36,7 @@ class Centres:
 
     @classmethod
     def of_groups(cls, points: DataFrame, label: str) -> Centres:
-        """The mean point of each label; rows without a label take no part."""
+        """The mean point of each label, from the lowest label up; rows without a label take no part."""
         means = (
             points.where(F.col(label).isNotNull())
             .select(F.col(label).alias("label"), F.posexplode("point").alias("dimension", "x"))
@@ -58,7 +60,7 @@ class Centres:
         return small_table(spark, rows, "label int, centre array<double>").coalesce(1)
 
     def assign(self, points: DataFrame, label: str = "cluster") -> DataFrame:
-        """Add the label of each point's nearest centre, the lowest on ties, and the ``distance`` to it."""
+        """Add the label of each point's nearest centre, and the ``distance`` to it."""
         labels, centres = self.labels, self.points
 
         @F.arrow_udf("label int, distance double")
@@ -68,8 +70,18 @@ class Centres:
             distance = arrays.distances(matrix, centres[chosen])
             return pa.StructArray.from_arrays([labels[chosen], distance], ["label", "distance"])
 
-        assigned = points.withColumn("_nearest", nearest("point"))
-        return assigned.withColumns({label: F.col("_nearest.label"), "distance": F.col("_nearest.distance")}).drop("_nearest")
+        added = {label: F.col("_nearest.label"), "distance": F.col("_nearest.distance")}
+        return points.withColumn("_nearest", nearest("point")).withColumns(added).drop("_nearest")
+
+    def renumbered(self, points: DataFrame) -> Centres:
+        """The centres with labels from 0 by lowest member id, so that equal partitions get equal labels.
+
+        Labels without members come last.
+        """
+        firsts = dict(self.assign(points).groupBy("cluster").agg(F.min("id")).collect())
+        order = sorted(set(self.labels.tolist()), key=lambda label: firsts.get(label, math.inf))
+        numbers = {label: place for place, label in enumerate(order)}
+        return Centres(np.array([numbers[label] for label in self.labels.tolist()], dtype=np.int32), self.points)
 
 
 @dataclass(frozen=True)
@@ -83,6 +95,8 @@ class MicroClusters:
     @classmethod
     def of(cls, points: DataFrame, seed: int, at_least: int = 1, at_most: int = MAX_MICRO_CLUSTERS) -> MicroClusters:
         pivots = choose_pivots(points, seed, at_least, at_most)
+        if not len(pivots):
+            return cls(pivots, np.empty(0), pivots)
 
         def totals(batch: pa.RecordBatch) -> np.ndarray:
             matrix = arrays.as_matrix(batch["point"])
@@ -101,7 +115,7 @@ def choose_pivots(points: DataFrame, seed: int, at_least: int = 1, at_most: int
     """
     rows = points.count()
     if not rows:
-        raise ValueError("There are no points to cluster")
+        return np.empty((0, 0))
     per_draw = max(min(max(rows // ROWS_PER_MICRO_CLUSTER, MIN_MICRO_CLUSTERS), at_most) // 2, at_least)
 
     def draw(weighted: DataFrame, turn: int) -> np.ndarray:
@@ -117,13 +131,9 @@ def choose_pivots(points: DataFrame, seed: int, at_least: int = 1, at_most: int
         pivots = grown
 
 
-def numbering_by_first_member(labelled: DataFrame) -> dict[int, int]:
-    """New numbers from 0 for the values of ``cluster``, in the order of their lowest ids."""
-    firsts = collect_at_most(labelled.groupBy("cluster").agg(F.min("id").alias("id")), MAX_SEGMENTS, "clusters")
-    return {row.cluster: place for place, row in enumerate(sorted(firsts, key=lambda row: row.id))}
-
-
-def number_by_first_member(labelled: DataFrame) -> DataFrame:
-    """Renumber ``cluster`` from 0 by lowest member id, so that equal partitions get equal labels."""
-    labelled = materialize(labelled)
-    return relabel(labelled, numbering_by_first_member(labelled), "cluster")
+def assign_to_nearest(rows: DataFrame, labelled: DataFrame, features: Sequence[str], label: str = "cluster") -> DataFrame:
+    """Add to each row the ``label`` whose labelled rows have the nearest mean, and the ``distance`` to that mean."""
+    require_columns(labelled, [label])
+    require_complete(rows, features)
+    centres = Centres.of_groups(labelled.withColumn("point", as_point(features)), label)
+    return centres.assign(rows.withColumn("point", as_point(features)), label).drop("point")

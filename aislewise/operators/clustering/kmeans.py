@@ -12,11 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aislewise.operators.clustering.centres import Centres, MicroClusters, number_by_first_member
+from aislewise.functions.sql import quoted
+from aislewise.operators.clustering.centres import Centres, MicroClusters
 from aislewise.operators.spatial import arrays
-from aislewise.operators.spatial.points import sum_over_batches
+from aislewise.operators.spatial.points import feature_points, sum_over_batches
+from aislewise.schema import CUSTOMER_ID, numeric_columns, without
+from aislewise.sources.tables import small_table
 
 SEED = 42
 MAX_SCANS = 300
@@ -47,6 +51,8 @@ def fit_kmeans(points: DataFrame, cluster_counts: Sequence[int], seed: int = SEE
     if min(cluster_counts) < 1:
         raise ValueError("The number of clusters must be at least 1")
     micro = MicroClusters.of(points, seed, at_least=max(cluster_counts))
+    if not len(micro.pivots):
+        return [KMeansFit(micro.pivots, micro.sizes, micro.means, micro.sizes, 0.0) for _ in cluster_counts]
     starts = [_best_trial(micro, k, np.random.default_rng([seed, k])) for k in cluster_counts]
     return refine(points, starts, SETTLED_SHARE, lambda fit: _revived_means(fit, micro.pivots))
 
@@ -54,7 +60,42 @@ def fit_kmeans(points: DataFrame, cluster_counts: Sequence[int], seed: int = SEE
 def kmeans_labels(points: DataFrame, clusters: int, seed: int = SEED) -> DataFrame:
     """``(id, cluster)``, with clusters numbered by their lowest id."""
     (fit,) = fit_kmeans(points, [clusters], seed)
-    return number_by_first_member(Centres.numbered(fit.centres).assign(points).select("id", "cluster"))
+    return Centres.numbered(fit.centres).renumbered(points).assign(points).select("id", "cluster")
+
+
+def kmeans_members(points: DataFrame, clusters: int, seed: int = SEED) -> tuple[DataFrame, Centres]:
+    """``kmeans_labels`` with each point's ``distance`` to the mean of its cluster, and those means."""
+    (fit,) = fit_kmeans(points, [clusters], seed)
+    centres = Centres.numbered(fit.centres).renumbered(points)
+    means = Centres(centres.labels, fit.means())
+    squares = " + ".join(f"pow(point[{place}] - centre[{place}], 2)" for place in range(fit.centres.shape[1]))
+    members = centres.assign(points, "label").join(F.broadcast(means.to_table(points.sparkSession)), "label")
+    return members.selectExpr("id", "label as cluster", f"sqrt({squares or 0}) as distance"), means
+
+
+def centroid_table(
+    df: DataFrame, clusters: int, exclude: Sequence[str] = (), key: str = CUSTOMER_ID, seed: int = SEED
+) -> DataFrame:
+    """Each cluster's ``size``, its centre in the table's numeric columns, and its means of the excluded ones."""
+    features = numeric_columns(df, [key, *exclude])
+    unfitted = without(numeric_columns(df, [key]), *features)
+    points = feature_points(df, exclude, key, keep=unfitted)
+    (fit,) = fit_kmeans(points, [clusters], seed)
+    centres = Centres.numbered(fit.centres).renumbered(points)
+    coordinates = [f"centre[{place}] as {quoted(name)}" for place, name in enumerate(features)]
+    return (
+        centres.assign(points, "label")
+        .groupBy("label")
+        .agg(F.count("*").alias("size"), *[F.avg(quoted(name)).alias(name) for name in unfitted])
+        .join(F.broadcast(centres.to_table(df.sparkSession)), "label")
+        .selectExpr("label as cluster", "size", *coordinates, *map(quoted, unfitted))
+    )
+
+
+def fit_table(spark: SparkSession, cluster_counts: Sequence[int], fits: Sequence[KMeansFit]) -> DataFrame:
+    """``(k, inertia, centres)`` for the results of ``fit_kmeans``, as for an elbow chart."""
+    rows = [(k, fit.inertia, fit.centres.tolist()) for k, fit in zip(cluster_counts, fits)]
+    return small_table(spark, rows, "k int, inertia double, centres array<array<double>>")
 
 
 def refine(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import lookup_join
+from aislewise.operators.spatial.arrays import unite
 from aislewise.sources.storage import materialize, snapshot
 
 MAX_TASK_EDGES = 500_000
@@ -57,8 +58,5 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = np.hstack([np.empty((2, 0), dtype=np.int64), *[np.stack([batch["a"], batch["b"]]) for batch in batches]])
     nodes, ends = np.unique(pairs, return_inverse=True)
     root = np.arange(len(nodes))
-    while ((roots := root[ends])[0] != roots[1]).any():
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
+    unite(root, *ends)
     yield pa.record_batch({"node": nodes, "component": nodes[root]})

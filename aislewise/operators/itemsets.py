@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.numbers import as_fraction
@@ -152,9 +152,8 @@ class BasketIndex:
         return df.withColumnRenamed("label", self.by) if self.by else df.drop("label")
 
 
-def _per_label(values: Mapping[int, int]):
-    keys, numbers = f"cast({integers(values)} as array<int>)", f"cast({integers(values.values())} as array<bigint>)"
-    return F.expr(f"map_from_arrays({keys}, {numbers})[label]")
+def _per_label(values: Mapping[int, int]) -> Column:
+    return F.expr(f"map_from_arrays({integers(values)}, {integers(values.values(), 'bigint')})[label]")
 
 
 def _next_candidates(frequent: list[Itemset], max_length: float, room: int) -> list[Itemset]:

@@ -12,8 +12,9 @@ from aislewise.functions.sql import quoted
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
-# A key is hot from this share of the rows on, so there are never more than 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.002
+TASKS_PER_CORE = 3
+# A key is hot from a quarter of a task's rows on, but not below this share, which bounds the number of hot keys.
+MIN_HOT_SHARE = 0.0001
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,7 +24,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     keys salted. Measuring reads the lookup once more, so pass one that is stored or cheap to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
 
@@ -36,28 +37,34 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
-    salts = shuffle_partitions(facts)
-    key_hash = F.xxhash64(*map(quoted, keys))
-    is_hot = key_hash.isin(_frequent_values(facts, key_hash))
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return salted.join(lookup.withColumn("_salt", F.explode(copies)).hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def measured_bytes(df: DataFrame) -> int:
-    """About how much memory the rows take, from their actual values."""
+    # Equal keys of different types hash differently, so both sides hash them in their common type.
+    common = facts.select(*map(quoted, keys)).union(lookup.select(*map(quoted, keys))).dtypes
+    key_hash = f"xxhash64({', '.join(f'cast({quoted(name)} as {data_type})' for name, data_type in common)})"
+    tasks = task_count(facts)
+    is_hot = _is_frequent(facts, key_hash, max(1 / (4 * tasks), MIN_HOT_SHARE))
+    own_task = F.expr(f"int(pmod({key_hash}, {tasks}))")
+    dealt = facts.withColumn("_task", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(own_task))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(own_task))
+    copied = lookup.withColumn("_task", F.explode(copies)).repartitionById(tasks, "_task")
+    return dealt.repartitionById(tasks, "_task").join(copied.hint("merge"), [*keys, "_task"], how).drop("_task")
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows, measured by their actual values, take at most ``MAX_BROADCAST_BYTES``."""
     row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_value_bytes, df.schema)])
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def task_count(df: DataFrame) -> int:
+    """The number of tasks for a shuffle that adaptive execution does not resize."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def _frequent_values(df: DataFrame, value: Column) -> list[int]:
-    """Every value with at least ``HOT_SHARE`` of the rows, and perhaps some others, from a sketch of fixed size."""
-    return df.select(value.alias("value")).freqItems(["value"], HOT_SHARE).first()[0]
+def _is_frequent(df: DataFrame, key_hash: str, share: float) -> Column:
+    """True for every key with at least that share of the rows, and perhaps for others, by a sketch of fixed size."""
+    frequent = df.selectExpr(f"{key_hash} as hash").freqItems(["hash"], share).first()[0]
+    return F.expr(f"{key_hash} in ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
 
 
 def _value_bytes(field: StructField) -> str:

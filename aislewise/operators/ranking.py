@@ -11,7 +11,7 @@ from aislewise.sources.storage import materialize
 
 
 def top_per_group(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, position: str = "position"
+    df: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], count: int, position: str = "position"
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 STRIP_ENTRIES = 1 << 17
 # An estimate is off by less than this share of the squared lengths that went into it.
 RELATIVE_ERROR = 1e-13
+# An estimate can stand in for the distance itself once it is this many times its possible error.
+RELIABLE_MULTIPLE = 1e5
 
 Strips = Iterable[tuple[slice, np.ndarray, np.ndarray]]
 
@@ -48,13 +50,17 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(a - b).sum(axis=-1))
 
 
+def squared_lengths(points: np.ndarray) -> np.ndarray:
+    return np.einsum("pd,pd->p", points, points)
+
+
 def squared_estimates(queries: np.ndarray, members: np.ndarray) -> Strips:
     """Strips ``(rows, estimates, error)`` of the squared distances from queries to members, with each row's error."""
     if not len(queries) or not len(members):
         return
     origin = members.mean(axis=0)
     queries, members = queries - origin, members - origin
-    query_squares, member_squares = np.square(queries).sum(axis=1), np.square(members).sum(axis=1)
+    query_squares, member_squares = squared_lengths(queries), squared_lengths(members)
     left = np.column_stack([queries, query_squares, np.ones(len(queries))])
     right = np.vstack([-2 * members.T, np.ones(len(members)), member_squares])
     error = RELATIVE_ERROR * (query_squares + member_squares.max())
@@ -62,32 +68,33 @@ def squared_estimates(queries: np.ndarray, members: np.ndarray) -> Strips:
         yield rows, left[rows] @ right, error[rows]
 
 
-def true_entries(masks: Iterable[tuple[slice, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of the true entries in the strips of a matrix, ordered by row."""
-    found = [np.empty((2, 0), dtype=np.int64)]
-    for rows, mask in masks:
-        row, column = np.divmod(np.flatnonzero(mask), mask.shape[1])
-        found.append(np.stack([row + rows.start, column]))
-    return tuple(np.hstack(found))
+def distance_strips(queries: np.ndarray, members: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Strips of the distances from queries to members. Those too short for a reliable estimate are measured."""
+    for rows, squares, error in squared_estimates(queries, members):
+        row, column = np.divmod(np.flatnonzero(squares <= RELIABLE_MULTIPLE * error.max()), len(members))
+        squares[row, column] = squared_lengths(queries[rows][row] - members[column])
+        yield rows, np.sqrt(squares, out=squares)
 
 
-def shortlist(estimates: Strips, k: int, ceiling: np.ndarray, tie: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be among a query's ``k`` nearest within its ``ceiling``, or lie within ``tie`` of them."""
+def single_precision_margin(terms: int) -> float:
+    """A factor just below 1 that outweighs the rounding of a single-precision sum of so many products."""
+    return 1 - (terms + 2) * 2.0**-22
 
-    def masks() -> Iterator[tuple[slice, np.ndarray]]:
-        for rows, squares, error in estimates:
-            kth = np.sqrt(np.maximum(_at_least_kth(squares, k) + error, 0))
-            limit = np.square(np.minimum(kth, ceiling[rows]) + tie) + error
-            yield rows, squares <= np.minimum(limit, np.finfo(squares.dtype).max).astype(squares.dtype)[:, None]
 
-    return true_entries(masks())
+def single_precision_products(left: list, right: list) -> Iterator[tuple[slice, np.ndarray]]:
+    """Strips of the products of all rows of two matrices, each given as a list of columns or groups of columns."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        here, there = (np.hstack([part.reshape(len(part), -1) for part in side], dtype="f4") for side in (left, right))
+        for rows in strips(len(here), len(there)):
+            yield rows, here[rows] @ there.T
 
 
-def best_per_row(rows: np.ndarray, rank: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The places of each row's ``k`` pairs with the lowest rank, ties by id, in that order."""
-    order = np.lexsort((ids, rank, rows))
-    ordered_rows = rows[order]
-    return order[np.arange(len(order)) - np.searchsorted(ordered_rows, ordered_rows) < k]
+def not_positive(products: Iterable[tuple[slice, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of the entries that are not clearly positive, which includes any that overflowed."""
+    found = []
+    for rows, strip in products:
+        found.append(np.flatnonzero(~(strip > 1e-30)) + rows.start * strip.shape[1])
+    return np.divmod(np.concatenate(found), strip.shape[1])
 
 
 def within(queries: np.ndarray, members: np.ndarray, radius: float) -> Iterator[tuple[slice, np.ndarray]]:
@@ -119,13 +126,17 @@ def sum_by(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack([np.bincount(labels, column, count) for column in values.T])
 
 
-def _at_least_kth(squares: np.ndarray, k: int) -> np.ndarray:
-    """A close upper bound on each row's k-th smallest entry: the k-th smallest among the minima of column groups."""
-    row_count, width = squares.shape
-    if k == 1:
-        return squares.min(axis=1)
-    if width < k:
-        return np.full(row_count, np.inf)
-    groups = min(width, max(64, 4 * k))
-    minima = squares[:, : width - width % groups].reshape(row_count, -1, groups).min(axis=1)
-    return np.partition(minima, k - 1, axis=1)[:, k - 1]
+def grouped(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    """The values of each key, in their order."""
+    order = keys.argsort(kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return dict(zip(keys[order[starts]].tolist(), np.split(values[order], starts[1:])))
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of the numbers in ``a`` and ``b``, where ``root`` holds the lowest number of each one's group."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != (shortened := root[root])).any():
+            root[:] = shortened

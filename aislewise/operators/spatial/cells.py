@@ -1,255 +1,109 @@
-"""Range partitioning in several dimensions, so that points near each other meet in the same task.
-
-Like ``repartitionByRange``, this takes its boundaries from a sample. They cut space into box-shaped *cells*, and a
-point only has to *visit* the cells whose box comes within its reach. Boxes are measured on all rows, so a poor sample
-costs time but never changes a result.
-"""
+"""Shuffling points by cell, so that points near each other meet in the same task."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from aislewise.functions.sql import integers
-from aislewise.operators.joins import shuffle_partitions
-from aislewise.operators.spatial.arrays import as_matrix, strips
+from aislewise.operators.joins import task_count
+from aislewise.operators.spatial.arrays import as_lists, as_matrix
+from aislewise.operators.spatial.boundaries import SAMPLE_PER_CELL, Boundaries
 from aislewise.operators.spatial.points import sample_matrix
-from aislewise.sources.storage import materialize
-
-SAMPLE_PER_CELL = 32
-# Cells per shared cell for the few rows that lack the coordinate a boundary looks at.
-CELLS_PER_SPARE = 16
-
-TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class Blocking:
-    """Sizes that bound memory and trade shuffle volume against arithmetic. Exact results do not depend on them."""
-
-    min_cell_rows: int = 512
-    max_cells: int = 8192
-    block_rows: int = 16_384
-
-    def cell_rows(self, rows: int, dimensions: int) -> int:
-        """Boxes exclude less in more dimensions, so cells grow with those as well as with the table."""
-        return max(self.min_cell_rows, int(dimensions * math.sqrt(rows) / 3), rows // self.max_cells)
-
+    """Sizes that bound a task's memory and trade shuffle volume against parallelism. No exact result depends on them.
 
-@dataclass
-class Boundaries:
-    """A tree of cuts ``(dimension, threshold, below, above, missing)`` whose leaves are cell numbers."""
+    A table is cut into ``min_cells`` cells or more, of between ``min_cell_rows`` and ``max_cell_rows`` rows. Cells grow
+    beyond that only when there would be more than ``max_cells``, which bounds the sample behind the boundaries.
+    """
 
-    cell_count: int = 0
-    root: tuple | int = field(default=0, repr=False)
+    min_cell_rows: int = 512
+    max_cell_rows: int = 32_768
+    min_cells: int = 8
+    max_cells: int = 32_768
+    max_visitors: int = 131_072
 
-    @classmethod
-    def fit(cls, sample: np.ndarray) -> Boundaries:
-        boundaries = cls()
-        boundaries.root = boundaries._grow(sample, spare=None)
-        return boundaries
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        cells = np.empty(len(points), dtype=np.int32)
-        pending = [(self.root, np.arange(len(points)))]
-        while pending:
-            node, rows = pending.pop()
-            if isinstance(node, int):
-                cells[rows] = node
-            elif len(rows):
-                dimension, threshold, *children = node
-                values = points[rows, dimension]
-                pending += zip(children, (rows[values <= threshold], rows[values > threshold], rows[np.isnan(values)]))
-        return cells
-
-    def _grow(self, sample: np.ndarray, spare: int | None) -> tuple | int:
-        cut = _best_cut(sample) if len(sample) > 1.5 * SAMPLE_PER_CELL else None
-        if cut is None:
-            return self._new_cell()
-        dimension, threshold = cut
-        values = sample[:, dimension]
-        own_spare = self._new_cell() if spare is None else spare
-        inherited = own_spare if len(sample) <= CELLS_PER_SPARE * SAMPLE_PER_CELL else None
-        lacking = sample[np.isnan(values)]
-        return (
-            dimension,
-            threshold,
-            self._grow(sample[values <= threshold], inherited),
-            self._grow(sample[values > threshold], inherited),
-            self._grow(lacking, inherited) if len(lacking) >= SAMPLE_PER_CELL / 2 else own_spare,
-        )
-
-    def _new_cell(self) -> int:
-        self.cell_count += 1
-        return self.cell_count - 1
+    def cell_count(self, rows: int) -> float:
+        return min(rows / self.min_cell_rows, max(rows / self.max_cell_rows, self.min_cells), self.max_cells)
 
 
 @dataclass(frozen=True)
-class CellMap:
-    """What every task knows about all cells: one row per cell, and in the matrices one column per dimension."""
+class Cells:
+    """The cells of a point table, and the shuffles that group rows by them."""
 
     boundaries: Boundaries
-    sizes: np.ndarray
-    blocks: np.ndarray
-    present: np.ndarray
-    centres: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    def gaps(self, points: np.ndarray, home: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Strips of the distances from points to boxes, NaN for cells that hold nothing beyond a point's own block."""
-        for rows in strips(len(points), self.low.size):
-            chosen = points[rows, None]
-            outside = np.fmax(np.fmax(self.low - chosen, chosen - self.high), 0)
-            gap = np.sqrt(np.einsum("pcd,pcd->pc", outside, outside))
-            gap[:, self.sizes == 0] = np.nan
-            covered = np.flatnonzero(self.blocks[home[rows]] == 1)
-            gap[covered, home[rows][covered]] = np.nan
-            yield rows, gap
-
-
-@dataclass(frozen=True)
-class CellTable:
-    """A stored point table whose ``members`` carry their ``cell``.
-
-    A cell with more than ``block_rows`` members is dealt into several *blocks*. Work happens in *tiles*: one block
-    together with a bounded share of its visitors. So neither a crowded cell nor a popular one overloads a task.
-    """
-
-    members: DataFrame
-    cells: CellMap
     blocking: Blocking
 
     @classmethod
-    def build(cls, points: DataFrame, blocking: Blocking, seed: int = 0) -> CellTable:
-        """Partition a point table, which is read three times. Coordinates may be null."""
-        rows, dimensions = points.selectExpr("count(*)", "coalesce(max(size(point)), 0)").first()
-        cell_count = rows / blocking.cell_rows(rows, dimensions)
-        wanted = int(cell_count * SAMPLE_PER_CELL)
-        boundaries = Boundaries.fit(sample_matrix(points, wanted, rows, seed) if cell_count > 1 else np.empty((0, 0)))
+    def fit(
+        cls, points: DataFrame, blocking: Blocking, *, rows: int | None = None, incomplete: bool = False, seed: int = 0
+    ) -> Cells:
+        """Cells for a stored point table, which is counted first unless its number of ``rows`` is given."""
+        rows = points.count() if rows is None else rows
+        wanted = int(blocking.cell_count(rows) * SAMPLE_PER_CELL)
+        sample = sample_matrix(points, wanted, rows, seed) if wanted > SAMPLE_PER_CELL else np.empty((0, 0))
+        return cls(Boundaries.fit(sample, incomplete), blocking)
 
-        @F.arrow_udf("int")
-        def locate(point: pa.Array) -> pa.Array:
-            return pa.array(boundaries.locate(as_matrix(point)))
+    @property
+    def count(self) -> int:
+        return self.boundaries.cell_count
 
-        members = materialize(points.withColumn("cell", locate("point")))
-        return cls(members, _measure(members, boundaries, dimensions, blocking), blocking)
+    def place(self, points: DataFrame, *needed: str) -> DataFrame:
+        """Add each point's ``cell``. A column may name a dimension that the cell's points are ``needed`` to have."""
+        boundaries = self.boundaries
 
-    @property
-    def block_count(self) -> int:
-        return int(self.cells.blocks.sum())
+        @F.arrow_udf("int")
+        def locate(*columns: pa.Array) -> pa.Array:
+            return pa.array(boundaries.locate(as_matrix(columns[0]), *map(np.asarray, columns[1:])))
+
+        return points.withColumn("cell", locate("point", *needed))
 
-    def block_number(self) -> Column:
-        """The number, from 0, of the block in which a row belongs by its ``cell`` and ``point``."""
-        return F.expr(f"{integers(_first_tiles(self.cells.blocks, self.cells.sizes))}[cell] + {self._own_block()}")
+    def to_visit(self, points: np.ndarray, reach: np.ndarray, home: np.ndarray) -> pa.ListArray:
+        """``Boundaries.visits`` as a column with a list of cells for each point."""
+        rows, cells = self.boundaries.visits(points, reach, home)
+        order = rows.argsort()
+        return as_lists(cells[order], rows[order], len(points))
 
-    def by_block(self, rows: DataFrame) -> GroupedData:
-        """Rows grouped by ``block_number``."""
-        return by_tile(rows, self.block_number(), self.block_count)
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Rows grouped by their ``cell``."""
+        return in_tiles(rows, "cell", self.count)
 
     def meet(
-        self,
-        visitors: DataFrame,
-        function: TileFunction,
-        schema: str,
-        *,
-        members: DataFrame | None = None,
-        own_block_only: bool = False,
+        self, visitors: DataFrame, members: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply ``function(visitors, members)`` so that each visitor meets every member of its ``cell`` once.
+        """Apply ``function(visitors, members)`` so that each visitor meets all members of its ``cell`` once.
 
-        ``visitors`` is read twice, first to see which cells are popular. ``members`` stands in for the table's own,
-        for a subset of them or for more columns.
+        Work happens in *tiles*: a cell's members with a bounded share of its visitors, so a popular cell does not
+        overload a task. ``visitors`` is read twice, first to see which cells are popular.
         """
-        visits = np.zeros(len(self.cells.sizes), dtype=np.int64)
+        visits = np.zeros(self.count, dtype=np.int64)
         for cell, count in visitors.groupBy("cell").count().collect():
             visits[cell] = count
         fair_share = visits.sum() // visitors.sparkSession.sparkContext.defaultParallelism
-        tile_visitors = min(max(fair_share, self.blocking.min_cell_rows), 2 * self.blocking.block_rows)
-        shares = -(-visits // tile_visitors)
-        tiles = shares * self.cells.blocks
-        first_tile = f"{integers(_first_tiles(tiles, visits * self.cells.sizes.astype(float)))}[cell]"
-        block_count, share_count = f"{integers(self.cells.blocks)}[cell]", f"{integers(shares)}[cell]"
-
-        share_start = f"{first_tile} + {block_count} * int(pmod(xxhash64(id), {share_count}))"
-        if own_block_only:
-            visited = f"{share_start} + {self._own_block()}"
-        else:
-            visited = f"explode(sequence({share_start}, {share_start} + {block_count} - 1))"
-        block_start = f"{first_tile} + {self._own_block()}"
-        hosted = f"explode(sequence({block_start}, {block_start} + {block_count} * ({share_count} - 1), {block_count}))"
-        hosts = (self.members if members is None else members).where(f"{share_count} > 0")
-        tile_count = int(tiles.sum())
-        return (
-            by_tile(visitors, F.expr(visited), tile_count)
-            .cogroup(by_tile(hosts, F.expr(hosted), tile_count))
-            .applyInArrow(function, schema)
-        )
-
-    def _own_block(self) -> str:
-        return f"int(pmod(xxhash64(point), {integers(self.cells.blocks)}[cell]))"
-
-
-def by_tile(rows: DataFrame, tile: Column, tile_count: int) -> GroupedData:
-    """Rows grouped by their tile number, with the tiles dealt out to the tasks in turn.
-
-    Tiles are small in bytes but heavy in arithmetic, so the number of tasks is not left to adaptive coalescing.
+        shares = -(-visits // min(max(fair_share, self.blocking.min_cell_rows), self.blocking.max_visitors))
+        # The fullest tiles get the lowest numbers and so start first.
+        order = np.argsort(-visits / np.maximum(shares, 1), kind="stable")
+        first_tiles = (np.cumsum(shares[order]) - shares[order])[order.argsort()]
+
+        first, count = f"{integers(first_tiles)}[cell]", f"{integers(shares)}[cell]"
+        guests = visitors.withColumn("tile", F.expr(f"{first} + int(pmod(xxhash64(id), {count}))"))
+        copies = F.expr(f"explode(sequence({first}, {first} + {count} - 1))")
+        hosts, tiles = members.where(f"{count} > 0").withColumn("tile", copies), int(shares.sum())
+        return in_tiles(guests, "tile", tiles).cogroup(in_tiles(hosts, "tile", tiles)).applyInArrow(function, schema)
+
+
+def in_tiles(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Rows grouped by a column that holds a ``number`` below ``count``, with the groups dealt out to tasks in turn.
+
+    Such groups are small in bytes but heavy in arithmetic, so the number of tasks is not left to adaptive coalescing.
     """
-    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.withColumn("tile", tile).repartitionById(max(min(tasks, tile_count), 1), "tile").groupBy("tile")
-
-
-def _best_cut(sample: np.ndarray) -> tuple[int, float] | None:
-    """The reasonably balanced cut that removes most variance, which tends to fall between natural groups."""
-    ordered = np.sort(sample, axis=0)
-    present = np.count_nonzero(~np.isnan(sample), axis=0)
-    centred = np.nan_to_num(ordered - np.nansum(sample, axis=0) / np.maximum(present, 1))
-    below = np.arange(1, len(sample))[:, None]
-    above = present - below
-    allowed = (np.minimum(below, above) >= max(len(sample) // 8, SAMPLE_PER_CELL // 3)) & (ordered[:-1] < ordered[1:])
-    if not allowed.any():
-        return None
-    gain = np.square(centred.cumsum(axis=0)[:-1]) / np.maximum(below * above, 1) * (present / len(sample)) ** 3
-    place, dimension = np.unravel_index(np.where(allowed, gain, -1).argmax(), gain.shape)
-    lower, upper = ordered[place : place + 2, dimension]
-    return int(dimension), float(min((lower + upper) / 2, np.nextafter(upper, lower)))
-
-
-def _measure(members: DataFrame, boundaries: Boundaries, dimensions: int, blocking: Blocking) -> CellMap:
-    found = (
-        members.select("cell", F.posexplode("point").alias("dimension", "x"))
-        .groupBy("cell", "dimension")
-        .agg(F.expr("array(count(*), count(x), avg(x), min(x), max(x)) as measures"))
-        .toArrow()
-    )
-    measures = np.zeros((5, boundaries.cell_count, dimensions))
-    measures[:, found["cell"].to_numpy(), found["dimension"].to_numpy()] = as_matrix(found["measures"]).reshape(-1, 5).T
-    rows, present, centres, low, high = measures
-    sizes = rows.max(axis=1, initial=0).astype(np.int64)
-    # A member that lacks a coordinate is at no distance from anything in that dimension.
-    complete = present == rows
-    return CellMap(
-        boundaries,
-        sizes,
-        blocks=np.maximum(-(-sizes // blocking.block_rows), 1),
-        present=present,
-        centres=centres,
-        low=np.where(complete, low, -np.inf),
-        high=np.where(complete, high, np.inf),
-    )
-
-
-def _first_tiles(tiles: np.ndarray, work: np.ndarray) -> np.ndarray:
-    """Number the cells' tiles from the heaviest down, so that dealing them out in turn balances the tasks."""
-    order = np.argsort(-work / np.maximum(tiles, 1), kind="stable")
-    first = np.empty_like(tiles)
-    first[order] = np.cumsum(tiles[order]) - tiles[order]
-    return first
+    return rows.repartitionById(max(min(task_count(rows), count), 1), number).groupBy(number)

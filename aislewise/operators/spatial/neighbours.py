@@ -1,150 +1,92 @@
 """The k-nearest-neighbour join.
 
-Each query first searches one block near it, which shows how far its k-th neighbour can be at most. It then visits
-only the cells that come closer than that, and they return only what improves on its first answer.
+Each query first searches its own cell, which shows how far its k-th neighbour can be at most. It then visits only the
+cells that come closer than that, and they return only what improves on its first answer.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.ranking import top_per_group
-from aislewise.operators.spatial import arrays
-from aislewise.operators.spatial.cells import Blocking, CellMap, CellTable
+from aislewise.operators.spatial.arrays import as_lists
+from aislewise.operators.spatial.cells import Blocking, Cells
+from aislewise.operators.spatial.search import Block, Nearest, Pairs
 from aislewise.sources.storage import materialize
 
-# Distances that agree to this many decimals are tied, so that ties go by id rather than by floating-point noise.
-TIE_DECIMALS = 9
-TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
-
-_MATCH = "struct<rank: double, id: bigint, value: double>"
-
-
-@dataclass(frozen=True)
-class Nearest:
-    """A search for the ``k`` nearest members by Euclidean distance. Subclasses search by other measures.
-
-    ``radius`` leaves out members beyond it. A query that finds any ``k`` members nearer than ``good_enough`` stops
-    looking for nearer ones. With ``slack`` above 0 the search skips cells that could improve little: the k-th
-    distance found is then at most ``1 + slack`` times the true one.
-    """
-
-    k: int
-    radius: float = math.inf
-    good_enough: float = -math.inf
-    slack: float = 0.0
-    rounded: bool = True
-
-    def start_cells(self, cells: CellMap, queries: pa.RecordBatch) -> np.ndarray:
-        """The cell that each query searches first."""
-        return cells.boundaries.locate(arrays.as_matrix(queries["point"]))
-
-    def least_distances(self, cells: CellMap, queries: pa.Table, gaps: np.ndarray) -> np.ndarray:
-        """How near each cell's members can be, given the distances to the cells' boxes; NaN rules a cell out."""
-        return gaps
-
-    def candidates(self, queries: pa.Table, members: pa.Table, ceiling: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``(query row, member row, distance, value)`` of at least all pairs that can be among the nearest."""
-        here, there = arrays.as_matrix(queries["point"]), arrays.as_matrix(members["point"])
-        rows, columns = arrays.shortlist(arrays.squared_estimates(here, there), self.k, ceiling, TIE_WIDTH)
-        distance = arrays.distances(here[rows], there[columns])
-        return rows, columns, distance, distance
-
+_MATCHES = "matches array<struct<rank: double, id: bigint, cell: int, value: double>>"
 
-def searchable(points: DataFrame, k: int, blocking: Blocking) -> CellTable:
-    """Partition points for searches of up to ``k`` neighbours.
 
-    Ties go to the lowest id, so of many equal points only the first ``k`` can ever be found; the rest need no place.
-    """
-    findable = top_per_group(points, ["point"], ["id"], k, "_copy").drop("_copy")
-    return CellTable.build(materialize(findable), blocking)
-
-
-def with_matches(queries: DataFrame, table: CellTable, search: Nearest, key: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Add the ``cell`` where each query started and its ``matches``, nearest first.
+def with_matches(queries: DataFrame, members: DataFrame, cells: Cells, search: Nearest) -> DataFrame:
+    """Add each query's ``matches`` among the members, nearest first.
 
-    A match is ``(rank, id, value)``: the distance as it is compared, the member's id and what the search reports
-    about it. ``key`` identifies a query.
+    Both are stored tables with ``id``, ``point`` and ``cell``; any further column of the queries is part of their key.
+    A match is ``(rank, id, cell, value)``: the distance as it is compared, the member, and what the search reports.
     """
-    cells, columns = table.cells, queries.columns
-    query_schema = queries.schema.toDDL()
-
-    def place(batches):
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(search.start_cells(cells, batch), pa.int32()))
-
-    def search_first(here: pa.Table, members: pa.Table) -> pa.Table:
-        ceiling = np.full(len(here), search.radius, dtype=float)
-        rows, matches = _best_matches(search, here, members, ceiling)
-        complete = np.flatnonzero(np.bincount(rows, minlength=len(here)) == search.k)
-        ceiling[complete] = matches.field("rank").to_numpy()[np.searchsorted(rows, complete, side="right") - 1]
-        return pa.table(
-            {
-                **{name: here[name] for name in (*columns, "cell")},
-                "matches": arrays.as_lists(matches, rows, len(here)),
-                "ceiling": ceiling,
-                "to_visit": _cells_to_visit(search, cells, here, ceiling),
-            }
-        )
+    columns, keys = queries.columns, queries.drop("point", "cell").schema
+
+    def matches(here: pa.Table, there: pa.Table, found: Pairs) -> pa.ListArray:
+        fields = {
+            "rank": search.rank(found.distances),
+            "id": there["id"].to_numpy()[found.columns],
+            "cell": there["cell"].to_numpy()[found.columns],
+            "value": search.reported(here, there, found),
+        }
+        return as_lists(pa.StructArray.from_arrays(list(fields.values()), list(fields)), found.rows, len(here))
+
+    def search_first(here: pa.Table, there: pa.Table) -> pa.Table:
+        asking, there = Block.of(here), there.sort_by("id")
+        found, ceiling = search.among(asking, Block.of(there))
+        to_visit = cells.to_visit(asking.points, search.reach(asking, ceiling), here["cell"].to_numpy())
+        added = {"matches": matches(here, there, found), "ceiling": ceiling, "to_visit": to_visit}
+        return pa.table({name: here[name] for name in columns} | added)
+
+    def search_further(here: pa.Table, there: pa.Table) -> pa.Table:
+        there = there.sort_by("id")
+        found, _ = search.among(Block.of(here), Block.of(there), here["ceiling"].to_numpy())
+        better = matches(here, there, found)
+        return here.select(keys.names).append_column("matches", better).filter(better.value_lengths().cast(pa.bool_()))
+
+    first_schema = f"{queries.schema.toNullable().toDDL()}, {_MATCHES}, ceiling double, to_visit array<int>"
+    first = materialize(cells.meet(queries, members, search_first, first_schema))
+    visitors = first.select(*keys.names, "point", "ceiling", F.explode("to_visit").alias("cell"))
+    further_schema = f"{keys.toNullable().toDDL()}, {_MATCHES}"
+    further = cells.meet(search.worthwhile(visitors, members), members, search_further, further_schema)
+
+    stayed = F.size("to_visit") == 0
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, search.k)
+    merged = (
+        first.where(~stayed)
+        .unionByName(further, allowMissingColumns=True)
+        .groupBy(*keys.names)
+        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("point", "cell")], best.alias("matches"))
+    )
+    return first.where(stayed).select(*columns, "matches").unionByName(merged)
 
-    def search_further(here: pa.Table, members: pa.Table) -> pa.Table:
-        rows, matches = _best_matches(search, here, members, here["ceiling"].to_numpy())
-        return here.select(key).take(rows).append_column("match", matches)
 
-    placed = materialize(queries.mapInArrow(place, f"{query_schema}, cell int"))
-    first_schema = f"{query_schema}, cell int, matches array<{_MATCH}>, ceiling double, to_visit array<int>"
-    first = materialize(table.meet(placed, search_first, first_schema, own_block_only=True))
+def findable(points: DataFrame, k: int) -> DataFrame:
+    """The points that a search for ``k`` neighbours can return: of many equal ones, only the ``k`` lowest ids."""
+    return top_per_group(points, [F.xxhash64("point"), "point"], ["id"], k, "_copy").drop("_copy")
 
-    visitors = first.select(*columns, "ceiling", F.explode("to_visit").alias("cell"))
-    further = table.meet(visitors, search_further, f"{queries.select(*key).schema.toDDL()}, match {_MATCH}")
-    better = top_per_group(further, key, ["match"], search.k).groupBy(*key).agg(F.collect_list("match").alias("better"))
-    merged = f"slice(array_distinct(sort_array(concat(matches, better))), 1, {search.k})"
-    return first.join(better.hint("merge"), list(key), "left").selectExpr(
-        *columns, "cell", f"coalesce({merged}, matches) as matches"
-    )
 
-
-def nearest_points(points: DataFrame, k: int, slack: float = 0.0, blocking: Blocking = Blocking()) -> DataFrame:
-    """``with_matches`` for the ``k`` nearest points of the same table. A point can be among its own matches."""
-    points = points.select("id", "point")
-    return with_matches(points, searchable(points, k, blocking), Nearest(k, slack=slack))
+def nearest_points(points: DataFrame, cells: Cells, search: Nearest) -> DataFrame:
+    """``with_matches`` of a point table with itself. A point can be among its own matches."""
+    placed = materialize(cells.place(points.select("id", "point")))
+    return with_matches(placed, materialize(findable(placed, search.k)), cells, search)
 
 
 def neighbour_pairs(points: DataFrame, k: int, slack: float = 0.0, blocking: Blocking = Blocking()) -> DataFrame:
     """``(id, position, neighbour_id, distance)`` for each point's ``k`` nearest other points."""
     return (
-        nearest_points(points, k + 1, slack, blocking)
-        .selectExpr("id", f"posexplode(slice(filter(matches, found -> found.id != id), 1, {k})) as (place, other)")
-        .selectExpr("id", "place + 1 as position", "other.id as neighbour_id", "other.value as distance")
-    )
-
-
-def _best_matches(
-    search: Nearest, queries: pa.Table, members: pa.Table, ceiling: np.ndarray
-) -> tuple[np.ndarray, pa.StructArray]:
-    if len(queries) and len(members):
-        rows, columns, distance, value = search.candidates(queries, members, ceiling)
-    else:
-        (rows, columns), (distance, value) = np.empty((2, 0), dtype=np.int64), np.empty((2, 0))
-    rank = distance.round(TIE_DECIMALS) if search.rounded else distance
-    ids = members["id"].to_numpy()[columns]
-    best = arrays.best_per_row(rows, rank, ids, search.k)
-    best = best[rank[best] <= ceiling[rows[best]]]
-    return rows[best], pa.StructArray.from_arrays([rank[best], ids[best], value[best]], ["rank", "id", "value"])
-
-
-def _cells_to_visit(search: Nearest, cells: CellMap, queries: pa.Table, ceiling: np.ndarray) -> pa.ListArray:
-    open_rows = np.flatnonzero(ceiling >= search.good_enough)
-    searching = queries.take(open_rows)
-    reach = (ceiling[open_rows, None] + TIE_WIDTH) / (1 + search.slack)
-    rows, to_visit = arrays.true_entries(
-        (strip, search.least_distances(cells, searching[strip], gaps) <= reach[strip])
-        for strip, gaps in cells.gaps(arrays.as_matrix(searching["point"]), searching["cell"].to_numpy())
+        nearest_points(points, Cells.fit(points, blocking), Nearest(k + 1, slack=slack))
+        .selectExpr("id", "array_position(matches.id, id) as own_place", "posexplode(matches) as (place, other)")
+        .selectExpr(
+            "id",
+            "place + if(own_place between 1 and place, 0, 1) as position",
+            "other.id as neighbour_id",
+            "other.value as distance",
+        )
+        .where(f"neighbour_id != id and position <= {k}")
     )
-    return arrays.as_lists(to_visit.astype(np.int32), open_rows[rows], len(queries))

@@ -6,23 +6,43 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.numbers import uniform_hash
 from aislewise.functions.sql import quoted
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.spatial.arrays import as_matrix, matrix_column
-from aislewise.schema import CUSTOMER_ID, require_columns
+from aislewise.schema import CUSTOMER_ID, numeric_columns, require_columns
+from aislewise.sources.storage import materialize
 
 MAX_COLLECTED_SUMS = 64
 
 
+def as_point(features: Sequence[str]) -> Column:
+    """The features as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
+
+
 def to_points(df: DataFrame, features: Sequence[str], key: str = CUSTOMER_ID, keep: Sequence[str] = ()) -> DataFrame:
     """The point table of the given features, with any further columns to ``keep``."""
     require_columns(df, features)
-    coordinates = ", ".join(f"double({quoted(name)})" for name in features)
-    return df.selectExpr(f"bigint({quoted(key)}) as id", f"array({coordinates}) as point", *map(quoted, keep))
+    return df.select(F.expr(f"bigint({quoted(key)}) as id"), as_point(features).alias("point"), *map(quoted, keep))
+
+
+def feature_points(
+    df: DataFrame, exclude: Sequence[str] = (), key: str = CUSTOMER_ID, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The stored point table of all numeric columns but the key and the excluded ones. They must have no gaps."""
+    features = numeric_columns(df, [key, *exclude])
+    stored = materialize(df.selectExpr(*map(quoted, [key, *features, *keep])))
+    require_complete(stored, features)
+    return to_points(stored, features, key, keep)
+
+
+def keyed(result: DataFrame, key: str = CUSTOMER_ID) -> DataFrame:
+    """A result on points, with ``id`` under the key's own name again, ready to be joined to the table it came from."""
+    return result.withColumnRenamed("id", key)
 
 
 def require_complete(df: DataFrame, features: Sequence[str]) -> None:
@@ -44,9 +64,10 @@ def share_with_copies(points: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def sample_matrix(points: DataFrame, wanted: int, total: int, seed: int) -> np.ndarray:
-    """About ``wanted`` of the ``total`` points, chosen by id so that the table's layout has no say."""
-    sampled = points.where(uniform_hash("id", seed) < wanted / max(total, 1)).select("id", "point")
-    return as_matrix(sampled.toArrow().sort_by("id")["point"])
+    """The distinct ones among about ``wanted`` of the ``total`` points, chosen by id so that layout has no say."""
+    sampled = points.where(uniform_hash("id", seed) < wanted / max(total, 1))
+    found = sampled.select(F.xxhash64("point").alias("hash"), "point").toArrow()
+    return as_matrix(found["point"])[np.unique(found["hash"], return_index=True)[1]]
 
 
 def sum_over_batches(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.clustering import dbscan, kmeans, silhouette, ward
-from aislewise.operators.clustering.centres import Centres, numbering_by_first_member
+from aislewise.operators.clustering.centres import Centres
 from aislewise.operators.clustering.kmeans import SEED
 from aislewise.operators.clustering.spectral import spectral_labels
 from aislewise.operators.clustering.umap import umap_layout
 from aislewise.operators.spatial.neighbours import neighbour_pairs
+from aislewise.operators.spatial.points import keyed
 from aislewise.plans import views
-from aislewise.schema import CUSTOMER_ID, LOCATION, SPEND
+from aislewise.schema import CUSTOMER_ID, LOCATION
 from aislewise.session import run_together
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.storage import materialize
-from aislewise.sources.tables import small_table
 
 EPS = 0.12
 MIN_POINTS = 5
@@ -29,20 +29,20 @@ MIN_POINTS = 5
 
 def neighbour_graph(spark: SparkSession, data_dir: str, *, neighbours: int = 10) -> DataFrame:
     """Find each customer's most similar customers by spending."""
-    return views.by_customer(neighbour_pairs(views.spending_points(spark, data_dir), neighbours))
+    return keyed(neighbour_pairs(views.spending_points(spark, data_dir), neighbours))
 
 
 def approx_neighbour_graph(
     spark: SparkSession, data_dir: str, *, neighbours: int = 10, slack: float = 1.25
 ) -> DataFrame:
     """Find look-alike customers with a cheaper search that misses a few of the very nearest."""
-    return views.by_customer(neighbour_pairs(views.spending_points(spark, data_dir), neighbours, slack))
+    return keyed(neighbour_pairs(views.spending_points(spark, data_dir), neighbours, slack))
 
 
 def dbscan_clusters(spark: SparkSession, data_dir: str, *, eps: float = EPS, min_points: int = MIN_POINTS) -> DataFrame:
     """Label customers by the dense region they lie in, and flag those in none."""
     labels = dbscan.dbscan(views.spending_points(spark, data_dir), eps, min_points)
-    return views.by_customer(labels).selectExpr(
+    return keyed(labels).selectExpr(
         CUSTOMER_ID, "cluster as cluster_dbscan", f"cluster = {dbscan.NOISE} as is_outlier_dbscan"
     )
 
@@ -51,8 +51,8 @@ def approx_dbscan_clusters(
     spark: SparkSession, data_dir: str, *, eps: float = EPS, min_points: int = MIN_POINTS, slack: float = 0.1
 ) -> DataFrame:
     """Label customers by dense regions with some slack in the radius, which spares most work where they crowd."""
-    labels = dbscan.number_by_lowest_id(dbscan.dbscan(views.spending_points(spark, data_dir), eps, min_points, slack))
-    return views.by_customer(labels).withColumnRenamed("cluster", "cluster_dbscan")
+    labels = dbscan.approximate_dbscan(views.spending_points(spark, data_dir), eps, min_points, slack)
+    return keyed(labels).withColumnRenamed("cluster", "cluster_dbscan")
 
 
 def dbscan_eps_sweep(
@@ -71,7 +71,7 @@ def dbscan_outlier_split(
 ) -> DataFrame:
     """Write the customers in no dense region and all others as two tables, and say who is excluded."""
     outputs = Outputs(spark, output_dir, "dbscan_outlier_split")
-    noise = views.by_customer(dbscan.noise_ids(views.spending_points(spark, data_dir), eps, min_points))
+    noise = keyed(dbscan.noise_ids(views.spending_points(spark, data_dir), eps, min_points))
     flagged = views.customers(spark, data_dir).join(noise.withColumn("excluded", F.lit(True)), CUSTOMER_ID, "left")
     flagged = materialize(flagged.fillna({"excluded": False}))
     run_together(
@@ -88,33 +88,19 @@ def kmeans_clusters(
     """Segment customers by k-means, with each one's distance to their cluster's mean; save centres and scaler."""
     outputs = Outputs(spark, output_dir, "kmeans_clusters")
     points, scaler = views.spending_space(spark, data_dir)
-    fit, members, numbers = _fit_and_number(points, clusters, seed)
-    rows = [(fitted, label, fit.means()[fitted].tolist()) for fitted, label in numbers.items()]
-    centres = small_table(spark, rows, "cluster int, label int, centre array<double>")
+    members, centres = kmeans.kmeans_members(points, clusters, seed)
     run_together(
         spark,
-        lambda: outputs.write("centres", centres.drop("cluster").coalesce(1)),
+        lambda: outputs.write("centres", centres.to_table(spark)),
         lambda: outputs.write("scaler", scaler.to_table(spark)),
     )
-    distance = f"sqrt({' + '.join(f'pow(point[{place}] - centre[{place}], 2)' for place in range(len(SPEND)))})"
-    return members.join(centres, "cluster").selectExpr(
-        f"id as {CUSTOMER_ID}", "label as cluster", f"{distance} as distance"
-    )
+    return keyed(members)
 
 
 def kmeans_centroids(spark: SparkSession, data_dir: str, *, clusters: int = 10, seed: int = SEED) -> DataFrame:
     """Tabulate the k-means centres with their sizes, and with their members' mean location, which is not fitted."""
-    fit, members, numbers = _fit_and_number(views.spending_points(spark, data_dir), clusters, seed)
-    rows = [(fitted, label, *fit.centres[fitted].tolist()) for fitted, label in numbers.items()]
-    centres = small_table(spark, rows, ", ".join(["cluster int", "label int", *[f"{name} double" for name in SPEND]]))
-    return (
-        views.by_customer(members)
-        .join(views.customers(spark, data_dir).select(CUSTOMER_ID, *LOCATION), CUSTOMER_ID)
-        .groupBy("cluster")
-        .agg(F.count("*").alias("size"), *[F.avg(name).alias(name) for name in LOCATION])
-        .join(centres, "cluster")
-        .selectExpr("label as cluster", "size", *SPEND, *LOCATION)
-    )
+    scaled, _ = views.scaled_spending(spark, data_dir, keep=LOCATION)
+    return kmeans.centroid_table(scaled, clusters, exclude=LOCATION, seed=seed)
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,29 +109,28 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     present = Centres.of_groups(points, "segment")
     (fit,) = kmeans.refine(points, [present.points])
     refreshed = Centres(present.labels, fit.centres).assign(points.withColumnRenamed("segment", "old_segment"), "segment")
-    return views.by_customer(refreshed).drop("point")
+    return keyed(refreshed).drop("point")
 
 
 def elbow_curve(spark: SparkSession, data_dir: str, *, max_clusters: int = 10, seed: int = SEED) -> DataFrame:
     """Show how the k-means inertia falls as clusters are added, to choose their number."""
     counts = range(1, max_clusters + 1)
-    fits = kmeans.fit_kmeans(views.spending_points(spark, data_dir), counts, seed)
-    rows = [(k, fit.inertia, fit.centres.tolist()) for k, fit in zip(counts, fits)]
-    return small_table(spark, rows, "k int, inertia double, centres array<array<double>>")
+    return kmeans.fit_table(spark, counts, kmeans.fit_kmeans(views.spending_points(spark, data_dir), counts, seed))
 
 
 def kmeans_silhouette(spark: SparkSession, data_dir: str, *, max_clusters: int = 10, seed: int = SEED) -> DataFrame:
     """Score k-means fits from two clusters up by their exact mean silhouette, to choose their number."""
     points, counts = views.spending_points(spark, data_dir), range(2, max_clusters + 1)
-    models = [fit.centres for fit in kmeans.fit_kmeans(points, counts, seed)]
-    rows = [(place, counts[place], centres.tolist()) for place, centres in enumerate(models)]
-    fitted = small_table(spark, rows, "model int, k int, centres array<array<double>>")
-    return silhouette.mean_silhouettes(points, models).join(fitted, "model").select("k", "silhouette", "centres")
+    fits = kmeans.fit_kmeans(points, counts, seed)
+    scores = silhouette.mean_silhouettes(points, [fit.centres for fit in fits])
+    scored = scores.join(kmeans.fit_table(spark, counts, fits), F.col("k") == F.col("model") + counts.start)
+    return scored.select("k", "silhouette", "centres")
 
 
-def ward_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 8) -> DataFrame:
-    """Segment customers by cutting their exact Ward hierarchy."""
-    return views.by_customer(ward.WardTree.fit(views.spending_points(spark, data_dir)).cut(clusters))
+def ward_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 8, line: float | None = None) -> DataFrame:
+    """Segment customers by cutting their exact Ward hierarchy into so many clusters, or at the height of a line."""
+    tree = ward.WardTree.fit(views.spending_points(spark, data_dir))
+    return keyed(tree.cut(clusters) if line is None else tree.cut_at(line))
 
 
 def ward_linkage(spark: SparkSession, data_dir: str, *, line: float = 27.0) -> DataFrame:
@@ -160,7 +145,7 @@ def approx_ward_clusters(
     """Segment customers by Ward's rule on micro-clusters, in a few scans, and write the merges above the cut."""
     labels, merges = ward.approximate_ward(views.spending_points(spark, data_dir), clusters, seed)
     Outputs(spark, output_dir, "approx_ward_clusters").write("top_merges", merges.coalesce(1))
-    return views.by_customer(labels)
+    return keyed(labels)
 
 
 def spectral_clusters(
@@ -174,7 +159,7 @@ def spectral_clusters(
 ) -> DataFrame:
     """Segment customers by cutting their nearest-neighbour graph where it is thinnest."""
     points = views.spending_points(spark, data_dir)
-    return views.by_customer(spectral_labels(points, clusters, similarity, labelling, seed=seed))
+    return keyed(spectral_labels(points, clusters, similarity, labelling, seed=seed))
 
 
 def spectral_rbf_clusters(
@@ -189,11 +174,4 @@ def umap_embedding(
 ) -> DataFrame:
     """Place customers on a flat map that keeps similar ones close. Segments only colour the map."""
     layout = umap_layout(views.spending_points(spark, data_dir), neighbours, min_dist, seed)
-    return views.by_customer(views.with_segment(layout, spark, data_dir, "left")).select(CUSTOMER_ID, "segment", "x", "y")
-
-
-def _fit_and_number(points: DataFrame, clusters: int, seed: int) -> tuple[kmeans.KMeansFit, DataFrame, dict[int, int]]:
-    """A k-means fit, the points with the fit's own ``cluster`` numbers, and the labels to publish for these."""
-    (fit,) = kmeans.fit_kmeans(points, [clusters], seed)
-    members = materialize(Centres.numbered(fit.centres).assign(points))
-    return fit, members, numbering_by_first_member(members)
+    return keyed(views.with_segment(layout, spark, data_dir, "left")).select(CUSTOMER_ID, "segment", "x", "y")

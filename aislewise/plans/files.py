@@ -53,6 +53,16 @@ def load_basket_files(
     return loaded.rows
 
 
+def scan_customer_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Read the customer files without a declared schema, for a first look at them.
+
+    Each column gets the type that fits all its values, so one with any stray text arrives as text.
+    """
+    inbox = Outputs(spark, output_dir, "scan_customer_files").path("inbox")
+    csv_files.lay_out_files(read_table(spark, data_dir, "customer_csv"), inbox)
+    return csv_files.read_csv(spark, inbox, csv_files.RECORD_END).rows
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each column of each customer file holds, to spot drift and dirt before loading."""
     return csv_files.column_types(read_table(spark, data_dir, "customer_csv"))

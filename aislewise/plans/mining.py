@@ -100,9 +100,14 @@ def approx_frequent_itemsets(
     deviations. A history with no more baskets than that is mined exactly.
     """
     rows = views.basket_rows(spark, data_dir)
-    sample = rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed)
-    found = BasketIndex.build(baskets.item_sets(sample)).frequent_itemsets(min_support)
-    return found.selectExpr("itemset", "baskets / total as support")
+    share = sample_size / max(rows.count(), 1)
+    while True:
+        index = BasketIndex.build(baskets.item_sets(rows.sample(share, seed) if share < 1 else rows))
+        # Malformed rows are no baskets, so a history with many of them needs a larger share.
+        reached = sum(index.totals.values()) / sample_size
+        if share >= 1 or reached >= 0.9:
+            return index.frequent_itemsets(min_support).selectExpr("itemset", "baskets / total as support")
+        share /= max(reached, 0.01)
 
 
 def association_rules(
@@ -234,7 +239,7 @@ def _overall_rules(spark: SparkSession, data_dir: str, min_support: float, measu
 
 
 def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.item_categories(read_table(spark, data_dir, "product_mapping"))
+    return materialize(baskets.item_categories(read_table(spark, data_dir, "product_mapping")))
 
 
 def _named_summary(parsed: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import baskets
@@ -57,12 +59,18 @@ def feature_table(repaired: DataFrame) -> DataFrame:
     return encoded.selectExpr(CUSTOMER_ID, *[f"double({name}) as {name}" for name in FEATURES])
 
 
-def spending_space(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MinMaxScaler]:
-    """Each customer as a stored point of ten scaled spend values, and the scaler behind it."""
-    rows = customer_rows(spark, data_dir).selectExpr(ROW_NO, CUSTOMER_ID, *SPEND)
+def scaled_spending(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> tuple[DataFrame, MinMaxScaler]:
+    """Each customer's ten scaled spend values, stored, with any columns to ``keep`` as they are, and the scaler."""
+    rows = customer_rows(spark, data_dir).selectExpr(ROW_NO, CUSTOMER_ID, *SPEND, *keep)
     spend = materialize(spending(unique_customers(rows)))
     scaler = MinMaxScaler.fit(spend, SPEND)
-    return to_points(scaler.scale(spend), SPEND), scaler
+    return scaler.scale(spend), scaler
+
+
+def spending_space(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MinMaxScaler]:
+    """``scaled_spending`` as a point table."""
+    scaled, scaler = scaled_spending(spark, data_dir)
+    return to_points(scaled, SPEND), scaler
 
 
 def spending_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +81,3 @@ def spending_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_segment(points: DataFrame, spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
     """A table keyed by ``id`` joined to the segment labels."""
     return points.join(segments(spark, data_dir).withColumnRenamed(CUSTOMER_ID, "id"), "id", how)
-
-
-def by_customer(result: DataFrame) -> DataFrame:
-    """A result on points, with ``id`` under the customers' own name again."""
-    return result.withColumnRenamed("id", CUSTOMER_ID)

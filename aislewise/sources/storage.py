@@ -73,6 +73,9 @@ class SharedPath:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -88,7 +91,7 @@ class SharedPath:
         target = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._path, target):
-            raise OSError(f"Could not move {self._path} to {path}")
+            raise OSError(f"Could not move {self} to {path}")
 
     def write_text(self, content: str) -> None:
         stream = self._files.create(self._path, True)

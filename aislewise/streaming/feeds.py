@@ -12,8 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.functions.sql import number
+from aislewise.session import default_settings
 from aislewise.sources.storage import materialize, publish
 
+# Deduplication remembers every key it has seen, which would outgrow Spark's default state store on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def delivery_number(table: DataFrame, arrival: str, deliveries: int) -> Column:
     """Cuts a recorded feed into deliveries, numbered from 0, that cover equal spans of the column ``arrival``."""
@@ -58,12 +68,9 @@ def process_available(stream: DataFrame, progress_folder: str, handle: Callable[
     After a stop, the batch that was under way comes again with the same rows and number. Each batch is computed once
     and in full before it is handled, which streaming state requires whatever the handler reads or skips.
     """
-    query = (
-        stream.writeStream.foreachBatch(lambda rows, batch: handle(materialize(rows), batch))
-        .option("checkpointLocation", progress_folder)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: handle(materialize(rows), batch))
+    with default_settings(stream.sparkSession, STATE_ON_DISK):
+        query = writer.option("checkpointLocation", progress_folder).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

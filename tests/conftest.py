@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from aislewise.session import build_session
+from aislewise.session import build_session, default_settings
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -57,6 +57,12 @@ def data_dir(request, small_dir, tmp_path_factory):
 def no_broadcasts(spark, monkeypatch):
     """Make every lookup too large to broadcast, as it would be on a full-size cluster."""
     monkeypatch.setattr("aislewise.operators.joins.MAX_BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def no_coalescing(spark):
+    """Keep all partitions of a shuffle apart, as their size would on a full-size cluster."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -55,6 +55,12 @@ def point_table(spark, matrix, ids=None):
     return materialize(small_table(spark, rows, "id bigint, point array<double>").repartition(3))
 
 
+def applied(spark, expression, values, data_type: str = "string") -> list:
+    """The results of a column expression for the values, in their order."""
+    table = small_table(spark, enumerate(values), f"place int, value {data_type}")
+    return [row[1] for row in sorted(table.select("place", expression(table["value"])).collect())]
+
+
 def rows_of(df) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return sorted(map(tuple, df.collect()), key=_order)
