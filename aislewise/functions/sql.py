@@ -1,9 +1,12 @@
-"""Safe fragments for expressions that are written as SQL text because they span many columns."""
+"""Helpers for building expressions, chiefly those that are written as SQL text because they span many columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier."""
@@ -23,3 +26,8 @@ def number(value: float | None) -> str:
 def integers(values: Iterable[int], data_type: str = "int") -> str:
     """A constant array of integers, written as one string so that even a long one is parsed at once."""
     return f"from_json('{[int(value) for value in values]}', 'array<{data_type}>')"
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generated column. Unlike a projected one, it is not computed again for each filter on it."""
+    return F.explode(F.array(value))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from aislewise.functions.goods import is_well_formed, parse_goods
-from aislewise.functions.sql import quoted, text
+from aislewise.functions.sql import computed_once, quoted, text
 from aislewise.operators.joins import fits_broadcast, lookup_join
 from aislewise.operators.ranking import with_index
 from aislewise.operators.spatial.arrays import as_lists
@@ -22,8 +22,7 @@ UNMAPPED = "unmapped"
 
 def with_goods(baskets: DataFrame) -> DataFrame:
     """Add ``goods``, the parsed ``list_of_goods``, which is null where the list is malformed."""
-    # Filters on a generated column stay above it. On a projected one, each would parse the text again.
-    return baskets.withColumn("goods", F.explode(F.array(parse_goods(F.col("list_of_goods")))))
+    return baskets.withColumn("goods", computed_once(parse_goods(F.col("list_of_goods"))))
 
 
 def well_formed(baskets: DataFrame) -> DataFrame:
@@ -50,9 +49,14 @@ def with_text_sizes(baskets: DataFrame) -> DataFrame:
     return baskets.withColumns({"characters": F.length("list_of_goods"), "lone_characters": lone})
 
 
+def distinct_items(parsed: DataFrame) -> DataFrame:
+    """Replace ``goods`` by the distinct ``items``, the form in which baskets are mined."""
+    return parsed.withColumn("items", F.array_distinct("goods")).drop("goods")
+
+
 def item_sets(baskets: DataFrame) -> DataFrame:
-    """The well-formed baskets with their distinct ``items``, the form in which baskets are mined."""
-    return well_formed(baskets).withColumn("items", F.array_distinct("goods")).drop("goods")
+    """The well-formed baskets with their ``distinct_items``."""
+    return distinct_items(well_formed(baskets))
 
 
 def labelled_item_sets(baskets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -65,7 +69,10 @@ def item_summary(parsed: DataFrame) -> DataFrame:
     return (
         parsed.select("invoice_id", CUSTOMER_ID, F.explode("goods").alias("item"))
         .groupBy("item")
-        .agg(F.count_distinct("invoice_id").alias("invoice_count"), F.count_distinct(CUSTOMER_ID).alias("customer_count"))
+        .agg(
+            F.count_distinct("invoice_id").alias("invoice_count"),
+            F.count_distinct(CUSTOMER_ID).alias("customer_count"),
+        )
     )
 
 
@@ -128,34 +135,34 @@ def item_categories(mapping: DataFrame) -> DataFrame:
 
 
 def translate_items(baskets: DataFrame, lookup: DataFrame, value: str, into: str) -> DataFrame:
-    """Replace ``items`` by the array ``into``: the lookup's ``value`` for each item that it lists, sorted.
+    """Replace ``items`` by the array ``into``: the lookup's ``value`` for each item that it lists, in any order.
 
     The lookup is keyed by ``item`` and by any other columns that it shares with the baskets. If it is small enough to
     broadcast, baskets are translated where they lie; otherwise they are taken apart, joined and put together again.
     """
     shared = without(lookup.columns, "item", value)
     if fits_broadcast(lookup):
-        return baskets.withColumn(into, F.sort_array(_looked_up(lookup, shared, value))).drop("items")
+        return baskets.withColumn(into, _looked_up(lookup, shared, value)).drop("items")
     # Baskets may be exact copies of each other, so each gets a serial number, fixed before it is used.
     numbered = materialize(baskets.withColumn("_basket", F.monotonically_increasing_id()))
     carried = without(numbered.columns, "items")
     entries = numbered.select(*carried, F.explode_outer("items").alias("item"))
     found = lookup_join(entries, lookup, [*shared, "item"], "left")
-    return found.groupBy(*carried).agg(F.sort_array(F.collect_list(value)).alias(into)).drop("_basket")
+    return found.groupBy(*carried).agg(F.collect_list(value).alias(into)).drop("_basket")
 
 
 def category_mix(baskets: DataFrame, categories: DataFrame, by: str) -> DataFrame:
     """Per group and category: the items bought in it, and the baskets and distinct customers with such an item."""
-    translated = translate_items(
-        baskets.selectExpr(by, CUSTOMER_ID, "items", "size(items) as length"), categories, "category", "mapped"
-    )
+    sized = baskets.selectExpr(by, CUSTOMER_ID, "items", "size(items) as length")
+    entries = F.expr(f"concat(mapped, array_repeat({text(UNMAPPED)}, length - size(mapped)))")
     return (
-        translated.withColumn("entries", F.expr(f"concat(mapped, array_repeat({text(UNMAPPED)}, length - size(mapped)))"))
-        .select(by, CUSTOMER_ID, "entries", F.posexplode("entries").alias("place", "category"))
+        translate_items(sized, categories, "category", "mapped")
+        .withColumn("entries", entries)
+        .withColumn("category", F.explode(F.array_distinct("entries")))
         .groupBy(by, "category")
         .agg(
-            F.count("*").alias("item_count"),
-            F.expr("count_if(array_position(entries, category) = place + 1) as baskets"),
+            F.expr("sum(size(entries) - size(array_remove(entries, category))) as item_count"),
+            F.count("*").alias("baskets"),
             F.count_distinct(CUSTOMER_ID).alias("customers"),
         )
     )
@@ -170,7 +177,8 @@ def vocabulary(baskets: DataFrame, by: str) -> DataFrame:
 def sparse_one_hot(baskets: DataFrame, items: DataFrame, by: str) -> DataFrame:
     """Each basket's row of its group's item matrix: the matrix's ``width`` and the ``positions`` that are true."""
     widths = items.groupBy(by).agg(F.count("*").cast("int").alias("width"))
-    return lookup_join(translate_items(baskets, items, "position", "positions"), widths, by, "left").fillna({"width": 0})
+    rows = translate_items(baskets, items, "position", "positions").withColumn("positions", F.sort_array("positions"))
+    return lookup_join(rows, widths, by, "left").fillna({"width": 0})
 
 
 def dense_one_hot(rows: DataFrame, items: DataFrame) -> DataFrame:

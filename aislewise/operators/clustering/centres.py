@@ -131,7 +131,9 @@ def choose_pivots(points: DataFrame, seed: int, at_least: int = 1, at_most: int
         pivots = grown
 
 
-def assign_to_nearest(rows: DataFrame, labelled: DataFrame, features: Sequence[str], label: str = "cluster") -> DataFrame:
+def assign_to_nearest(
+    rows: DataFrame, labelled: DataFrame, features: Sequence[str], label: str = "cluster"
+) -> DataFrame:
     """Add to each row the ``label`` whose labelled rows have the nearest mean, and the ``distance`` to that mean."""
     require_columns(labelled, [label])
     require_complete(rows, features)

@@ -48,7 +48,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return (
-        edges.selectExpr("explode(array(a, b)) as node", f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) as lower")
+        edges.withColumn("lower", F.expr(f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"))
+        .withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
         .agg(F.expr(f"min_by(lower, xxhash64(lower, {seed})) as component"))
     )

@@ -81,7 +81,10 @@ def enrich(
 def encode_categories(customers: DataFrame) -> DataFrame:
     """Replace education level and gender by numbers. Only the exact spellings count; others become null."""
     return customers.withColumns(
-        {"education_years": _coded("education_level", EDUCATION_YEARS), "gender": _coded("customer_gender", GENDER_CODES)}
+        {
+            "education_years": _coded("education_level", EDUCATION_YEARS),
+            "gender": _coded("customer_gender", GENDER_CODES),
+        }
     ).drop("education_level", "customer_gender")
 
 

@@ -203,12 +203,14 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _regrouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     pending, rows = [], 0
-    for piece in (batch[start : start + BLOCK_BASKETS] for batch in batches for start in range(0, len(batch), BLOCK_BASKETS)):
-        if rows + len(piece) > BLOCK_BASKETS:
-            yield pa.Table.from_batches(pending)
-            pending, rows = [], 0
-        pending.append(piece)
-        rows += len(piece)
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_BASKETS):
+            piece = batch.slice(start, BLOCK_BASKETS)
+            if rows + len(piece) > BLOCK_BASKETS:
+                yield pa.Table.from_batches(pending)
+                pending, rows = [], 0
+            pending.append(piece)
+            rows += len(piece)
     if pending:
         yield pa.Table.from_batches(pending)
 

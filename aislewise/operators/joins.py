@@ -57,8 +57,8 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def task_count(df: DataFrame) -> int:
     """The number of tasks for a shuffle that adaptive execution does not resize."""
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * cores)
 
 
 def _is_frequent(df: DataFrame, key_hash: str, share: float) -> Column:

@@ -21,6 +21,8 @@ RELATIVE_ERROR = 1e-13
 RELIABLE_MULTIPLE = 1e5
 
 Strips = Iterable[tuple[slice, np.ndarray, np.ndarray]]
+# The terms of a sum, each the product of columns of the queries with as many columns of the members.
+Factors = list[tuple[np.ndarray, np.ndarray]]
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,10 +83,10 @@ def single_precision_margin(terms: int) -> float:
     return 1 - (terms + 2) * 2.0**-22
 
 
-def single_precision_products(left: list, right: list) -> Iterator[tuple[slice, np.ndarray]]:
-    """Strips of the products of all rows of two matrices, each given as a list of columns or groups of columns."""
+def single_precision_products(factors: Factors) -> Iterator[tuple[slice, np.ndarray]]:
+    """Strips of the matrix that holds the sum of the terms for every query and member."""
     with np.errstate(over="ignore", invalid="ignore"):
-        here, there = (np.hstack([part.reshape(len(part), -1) for part in side], dtype="f4") for side in (left, right))
+        here, there = (np.hstack([part.reshape(len(part), -1) for part in side], dtype="f4") for side in zip(*factors))
         for rows in strips(len(here), len(there)):
             yield rows, here[rows] @ there.T
 

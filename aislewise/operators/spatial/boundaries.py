@@ -16,7 +16,7 @@ from aislewise.operators.spatial.arrays import strips
 
 SAMPLE_PER_CELL = 32
 SAMPLE_PER_CUT = 512
-# So many cells share a spare one for the few points that lack the coordinate a cut looks at.
+# So many cells share a spare one for the few points that belong on neither side of a cut.
 CELLS_PER_SPARE = 16
 
 _NOWHERE = np.iinfo(np.int32).min
@@ -26,8 +26,9 @@ _NOWHERE = np.iinfo(np.int32).min
 class Boundaries:
     """A tree of ``cuts``. A place in it is the number of a cut, or the bitwise complement of the number of a cell.
 
-    A cut divides the span from ``low`` to ``high`` of one ``dimension`` at a ``threshold``. Its three ``sides`` are
-    the places for points below, above and without that coordinate. Visitors also have to go to the place ``aside``.
+    A cut divides the span from ``low`` to ``high`` of one ``dimension``. Its three ``sides`` are the places for the
+    points ``up_to`` one value, those ``from`` a higher one on, and the rest: those that lack the coordinate or lie in
+    between. Nothing is known about where the rest lie, so all visitors also go to the place ``aside``.
     """
 
     cuts: np.ndarray
@@ -40,28 +41,28 @@ class Boundaries:
         cuts, cells = [], itertools.count()
 
         def grow(points: np.ndarray, spans: dict[int, tuple[float, float]], spare: int | None) -> int:
-            cut = _best_cut(points) if len(points) > 1.5 * SAMPLE_PER_CELL else None
+            cut = _best_cut(points, incomplete) if len(points) > 1.5 * SAMPLE_PER_CELL else None
             if cut is None:
                 return ~next(cells)
-            dimension, threshold = cut
+            dimension, up_to, start = cut
             values, (low, high) = points[:, dimension], spans.get(dimension, (-np.inf, np.inf))
-            parts = points[values <= threshold], points[values > threshold], points[np.isnan(values)]
-            lacking, aside = spare, _NOWHERE
+            parts = [points[_side(values, up_to, start) == side] for side in range(3)]
+            rest, aside = spare, _NOWHERE
             if len(parts[2]) >= SAMPLE_PER_CELL / 2:
-                lacking = aside = grow(parts[2], spans, spare)
+                rest = aside = grow(parts[2], spans, spare)
             elif incomplete and spare is None:
-                lacking = aside = ~next(cells)
-                spare = lacking if len(points) <= CELLS_PER_SPARE * SAMPLE_PER_CELL else None
-            below = grow(parts[0], spans | {dimension: (low, threshold)}, spare)
-            above = grow(parts[1], spans | {dimension: (threshold, high)}, spare)
-            sides = below, above, below if lacking is None else lacking
-            cuts.append((dimension, low, threshold, high, sides, aside, _detours(parts) if incomplete else 0))
+                rest = aside = ~next(cells)
+                spare = rest if len(points) <= CELLS_PER_SPARE * SAMPLE_PER_CELL else None
+            below = grow(parts[0], spans | {dimension: (low, up_to)}, spare)
+            above = grow(parts[1], spans | {dimension: (start, high)}, spare)
+            sides = below, above, below if rest is None else rest
+            cuts.append((dimension, low, up_to, start, high, sides, aside, _detours(parts) if incomplete else 0))
             return len(cuts) - 1
 
         root = grow(sample, {}, None)
         fields = [
             ("dimension", int),
-            *[(name, float) for name in ("low", "threshold", "high")],
+            *[(name, float) for name in ("low", "up_to", "from", "high")],
             ("sides", int, 3),
             ("aside", int),
             ("detours", np.int8, (3, sample.shape[1])),
@@ -73,8 +74,7 @@ class Boundaries:
         cuts, place = self.cuts, np.full(len(points), self.root)
         while len(rows := np.flatnonzero(place >= 0)):
             at = place[rows]
-            values = points[rows, cuts["dimension"][at]]
-            side = np.where(np.isnan(values), 2, values > cuts["threshold"][at])
+            side = _side(points[rows, cuts["dimension"][at]], cuts["up_to"][at], cuts["from"][at])
             place[rows] = cuts["sides"][at, side if needed is None else cuts["detours"][at, side, needed[rows]]]
         return (~place).astype(np.int32)
 
@@ -90,19 +90,25 @@ class Boundaries:
                 found.append(np.array([rows[arrived], ~at[arrived]], dtype=np.int32))
                 rows, at, budget = rows[going], at[going], budget[going]
                 values = points[rows, cuts["dimension"][at]]
-                offset = values - cuts["threshold"][at]
-                already_paid = np.fmax(np.fmax(cuts["low"][at] - values, values - cuts["high"][at]), 0)
-                after_crossing = budget + np.square(already_paid) - np.fmax(np.square(offset), 0)
-                side, crosses, aside = (offset > 0).view(np.int8), after_crossing >= 0, cuts["aside"][at]
-                turns = aside != _NOWHERE
-                rows = np.concatenate([rows, rows[crosses], rows[turns]])
-                at = np.concatenate([cuts["sides"][at, side], cuts["sides"][at, 1 - side][crosses], aside[turns]])
-                budget = np.concatenate([budget, after_crossing[crosses], budget[turns]])
+                # What is left of the squared reach after getting to each side, in place of getting to the whole span.
+                paid = np.fmax(np.fmax(cuts["low"][at] - values, values - cuts["high"][at]), 0)
+                due = np.fmax([values - cuts["up_to"][at], cuts["from"][at] - values, paid], paid)
+                budget = budget - (np.square(due) - np.square(paid))
+                at = np.array([cuts["sides"][at, 0], cuts["sides"][at, 1], cuts["aside"][at]])
+                onward = (budget >= 0) & (at != _NOWHERE)
+                rows, at, budget = np.broadcast_to(rows, at.shape)[onward], at[onward], budget[onward]
         return tuple(np.hstack(found))
 
 
-def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
-    """The reasonably balanced cut that removes most variance, which tends to fall between natural groups."""
+def _side(values: np.ndarray, up_to: np.ndarray | float, start: np.ndarray | float) -> np.ndarray:
+    return np.where(values <= up_to, 0, np.where(values >= start, 1, 2))
+
+
+def _best_cut(points: np.ndarray, may_leave_room: bool) -> tuple[int, float, float] | None:
+    """The reasonably balanced cut that removes most variance, which tends to fall between natural groups.
+
+    If it may, it leaves the room between two repeated values to neither side, so a yes-or-no feature keeps them apart.
+    """
     ordered = np.sort(points[:: len(points) // SAMPLE_PER_CUT + 1], axis=0)
     present = np.count_nonzero(~np.isnan(ordered), axis=0)
     below = np.arange(1, len(ordered))[:, None]
@@ -115,10 +121,13 @@ def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     gain = np.square(centred.cumsum(axis=0)[:-1]) / np.maximum(below * above, 1) * (present / len(ordered)) ** 3
     place, dimension = np.unravel_index(np.where(balanced, gain, -1).argmax(), gain.shape)
     lower, upper = ordered[place : place + 2, dimension]
-    return int(dimension), float(min((lower + upper) / 2, np.nextafter(upper, lower)))
+    if may_leave_room and min(np.count_nonzero(ordered[:, dimension] == value) for value in (lower, upper)) > 2:
+        return int(dimension), lower, upper
+    middle = min((lower + upper) / 2, np.nextafter(upper, lower))
+    return int(dimension), middle, np.nextafter(middle, upper)
 
 
-def _detours(parts: tuple[np.ndarray, ...]) -> np.ndarray:
+def _detours(parts: list[np.ndarray]) -> np.ndarray:
     """Per side and dimension: that side if enough of its points have the dimension, else the side where most do."""
     present = np.array([np.count_nonzero(~np.isnan(part), axis=0) for part in parts])
     enough = np.minimum(present.max(axis=0), SAMPLE_PER_CELL // 4)

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from aislewise.functions.sql import integers
 from aislewise.operators.joins import task_count
@@ -28,7 +27,7 @@ class Blocking:
 
     min_cell_rows: int = 512
     max_cell_rows: int = 32_768
-    min_cells: int = 8
+    min_cells: int = 12
     max_cells: int = 32_768
     max_visitors: int = 131_072
 

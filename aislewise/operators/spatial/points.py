@@ -13,7 +13,7 @@ from aislewise.functions.numbers import uniform_hash
 from aislewise.functions.sql import quoted
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.spatial.arrays import as_matrix, matrix_column
-from aislewise.schema import CUSTOMER_ID, numeric_columns, require_columns
+from aislewise.schema import CUSTOMER_ID, numeric_columns, require_columns, without
 from aislewise.sources.storage import materialize
 
 MAX_COLLECTED_SUMS = 64
@@ -54,13 +54,14 @@ def require_complete(df: DataFrame, features: Sequence[str]) -> None:
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
-    """Each point once, under its lowest id and with the ``size`` of its group of copies."""
-    return points.groupBy("point").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+    """Rows that differ only in their id as one, under the lowest id and with the ``size`` of that group of copies."""
+    return points.groupBy(*without(points.columns, "id")).agg(F.min("id").alias("id"), F.count("*").alias("size"))
 
 
 def share_with_copies(points: DataFrame, results: DataFrame) -> DataFrame:
-    """Give every row the result that was worked out once for its point."""
-    return lookup_join(points, results.drop("id"), "point").drop("point")
+    """Give every row of a point table the results added to its ``distinct_points``. Only copies need a join."""
+    copies = lookup_join(points, results.where("size > 1").drop("id"), without(points.columns, "id"))
+    return results.where("size = 1").unionByName(copies).drop("point", "size")
 
 
 def sample_matrix(points: DataFrame, wanted: int, total: int, seed: int) -> np.ndarray:

@@ -59,13 +59,19 @@ class Patches:
         sample = members[:: PATCH_ROWS // SAMPLE_PER_CELL] if query_count >= MIN_PATCHED_QUERIES else members[:0]
         self.boundaries = Boundaries.fit(sample, incomplete)
         self.members = arrays.grouped(np.arange(len(members)), self.boundaries.locate(members))
+        self._lacking = np.isnan(members)
 
-    def meetings(self, rows: np.ndarray, patches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each patch that has members, the given rows that go there and those members."""
+    def meetings(
+        self, rows: np.ndarray, patches: np.ndarray, needed: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per patch, the rows that go there and its members. Rows skip one that lacks what they have ``needed``."""
         for patch, visitors in arrays.grouped(rows, patches).items():
-            if patch in self.members:
-                for strip in arrays.strips(len(visitors), len(self.members[patch]) // 8):
-                    yield visitors[strip], self.members[patch]
+            if (members := self.members.get(patch)) is None:
+                continue
+            if needed is not None:
+                visitors = visitors[~self._lacking[members].all(axis=0)[needed[visitors]]]
+            for strip in arrays.strips(len(visitors), len(members) // 8):
+                yield visitors[strip], members
 
 
 @dataclass(frozen=True)
@@ -93,14 +99,15 @@ class Nearest:
         """The exact distances of corresponding rows; NaN rules a pair out."""
         return arrays.distances(queries.points, members.points)
 
-    def factors(self, queries: Block, members: Block, ceiling: np.ndarray) -> tuple[list, list]:
-        """Columns for queries and for members whose products sum to at most 0 for all pairs within the ceiling."""
+    def factors(self, queries: Block, members: Block, ceiling: np.ndarray) -> arrays.Factors:
+        """Terms that sum to at most 0 for all pairs within the ceiling: here ``|x|² - 2xy + |y|² - ceiling²``."""
         here, there = queries.points - members.points[0], members.points - members.points[0]
         shrink = arrays.single_precision_margin(here.shape[1] + 3)
-        return (
-            [here, arrays.squared_lengths(here) * shrink - np.square(ceiling) / shrink, np.ones(len(here))],
-            [-2 * there, np.ones(len(there)), arrays.squared_lengths(there) * shrink],
-        )
+        return [
+            (here, -2 * there),
+            (arrays.squared_lengths(here) * shrink - np.square(ceiling) / shrink, np.ones(len(there))),
+            (np.ones(len(here)), arrays.squared_lengths(there) * shrink),
+        ]
 
     def stretch(self, queries: Block) -> np.ndarray | float:
         """How far in plain space a member can lie per unit of this distance; NaN for a query that nothing matches."""
@@ -121,7 +128,8 @@ class Nearest:
     def reach(self, queries: Block, ceiling: np.ndarray) -> np.ndarray:
         """How far each query still has to look in plain space; NaN if it is done."""
         reach = (ceiling + TIE_WIDTH) * self.stretch(queries) / (1 + self.slack)
-        return np.where(ceiling >= self.good_enough, reach, np.nan)
+        cannot_improve = (ceiling == 0) & (self.slack > 0)
+        return np.where((ceiling < self.good_enough) | cannot_improve, np.nan, reach)
 
     def among(self, queries: Block, members: Block, ceiling: np.ndarray | None = None) -> tuple[Pairs, np.ndarray]:
         """Each query's nearest members within its ``ceiling``, in order, and that ceiling lowered to the k-th rank."""
@@ -138,7 +146,7 @@ class Nearest:
 
         room = pending = arrays.STRIP_ENTRIES + 4 * self.k * len(queries)
         further = patches.boundaries.visits(queries.points, self.reach(queries, ceiling), home)
-        for rows, columns in patches.meetings(*further):
+        for rows, columns in patches.meetings(*further, queries.gaps):
             found.append(self._within(queries, members, rows, columns, ceiling))
             if (pending := pending - len(found[-1].rows)) < 0:
                 found, pending = [self._best(found, members, ceiling)], room
@@ -149,7 +157,7 @@ class Nearest:
         count = min(self.k + 1, len(members))
         if count < self.k:
             return np.full(len(queries), np.nan)
-        scores = arrays.single_precision_products(*self.factors(queries, members, np.zeros(len(queries))))
+        scores = arrays.single_precision_products(self.factors(queries, members, np.zeros(len(queries))))
         chosen = np.vstack([strip.argpartition(count - 1, axis=1)[:, :count] for _, strip in scores])
         distances = self.distances(queries[np.arange(len(queries)).repeat(count)], members[chosen.ravel()])
         return self.rank(np.sort(distances.reshape(-1, count), axis=1)[:, self.k - 1])
@@ -159,7 +167,7 @@ class Nearest:
     ) -> Pairs:
         """All pairs of the given rows and columns within the ceiling: screened by a product, then measured."""
         factors = self.factors(queries[rows], members[columns], ceiling[rows] + TIE_WIDTH)
-        row, column = arrays.not_positive(arrays.single_precision_products(*factors))
+        row, column = arrays.not_positive(arrays.single_precision_products(factors))
         rows, columns = rows[row], columns[column]
         distances = self.distances(queries[rows], members[columns])
         inside = self.rank(distances) <= ceiling[rows]

@@ -31,8 +31,9 @@ def dedup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read degree, name, age, birth date and loyalty out of every customer row."""
-    derived = ["education_level", "customer_name", "age", *features.BIRTH_PARTS, "has_loyalty_card", "customer_lifetime"]
-    return features.with_demographics(views.customer_rows(spark, data_dir)).select(ROW_NO, CUSTOMER_ID, *derived)
+    personal = ["education_level", "customer_name", "age", *features.BIRTH_PARTS]
+    derived = features.with_demographics(views.customer_rows(spark, data_dir))
+    return derived.select(ROW_NO, CUSTOMER_ID, *personal, "has_loyalty_card", "customer_lifetime")
 
 
 def customer_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def knn_impute(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 
 
 def approx_knn_impute(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, donors: int = 5, slack: float = 2.0
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, donors: int = 5, slack: float = 1.75
 ) -> DataFrame:
     """Like ``knn_impute`` with a cheaper search whose donors are nearly the nearest, and with their ids."""
     return _impute(spark, data_dir, Outputs(spark, output_dir, "approx_knn_impute"), donors, slack)
@@ -145,6 +146,6 @@ def approx_knn_impute(
 
 def _impute(spark: SparkSession, data_dir: str, outputs: Outputs, donors: int, slack: float) -> DataFrame:
     customers = materialize(views.customers(spark, data_dir).selectExpr(CUSTOMER_ID, *IMPUTED))
-    values = materialize(imputation.donor_values(customers, MinMaxScaler.fit(customers, IMPUTED), k=donors, slack=slack))
+    values = imputation.donor_values(customers, MinMaxScaler.fit(customers, IMPUTED), k=donors, slack=slack)
     outputs.write("completed", imputation.fill_gaps(customers, values, IMPUTED))
     return values

@@ -6,6 +6,7 @@ from aislewise.plans import views_sql as views
 from aislewise.schema import CUSTOMER_NUMBERS, SPEND
 
 _NEVER_NEGATIVE = ("kids_home", "teens_home", "number_complaints", "distinct_stores_visited")
+_UNSIGNED = ("kids_home", "teens_home", "distinct_stores_visited", *SPEND)
 _BROKEN_CAPS = f"""
     list_sort(list_distinct([{", ".join(f"if({name} > {cap}, '{name}', null)" for name, cap in CAPS.items())}]))
 """
@@ -59,7 +60,7 @@ ENRICHED_CUSTOMERS = enriched(views.CUSTOMER_ROWS)
 
 REPAIRED_CUSTOMERS = f"""
     select * exclude (row_no) replace (
-        {", ".join(f"abs({name}) as {name}" for name in ("kids_home", "teens_home", "distinct_stores_visited", *SPEND))},
+        {", ".join(f"abs({name}) as {name}" for name in _UNSIGNED)},
         (number_complaints + abs(number_complaints)) / 2 as number_complaints,
         if(percentage_of_products_bought_promotion is null, null,
            least(greatest(percentage_of_products_bought_promotion, 0), 1)) as percentage_of_products_bought_promotion,
@@ -116,7 +117,8 @@ FEATURE_TABLE = f"""
                    if(kids_home is null and (teens_home > 0 or teens_home is null), 0, kids_home) as kids_home,
                    if(teens_home is null and (kids_home > 0 or kids_home is null), 0, teens_home) as teens_home),
                case when age >= 59 then 4 when age >= 44 then 6 when age >= 30 then 9 when age <= 29 then 12
-                    else map {{'4th': 4, '6th': 6, '9th': 9, 'Hs': 12, 'Bsc': 15, 'Msc': 17, 'Phd': 20}}[education_level]
+                    else map {{'4th': 4, '6th': 6, '9th': 9, 'Hs': 12,
+                               'Bsc': 15, 'Msc': 17, 'Phd': 20}}[education_level]
                end as education_years,
                map {{'male': 0, 'female': 1}}[customer_gender] as gender
         from ({REPAIRED_CUSTOMERS})

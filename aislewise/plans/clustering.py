@@ -33,7 +33,7 @@ def neighbour_graph(spark: SparkSession, data_dir: str, *, neighbours: int = 10)
 
 
 def approx_neighbour_graph(
-    spark: SparkSession, data_dir: str, *, neighbours: int = 10, slack: float = 1.25
+    spark: SparkSession, data_dir: str, *, neighbours: int = 10, slack: float = 1.0
 ) -> DataFrame:
     """Find look-alike customers with a cheaper search that misses a few of the very nearest."""
     return keyed(neighbour_pairs(views.spending_points(spark, data_dir), neighbours, slack))
@@ -105,10 +105,11 @@ def kmeans_centroids(spark: SparkSession, data_dir: str, *, clusters: int = 10,
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the segments in use by k-means from their present centres, so that the labels keep their meaning."""
-    points = materialize(views.with_segment(views.spending_points(spark, data_dir), spark, data_dir, "left"))
-    present = Centres.of_groups(points, "segment")
+    points = views.with_segment(views.spending_points(spark, data_dir), spark, data_dir, "left")
+    points = materialize(points.withColumnRenamed("segment", "old_segment"))
+    present = Centres.of_groups(points, "old_segment")
     (fit,) = kmeans.refine(points, [present.points])
-    refreshed = Centres(present.labels, fit.centres).assign(points.withColumnRenamed("segment", "old_segment"), "segment")
+    refreshed = Centres(present.labels, fit.centres).assign(points, "segment")
     return keyed(refreshed).drop("point")
 
 

@@ -65,12 +65,13 @@ def histograms(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFra
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the values of the education level and of each discrete customer column by frequency."""
-    return profiling.frequencies(with_demographics(views.customer_rows(spark, data_dir)), ["education_level", *DISCRETE])
+    customers = with_demographics(views.customer_rows(spark, data_dir))
+    return profiling.frequencies(customers, ["education_level", *DISCRETE])
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two numeric customer columns over the rows that have both."""
-    return profiling.correlations(views.customer_rows(spark, data_dir), CUSTOMER_NUMBERS)
+    return profiling.correlations(read_table(spark, data_dir, "customer_info", spread=True), CUSTOMER_NUMBERS)
 
 
 def geo_density(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 64) -> DataFrame:

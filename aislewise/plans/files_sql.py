@@ -35,7 +35,7 @@ def _reads_as(place: int, pattern: str) -> str:
 LOADED_CUSTOMERS = f"""
     select file_name, try_cast(fields[1] as bigint) as customer_id,
            {", ".join(f"fields[{place}] as {name}" for place, name in enumerate(CUSTOMER_TEXTS, 2))},
-           {", ".join(f"try_cast(fields[{place}] as double) as {name}" for place, name in enumerate(CUSTOMER_NUMBERS, 5))}
+           {", ".join(f"try_cast(fields[{n}] as double) as {name}" for n, name in enumerate(CUSTOMER_NUMBERS, 5))}
     from ({_records("customer_csv")})
     where {_reads_as(1, _INTEGER)} and {" and ".join(_reads_as(place, _DECIMAL) for place in range(5, 26))}
 """

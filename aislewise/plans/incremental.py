@@ -1,7 +1,7 @@
 """Jobs that keep tables current from the recorded feeds of invoices and customer updates.
 
-Each replays its feed in several deliveries, in order of arrival. Run again with the same ``output_dir``, a job goes on
-where it stopped. To follow a live folder instead, pass its stream to the functions in ``aislewise.streaming``.
+Each replays its feed in several batches. Run again with the same ``output_dir``, a job goes on where it stopped.
+To follow a live folder instead, pass its stream to the functions in ``aislewise.streaming``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ DELIVERIES = 3
 ARRIVAL = {"basket_feed": "received_at", "customer_updates": "update_id"}
 
 
-def upsert_customers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 2) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Store the customers and merge the changed and new records into them; each customer's latest version wins."""
     table = customers.CustomerTable(Outputs(spark, output_dir, "upsert_customers"))
     table.start(views.customers(spark, data_dir))

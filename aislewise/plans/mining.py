@@ -6,8 +6,6 @@ compared as exact fractions.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from aislewise.operators.offers import Recommender
 from aislewise.operators.segments import with_share
 from aislewise.plans import views
 from aislewise.schema import CUSTOMER_ID
-from aislewise.session import run_together
+from aislewise.session import MANY_SKETCHES, default_settings, run_together
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.storage import materialize
 from aislewise.sources.tables import read_table
@@ -39,19 +37,20 @@ def approx_items_summary(spark: SparkSession, data_dir: str, *, output_dir: str
     """Estimate each item's invoices and customers over history and feed, by merging stored sketches of each."""
     outputs = Outputs(spark, output_dir, "approx_items_summary")
 
-    def stored_sketches(table: str) -> DataFrame:
+    def sketches(table: str) -> DataFrame:
         parsed = baskets.well_formed(read_table(spark, data_dir, table, spread=True))
         return outputs.store(f"sketches/{table}", baskets.item_sketches(parsed))
 
-    history, feed = run_together(spark, *[partial(stored_sketches, name) for name in ("customer_basket", "basket_feed")])
+    with default_settings(spark, MANY_SKETCHES):
+        history, feed = run_together(spark, lambda: sketches("customer_basket"), lambda: sketches("basket_feed"))
     return baskets.estimated_item_summary(history.union(feed))
 
 
 def prepare_baskets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Parse and size all baskets, quarantine the malformed ones, and export the baskets and the item summary."""
     outputs = Outputs(spark, output_dir, "prepare_baskets")
-    unparsed_text = F.when(F.col("goods").isNull(), F.col("list_of_goods"))
-    parsed = materialize(baskets.with_goods(views.basket_rows(spark, data_dir)).withColumn("list_of_goods", unparsed_text))
+    parsed = baskets.with_goods(views.basket_rows(spark, data_dir))
+    parsed = outputs.store("parsed", parsed.withColumn("list_of_goods", F.expr("if(goods is null, list_of_goods, '')")))
     prepared = baskets.with_sizes(parsed.where("goods is not null").drop("list_of_goods"))
     run_together(
         spark,
@@ -125,7 +124,12 @@ def association_rules(
 
 
 def rules_by_lift(
-    spark: SparkSession, data_dir: str, *, min_support: float = RARE_SUPPORT, measure: str = "lift", threshold: float = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_support: float = RARE_SUPPORT,
+    measure: str = "lift",
+    threshold: float = 2,
 ) -> DataFrame:
     """Find rarer but strongly linked bundles, by selecting rules on lift at a low support."""
     return _overall_rules(spark, data_dir, min_support, measure, threshold).select(*rules.SIDES, *_MAIN_MEASURES)
@@ -167,8 +171,8 @@ def segment_top_items(
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which product categories fill each segment's baskets."""
-    mix = materialize(baskets.category_mix(views.segment_baskets(spark, data_dir), _categories(spark, data_dir), "segment"))
-    shared = with_share(mix, "item_count", "segment", "item_share")
+    mix = baskets.category_mix(views.segment_baskets(spark, data_dir), _categories(spark, data_dir), "segment")
+    shared = with_share(materialize(mix), "item_count", "segment", "item_share")
     return shared.select("segment", "category", "item_count", "item_share", "baskets", "customers")
 
 
@@ -199,7 +203,8 @@ def rules_on_new_baskets(
     """Test each segment's rules on those of its invoices in the feed that were not mined."""
 
     def mine() -> DataFrame:
-        return materialize(rules.mine_rules(views.segment_index(spark, data_dir), min_support, "confidence", min_confidence))
+        index = views.segment_index(spark, data_dir)
+        return materialize(rules.mine_rules(index, min_support, "confidence", min_confidence))
 
     def index_unseen() -> BasketIndex:
         seen = read_table(spark, data_dir, "customer_basket").select("invoice_id").distinct()

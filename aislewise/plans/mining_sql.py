@@ -2,7 +2,9 @@
 
 from aislewise.plans import views_sql as views
 
-ALL_BASKETS = f"select row_number() over () as basket, 0 as segment, list_distinct(goods) as items from ({views.BASKETS})"
+ALL_BASKETS = f"""
+    select row_number() over () as basket, 0 as segment, list_distinct(goods) as items from ({views.BASKETS})
+"""
 _CATEGORIES = "select product_name as item, min(category) as category from product_mapping group by all"
 _CONFIDENT = "5 * both_count >= 3 * antecedent_count"
 
@@ -112,7 +114,8 @@ SIGNATURE_ITEMS = f"""
 """
 
 CATEGORY_MIX = f"""
-    select segment, category, count(*) as item_count, count(*) / sum(count(*)) over (partition by segment) as item_share,
+    select segment, category, count(*) as item_count,
+           count(*) / sum(count(*)) over (partition by segment) as item_share,
            count(distinct basket) as baskets, count(distinct customer_id) as customers
     from (
         select segment, basket, customer_id, coalesce(category, 'unmapped') as category
@@ -141,7 +144,8 @@ def _evidence(baskets: str, segments_match: str, prefix: str) -> str:
                count(*) filter (list_has_all(items, consequents)) as {prefix}_both,
                {prefix}_both / nullif({prefix}_antecedent, 0) as {prefix}_confidence
         from ({SEGMENT_RULES}) rules
-        left join ({baskets}) tested on rules.segment {segments_match} tested.segment and list_has_all(items, antecedents)
+        left join ({baskets}) tested
+            on rules.segment {segments_match} tested.segment and list_has_all(items, antecedents)
         group by rules.segment, antecedents, consequents, confidence
     """
 
@@ -171,7 +175,8 @@ def best_offers(holders: str, key: str) -> str:
 
 
 _HISTORIES = f"""
-    select customer_id, segment, list_distinct(flatten(list(items))) as items from ({views.SEGMENT_BASKETS}) group by all
+    select customer_id, segment, list_distinct(flatten(list(items))) as items
+    from ({views.SEGMENT_BASKETS}) group by all
 """
 
 CUSTOMER_OFFERS = f"select * from ({best_offers(_HISTORIES, 'customer_id')}) where position <= 3"

@@ -9,7 +9,8 @@ BEHAVIOUR = without(CUSTOMER_NUMBERS, "loyalty_card_number", "latitude", "longit
 _VALUES = f"select segment, feature, x from ({views.unpivoted(views.LABELLED_CUSTOMERS)})"
 
 SEGMENT_SIZES = """
-    select segment, count(*) as listed, count(*) filter (customer_id in (select customer_id from customer_info)) as known
+    select segment, count(*) as listed,
+           count(*) filter (customer_id in (select customer_id from customer_info)) as known
     from customer_segments group by segment
 """
 
@@ -20,7 +21,8 @@ MEANS_MATRIX = f"""
 """
 
 MEANS_BESIDE_OVERALL = f"""
-    select coalesce(v.segment::varchar, 'Database Average') as segment, feature as variable, count(x) as n, avg(x) as value
+    select coalesce(v.segment::varchar, 'Database Average') as segment, feature as variable,
+           count(x) as n, avg(x) as value
     from ({_VALUES}) v group by feature, rollup (v.segment)
 """
 

@@ -29,7 +29,8 @@ def unpivoted(table: str, columns: str = NUMBERS) -> str:
 
 def min_max(value: str, window: str = "()") -> str:
     """A value scaled by its extremes over a window."""
-    return f"({value} - min({value}) over {window}) / coalesce(nullif(max({value}) over {window} - min({value}) over {window}, 0), 1)"
+    low, high = f"min({value}) over {window}", f"max({value}) over {window}"
+    return f"({value} - {low}) / coalesce(nullif({high} - {low}, 0), 1)"
 
 
 def parsed(table: str) -> str:
@@ -96,7 +97,8 @@ def box_statistics(values: str, keys: str) -> str:
         from (
             select *, x between q1 - 1.5 * (q3 - q1) and q3 + 1.5 * (q3 - q1) as inside
             from ({values}) join (
-                select {keys}, quantile_cont(x, 0.25) as q1, quantile_cont(x, 0.5) as median, quantile_cont(x, 0.75) as q3
+                select {keys},
+                       quantile_cont(x, 0.25) as q1, quantile_cont(x, 0.5) as median, quantile_cont(x, 0.75) as q3
                 from ({values}) group by all
             ) using ({keys})
         )

@@ -18,6 +18,9 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Spark sorts a task's rows once it holds sketches for 128 groups. Those in use here are small enough for many more.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 MAX_CONCURRENT_JOBS = 8
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.functions.sql import number
 from aislewise.session import default_settings
-from aislewise.sources.storage import materialize, publish
+from aislewise.sources.storage import publish
 
 # Deduplication remembers every key it has seen, which would outgrow Spark's default state store on the heap.
 STATE_ON_DISK = {
@@ -68,7 +68,15 @@ def process_available(stream: DataFrame, progress_folder: str, handle: Callable[
     After a stop, the batch that was under way comes again with the same rows and number. Each batch is computed once
     and in full before it is handled, which streaming state requires whatever the handler reads or skips.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, batch: handle(materialize(rows), batch))
+
+    def handle_cached(rows: DataFrame, batch: int) -> None:
+        try:
+            rows.persist().count()
+            handle(rows, batch)
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle_cached)
     with default_settings(stream.sparkSession, STATE_ON_DISK):
         query = writer.option("checkpointLocation", progress_folder).trigger(availableNow=True).start()
     try:

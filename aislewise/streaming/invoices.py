@@ -35,9 +35,9 @@ def store_prepared_baskets(feed: DataFrame, outputs: Outputs) -> DataFrame:
     """Append each invoice parsed and sized, or to the quarantine if its list is malformed."""
 
     def prepared(invoices: DataFrame) -> DataFrame:
-        return baskets.with_sizes(baskets.well_formed(invoices)).selectExpr(
-            "invoice_id", CUSTOMER_ID, "issued_at", "goods", "items_count", "distinct_items_count", f"{_IS_LATE} as late"
-        )
+        parsed = baskets.well_formed(invoices).withColumn("late", F.expr(_IS_LATE))
+        sizes = ["items_count", "distinct_items_count"]
+        return baskets.with_sizes(parsed).select("invoice_id", CUSTOMER_ID, "issued_at", "goods", *sizes, "late")
 
     table = BatchTable(outputs.spark, outputs.path("baskets"), prepared(feed).schema)
     quarantine = BatchTable(outputs.spark, outputs.path("quarantine"), feed.schema)
@@ -103,7 +103,8 @@ def track_segment_activity(feed: DataFrame, segments: DataFrame, outputs: Output
         )
         daily.add(batch, per_segment(gains))
 
-    process_available(first_arrivals(sightings, ["invoice_id", "sale_day", CUSTOMER_ID]), outputs.path("_progress"), handle)
+    firsts = first_arrivals(sightings, ["invoice_id", "sale_day", CUSTOMER_ID])
+    process_available(firsts, outputs.path("_progress"), handle)
     return daily.read()
 
 
@@ -151,4 +152,4 @@ class BasketStats:
     def _add(self, batch: int, fresh: DataFrame) -> None:
         self._facts.add(batch, fresh)
         gains = baskets.count_facts(self._facts.read_batches(batch))
-        self._counts.add(batch, gains.withColumn("new_invoices", F.col("invoices") if batch else F.lit(0).cast("bigint")))
+        self._counts.add(batch, gains.withColumn("new_invoices", F.expr("invoices" if batch else "0L")))

@@ -19,7 +19,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables") or ["awkward"], indirect=True, scope="session")
+        tables = metafunc.config.getoption("tables") or ["awkward"]
+        metafunc.parametrize("data_dir", tables, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")

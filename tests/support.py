@@ -76,7 +76,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _order(row: tuple) -> tuple[str, str]:
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    row = [value.timestamp() if isinstance(value, datetime) else value for value in row]
+    exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), repr([f"{value + 0.0:.6g}" for value in row if isinstance(value, float)])
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislewise.functions.goods import format_goods, parse_goods
+from aislewise.functions.goods import format_goods
 from aislewise.operators import baskets, rules
 from aislewise.operators.itemsets import MAX_CANDIDATES, BasketIndex
 from aislewise.operators.offers import Recommender
@@ -23,6 +23,11 @@ def index_of(spark, *groups, max_candidates: int = MAX_CANDIDATES) -> BasketInde
     return BasketIndex.build(small_table(spark, rows, "segment int, items array<string>"), "segment", max_candidates)
 
 
+def parsed(spark, texts) -> list:
+    table = small_table(spark, enumerate(texts), "place int, list_of_goods string")
+    return [row.goods for row in sorted(baskets.with_goods(table).collect())]
+
+
 def test_well_formed_lists_are_parsed(spark):
     expected = {
         " [ ] ": [],
@@ -32,19 +37,20 @@ def test_well_formed_lists_are_parsed(spark):
         "['line\nbreak', '\x00', 'Kale', 'kale ', '🥬']": ["line\nbreak", "\x00", "Kale", "kale ", "🥬"],
         str(["x"] * 50_000): ["x"] * 50_000,
     }
-    assert applied(spark, parse_goods, expected) == list(expected.values())
+    assert parsed(spark, expected) == list(expected.values())
 
 
 def test_anything_else_is_malformed_and_never_run(spark):
     # Made up for the test: broken lists, and code that a parser which evaluates its input would run.
     texts = [None, "", "['a'", "['a',]", "[a]", "[1]", "[null]", "('a',)", "['a']\n", "[['a']]", "['a'] * 9", "exit()"]
-    assert applied(spark, parse_goods, texts) == [None] * len(texts)
+    texts += ["['a', 1]", "['a', null]", "['a',\t'b']", "['a\"]", "['a'] ['b']"]
+    assert parsed(spark, texts) == [None] * len(texts)
 
 
 @settings(deadline=None, max_examples=8, database=None)
 @given(st.lists(st.lists(st.text("a'\"\\, []\n") | st.text(), max_size=4), min_size=20))
 def test_formatted_goods_parse_back(spark, lists):
-    assert applied(spark, lambda goods: parse_goods(format_goods(goods)), lists, "array<string>") == lists
+    assert parsed(spark, applied(spark, format_goods, lists, "array<string>")) == lists
 
 
 def test_sizes_in_items_and_in_characters(spark):
@@ -64,7 +70,8 @@ def test_itemsets_of_every_group_equal_brute_force(spark, max_candidates):
         if 10 * count >= len(group)
     }
     index = index_of(spark, *groups, max_candidates=max_candidates)
-    assert {(row.segment, tuple(row.itemset)): row.baskets for row in index.frequent_itemsets(0.1).collect()} == expected
+    found = index.frequent_itemsets(0.1).collect()
+    assert {(row.segment, tuple(row.itemset)): row.baskets for row in found} == expected
     limited = index.frequent_itemsets(0.1, max_length=2, min_baskets=50)
     assert limited.count() == sum(segment == 0 and len(itemset) <= 2 for segment, itemset in expected)
 
@@ -76,7 +83,7 @@ def test_a_support_is_an_exact_fraction(spark):
 
 def test_given_itemsets_are_counted_page_by_page(spark):
     index = index_of(spark, ["abc", "ab", "c"], ["bc"], max_candidates=8)
-    wanted = small_table(spark, [(list(itemset),) for itemset in ("ab", "ab", "bc", "c", "cz")], "itemset array<string>")
+    wanted = small_table(spark, [(list(items),) for items in ("ab", "ab", "bc", "c", "cz")], "itemset array<string>")
     found = {(row.segment, "".join(row.itemset)): row.baskets for row in index.count(wanted).collect()}
     assert found == {(0, "ab"): 2, (0, "bc"): 1, (0, "c"): 2, (1, "bc"): 1, (1, "c"): 1}
 
@@ -117,5 +124,6 @@ def test_sampled_itemsets_stay_accurate_when_most_rows_are_malformed(spark, tmp_
                     else "['a']" end"""
     history = spark.range(2_400_000).selectExpr("id as invoice_id", f"{goods} as list_of_goods", "1L as customer_id")
     history.write.parquet(str(tmp_path / "customer_basket.parquet"))
-    found = {"".join(row.itemset): row.support for row in mining.approx_frequent_itemsets(spark, str(tmp_path)).collect()}
+    rows = mining.approx_frequent_itemsets(spark, str(tmp_path)).collect()
+    found = {"".join(row.itemset): row.support for row in rows}
     assert found == pytest.approx({"a": 0.995, "b": 0.015, "ab": 0.015}, abs=0.002)

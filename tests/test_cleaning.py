@@ -88,8 +88,9 @@ def test_caps_are_inclusive_and_skip_nulls_and_absent_columns(spark):
 
 
 def test_row_loss_is_rounded_half_to_even(spark):
-    report = quality.row_loss(spark.range(800), {"one": spark.range(799), "all": spark.range(0), "none": spark.range(0)})
-    assert {row.stage: row.removed_pct for row in report.collect()} == {"one": 0.12, "all": 100, "none": None, "total": 100}
+    stages = {"one": spark.range(799), "all": spark.range(0), "none": spark.range(0)}
+    report = quality.row_loss(spark.range(800), stages).select("stage", "removed_pct")
+    assert dict(report.collect()) == {"one": 0.12, "all": 100, "none": None, "total": 100}
 
 
 def test_a_blank_household_count_stays_blank_beside_a_zero(spark):

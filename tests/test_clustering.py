@@ -100,4 +100,5 @@ def test_the_map_unfolds_what_a_projection_would_flatten(spark):
     positions = frame(umap.umap_layout(point_table(spark, points)), "id").to_numpy()
     projected = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)[0][:, :2]
     assert_array_equal(positions[0], positions[1])
-    assert brute_force.trustworthiness(points, positions, 15) > 0.98 > brute_force.trustworthiness(points, projected, 15)
+    assert brute_force.trustworthiness(points, positions, 15) > 0.98
+    assert brute_force.trustworthiness(points, projected, 15) < 0.98

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql.types import StructType
 
+from aislewise.schema import TABLES
 from aislewise.sources import csv_files
 from aislewise.sources.export import export_table, read_export
 from aislewise.sources.outputs import Outputs
@@ -48,9 +49,10 @@ def test_every_line_is_either_loaded_or_quarantined_with_its_reason(spark, schem
 
 def test_a_large_file_is_laid_out_in_parts_that_read_back_as_one(spark, schema, tmp_path):
     name, lines = "_a/b+c=%.csv", ["id,name,spend", *[f'{n},"two\nlines",1' for n in range(50)]]
-    raw = small_table(spark, [(n, name, line) for n, line in enumerate(lines)], "line_id long, file_name string, line_text string")
+    raw = small_table(spark, [(n, name, line) for n, line in enumerate(lines)], TABLES["basket_csv"].toDDL())
     csv_files.lay_out_files(raw, str(tmp_path / "inbox"), lines_per_part=20)
-    loaded = csv_files.load_lines(csv_files.read_lines(spark.read, str(tmp_path / "inbox"), csv_files.RECORD_END), schema)
+    read_back = csv_files.read_lines(spark.read, str(tmp_path / "inbox"), csv_files.RECORD_END)
+    loaded = csv_files.load_lines(read_back, schema)
     assert len(list(tmp_path.rglob("part-*"))) == 3
     assert sorted(loaded.rows.collect()) == [(name, n, "two\nlines", 1) for n in range(50)]
     assert loaded.quarantined.isEmpty()
@@ -113,6 +115,7 @@ def test_a_bad_export_request_touches_no_file(spark, tmp_path, name, file_format
 
 
 def test_an_input_with_missing_or_mistyped_columns_is_rejected(spark, tmp_path):
-    spark.range(1).selectExpr("string(id) as invoice_id", "id as customer_id").write.parquet(f"{tmp_path}/customer_basket.parquet")
+    table = spark.range(1).selectExpr("string(id) as invoice_id", "id as customer_id")
+    table.write.parquet(f"{tmp_path}/customer_basket.parquet")
     with pytest.raises(ValueError, match="invoice_id should be bigint but is string; list_of_goods .* is missing"):
         read_table(spark, str(tmp_path), "customer_basket")

@@ -1,9 +1,12 @@
 """The jobs that SQL cannot state: exact ones equal brute force, and the others stay within their error bounds."""
 
+import csv
+import io
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
@@ -14,6 +17,7 @@ from aislewise.plans import (
     cleaning_sql,
     clustering,
     exploration,
+    files,
     mining,
     mining_sql,
     preparation,
@@ -21,9 +25,9 @@ from aislewise.plans import (
     segmentation,
     views_sql,
 )
-from aislewise.schema import CUSTOMER_NUMBERS, LOCATION, SPEND
+from aislewise.schema import CUSTOMER_NUMBERS, CUSTOMER_RECORD, LOCATION, SPEND
 from tests import brute_force
-from tests.support import frame, read_csv_parts, run_sql, spending_matrix, sql_frame
+from tests.support import assert_same_table, frame, read_csv_parts, run_sql, spending_matrix, sql_frame
 
 
 @cache
@@ -97,6 +101,19 @@ def preparation_dir(data_dir, tmp_path_factory):
     return str(tmp_path_factory.mktemp("prepared"))
 
 
+def test_scan_customer_files_reads_what_pandas_reads(spark, data_dir):
+    def fields(line: str) -> list[str]:
+        return [] if line.count('"') % 2 else next(csv.reader([line]))
+
+    lines = run_sql(data_dir, "from customer_csv where file_name like '%.csv' order by line_id").to_pandas()
+    joined = io.StringIO()
+    for name, (header, *records) in lines.groupby("file_name")["line_text"]:
+        whole = [fields(line) for line in records if line != header and len(fields(line)) == len(fields(header))]
+        csv.writer(joined).writerows([name, *record[-len(CUSTOMER_RECORD) :]] for record in whole)
+    expected = pd.read_csv(io.StringIO(joined.getvalue()), names=["file_name", *CUSTOMER_RECORD.names])
+    assert_same_table(files.scan_customer_files(spark, data_dir).toArrow(), pa.Table.from_pandas(expected))
+
+
 def test_dbscan_clusters(spark, data_dir, points):
     result, (labels, _) = per_customer(clustering.dbscan_clusters, spark, data_dir), brute_force.dbscan(points, 0.12, 5)
     assert_array_equal(result["cluster_dbscan"], labels)

@@ -53,8 +53,8 @@ def test_a_correlation_uses_only_the_rows_that_have_both_values(spark):
     rows = [(1.0, -2.0, 0.1), (2.0, -4.0, 0.1), (3.0, -6.0, 0.1), (None, 1.0, 0.7), (4.0, -8.0, None)]
     table = small_table(spark, rows, "a double, b double, c double")
     found = {(a, b): (n, r) for a, b, n, r in profiling.correlations(table, table.columns).collect()}
-    expected = np.corrcoef([-2, -4, -6, 1], [0.1, 0.1, 0.1, 0.7])[0, 1]
-    assert found == {("b", "a"): (4, pytest.approx(-1)), ("c", "a"): (3, None), ("c", "b"): (4, pytest.approx(expected))}
+    expected = pytest.approx(np.corrcoef([-2, -4, -6, 1], [0.1, 0.1, 0.1, 0.7])[0, 1])
+    assert found == {("b", "a"): (4, pytest.approx(-1)), ("c", "a"): (3, None), ("c", "b"): (4, expected)}
 
 
 def test_a_profile_needs_a_numeric_column(spark):
