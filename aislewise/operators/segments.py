@@ -25,9 +25,9 @@ def relabel(df: DataFrame, mapping: Mapping[int, int], label: str) -> DataFrame:
     return df.replace(dict(mapping), subset=[label]) if mapping else df
 
 
-def label_values(df: DataFrame, label: str) -> list[int]:
-    """The labels in use, in ascending order."""
-    return sorted(row[0] for row in collect_at_most(df.select(label).dropna().distinct(), MAX_SEGMENTS, "segments"))
+def label_sizes(df: DataFrame, label: str) -> dict[int, int]:
+    """The number of rows of each label in use, from the lowest label up."""
+    return dict(sorted(collect_at_most(df.select(label).dropna().groupBy(label).count(), MAX_SEGMENTS, "segments")))
 
 
 def sizes(labels: DataFrame, customers: DataFrame, label: str) -> DataFrame:
@@ -54,7 +54,7 @@ def means(labelled: DataFrame, features: Sequence[str], label: str) -> DataFrame
 
 def means_by_column(segment_means: DataFrame, label: str) -> DataFrame:
     """``means`` with one row per feature and one column per segment, as for a heat map."""
-    labels = label_values(segment_means, label)
+    labels = list(label_sizes(segment_means, label))
     wide = segment_means.groupBy("feature").pivot(label, labels).agg(F.first("mean"))
     return wide.toDF("feature", *[f"{label}_{value}" for value in labels])
 

@@ -117,7 +117,7 @@ def _replay(outputs: Outputs, data_dir: str, name: str) -> DataFrame:
     inbox = outputs.path("inbox")
 
     def deliver() -> None:
-        feeds.land(read_table(outputs.spark, data_dir, name), inbox, ARRIVAL[name], DELIVERIES)
+        feeds.land(read_table(outputs.spark, data_dir, name, spread=True), inbox, ARRIVAL[name], DELIVERIES)
 
     outputs.stage("inbox", {"data_dir": data_dir}, deliver)
     return feeds.read_feed(outputs.spark, inbox, TABLES[name], DELIVERIES)
