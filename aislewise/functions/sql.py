@@ -18,6 +18,16 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def texts(values: Iterable[str]) -> str:
+    """A literal array of strings."""
+    return f"array({', '.join(map(text, values))})"
+
+
+def doubles(names: Iterable[str]) -> str:
+    """Numeric columns as one array of doubles."""
+    return f"array({', '.join(f'double({quoted(name)})' for name in names)})"
+
+
 def number(value: float | None) -> str:
     """A double literal with all its digits."""
     return "double(null)" if value is None else f"double('{float(value)!r}')"

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.sql import integers, quoted, text
+from aislewise.functions.numbers import finite
+from aislewise.functions.sql import doubles, integers, quoted, text, texts
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.quantiles import exact_quantiles
 from aislewise.operators.ranking import with_index
@@ -35,10 +36,17 @@ def table_overview(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def long_values(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row ``(*by, feature, value)`` per cell, with non-finite values as null."""
-    cells = ", ".join(f"{text(name)}, double({quoted(name)})" for name in features)
-    stacked = df.selectExpr(*by, f"stack({len(features)}, {cells}) as (feature, value)")
-    return stacked.selectExpr(*by, "feature", "if(abs(value) < double('inf'), value, null) as value")
+    """One row ``(*by, feature, value)`` per cell, with non-finite values as null.
+
+    ``feature`` is a place in ``features``, which is much cheaper to group by than a name; see ``with_names``.
+    """
+    cells = df.selectExpr(*by, f"posexplode({doubles(features)}) as (feature, value)")
+    return cells.withColumn("value", finite("value"))
+
+
+def with_names(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A summary of ``long_values`` with each ``feature`` under its name."""
+    return df.withColumn("feature", F.expr(f"{texts(features)}[feature]"))
 
 
 def describe(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -51,9 +59,8 @@ def describe(df: DataFrame, features: Sequence[str]) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    return moments.join(exact_quantiles(values, ["feature"], QUARTILES), "feature", "left").select(
-        "feature", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+    described = moments.join(exact_quantiles(values, ["feature"], QUARTILES), "feature", "left")
+    return with_names(described, features).select("feature", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
 def sketch_quantiles(
@@ -62,7 +69,8 @@ def sketch_quantiles(
     """The named quantiles of each feature from a single scan, each within ``rank_error * n`` ranks of the truth."""
     estimates = F.percentile_approx("value", list(fractions.values()), int(1 / rank_error))
     summary = _every_feature(df, features).groupBy("feature").agg(F.count("value").alias("n"), estimates.alias("found"))
-    return summary.select("feature", "n", *[F.get("found", place).alias(name) for place, name in enumerate(fractions)])
+    found = [F.get("found", place).alias(name) for place, name in enumerate(fractions)]
+    return with_names(summary, features).select("feature", "n", *found)
 
 
 def box_statistics(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +79,7 @@ def box_statistics(df: DataFrame, features: Sequence[str], by: Sequence[str] = (
     keys = [*by, "feature"]
     quartiles = materialize(exact_quantiles(values, keys, QUARTILES))
     inside = f"value between q1 - {FENCE_WIDTH}D * (q3 - q1) and q3 + {FENCE_WIDTH}D * (q3 - q1)"
-    return (
+    boxes = (
         lookup_join(values, quartiles, keys, "left")
         .groupBy(*keys)
         .agg(
@@ -83,6 +91,7 @@ def box_statistics(df: DataFrame, features: Sequence[str], by: Sequence[str] = (
             F.expr(f"count_if(not ({inside})) as outliers"),
         )
     )
+    return with_names(boxes, features)
 
 
 def histogram(df: DataFrame, features: Sequence[str], bins: int = 30) -> DataFrame:
@@ -96,6 +105,7 @@ def histogram(df: DataFrame, features: Sequence[str], bins: int = 30) -> DataFra
         .groupBy("feature", F.expr(bin_number).alias("bin"), "low", F.expr(f"(high - low) / {bins}").alias("bin_width"))
         .agg(F.count("*").alias("n"))
         .selectExpr("feature", "bin", "low + (bin - 1) * bin_width as bin_start", "bin_width", "n")
+        .transform(with_names, features)
     )
 
 
@@ -131,10 +141,9 @@ def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
         raise ValueError("Correlations need at least two features")
     later, earlier = zip(*[(a, b) for a in range(len(features)) for b in range(a)])
     side_a, side_b = f"{integers(later)}[pair]", f"{integers(earlier)}[pair]"
-    names = f"array({', '.join(map(text, features))})"
-    row = ", ".join(f"double({quoted(name)})" for name in features)
+    names = texts(features)
     moments = (
-        df.selectExpr(f"array({row}) as cells")
+        df.selectExpr(f"{doubles(features)} as cells")
         .selectExpr("cells", f"explode(sequence(0, {len(later) - 1})) as pair")
         .selectExpr("pair", f"cells[{side_a}] as a", f"cells[{side_b}] as b")
         .selectExpr("*", "abs(a) < double('inf') and abs(b) < double('inf') as complete")

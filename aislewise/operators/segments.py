@@ -8,9 +8,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.sql import number, quoted, text
+from aislewise.functions.sql import number, quoted, texts
 from aislewise.operators.joins import lookup_join
-from aislewise.operators.profiling import long_values
+from aislewise.operators.profiling import long_values, with_names
 from aislewise.schema import CUSTOMER_ID, numeric_columns
 from aislewise.sources.storage import materialize
 from aislewise.sources.tables import collect_at_most
@@ -48,8 +48,8 @@ def with_share(counts: DataFrame, count: str, label: str, name: str) -> DataFram
 
 def means(labelled: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """``(label, feature, n, mean)`` over each segment's values of each feature."""
-    values = long_values(labelled, features, by=[label])
-    return values.groupBy(label, "feature").agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
+    per_feature = long_values(labelled, features, by=[label]).groupBy(label, "feature")
+    return with_names(per_feature.agg(F.count("value").alias("n"), F.avg("value").alias("mean")), features)
 
 
 def means_by_column(segment_means: DataFrame, label: str) -> DataFrame:
@@ -72,6 +72,7 @@ def means_beside_overall(labelled: DataFrame, features: Sequence[str], label: st
         long_values(labelled, features, by=[label])
         .groupBy(label, "feature")
         .agg(F.count("value").alias("n"), F.sum("value").alias("total"))
+        .transform(with_names, features)
         .withColumn(label, F.explode(F.array(F.col(label).cast("string"), F.lit(OVERALL))))
         .groupBy(label, F.col("feature").alias("variable"))
         .agg(F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("n")).alias("value"))
@@ -81,7 +82,7 @@ def means_beside_overall(labelled: DataFrame, features: Sequence[str], label: st
 def profile_series(labelled: DataFrame, label: str, exclude: Sequence[str] = ()) -> DataFrame:
     """Each segment's means of the numeric columns, numbered from 1 in table order, as for a radar or line chart."""
     features = numeric_columns(labelled, exclude=[label, *exclude])
-    position = f"int(array_position(array({', '.join(map(text, features))}), feature))"
+    position = f"int(array_position({texts(features)}, feature))"
     return means(labelled, features, label).selectExpr(
         quoted(label), f"{position} as position", "feature as variable", "mean as value"
     )

@@ -8,6 +8,7 @@ sample costs time but never changes a result.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,15 +79,32 @@ class Boundaries:
             place[rows] = cuts["sides"][at, side if needed is None else cuts["detours"][at, side, needed[rows]]]
         return (~place).astype(np.int32)
 
-    def visits(self, points: np.ndarray, reach: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(rows, cells)``: the cells other than its ``home`` within each point's ``reach``; none if that is NaN."""
+    def least_by_place(self, per_cell: np.ndarray) -> np.ndarray:
+        """An array that gives, for any place as its index, the least of the values of the cells at or below it."""
+        least = np.concatenate([np.zeros(len(self.cuts), per_cell.dtype), per_cell[::-1]])
+        for cut, sides in enumerate(self.cuts["sides"]):
+            least[cut] = least[sides].min()
+        return least
+
+    def visits(
+        self,
+        points: np.ndarray,
+        reach: np.ndarray,
+        home: np.ndarray,
+        enters: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``(rows, cells)``: the cells other than its ``home`` within each point's ``reach``; none if that is NaN.
+
+        ``enters(rows, places)`` can keep points out of whole branches.
+        """
         cuts, found = self.cuts, [np.empty((2, 0), dtype=np.int32)]
         travelling = np.flatnonzero(reach >= 0)
         for strip in strips(len(travelling), self.cell_count // 8):
             rows = travelling[strip]
             at, budget = np.full(len(rows), self.root), np.square(reach[rows]) * (1 + 1e-9)
             while len(rows):
-                arrived, going = (at < 0) & (~at != home[rows]), at >= 0
+                entering = enters(rows, at) if enters else True
+                arrived, going = entering & (at < 0) & (~at != home[rows]), entering & (at >= 0)
                 found.append(np.array([rows[arrived], ~at[arrived]], dtype=np.int32))
                 rows, at, budget = rows[going], at[going], budget[going]
                 values = points[rows, cuts["dimension"][at]]

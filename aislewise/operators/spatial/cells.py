@@ -16,6 +16,9 @@ from aislewise.operators.spatial.arrays import as_lists, as_matrix
 from aislewise.operators.spatial.boundaries import SAMPLE_PER_CELL, Boundaries
 from aislewise.operators.spatial.points import sample_matrix
 
+# Groups differ widely in their work, so they get up to this many times the usual number of tasks.
+HEAVY_TASK_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -29,7 +32,7 @@ class Blocking:
     max_cell_rows: int = 32_768
     min_cells: int = 12
     max_cells: int = 32_768
-    max_visitors: int = 131_072
+    max_visitors: int = 65_536
 
     def cell_count(self, rows: int) -> float:
         return min(rows / self.min_cell_rows, max(rows / self.max_cell_rows, self.min_cells), self.max_cells)
@@ -105,4 +108,5 @@ def in_tiles(rows: DataFrame, number: str, count: int) -> GroupedData:
 
     Such groups are small in bytes but heavy in arithmetic, so the number of tasks is not left to adaptive coalescing.
     """
-    return rows.repartitionById(max(min(task_count(rows), count), 1), number).groupBy(number)
+    tasks = min(max(count, 1), HEAVY_TASK_FACTOR * task_count(rows))
+    return rows.repartitionById(tasks, number).groupBy(number)

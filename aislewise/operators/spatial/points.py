@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.numbers import uniform_hash
-from aislewise.functions.sql import quoted
+from aislewise.functions.sql import doubles, quoted
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.spatial.arrays import as_matrix, matrix_column
 from aislewise.schema import CUSTOMER_ID, numeric_columns, require_columns, without
@@ -21,7 +21,7 @@ MAX_COLLECTED_SUMS = 64
 
 def as_point(features: Sequence[str]) -> Column:
     """The features as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
+    return F.expr(doubles(features))
 
 
 def to_points(df: DataFrame, features: Sequence[str], key: str = CUSTOMER_ID, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -33,6 +34,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return table
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when files of the table are added, removed or written anew."""
+    path = f"{data_dir}/{name}.parquet"
+    files = sorted(spark.read.schema(TABLES[name]).parquet(path).inputFiles())
+    marks = [files, SharedPath(spark, path).size(), [SharedPath(spark, first).modified_at() for first in files[:1]]]
+    return hashlib.sha256(repr(marks).encode()).hexdigest()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in Python, such as a fitted model."""
     declared = StructType.fromDDL(schema)

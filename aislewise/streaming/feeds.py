@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.functions.sql import number
-from aislewise.session import default_settings
+from aislewise.session import default_settings, is_local
 from aislewise.sources.storage import publish
 
 # Deduplication remembers every key it has seen, which would outgrow Spark's default state store on the heap.
@@ -76,8 +76,10 @@ def process_available(stream: DataFrame, progress_folder: str, handle: Callable[
         finally:
             rows.unpersist()
 
-    writer = stream.writeStream.foreachBatch(handle_cached)
-    with default_settings(stream.sparkSession, STATE_ON_DISK):
+    spark, writer = stream.sparkSession, stream.writeStream.foreachBatch(handle_cached)
+    # Each partition has a store of its own, and Spark's 200 are far too many for one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, STATE_ON_DISK | (one_per_core if is_local(spark) else {})):
         query = writer.option("checkpointLocation", progress_folder).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -7,7 +7,7 @@ import pytest
 from aislewise.plans import files, incremental, segmentation
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.storage import SharedPath
-from aislewise.sources.tables import small_table
+from aislewise.sources.tables import fingerprint, small_table
 from aislewise.streaming.batch_table import BatchTable
 from aislewise.streaming.invoices import summed_by
 from tests.support import assert_same_table, frame, rows_of, run_sql
@@ -69,6 +69,14 @@ def test_a_stage_is_redone_only_when_its_inputs_change(spark, tmp_path):
     assert len(runs) == 2 and tokens[0] == tokens[1] != tokens[2]
 
 
+def test_a_table_has_another_fingerprint_once_a_file_is_added(spark, tmp_path):
+    seen = []
+    for _ in range(2):
+        spark.range(1).write.mode("append").parquet(f"{tmp_path}/customer_basket.parquet")
+        seen += [fingerprint(spark, str(tmp_path), "customer_basket") for _ in range(2)]
+    assert seen[0] == seen[1] != seen[2] == seen[3]
+
+
 def test_the_whole_segmentation_resumes_at_the_first_unfinished_stage(spark, small_dir, tmp_path, monkeypatch):
     def run(**parameters):
         return frame(segmentation.segmentation_end_to_end(spark, small_dir, output_dir=str(tmp_path), **parameters))

@@ -12,9 +12,9 @@ from aislewise.sources.tables import small_table
 from tests.support import frame, rows_of
 
 
-@pytest.mark.parametrize("max_sorted_values", [quantiles.MAX_SORTED_VALUES, 1], ids=["one bracket", "narrowed"])
-def test_quantiles_are_exact(spark, monkeypatch, max_sorted_values):
-    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", max_sorted_values)
+@pytest.mark.parametrize("max_bracket_values", [quantiles.MAX_BRACKET_VALUES, 1], ids=["one bracket", "narrowed"])
+def test_quantiles_are_exact(spark, monkeypatch, max_bracket_values):
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_VALUES", max_bracket_values)
     random = np.random.default_rng(0)
     groups = [
         random.lognormal(size=40_000),
