@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import lookup_join
-from aislewise.operators.ranking import top_per_group
+from aislewise.operators.ranking import first_per_group, top_per_group
 from aislewise.schema import CUSTOMER_ID
 from aislewise.sources.storage import materialize
 
@@ -44,16 +44,30 @@ class Recommender:
         return relevant.groupBy(CUSTOMER_ID, self.by).agg(F.collect_set("item").alias("items"))
 
     def offers(self, holders: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-        """``(*key, segment, item, lift, position)`` for each holder's best ``count`` suggestions.
+        """``(*key, segment, item, lift, position)`` for each holder's best ``count`` suggestions."""
+        candidates = self._applicable(holders).groupBy(*key, self.by, "item").agg(F.max("lift").alias("lift"))
+        return top_per_group(candidates, [*key, self.by], [_by_lift(), "item"], count)
 
-        An item is suggested if the holder's ``items`` lack it but include all antecedents of a rule that leads to it.
-        A holder meets only the rules whose first antecedent they have.
+    def campaigns(self, holders: DataFrame, count: int) -> DataFrame:
+        """Each segment's ``count`` items with the largest ``audience``: the holders to whom one rule suggests it.
+
+        An item comes with the antecedents that reach most holders. Rules with a lift up to 1 make no campaign, because
+        their antecedents do not make the item any more likely.
+        """
+        promising = self._applicable(holders).where(F.round("lift", TIE_DECIMALS) > 1)
+        reached = promising.groupBy(self.by, "item", "antecedents", "lift").agg(F.count("*").alias("audience"))
+        order = [F.desc("audience"), _by_lift(), "item", "antecedents"]
+        return top_per_group(first_per_group(reached, [self.by, "item"], order), [self.by], order, count)
+
+    def _applicable(self, holders: DataFrame) -> DataFrame:
+        """Each holder with each suggestion whose antecedents their ``items`` include and whose item they lack.
+
+        A holder meets only the suggestions whose first antecedent they have.
         """
         anchored = self.suggestions.withColumn("anchor", F.get("antecedents", 0))
-        candidates = (
-            lookup_join(holders.withColumn("anchor", F.explode("items")), anchored, [self.by, "anchor"])
-            .where("not array_contains(items, item) and forall(antecedents, one -> array_contains(items, one))")
-            .groupBy(*key, self.by, "item")
-            .agg(F.max("lift").alias("lift"))
-        )
-        return top_per_group(candidates, [*key, self.by], [F.round("lift", TIE_DECIMALS).desc(), "item"], count)
+        met = lookup_join(holders.withColumn("anchor", F.explode("items")), anchored, [self.by, "anchor"])
+        return met.where("not array_contains(items, item) and forall(antecedents, one -> array_contains(items, one))")
+
+
+def _by_lift() -> Column:
+    return F.round("lift", TIE_DECIMALS).desc()

@@ -55,6 +55,17 @@ def approx_dbscan_clusters(
     return keyed(labels).withColumnRenamed("cluster", "cluster_dbscan")
 
 
+def dbscan_radius_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    core_shares: Sequence[float] = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99),
+    min_points: int = MIN_POINTS,
+) -> DataFrame:
+    """Find the radius at which each given share of the customers is core, to know which radii are worth a sweep."""
+    return dbscan.radius_profile(views.spending_points(spark, data_dir), core_shares, min_points)
+
+
 def dbscan_eps_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -16,6 +16,12 @@ NEAREST_NEIGHBOURS = f"""
     qualify position <= 10
 """
 
+RADIUS_PROFILE = f"""
+    select unnest([0.25, 0.5, 0.75, 0.9, 0.95, 0.99])::double as core_share,
+           unnest(quantile_cont(radius, [0.25, 0.5, 0.75, 0.9, 0.95, 0.99])) as eps
+    from (select min(distance, 5)[5] as radius from ({DISTANCES}) group by customer_id)
+"""
+
 DENSITY_OUTLIERS = f"""
     with near as materialized (select * from ({DISTANCES}) where distance <= 0.12)
     select customer_id,

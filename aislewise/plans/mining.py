@@ -226,12 +226,36 @@ def customer_offers(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Offer each customer the items they have never bought that their segment's rules suggest most strongly."""
+    recommender, histories = _recommender_and_histories(spark, data_dir, min_support, min_confidence)
+    offers = recommender.offers(histories, [CUSTOMER_ID], count)
+    ordered = offers.select(CUSTOMER_ID, "position", "segment", "item", "lift")
+    return Outputs(spark, output_dir, "customer_offers").store("offers", ordered, partition_by=["segment"])
+
+
+def segment_campaigns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 3,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Choose each segment's "buy these, get that" campaigns by how many customers they could win for a new item.
+
+    The ``audience`` counts the segment's customers who have bought all the ``antecedents`` but never the ``item``.
+    """
+    recommender, histories = _recommender_and_histories(spark, data_dir, min_support, min_confidence)
+    campaigns = recommender.campaigns(histories, count)
+    return campaigns.select("segment", "position", "antecedents", "item", "lift", "audience")
+
+
+def _recommender_and_histories(
+    spark: SparkSession, data_dir: str, min_support: float, min_confidence: float
+) -> tuple[Recommender, DataFrame]:
     labelled = materialize(views.segment_baskets(spark, data_dir).drop("invoice_id"))
     mined = rules.mine_rules(BasketIndex.build(labelled, "segment"), min_support, "confidence", min_confidence)
     recommender = Recommender.from_rules(mined, "segment")
-    offers = recommender.offers(recommender.histories(labelled), [CUSTOMER_ID], count)
-    ordered = offers.select(CUSTOMER_ID, "position", "segment", "item", "lift")
-    return Outputs(spark, output_dir, "customer_offers").store("offers", ordered, partition_by=["segment"])
+    return recommender, recommender.histories(labelled)
 
 
 def _whole_index(spark: SparkSession, data_dir: str) -> BasketIndex:

@@ -180,3 +180,19 @@ _HISTORIES = f"""
 """
 
 CUSTOMER_OFFERS = f"select * from ({best_offers(_HISTORIES, 'customer_id')}) where position <= 3"
+
+CAMPAIGNS = f"""
+    select segment,
+           row_number() over (partition by segment order by audience desc, round(lift, 9) desc, item)::int as position,
+           antecedents, item, lift, audience
+    from (
+        select segment, antecedents, item, max(lift) as lift, count(distinct customer_id) as audience
+        from ({_HISTORIES}) join (select *, unnest(consequents) as item from ({SEGMENT_RULES})) using (segment)
+        where list_has_all(items, antecedents) and not list_contains(items, item) and round(lift, 9) > 1
+        group by segment, antecedents, item
+        qualify 1 = row_number() over (
+            partition by segment, item order by audience desc, round(max(lift), 9) desc, antecedents
+        )
+    )
+    qualify position <= 3
+"""
