@@ -64,12 +64,18 @@ PREPARED_BASKETS = f"""
 """
 
 SPARSE_MATRIX_ROWS = f"""
-    with baskets as materialized ({views.SEGMENT_BASKETS})
-    select segment, invoice_id, customer_id, len(vocabulary)::int as width,
-           list_sort(list_transform(items, lambda item: list_position(vocabulary, item) - 1)) as positions
-    from baskets join (
-        select segment, list_sort(list_distinct(flatten(list(items)))) as vocabulary from baskets group by segment
-    ) using (segment)
+    with entries as materialized (
+        select basket, segment, invoice_id, customer_id, unnest(list_append(items, null)) as item
+        from ({views.SEGMENT_BASKETS})
+    ), vocabulary as (
+        select *, row_number() over (partition by segment order by item)::int - 1 as place
+        from (select distinct segment, item from entries where item is not null)
+    )
+    select segment, invoice_id, customer_id,
+           (select count(*) from vocabulary where vocabulary.segment = entries.segment)::int as width,
+           list_sort(list_distinct(list(place))) as positions
+    from entries left join vocabulary using (segment, item)
+    group by basket, segment, invoice_id, customer_id
 """
 
 FREQUENT_ITEMSETS = f"select itemset, baskets, baskets / total as support from ({itemsets(ALL_BASKETS, 5)})"
@@ -144,8 +150,8 @@ def _evidence(baskets: str, segments_match: str, prefix: str) -> str:
                count(*) filter (list_has_all(items, consequents)) as {prefix}_both,
                {prefix}_both / nullif({prefix}_antecedent, 0) as {prefix}_confidence
         from ({SEGMENT_RULES}) rules
-        left join ({baskets}) tested
-            on rules.segment {segments_match} tested.segment and list_has_all(items, antecedents)
+        left join (select *, unnest(items) as item from ({baskets})) tested on item = antecedents[1]
+            and rules.segment {segments_match} tested.segment and list_has_all(items, antecedents)
         group by rules.segment, antecedents, consequents, confidence
     """
 

@@ -39,8 +39,10 @@ def parsed(table: str) -> str:
         select *, case when regexp_full_match(list_of_goods, $$ *\[ *({_ITEM}( *, *{_ITEM})*)? *\] *$$, 's') then
             list_transform(
                 regexp_extract_all(list_of_goods, $${_ITEM}$$, 0, 's'),
-                lambda item: regexp_replace(
-                    substr(item, 2, length(item) - 2), '\\([\\' || left(item, 1) || '])', '\1', 'g'))
+                lambda item: if(
+                    contains(item, '\'),
+                    regexp_replace(item[2:-2], '\\([\\' || item[1] || '])', '\1', 'g'),
+                    item[2:-2]))
         end as goods
         from ({table})
     """

@@ -20,6 +20,8 @@ TUNING = {
 
 # Spark sorts a task's rows once it holds sketches for 128 groups. Those in use here are small enough for many more.
 MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+# The JVM only interprets a method longer than this, so the code for a very wide row is better generated in pieces.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 MAX_CONCURRENT_JOBS = 8
 

@@ -10,8 +10,8 @@ from aislewise.sources.storage import SharedPath
 from aislewise.sources.tables import fingerprint, small_table
 from aislewise.streaming.batch_table import BatchTable
 from aislewise.streaming.invoices import summed_by
+from tests.statements import STATEMENTS
 from tests.support import assert_same_table, frame, rows_of, run_sql
-from tests.test_jobs_against_sql import STATEMENTS
 
 
 def stop_before_marker(monkeypatch, marker: str) -> None:

@@ -6,8 +6,8 @@ import pytest
 
 from aislewise.plans import cleaning, exploration, files, mining, profiles
 from aislewise.sources.storage import shared_folder
+from tests.statements import STATEMENTS
 from tests.support import assert_same_table, run_sql
-from tests.test_jobs_against_sql import STATEMENTS
 
 
 def plan_of(df, capsys) -> str:
