@@ -10,19 +10,23 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark sorts a task's rows once it holds sketches for 128 groups. Those in use here are small enough for many more.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+# The JVM only interprets a method longer than this, so the code for a very wide row is better generated in pieces.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Equal stages of a plan, such as the steps of an iteration, then share their compiled code.
+SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 # These settings affect speed only: every job gives the same results in a session without them.
 TUNING = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **SHARED_CODE,
 }
 
-# Spark sorts a task's rows once it holds sketches for 128 groups. Those in use here are small enough for many more.
-MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
-# The JVM only interprets a method longer than this, so the code for a very wide row is better generated in pieces.
-SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 MAX_CONCURRENT_JOBS = 8
 
 
