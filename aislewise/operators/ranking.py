@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.functions.sql import integers, quoted
+from aislewise.operators.joins import lookup_join
 from aislewise.sources.storage import materialize
 
 
@@ -29,19 +31,20 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
 def with_index(df: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group from 0, however large the group is.
 
-    The rows are sorted into ranges and counted off within each range. Only one count per group and range is then
-    accumulated to find where each range starts.
+    The rows are sorted into ranges and counted off within each range, so only one count per range has to be added up.
+    A group's numbers are then counted from its first row. Group keys must not be null.
     """
     ranged = materialize(
         df.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    earlier_ranges = Window.partitionBy(*by or [F.lit(0)]).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("_rows").over(earlier_ranges), F.lit(0))
-    offsets = (
-        ranged.groupBy(*by, "_range")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(*by, "_range", (start - F.col("_first")).alias("_offset"))
-    )
-    return ranged.join(offsets, [*by, "_range"]).select(*df.columns, F.expr("_serial + _offset").alias(name))
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
+    offsets, start = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
+    for number, rows, first_serial in ranges:
+        offsets[number], start = start - first_serial, start + rows
+    numbered = ranged.withColumn(name, F.expr(f"_serial + {integers(offsets, 'bigint')}[_range]"))
+    if by:
+        firsts = numbered.groupBy(*by).agg(F.min(name).alias("_first"))
+        numbered = lookup_join(numbered, firsts, by).withColumn(name, F.col(name) - F.col("_first"))
+    return numbered.select(*map(quoted, df.columns), name)

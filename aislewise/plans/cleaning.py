@@ -138,7 +138,7 @@ def knn_impute(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 
 
 def approx_knn_impute(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, donors: int = 5, slack: float = 1.75
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, donors: int = 5, slack: float = 1.5
 ) -> DataFrame:
     """Like ``knn_impute`` with a cheaper search whose donors are nearly the nearest, and with their ids."""
     return _impute(spark, data_dir, Outputs(spark, output_dir, "approx_knn_impute"), donors, slack)

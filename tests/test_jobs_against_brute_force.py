@@ -3,6 +3,7 @@
 import csv
 import io
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -340,6 +341,10 @@ def test_cluster_prepared_customers(spark, data_dir, preparation_dir):
             exported = read_csv_parts(f"{preparation_dir}/{method}/{name}.csv")
             assert exported["cluster"].to_dict() == result[f"{method}_cluster"].to_dict()
 
+    written = set(Path(preparation_dir).rglob("part-*"))
+    assert frame(segmentation.cluster_prepared_customers(spark, data_dir, output_dir=preparation_dir)).equals(result)
+    assert set(Path(preparation_dir).rglob("part-*")) == written
+
 
 def test_segmentation_end_to_end(spark, data_dir, preparation_dir):
     status, filled, scaled = prepared(data_dir)

@@ -1,6 +1,7 @@
 """What only large inputs would otherwise show: jobs whose lookups cannot be broadcast, and the shape of the plans."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -51,3 +52,9 @@ def test_a_list_is_parsed_once_and_without_python(spark, small_dir, capsys):
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_gets_no_temporary_folder_in_place_of_a_shared_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
