@@ -179,7 +179,8 @@ def _parents(children: Nodes, dropped_bits: int = 8) -> tuple[Nodes, np.ndarray,
     zeros, ones, log_children = (np.add.reduceat(values, starts) for values in children[1:])
     log_own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
     log_either = np.logaddexp(log_own, log_children)
-    parents = Nodes(keys[starts], zeros, ones, log_either - math.log(2))
+    choices = np.where(np.isneginf(log_children), 1, 2)
+    parents = Nodes(keys[starts], zeros, ones, log_either - np.log(choices))
     return parents, owners(np.diff(starts, append=len(keys))), np.exp(log_own - log_either)
 
 
