@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import as_blobs, as_lists, from_blobs, hashes_of, offsets_of, owners, ranges, small_batches
+from aislewise.llm.arrays import as_blobs, as_lists, hashes_of, offsets_of, owners, ranges, small_batches
 from aislewise.llm.documents import document_id, document_text, keyed_rows, row_key
 from aislewise.llm.lsh_forest import LshForest
 from aislewise.llm.words import Words, window_hashes

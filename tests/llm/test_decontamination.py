@@ -49,7 +49,8 @@ def test_the_filter_loses_no_alignment_within_the_budget(monkeypatch, seed):
 
 def test_whole_edited_and_partial_items_are_found_and_other_rows_are_clean(spark, folder_of, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
-    items = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, None), (4, ""), (5, "one"), (None, "an item that has no id at all")]
+    items = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, None), (4, ""), (5, "one")]
+    items += [(None, "an item that has no id at all")]
     leaks = {
         1: (f"{prose(1, 5000)} {ITEM}", [1], 0),
         2: (ITEM.upper().replace(" ", " \n "), [1], 0),

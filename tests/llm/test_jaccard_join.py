@@ -19,7 +19,7 @@ def brute_force(rows):
             links[a], links[b], joined = links[a] + 1, links[b] + 1, classes[a] | classes[b]
             for member in joined:
                 classes[member] = joined
-    named = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in classes]
+    named = [min({rows[member][0] for member in group} - {None}, default=None) for group in classes]
     return [(row[0], name, count) for row, name, count in zip(rows, named, links)]
 
 
@@ -58,7 +58,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_pairs_at_the_threshold_meet_with_the_target_recall(recall):
     forest, pairs = LshForest(recall=recall, trees=6), 3000
     elements = np.random.default_rng(0).integers(0, 2**63, (pairs, 100), np.uint64)
-    one, other = (forest.labels(part.ravel(), 90 * np.arange(pairs + 1)) for part in (elements[:, 10:], elements[:, :90]))
+    offsets = 90 * np.arange(pairs + 1)
+    one, other = (forest.labels(part.ravel(), offsets) for part in (elements[:, 10:], elements[:, :90]))
     met = ((one ^ other) >> 8 * (LABEL_BYTES - forest.stop_depths(90)) == 0).any(axis=1)
     assert recall - 0.02 <= met.mean() <= recall + 0.04
 

@@ -17,7 +17,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder_of, tmp_path)
     unreadable = [(40, None, "aa"), (41, "", None), (42, "1234 !!", "bb")]
     copies = [clean[0], (50, clean[1][1], "bb"), (51, edited(clean[2][1], 0, 1), "cc")]
     # The address is made up.
-    rows = [*clean, *unreadable, *copies, (60, f"{prose(60, 50)} {item}", "aa"), (70, f"{letter} ann@example.org", "aa")]
+    private, leak = (70, f"{letter} ann@example.org", "aa"), (60, f"{prose(60, 50)} {item}", "aa")
+    rows = [*clean, *unreadable, *copies, leak, private]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
     folder = folder_of(documents=docs, benchmark=small_table(spark, [(1, item)], ITEMS))
 

@@ -36,9 +36,9 @@ def test_lines_go_per_host_and_depleted_documents_are_rejected(spark, no_broadca
     rows += [(i, body[7], None, "shop") for i in range(7, 13)]
     rows += [(i, f"Home | About\n{body[i]}", None, None) for i in range(13, 17)]
     limits = Limits(max_documents=3, max_repeat_percent=100)
-    found = assess_quality(documents(spark, rows), limits=limits).select("doc_id", "kept", "n_removed_lines", "clean_text")
+    found = assess_quality(documents(spark, rows), limits=limits)
     assert same_rows(
-        found,
+        found.select("doc_id", "kept", "n_removed_lines", "clean_text"),
         [(i, True, 2, f"\n{body[i]}") for i in range(3)]
         + [(3, False, 1, "just three words")]
         + [(i, True, 0, text) for i, text, _, _ in rows[4:13]]
