@@ -9,7 +9,7 @@ phrases that can occur in it, so that the work stays in proportion to the corpus
 3. Each shard spells those windows out for the next shard of their ring. However common a passage is, a shard sends it
    once and receives it once.
 4. Each shard compiles the phrases that recur in its documents and in what it received, and streams both through the
-   automaton. Only a phrase that is found twice, letter for letter, is removed; equal hashes alone remove nothing.
+   automaton. Only a phrase that is found twice, word for word, is removed; equal hashes alone remove nothing.
 """
 
 from __future__ import annotations
@@ -21,14 +21,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aislewise.llm.arrays import as_blobs, as_lists, from_blobs, list_sums, offsets_of, portions, ranges, run_starts
+from aislewise.llm.arrays import (
+    as_blobs,
+    as_lists,
+    from_blobs,
+    list_sums,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_starts,
+)
 from aislewise.llm.shards import Columns, ShardedCorpus, by_bucket, per_input_row
 from aislewise.llm.words import Words, window_hashes, window_minima
 
 SHARD_BYTES = 2 << 20
 MINIMIZER_WORDS = 7
-# An automaton takes about 70 bytes of memory for each byte of its phrases.
-AUTOMATON_BYTES = 2 << 20
+# An automaton takes about 300 bytes of memory for each word of its phrases.
+AUTOMATON_WORDS = 400_000
+# The library frees a trie by recursion and searches a node's children in turn, so tries are kept shallow and narrow.
+PHRASE_WINDOWS = 1024
+DIGIT_BITS = 5
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -131,7 +144,7 @@ def _remove(window: int, texts: pa.Array, received: pa.Table) -> Columns:
 def _recurring_phrases(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of one occurrence of each phrase.
 
-    A phrase is a longest run of recurring windows that only ever occur together. So each occurrence of such a window
+    A phrase is a run of recurring windows that only ever occur together. So each occurrence of such a window
     lies in an occurrence of its whole phrase, and no window is compiled twice.
     """
     starts = words.window_starts(window)
@@ -139,7 +152,7 @@ def _recurring_phrases(words: Words, window: int) -> tuple[np.ndarray, np.ndarra
     _, firsts, kinds, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     following = np.where(np.diff(starts, append=-1) == 1, np.roll(kinds, -1), -1)
     usual = following[firsts]
-    inseparable = (usual >= 0) & (counts == counts[usual])
+    inseparable = (usual >= 0) & (counts == counts[usual]) & ((firsts + 1) % PHRASE_WINDOWS > 0)
     inseparable[kinds[following != usual[kinds]]] = False
     lasts = np.flatnonzero(~inseparable[kinds])
     begins = np.concatenate([[0], lasts + 1])[:-1]
@@ -149,29 +162,34 @@ def _recurring_phrases(words: Words, window: int) -> tuple[np.ndarray, np.ndarra
 
 def _covered(words: Words, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Which words lie in a phrase that the automata find at least twice."""
-    # One character stands for one byte, and a line break between the texts keeps a match within one of them.
-    texts = words.joined(slice(None), words.offsets).cast(pa.binary()).to_pylist()
-    stream = b"".join(b" " + text + b" \n" for text in texts if text).decode("latin-1")
-    spaces = np.flatnonzero(np.frombuffer(stream.encode("latin-1"), np.uint8) == ord(" "))
-    filled = words.counts[words.counts > 0]
-    space_before = ranges(offsets_of(filled + 1)[:-1], filled)
-    openings, closings = spaces[space_before], spaces[space_before + 1]
-
-    depth = np.zeros(len(words.codes) + 1, np.int32)
-    begins, ends = openings[starts], closings[starts + lengths - 1] + 1
-    for part in portions(ends - begins, AUTOMATON_BYTES):
+    stream, places, width = _spelled(words)
+    depth = np.zeros(len(places) + 1, np.int32)
+    for part in portions(lengths, AUTOMATON_WORDS):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for phrase in range(part.start, part.stop):
-            automaton.add_word(stream[begins[phrase] : ends[phrase]], phrase)
+        for phrase, begin in enumerate(places[starts[part]], part.start):
+            automaton.add_word(stream[begin : begin + width * lengths[phrase]], phrase)
         automaton.make_automaton()
-        closing, phrases = np.fromiter(automaton.iter(stream), np.dtype((np.int64, 2))).T
+        ends, phrases = np.fromiter(automaton.iter(stream), np.dtype((np.int64, 2))).T
         confirmed = np.bincount(phrases)[phrases] > 1
-        after = np.searchsorted(closings, closing[confirmed]) + 1
+        after = np.searchsorted(places, ends[confirmed], "right")
         np.add.at(depth, after - lengths[phrases[confirmed]], 1)
         np.add.at(depth, after, -1)
     return np.cumsum(depth[:-1]) > 0
 
 
+def _spelled(words: Words) -> tuple[str, np.ndarray, int]:
+    """All texts as one string, the place of each word in it, and the length that all words have there.
+
+    A word is spelled as its number in the vocabulary, so a very long one costs no more than any other. First digits
+    have an alphabet of their own, which aligns matches with words, and a number that no word has ends each text.
+    """
+    numbers = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
+    shifts = np.arange(0, len(words.vocabulary).bit_length() + 1, DIGIT_BITS, dtype=np.int32)
+    digits = (numbers[:, None] >> shifts & (1 << DIGIT_BITS) - 1).astype(np.uint8)
+    digits[:, 0] += 1 << DIGIT_BITS
+    return digits.tobytes().decode(), (np.arange(len(words.codes)) + owners(words.counts)) * len(shifts), len(shifts)
+
+
 def _stretches(flags: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The runs of set flags in each list, counted from the list's beginning."""
     bounds = np.union1d(run_starts(flags), offsets)

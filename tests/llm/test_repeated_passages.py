@@ -28,7 +28,7 @@ def test_the_report_equals_brute_force_on_copies_passages_and_odd_rows(spark, fo
 
 @pytest.mark.parametrize("window", [1, 4, 11])
 def test_tangled_repeats_across_many_shards_and_automata(spark, monkeypatch, window):
-    monkeypatch.setattr(repeated_passages, "AUTOMATON_BYTES", 100)
+    monkeypatch.setattr(repeated_passages, "AUTOMATON_WORDS", 40)
     chance = random.Random(window)
     rows = [(i, " ".join(chance.choices(["a", "ab"], k=chance.randrange(40)))) for i in range(120)]
     result = remove_repeated_passages(documents(spark, rows), window, shard_bytes=250)
@@ -41,6 +41,12 @@ def test_stretches_are_whole_words_within_one_document(spark):
     assert removed == {1: [(1, 4), (5, 8)], 2: [], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_a_very_long_text_and_a_very_long_word_can_recur(spark):
+    text = " ".join(map(str, range(400_000))) + " " + "x" * 2_000_000
+    result = remove_repeated_passages(documents(spark, [(1, text), (2, f"{text} more")]))
+    assert same_rows(result.drop("removed"), [(1, 400_001, 400_001, ""), (2, 400_002, 400_001, "more")])
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     hashed = repeated_passages.window_hashes
     monkeypatch.setattr(repeated_passages, "window_hashes", lambda hashes, width: hashed(hashes, width) % 5)
