@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from aislewise.functions.sql import quoted
+from aislewise.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -17,16 +19,38 @@ TASKS_PER_CORE = 3
 MIN_HOT_SHARE = 0.0001
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a large, possibly skewed table to one with few rows per key.
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, measured once for any number of joins to large, possibly skewed tables.
 
-    The lookup is broadcast if it measures at most ``MAX_BROADCAST_BYTES``; otherwise the join shuffles with its hot
-    keys salted. Measuring reads the lookup once more, so pass one that is stored or cheap to compute.
+    It is broadcast if it measures at most ``MAX_BROADCAST_BYTES``; otherwise a join shuffles with its hot keys salted.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how)
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        """Measuring reads the table once more, so it should be stored or cheap to compute."""
+        return cls(table, fits_broadcast(table))
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> Lookup:
+        """Store a table and measure it on the way. A retried task may count twice, which errs on the safe side."""
+        measure = Observation()
+        table = materialize(table.observe(measure, _size(table).alias("bytes")))
+        return cls(table, measure.get["bytes"] <= MAX_BROADCAST_BYTES)
+
+    def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+        keys = [on] if isinstance(on, str) else list(on)
+        if self.is_small:
+            return facts.join(F.broadcast(self.table), keys, how)
+        return salted_join(facts, self.table, keys, how)
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A single join to a ``Lookup``."""
+    return Lookup.of(lookup).join(facts, on, how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,8 +75,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the rows, measured by their actual values, take at most ``MAX_BROADCAST_BYTES``."""
-    row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_value_bytes, df.schema)])
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    return df.select(_size(df)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def task_count(df: DataFrame) -> int:
@@ -67,6 +90,11 @@ def _is_frequent(df: DataFrame, key_hash: str, share: float) -> Column:
     return F.expr(f"{key_hash} in ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
 
 
+def _size(df: DataFrame) -> Column:
+    row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_value_bytes, df.schema)])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
 def _value_bytes(field: StructField) -> str:
     name, data_type = quoted(field.name), field.dataType.simpleString()
     if data_type == "array<double>":

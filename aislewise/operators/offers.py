@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import lookup_join
+from aislewise.operators.joins import Lookup, lookup_join
 from aislewise.operators.ranking import first_per_group, top_per_group
 from aislewise.schema import CUSTOMER_ID
-from aislewise.sources.storage import materialize
 
 # Lifts that agree to this many decimals are tied, so that ties go by item rather than by floating-point noise.
 TIE_DECIMALS = 9
@@ -21,7 +20,7 @@ TIE_DECIMALS = 9
 class Recommender:
     """Rules reduced to what offers need: per segment, antecedents and suggested item, the highest lift."""
 
-    suggestions: DataFrame
+    suggestions: Lookup
     by: str
 
     @classmethod
@@ -31,14 +30,14 @@ class Recommender:
             .groupBy(by, "antecedents", "item")
             .agg(F.max("lift").alias("lift"))
         )
-        return cls(materialize(suggestions), by)
+        return cls(Lookup.stored(suggestions.withColumn("anchor", F.get("antecedents", 0))), by)
 
     def histories(self, baskets: DataFrame) -> DataFrame:
         """The ``items`` that each customer has ever bought, as far as their segment's rules mention them.
 
         Leaving out the other items changes no offer, and bounds a history by the size of the rules.
         """
-        mentioned = self.suggestions.selectExpr(self.by, "explode(array_append(antecedents, item)) as item")
+        mentioned = self.suggestions.table.selectExpr(self.by, "explode(array_append(antecedents, item)) as item")
         bought = baskets.select(CUSTOMER_ID, self.by, F.explode("items").alias("item"))
         relevant = lookup_join(bought, mentioned, [self.by, "item"], "left_semi")
         return relevant.groupBy(CUSTOMER_ID, self.by).agg(F.collect_set("item").alias("items"))
@@ -64,8 +63,7 @@ class Recommender:
 
         A holder meets only the suggestions whose first antecedent they have.
         """
-        anchored = self.suggestions.withColumn("anchor", F.get("antecedents", 0))
-        met = lookup_join(holders.withColumn("anchor", F.explode("items")), anchored, [self.by, "anchor"])
+        met = self.suggestions.join(holders.withColumn("anchor", F.explode("items")), [self.by, "anchor"])
         return met.where("not array_contains(items, item) and forall(antecedents, one -> array_contains(items, one))")
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark sorts a task's rows once it holds sketches for 128 groups. Those in use here are small enough for many more.
 MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
@@ -43,7 +43,10 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those of the settings on which the session has made no choice."""
+    """Apply, for the duration of the block, those of the settings on which the session has made no choice.
+
+    They hold for the whole session, so a step that may run beside others uses ``with_settings`` instead.
+    """
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
@@ -54,6 +57,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, whose further settings hold for all that is derived from them."""
+    shared = df.sparkSession
+    own = shared.newSession()
+    inherited = own.conf.getAll
+    for name, value in (shared.conf.getAll | dict(settings)).items():
+        if value != inherited.get(name):
+            own.conf.set(name, value)
+    return own.read.schema(df.schema).parquet().limit(0).union(df)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

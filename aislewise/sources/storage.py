@@ -58,15 +58,24 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     if not SharedPath(spark, path).exists():
         write(path)
         return
-    folder, name = posixpath.split(path.rstrip("/"))
-    version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged = posixpath.join(folder, "_staged", version)
+    staged = _beside(path, "_staged")
     write(staged)
-    SharedPath(spark, path).move_to(posixpath.join(folder, "_replaced", version))
+    set_aside(spark, path)
     SharedPath(spark, staged).move_to(path)
     spark.catalog.refreshByPath(path)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a path for a new output. What it held, if anything, is kept in the folder ``_replaced`` beside it."""
+    if SharedPath(spark, path).exists():
+        SharedPath(spark, path).move_to(_beside(path, "_replaced"))
+
+
+def _beside(path: str, subfolder: str) -> str:
+    folder, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(folder, subfolder, f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+
 class SharedPath:
     """A small file or a folder on any file system that Spark can write to."""
 

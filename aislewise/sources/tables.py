@@ -42,6 +42,10 @@ def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     return hashlib.sha256(repr(marks).encode()).hexdigest()
 
 
+def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
+    return {name: fingerprint(spark, data_dir, name) for name in names}
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in Python, such as a fitted model."""
     declared = StructType.fromDDL(schema)

@@ -17,6 +17,11 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01")
+
+
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
         tables = metafunc.config.getoption("tables") or ["awkward"]

@@ -9,6 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from aislewise.plans import views_sql
 from aislewise.schema import TABLES
@@ -25,6 +27,15 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def input_folder(folder: Path, **tables: list[tuple | dict]) -> str:
+    """Write input tables from rows of all their values, or from dictionaries in which missing columns are null."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(TABLES[name])
+        records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def sql_frame(data_dir: str, query: str) -> pd.DataFrame:
     """``run_sql`` indexed and ordered by customer."""
     return run_sql(data_dir, query).to_pandas().set_index("customer_id").sort_index()
@@ -69,7 +80,11 @@ def rows_of(df) -> list[tuple]:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, and equal rows in any order; doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
-    found, wanted = (sorted(zip(*table.to_pydict().values()), key=_order) for table in (actual, expected))
+    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+
+
+def assert_same_rows(actual, expected) -> None:
+    found, wanted = (sorted(rows, key=_order) for rows in (actual, expected))
     assert len(found) == len(wanted)
     different = [(one, other) for one, other in zip(found, wanted) if not _same(one, other)]
     assert not different, f"{len(different)} rows differ, such as\n{different[0][0]}\ninstead of\n{different[0][1]}"

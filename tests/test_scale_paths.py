@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from aislewise.plans import cleaning, exploration, files, mining, profiles
+from aislewise.session import with_settings
 from aislewise.sources.storage import shared_folder
 from tests.statements import STATEMENTS
 from tests.support import assert_same_table, run_sql
@@ -49,6 +50,13 @@ def test_a_list_is_parsed_once_and_without_python(spark, small_dir, capsys):
     assert plan.count("from_json") == 1 and "Python" not in plan
 
 
+def test_the_settings_of_one_step_do_not_reach_the_shared_session(spark):
+    own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
+    assert own.count() == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert own.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert own.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
