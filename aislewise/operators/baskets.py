@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +16,15 @@ from aislewise.operators.ranking import with_index
 from aislewise.operators.spatial.arrays import as_lists
 from aislewise.schema import CUSTOMER_ID, without
 from aislewise.sources.storage import materialize
-from aislewise.sources.tables import collect_at_most
 
-MAX_MATRIX_COLUMNS = 10_000
+BAND_COLUMNS = 1000
 UNMAPPED = "unmapped"
 
 
 def with_goods(baskets: DataFrame) -> DataFrame:
-    """Add ``goods``, the parsed ``list_of_goods``, which is null where the list is malformed."""
+    """Add ``goods``, the parsed ``list_of_goods`` or null if it is malformed, unless the rows are parsed already."""
+    if "goods" in baskets.columns:
+        return baskets
     return baskets.withColumn("goods", computed_once(parse_goods(F.col("list_of_goods"))))
 
 
@@ -181,14 +184,15 @@ def sparse_one_hot(baskets: DataFrame, items: DataFrame, by: str) -> DataFrame:
     return lookup_join(rows, widths, by, "left").fillna({"width": 0})
 
 
-def dense_one_hot(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """One group's ``sparse_one_hot`` rows with a boolean column per item of its vocabulary.
+def dense_one_hot(rows: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
+    """One group's ``sparse_one_hot`` rows with a boolean column per item of its vocabulary, in bands of columns.
 
     Columns are named ``<position>: <item>``, because Spark cannot tell apart names that differ only in case.
     """
-    listed = sorted(collect_at_most(items.select("position", "item"), MAX_MATRIX_COLUMNS, "items in a dense matrix"))
-    flags = [f"array_contains(positions, {position}) as {quoted(f'{position}: {item}')}" for position, item in listed]
-    return rows.selectExpr("* except (width, positions)", *flags)
+    for start in range(0, max(items.count(), 1), BAND_COLUMNS):
+        band = items.where(F.col("position").between(start, start + BAND_COLUMNS - 1)).select("position", "item")
+        flags = [f"array_contains(positions, {at}) as {quoted(f'{at}: {item}')}" for at, item in sorted(band.collect())]
+        yield rows.selectExpr("* except (width, positions)", *flags)
 
 
 def audit(baskets: DataFrame, customers: DataFrame, segments: DataFrame, mapping: DataFrame) -> DataFrame:

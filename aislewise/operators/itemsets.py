@@ -1,64 +1,78 @@
 """Frequent itemsets, for all groups of baskets at once.
 
-Baskets are never shuffled. Each partition turns its baskets into lists of who holds which item. Candidate itemsets
-then go to all partitions, which count them by intersecting bitmaps, and only the counts are shuffled and summed
-(count distribution; Agrawal and Shafer, 1996). A hot item, customer or segment therefore makes no task larger.
+Each partition turns its baskets into lists of who holds which item. Candidate itemsets are joined to these, counted by
+intersecting bitmaps, and only the counts are summed (count distribution; Agrawal and Shafer, 1996). A hot item,
+customer or segment therefore makes no task larger.
 
-The candidates depend on the support threshold, not on the number of baskets. If they are too many to send to every
-task, the groups are mined by MLlib's FP-growth instead, which shuffles the baskets.
+Itemsets and candidates stay tables throughout. Frequent itemsets that differ only in their last item are joined into
+*families*: a ``stem`` and the ``endings`` that may extend it. A family's candidates are the stem with one ending or,
+if it is small enough to be counted ``whole``, with any choice of its endings, which saves further scans.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislewise.functions.numbers import as_fraction
 from aislewise.functions.sql import integers
+from aislewise.operators.joins import Lookup
 from aislewise.operators.segments import MAX_SEGMENTS
 from aislewise.sources.storage import materialize
 from aislewise.sources.tables import collect_at_most, small_table
 
-MAX_CANDIDATES = 1_000_000
-# Below this many candidates a group's next lengths are counted in the same scan, on the guess that all are frequent.
-LOOKAHEAD_CANDIDATES = 1000
+# A scan counts about this many candidates per group on the mere guess that their subsets are frequent.
+LOOKAHEAD_CANDIDATES = 1 << 16
+MAX_WHOLE_ENDINGS = 12
+FAMILIES_PER_PAGE = 512
+# A task hands its sums on when it holds this many.
+MAX_COUNTERS = 1 << 22
 # Baskets are numbered within their block in 16 bits.
 BLOCK_BASKETS = 1 << 16
-STRIP_WORDS = 1 << 16
 
-Itemset = tuple[str, ...]
-
-_FOUND = "label int, itemset array<string>, baskets bigint, total bigint"
+_BLOCKS = pa.schema(
+    {
+        "label": pa.int32(),
+        "left_out": pa.string(),
+        "baskets": pa.int32(),
+        "items": pa.list_(pa.string()),
+        "counts": pa.list_(pa.int64()),
+        "holders": pa.binary(),
+    }
+)
 
 
 @dataclass(frozen=True)
 class BasketIndex:
-    """Baskets in a form that is quick to count in: ``blocks`` of one label each, and each label's ``totals``."""
+    """Baskets in a form that is quick to count in: ``blocks`` of one label each, and each label's ``totals``.
+
+    ``left_out`` counts the rows that were ``malformed``, having null for their items, or else ``unlabelled``.
+    """
 
-    baskets: DataFrame
     blocks: DataFrame
     totals: Mapping[int, int]
+    left_out: Mapping[str, int]
     by: str | None
-    max_candidates: int
 
     @classmethod
-    def build(cls, baskets: DataFrame, by: str | None = None, max_candidates: int = MAX_CANDIDATES) -> BasketIndex:
+    def build(cls, baskets: DataFrame, by: str | None = None) -> BasketIndex:
         """Index baskets of distinct ``items`` in one scan, grouped by the integer column ``by`` if it is given."""
         baskets = baskets.select((F.col(by) if by else F.lit(0)).cast("int").alias("label"), "items")
-        schema = "label int, baskets int, items array<string>, counts array<bigint>, holders binary"
-        blocks = materialize(baskets.mapInArrow(_blocks, schema))
-        totals = dict(collect_at_most(blocks.groupBy("label").agg(F.sum("baskets")), MAX_SEGMENTS, "groups of baskets"))
-        return cls(baskets, blocks, totals, by, max_candidates)
+        blocks = materialize(baskets.mapInArrow(_blocks, from_arrow_schema(_BLOCKS)))
+        sizes = blocks.groupBy("label", "left_out").agg(F.sum("baskets"))
+        totals, left_out = {}, {"malformed": 0, "unlabelled": 0}
+        for label, reason, size in collect_at_most(sizes, MAX_SEGMENTS + len(left_out), "groups of baskets"):
+            (left_out if reason else totals)[reason or label] = size
+        return cls(blocks.where("label is not null").drop("left_out"), totals, left_out, by)
 
     def sizes(self) -> DataFrame:
         """The number of ``baskets`` in each group."""
@@ -75,78 +89,46 @@ class BasketIndex:
         """
         if not 0 < min_support <= 1:
             raise ValueError("The minimum support must be above 0 and at most 1")
-        needed = {
-            label: math.ceil(as_fraction(min_support) * total)
-            for label, total in self.totals.items()
-            if total >= min_baskets
-        }
-        found = self._count_upwards(needed, max_length or math.inf)
-        if found is None:
-            return self._named(self._grow_patterns(needed, max_length))
-        rows = [(label, itemset, count, self.totals[label]) for label, itemset, count in found]
-        return self._named(small_table(self.blocks.sparkSession, rows, _FOUND))
+        large_enough = {label: total for label, total in self.totals.items() if total >= min_baskets}
+        needed = _per_label({label: math.ceil(as_fraction(min_support) * n) for label, n in large_enough.items()})
+        items = self._item_counts().where(F.col("baskets") >= needed)
+        levels = [materialize(items.selectExpr("label", "array(item) as itemset", "baskets", "false as whole"))]
+        while len(levels) != max_length and (growing := (frontier := levels[-1].where("not whole")).count()):
+            room = LOOKAHEAD_CANDIDATES * len(large_enough) // growing
+            families = _families(frontier, min(max(room.bit_length() - 1, 1), MAX_WHOLE_ENDINGS))
+            levels.append(materialize(self._count(families, growing, needed)))
+        found = reduce(DataFrame.union, levels).drop("whole").withColumn("total", _per_label(self.totals))
+        return self._named(found.where(F.size("itemset") <= max_length) if max_length else found)
 
     def count(self, itemsets: DataFrame) -> DataFrame:
         """How many ``baskets`` of each group hold each distinct ``itemset``, however rare; zeros are left out."""
-        spark, wanted = itemsets.sparkSession, materialize(itemsets.select("itemset").distinct())
-        pages = math.ceil(2 * wanted.count() * len(self.totals) / self.max_candidates)
-        counted = [small_table(spark, [], "label int, itemset array<string>, baskets bigint")]
-        for page in range(pages):
-            listed = [tuple(row.itemset) for row in wanted.where(F.pmod(F.hash("itemset"), pages) == page).collect()]
-            names = small_table(spark, enumerate(listed), "candidate bigint, itemset array<string>")
-            counts = self._count(dict.fromkeys(self.totals, listed))
-            counted.append(counts.join(names, "candidate").select("label", "itemset", "baskets"))
-        return self._named(reduce(DataFrame.union, counted))
-
-    def _count_upwards(self, needed: Mapping[int, int], max_length: float) -> list[tuple[int, Itemset, int]] | None:
-        """Apriori's search from short itemsets to long ones; None once it would exceed ``max_candidates``."""
-        is_frequent = F.col("baskets") >= _per_label(needed)
-        items = self._item_counts().where(is_frequent).limit(self.max_candidates + 1).collect()
-        found = frontier = [(label, (item,), count) for label, item, count in items]
-        while True:
-            room, candidates = self.max_candidates - len(found), {}
-            for label, longest in groupby(sorted(frontier), key=lambda entry: entry[0]):
-                candidates[label] = _next_candidates([itemset for _, itemset, _ in longest], max_length, max(room, 0))
-                room -= len(candidates[label])
-            if room < 0:
-                return None
-            if not any(candidates.values()):
-                return found
-            counted = self._count(candidates).where(is_frequent).collect()
-            fresh = [(label, candidates[label][candidate], count) for label, candidate, count in counted]
-            found = found + fresh
-            frontier = [entry for entry in fresh if len(entry[1]) == len(candidates[entry[0]][-1])]
-
-    def _grow_patterns(self, needed: Mapping[int, int], max_length: int | None) -> DataFrame:
-        baskets, mined = materialize(self.baskets), []
-        for label, count in needed.items():
-            # Half a basket lower, because MLlib turns the fraction back into a count in floating point.
-            miner = FPGrowth(itemsCol="items", minSupport=(count - 0.5) / self.totals[label])
-            patterns = miner.fit(baskets.where(F.col("label") == label)).freqItemsets
-            mined.append(patterns.selectExpr(f"{label}", "sort_array(items)", "freq", f"{self.totals[label]}L"))
-        found = reduce(DataFrame.union, mined).toDF("label", "itemset", "baskets", "total")
-        return materialize(found.where(F.size("itemset") <= max_length) if max_length else found)
+        families = materialize(_by_stem(itemsets).withColumn("whole", F.lit(False)))
+        for_all_groups = families.withColumn("label", F.explode(F.expr(integers(self.totals))))
+        return self._named(self._count(for_all_groups, families.count(), F.lit(1)).drop("whole"))
 
     def _item_counts(self) -> DataFrame:
         entries = self.blocks.selectExpr("label", "inline(arrays_zip(items, counts)) as (item, count)")
         return entries.groupBy("label", "item").agg(F.sum("count").alias("baskets"))
 
-    def _count(self, candidates: Mapping[int, Sequence[Itemset]]) -> DataFrame:
-        """``(label, candidate, baskets)``, where ``candidate`` is a place in that label's list."""
-        encoded = {label: _encode(itemsets) for label, itemsets in candidates.items() if itemsets}
-
-        def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = {}
-            for block in (row for batch in batches for row in batch.to_struct_array()):
-                if (label := block["label"].as_py()) in encoded:
-                    totals[label] = totals.get(label, 0) + _count_in_block(block, *encoded[label])
-            for label, counts in totals.items():
-                (seen,) = counts.nonzero()
-                labels = np.full(len(seen), label, dtype=np.int32)
-                yield pa.record_batch({"label": labels, "candidate": seen, "baskets": counts[seen]})
+    def _count(self, families: DataFrame, most_families: int, needed: Column) -> DataFrame:
+        """``(label, itemset, baskets, whole)`` for the candidates that enough baskets hold.
 
-        partial = self.blocks.mapInArrow(count_blocks, "label int, candidate bigint, baskets bigint")
-        return partial.groupBy("label", "candidate").agg(F.sum("baskets").alias("baskets"))
+        A block meets its group's families page by page, and a candidate is known by its place in the page.
+        """
+        page = F.pmod(F.hash("stem"), F.lit(most_families // FAMILIES_PER_PAGE + 1)).alias("page")
+        listed = F.collect_list(F.struct("stem", "endings", "whole")).alias("families")
+        pages = Lookup.stored(families.groupBy("label", page).agg(listed))
+        partial = pages.join(self.blocks, "label").mapInArrow(
+            _count_pages, "label int, page int, family int, choice int, baskets bigint"
+        )
+        counts = partial.groupBy("label", "page", "family", "choice").agg(F.sum("baskets").alias("baskets"))
+        numbered = pages.table.selectExpr("label", "page", "posexplode(families) as (family, its)")
+        chosen = "filter(its.endings, (item, place) -> if(its.whole, bit_get(choice, place) = 1, place = choice))"
+        return (
+            counts.where(F.col("baskets") >= needed)
+            .join(numbered, ["label", "page", "family"])
+            .selectExpr("label", f"concat(its.stem, {chosen}) as itemset", "baskets", "its.whole")
+        )
 
     def _named(self, df: DataFrame) -> DataFrame:
         return df.withColumnRenamed("label", self.by) if self.by else df.drop("label")
@@ -156,49 +138,38 @@ def _per_label(values: Mapping[int, int]) -> Column:
     return F.expr(f"map_from_arrays({integers(values)}, {integers(values.values(), 'bigint')})[label]")
 
 
-def _next_candidates(frequent: list[Itemset], max_length: float, room: int) -> list[Itemset]:
-    """The candidates that follow from sorted frequent itemsets of one length; cut off just beyond ``room``."""
-    candidates, level = [], frequent
-    while level and len(level[0]) < max_length and len(candidates) < LOOKAHEAD_CANDIDATES:
-        level = list(islice(_one_longer(level), room + 1 - len(candidates)))
-        candidates += level
-    return candidates
-
-
-def _one_longer(itemsets: list[Itemset]) -> Iterator[Itemset]:
-    """In sorted order, the itemsets with one more item all of whose subsets are among the given ones."""
-    known = set(itemsets)
-    for stem, siblings in groupby(itemsets, key=lambda itemset: itemset[:-1]):
-        for ending in combinations([itemset[-1] for itemset in siblings], 2):
-            if known.issuperset(combinations(stem + ending, len(stem) + 1)):
-                yield stem + ending
+def _by_stem(itemsets: DataFrame, *keys: str) -> DataFrame:
+    """The last items of the itemsets that agree in all others. The support threshold bounds how many there are."""
+    stem = F.expr("slice(itemset, 1, size(itemset) - 1) as stem")
+    return itemsets.groupBy(*keys, stem).agg(F.expr("sort_array(collect_set(element_at(itemset, -1))) as endings"))
 
 
-def _encode(itemsets: Sequence[Itemset]) -> tuple[pa.Array, np.ndarray]:
-    """The items in use, and the itemsets as rows of item numbers, brought to one length by repeating an item."""
-    items = sorted({item for itemset in itemsets for item in itemset})
-    codes, width = {item: code for code, item in enumerate(items)}, max(map(len, itemsets))
-    rows = [[codes[item] for item in itemset + itemset[:1] * (width - len(itemset))] for itemset in itemsets]
-    return pa.array(items), np.array(rows, dtype=np.int32)
+def _families(frequent: DataFrame, whole_endings: int) -> DataFrame:
+    """Each frequent itemset as the stem for the last items of its later siblings."""
+    return (
+        _by_stem(frequent, "label")
+        .selectExpr("*", "posexplode(slice(endings, 1, size(endings) - 1)) as (place, item)")
+        .selectExpr("label", "array_append(stem, item) as stem", "slice(endings, place + 2, size(endings)) as endings")
+        .withColumn("whole", F.size("endings") <= whole_endings)
+    )
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per label and run of baskets: its items, their counts, and item by item the numbers of the baskets holding it."""
-    for table in _regrouped(batches):
-        for label in pc.unique(table["label"]):
+    for rows in _regrouped(batches):
+        table, malformed = rows.drop_null(), rows["items"].null_count
+        blocks = [
+            {"left_out": "malformed", "baskets": malformed},
+            {"left_out": "unlabelled", "baskets": len(rows) - len(table) - malformed},
+        ]
+        for label in pc.unique(table["label"]).to_pylist():
             lists = table["items"].filter(pc.equal(table["label"], label)).combine_chunks()
             entries = lists.flatten().dictionary_encode()
             codes = entries.indices.to_numpy()
             holders = lists.value_parent_indices().to_numpy()[codes.argsort()].astype(np.uint16)
-            yield pa.record_batch(
-                {
-                    "label": pa.array([label]),
-                    "baskets": pa.array([len(lists)], pa.int32()),
-                    "items": pa.ListArray.from_arrays([0, len(entries.dictionary)], entries.dictionary),
-                    "counts": pa.array([np.bincount(codes)], pa.list_(pa.int64())),
-                    "holders": pa.array([holders.tobytes()]),
-                }
-            )
+            listed = {"items": entries.dictionary.to_pylist(), "counts": np.bincount(codes)}
+            blocks.append({"label": label, "baskets": len(lists), **listed, "holders": holders.tobytes()})
+        yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
 def _regrouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -215,14 +186,50 @@ def _regrouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _count_in_block(block: pa.StructScalar, items: pa.Array, candidates: np.ndarray) -> np.ndarray:
-    codes = np.repeat(pc.index_in(block["items"].values, items).fill_null(-1), block["counts"].values)
-    holders = np.frombuffer(block["holders"].as_buffer(), dtype=np.uint16)[codes >= 0]
-    bitmaps = np.zeros((len(items), -(-block["baskets"].as_py() // 64)), dtype=np.uint64)
+def _count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up, per page, the counts of its families in each block that it has met."""
+    sums, counters = {}, 0
+    for meeting in (row for batch in batches for row in batch.to_struct_array()):
+        page, counts = (meeting["label"].as_py(), meeting["page"].as_py()), _count_in_block(meeting)
+        if page in sums:
+            sums[page] = [so_far + more for so_far, more in zip(sums[page], counts)]
+            continue
+        sums[page], counters = counts, counters + sum(map(len, counts))
+        if counters > MAX_COUNTERS:
+            yield from _as_rows(sums)
+            sums, counters = {}, 0
+    yield from _as_rows(sums)
+
+
+def _as_rows(sums: Mapping[tuple[int, int], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for (label, page), counts in sums.items():
+        choices = [np.flatnonzero(family) for family in counts]
+        family = np.repeat(np.arange(len(counts)), [len(seen) for seen in choices])
+        places = np.array(np.broadcast_arrays(label, page, family, np.concatenate(choices)), np.int32)
+        baskets = np.concatenate(counts)
+        yield pa.record_batch([*places, baskets[baskets > 0]], names=["label", "page", "family", "choice", "baskets"])
+
+
+def _count_in_block(meeting: pa.StructScalar) -> list[np.ndarray]:
+    """For each family, the count of each choice: an ending's place or, in a whole family, a set of places as bits."""
+    stems, endings, wholes = meeting["families"].values.flatten()
+    used = pc.unique(pa.concat_arrays([stems.flatten(), endings.flatten()]))
+    codes = np.repeat(pc.index_in(meeting["items"].values, used).fill_null(-1), meeting["counts"].values)
+    holders = np.frombuffer(meeting["holders"].as_buffer(), dtype=np.uint16)[codes >= 0]
+    bitmaps = np.zeros((len(used), -(-meeting["baskets"].as_py() // 64)), dtype=np.uint64)
     np.bitwise_or.at(bitmaps, (codes[codes >= 0], holders // 64), np.uint64(1) << (holders % 64))
 
-    counts, step = np.empty(len(candidates), dtype=np.int64), STRIP_WORDS // bitmaps.shape[1]
-    for start in range(0, len(candidates), step):
-        shared = reduce(np.bitwise_and, (bitmaps[column] for column in candidates[start : start + step].T))
-        counts[start : start + step] = np.bitwise_count(shared).sum(axis=1)
+    def coded(lists: pa.ListArray) -> list[np.ndarray]:
+        return np.split(pc.index_in(lists.flatten(), used).to_numpy(), np.cumsum(lists.value_lengths())[:-1])
+
+    counts = []
+    for stem, last_items, whole in zip(coded(stems), coded(endings), wholes.to_pylist()):
+        shared = np.bitwise_and.reduce(bitmaps[stem], keepdims=True)
+        if whole:
+            for item in last_items:
+                shared = np.vstack([shared, shared & bitmaps[item]])
+            shared[0] = 0
+        else:
+            shared = shared & bitmaps[last_items]
+        counts.append(np.bitwise_count(shared).sum(axis=1, dtype=np.int64))
     return counts

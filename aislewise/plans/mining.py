@@ -9,17 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.goods import is_well_formed
 from aislewise.operators import baskets, rules
 from aislewise.operators.itemsets import BasketIndex
+from aislewise.operators.joins import lookup_join
 from aislewise.operators.offers import Recommender
 from aislewise.operators.segments import with_share
 from aislewise.plans import views
 from aislewise.schema import CUSTOMER_ID
 from aislewise.session import MANY_SKETCHES, default_settings, run_together
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.storage import materialize
-from aislewise.sources.tables import read_table
+from aislewise.sources.storage import materialize, publish, snapshot
+from aislewise.sources.tables import read_table, small_table
 
 MIN_SUPPORT = 0.2
 MIN_CONFIDENCE = 0.6
@@ -49,11 +49,20 @@ def approx_items_summary(spark: SparkSession, data_dir: str, *, output_dir: str
 def prepare_baskets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Parse and size all baskets, quarantine the malformed ones, and export the baskets and the item summary."""
     outputs = Outputs(spark, output_dir, "prepare_baskets")
-    parsed = baskets.with_goods(views.basket_rows(spark, data_dir))
-    parsed = outputs.store("parsed", parsed.withColumn("list_of_goods", F.expr("if(goods is null, list_of_goods, '')")))
+    return export_parsed_baskets(outputs, store_parsed_baskets(outputs, data_dir))
+
+
+def store_parsed_baskets(outputs: Outputs, data_dir: str) -> DataFrame:
+    """Write all baskets with their ``goods``. Only a malformed list keeps its text."""
+    parsed = baskets.with_goods(views.basket_rows(outputs.spark, data_dir))
+    return outputs.store("parsed", parsed.withColumn("list_of_goods", F.expr("if(goods is null, list_of_goods, '')")))
+
+
+def export_parsed_baskets(outputs: Outputs, parsed: DataFrame) -> DataFrame:
+    """Write the quarantine and both exports from ``store_parsed_baskets``, and return the well-formed baskets."""
     prepared = baskets.with_sizes(parsed.where("goods is not null").drop("list_of_goods"))
     run_together(
-        spark,
+        outputs.spark,
         lambda: outputs.write("quarantine", parsed.where("goods is null").drop("goods")),
         lambda: outputs.export("baskets", prepared),
         lambda: outputs.export("items_summary", _named_summary(prepared).orderBy("list_of_goods")),
@@ -66,14 +75,21 @@ def basket_one_hot(
 ) -> DataFrame:
     """Encode each basket as a sparse row of its segment's basket-by-item matrix.
 
-    Writes every segment's vocabulary, and the full matrix of one ``segment``, by default the lowest.
+    Writes every segment's vocabulary, and the full matrix of one ``segment``, by default the lowest. The matrix is
+    one table per band of columns, and ``basket_no`` names a row in all of them.
     """
     outputs = Outputs(spark, output_dir, "basket_one_hot")
     labelled = views.segment_baskets(spark, data_dir)
     vocabulary = outputs.store("vocabulary", baskets.vocabulary(labelled, "segment"))
-    rows = materialize(baskets.sparse_one_hot(labelled, vocabulary, "segment"))
+    rows = baskets.sparse_one_hot(labelled, vocabulary, "segment")
+    rows = outputs.store("rows", rows.withColumn("basket_no", F.monotonically_increasing_id()))
     chosen = F.col("segment") == (vocabulary.agg(F.min("segment")).first()[0] if segment is None else segment)
-    outputs.write("matrix", baskets.dense_one_hot(rows.where(chosen), vocabulary.where(chosen)))
+
+    def write_bands(folder: str) -> None:
+        for number, band in enumerate(baskets.dense_one_hot(rows.where(chosen), vocabulary.where(chosen))):
+            band.write.parquet(f"{folder}/band-{number}")
+
+    publish(spark, outputs.path("matrix"), write_bands)
     return rows.select("segment", "invoice_id", CUSTOMER_ID, "width", "positions")
 
 
@@ -85,28 +101,12 @@ def frequent_itemsets(
     return found.selectExpr("itemset", "baskets", "baskets / total as support")
 
 
-def approx_frequent_itemsets(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    min_support: float = RARE_SUPPORT,
-    sample_size: int = 400_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Find the itemsets near or above a low support from a uniform sample of all baskets.
+def approx_frequent_itemsets(spark: SparkSession, data_dir: str, *, min_support: float = RARE_SUPPORT) -> DataFrame:
+    """Find the itemsets from a low support on, for readers who need no more than an estimate of each support.
 
-    With the default size, an error of 0.002 or of 5% of a support, whichever is larger, is over six standard
-    deviations. A history with no more baskets than that is mined exactly.
+    Every basket is counted all the same: once they are parsed, counting costs too little to be worth an error.
     """
-    rows = views.basket_rows(spark, data_dir)
-    share = sample_size / max(rows.count(), 1)
-    while True:
-        index = BasketIndex.build(baskets.item_sets(rows.sample(share, seed) if share < 1 else rows))
-        # Malformed rows are no baskets, so a history with many of them needs a larger share.
-        reached = sum(index.totals.values()) / sample_size
-        if share >= 1 or reached >= 0.9:
-            return index.frequent_itemsets(min_support).selectExpr("itemset", "baskets / total as support")
-        share /= max(reached, 0.01)
+    return frequent_itemsets(spark, data_dir, min_support=min_support).drop("baskets")
 
 
 def association_rules(
@@ -148,11 +148,10 @@ def segment_rules(
 ) -> DataFrame:
     """Mine each segment's own rules, the basis of its promotions; write them and a count of the baskets left out."""
     rules.require_measure(measure)
-    outputs, index = Outputs(spark, output_dir, "segment_rules"), views.segment_index(spark, data_dir)
-    malformed = F.count_if(~is_well_formed(F.col("list_of_goods")))
-    left_out = views.basket_rows(spark, data_dir).agg(
-        malformed.alias("malformed"), (F.count("*") - malformed - sum(index.totals.values())).alias("unlabelled")
-    )
+    outputs = Outputs(spark, output_dir, "segment_rules")
+    labelled = lookup_join(views.basket_rows(spark, data_dir), views.segments(spark, data_dir), CUSTOMER_ID, "left")
+    index = BasketIndex.build(baskets.distinct_items(baskets.with_goods(labelled)), "segment")
+    left_out = small_table(spark, [index.left_out.values()], ", ".join(f"{name} bigint" for name in index.left_out))
 
     def stored_rules() -> DataFrame:
         found = rules.mine_rules(index, min_support, measure, threshold, min_baskets, max_length)
@@ -252,7 +251,7 @@ def segment_campaigns(
 def _recommender_and_histories(
     spark: SparkSession, data_dir: str, min_support: float, min_confidence: float
 ) -> tuple[Recommender, DataFrame]:
-    labelled = materialize(views.segment_baskets(spark, data_dir).drop("invoice_id"))
+    labelled = snapshot(views.segment_baskets(spark, data_dir).drop("invoice_id"))
     mined = rules.mine_rules(BasketIndex.build(labelled, "segment"), min_support, "confidence", min_confidence)
     recommender = Recommender.from_rules(mined, "segment")
     return recommender, recommender.histories(labelled)

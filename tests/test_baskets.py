@@ -3,24 +3,25 @@
 import math
 import random
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislewise.functions.goods import format_goods
-from aislewise.operators import baskets, rules
-from aislewise.operators.itemsets import MAX_CANDIDATES, BasketIndex
+from aislewise.operators import baskets, itemsets, rules
+from aislewise.operators.itemsets import BasketIndex
 from aislewise.operators.offers import Recommender
 from aislewise.plans import mining
 from aislewise.sources.tables import small_table
 from tests import brute_force
-from tests.support import applied, rows_of
+from tests.support import applied, input_folder, rows_of
 
 
-def index_of(spark, *groups, max_candidates: int = MAX_CANDIDATES) -> BasketIndex:
+def index_of(spark, *groups) -> BasketIndex:
     """An index with one segment per group of baskets, each of which is a string of one-letter items."""
     rows = [(segment, list(basket)) for segment, group in enumerate(groups) for basket in group]
-    return BasketIndex.build(small_table(spark, rows, "segment int, items array<string>"), "segment", max_candidates)
+    return BasketIndex.build(small_table(spark, rows, "segment int, items array<string>"), "segment")
 
 
 def parsed(spark, texts) -> list:
@@ -59,8 +60,12 @@ def test_sizes_in_items_and_in_characters(spark):
     assert (row.items_count, row.distinct_items_count, row.characters, row.lone_characters) == (3, 2, 15, 3)
 
 
-@pytest.mark.parametrize("max_candidates", [MAX_CANDIDATES, 30], ids=["counted", "grown"])
-def test_itemsets_of_every_group_equal_brute_force(spark, max_candidates):
+@pytest.mark.parametrize("tight", [False, True], ids=["looking ahead", "in small pages that are not broadcast"])
+def test_itemsets_of_every_group_equal_brute_force(spark, request, monkeypatch, tight):
+    if tight:
+        request.getfixturevalue("no_broadcasts")
+        for name, value in (("MAX_WHOLE_ENDINGS", 3), ("FAMILIES_PER_PAGE", 20), ("MAX_COUNTERS", 50)):
+            monkeypatch.setattr(itemsets, name, value)
     draw = random.Random(0)
     groups = [[draw.sample("abcdefghijkl", draw.randrange(12)) for _ in range(size)] for size in (200, 30)]
     expected = {
@@ -69,7 +74,7 @@ def test_itemsets_of_every_group_equal_brute_force(spark, max_candidates):
         for itemset, count in brute_force.itemset_counts(group).items()
         if 10 * count >= len(group)
     }
-    index = index_of(spark, *groups, max_candidates=max_candidates)
+    index = index_of(spark, *groups)
     found = index.frequent_itemsets(0.1).collect()
     assert {(row.segment, tuple(row.itemset)): row.baskets for row in found} == expected
     limited = index.frequent_itemsets(0.1, max_length=2, min_baskets=50)
@@ -81,8 +86,9 @@ def test_a_support_is_an_exact_fraction(spark):
     assert rows_of(found) == [(0, ["a"], 7, 100)]
 
 
-def test_given_itemsets_are_counted_page_by_page(spark):
-    index = index_of(spark, ["abc", "ab", "c"], ["bc"], max_candidates=8)
+def test_given_itemsets_are_counted_page_by_page(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "FAMILIES_PER_PAGE", 1)
+    index = index_of(spark, ["abc", "ab", "c"], ["bc"])
     wanted = small_table(spark, [(list(items),) for items in ("ab", "ab", "bc", "c", "cz")], "itemset array<string>")
     found = {(row.segment, "".join(row.itemset)): row.baskets for row in index.count(wanted).collect()}
     assert found == {(0, "ab"): 2, (0, "bc"): 1, (0, "c"): 2, (1, "bc"): 1, (1, "c"): 1}
@@ -98,9 +104,9 @@ def test_rules_have_several_consequents_and_all_measures(spark):
 
 @pytest.mark.parametrize("measure, threshold", [("conviction", 1.2), ("leverage", 0.16), ("kulczynski", 0.8)])
 def test_any_measure_can_select_rules(spark, measure, threshold):
-    itemsets = index_of(spark, ["abc", "abc", "ab", "c", ""]).frequent_itemsets(0.4)
-    every = rules.derive_rules(itemsets, "support", 0).collect()
-    chosen = rules.derive_rules(itemsets, measure, threshold).collect()
+    frequent = index_of(spark, ["abc", "abc", "ab", "c", ""]).frequent_itemsets(0.4)
+    every = rules.derive_rules(frequent, "support", 0).collect()
+    chosen = rules.derive_rules(frequent, measure, threshold).collect()
     assert sorted(chosen) == sorted(rule for rule in every if rule[measure] >= threshold - 1e-12)
 
 
@@ -119,11 +125,33 @@ def test_offers_leave_out_what_the_holder_has_and_take_the_highest_lift(spark):
     assert found == [(1, 1, "b", 2), (1, 2, "c", 2), (2, 1, "c", 3), (2, 2, "d", 3)]
 
 
-def test_sampled_itemsets_stay_accurate_when_most_rows_are_malformed(spark, tmp_path):
-    goods = """case when id % 3 > 0 then 'junk' when id % 200 < 3 then "['a', 'b']" when id % 200 = 3 then "['c']"
-                    else "['a']" end"""
+def test_every_basket_of_a_long_history_is_counted(spark, tmp_path):
+    # Of 800,000 baskets, exactly one in a hundred holds b, and one basket fewer than that holds c.
+    goods = """case when id % 3 > 0 then 'junk' when id % 100 = 0 then "['a', 'b']"
+                    when id % 100 = 3 and id > 3 then "['c']" else "['a']" end"""
     history = spark.range(2_400_000).selectExpr("id as invoice_id", f"{goods} as list_of_goods", "1L as customer_id")
     history.write.parquet(str(tmp_path / "customer_basket.parquet"))
     rows = mining.approx_frequent_itemsets(spark, str(tmp_path)).collect()
-    found = {"".join(row.itemset): row.support for row in rows}
-    assert found == pytest.approx({"a": 0.995, "b": 0.015, "ab": 0.015}, abs=0.002)
+    assert {"".join(row.itemset): row.support for row in rows} == {"a": 792_001 / 800_000, "b": 0.01, "ab": 0.01}
+
+
+def test_a_length_limit_bounds_the_work_on_one_huge_basket(spark):
+    index = index_of(spark, [[f"item {number}" for number in range(200)]])
+    assert index.frequent_itemsets(0.2, max_length=3).count() == 200 + 19_900 + 1_313_400
+
+
+def test_rows_without_items_or_label_are_counted_apart(spark):
+    rows = [(1, ["a"]), (1, []), (1, None), (None, None), (None, ["a"])]
+    index = BasketIndex.build(small_table(spark, rows, "segment int, items array<string>"), "segment")
+    assert (index.totals, index.left_out) == ({1: 2}, {"malformed": 2, "unlabelled": 1})
+    assert rows_of(index.frequent_itemsets(0.5)) == [(1, ["a"], 1, 2)]
+    assert index_of(spark).frequent_itemsets(0.5).isEmpty()
+
+
+def test_a_matrix_of_any_width_is_written_in_bands(spark, tmp_path):
+    history = [(1, str([f"{number:05}" for number in range(10_001)]), 7), (None, "['10000']", 7)]
+    folder = input_folder(tmp_path, customer_basket=history, customer_segments=[(7, 3)])
+    rows = mining.basket_one_hot(spark, folder, output_dir=str(tmp_path / "out"))
+    assert rows_of(rows) == [(3, 1, 7, 10_001, list(range(10_001))), (3, None, 7, 10_001, [10_000])]
+    bands = [pd.read_parquet(tmp_path / f"out/matrix/band-{band}").set_index("basket_no") for band in range(11)]
+    assert sorted(pd.concat(bands, axis=1).select_dtypes(bool).sum(axis=1)) == [1, 10_001]

@@ -112,7 +112,7 @@ def test_prepared_baskets_are_exported_as_list_text(run, written, count, tmp_pat
 def test_the_dense_matrix_agrees_with_the_sparse_rows(run, written):
     rows = run(mining.basket_one_hot, segment=1).where("segment = 1").collect()
     items = frame(written("vocabulary").where("segment = 1"), "position")["item"]
-    matrix = frame(written("matrix"), ["segment", "invoice_id", "customer_id"])
+    matrix = frame(written("matrix/band-0"), ["basket_no", "segment", "invoice_id", "customer_id"])
     assert list(matrix.columns) == [f"{position}: {item}" for position, item in items.items()]
     assert sorted(np.flatnonzero(row).tolist() for row in matrix.to_numpy()) == sorted(row.positions for row in rows)
 
