@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.numbers import uniform_hash
@@ -86,25 +86,42 @@ class Centres:
 
 @dataclass(frozen=True)
 class MicroClusters:
-    """A summary of bounded size to which every point contributes: the size and mean of each pivot's nearest points."""
+    """A summary to which every point contributes: the size and mean of each pivot's nearest points.
+
+    ``inertia`` is what the summary hides: the points' summed squared distances to those means.
+    """
 
     pivots: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
+    inertia: float
 
     @classmethod
     def of(cls, points: DataFrame, seed: int, at_least: int = 1, at_most: int = MAX_MICRO_CLUSTERS) -> MicroClusters:
         pivots = choose_pivots(points, seed, at_least, at_most)
         if not len(pivots):
-            return cls(pivots, np.empty(0), pivots)
+            return cls(pivots, np.empty(0), pivots, 0.0)
 
         def totals(batch: pa.RecordBatch) -> np.ndarray:
             matrix = arrays.as_matrix(batch["point"])
-            counted = np.column_stack([np.ones(len(matrix)), matrix])
-            return arrays.sum_by(arrays.nearest_centre(matrix, pivots), counted, len(pivots))
+            nearest = arrays.nearest_centre(matrix, pivots)
+            counted = np.column_stack([np.ones(len(matrix)), arrays.squared_lengths(matrix - pivots[nearest]), matrix])
+            return arrays.sum_by(nearest, counted, len(pivots))
+
+        found = sum_over_batches(points.select("point"), totals, (len(pivots), pivots.shape[1] + 2))
+        sizes, means = found[:, 0], found[:, 2:] / found[:, :1]
+        return cls(pivots, sizes, means, max(found[:, 1].sum() - sizes @ arrays.squared_lengths(means - pivots), 0.0))
+
+
+def nearest_in_each(models: Sequence[np.ndarray]) -> Column:
+    """For the column ``point``: an array with the number of the nearest among each model's centres."""
+
+    @F.arrow_udf("array<int>")
+    def nearest(point: pa.Array) -> pa.Array:
+        matrix = arrays.as_matrix(point)
+        return arrays.matrix_column(np.column_stack([arrays.nearest_centre(matrix, centres) for centres in models]))
 
-        found = sum_over_batches(points.select("point"), totals, (len(pivots), pivots.shape[1] + 1))
-        return cls(pivots, found[:, 0], found[:, 1:] / found[:, :1])
+    return nearest("point")
 
 
 def choose_pivots(points: DataFrame, seed: int, at_least: int = 1, at_most: int = MAX_MICRO_CLUSTERS) -> np.ndarray:

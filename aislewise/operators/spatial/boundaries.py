@@ -91,30 +91,30 @@ class Boundaries:
         points: np.ndarray,
         reach: np.ndarray,
         home: np.ndarray,
-        enters: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+        enters: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """``(rows, cells)``: the cells other than its ``home`` within each point's ``reach``; none if that is NaN.
 
-        ``enters(rows, places)`` can keep points out of whole branches.
+        ``enters(rows, places, squared distances to them)`` can keep points out of whole branches.
         """
         cuts, found = self.cuts, [np.empty((2, 0), dtype=np.int32)]
         travelling = np.flatnonzero(reach >= 0)
         for strip in strips(len(travelling), self.cell_count // 8):
             rows = travelling[strip]
-            at, budget = np.full(len(rows), self.root), np.square(reach[rows]) * (1 + 1e-9)
+            at, spent = np.full(len(rows), self.root), np.zeros(len(rows))
             while len(rows):
-                entering = enters(rows, at) if enters else True
+                entering = enters(rows, at, spent) if enters else True
                 arrived, going = entering & (at < 0) & (~at != home[rows]), entering & (at >= 0)
                 found.append(np.array([rows[arrived], ~at[arrived]], dtype=np.int32))
-                rows, at, budget = rows[going], at[going], budget[going]
+                rows, at, spent = rows[going], at[going], spent[going]
                 values = points[rows, cuts["dimension"][at]]
-                # What is left of the squared reach after getting to each side, in place of getting to the whole span.
+                # The squared distance to each side, in place of that to the whole span.
                 paid = np.fmax(np.fmax(cuts["low"][at] - values, values - cuts["high"][at]), 0)
                 due = np.fmax([values - cuts["up_to"][at], cuts["from"][at] - values, paid], paid)
-                budget = budget - (np.square(due) - np.square(paid))
+                spent = spent + (np.square(due) - np.square(paid))
                 at = np.array([cuts["sides"][at, 0], cuts["sides"][at, 1], cuts["aside"][at]])
-                onward = (budget >= 0) & (at != _NOWHERE)
-                rows, at, budget = np.broadcast_to(rows, at.shape)[onward], at[onward], budget[onward]
+                onward = (spent <= np.square(reach[rows]) * (1 + 1e-9)) & (at != _NOWHERE)
+                rows, at, spent = np.broadcast_to(rows, at.shape)[onward], at[onward], spent[onward]
         return tuple(np.hstack(found))
 
 

@@ -69,9 +69,11 @@ class Cells:
 
         return points.withColumn("cell", locate("point", *needed))
 
-    def to_visit(self, points: np.ndarray, reach: np.ndarray, home: np.ndarray) -> pa.ListArray:
+    def to_visit(
+        self, points: np.ndarray, reach: np.ndarray, home: np.ndarray, enters: Callable[..., np.ndarray] | None = None
+    ) -> pa.ListArray:
         """``Boundaries.visits`` as a column with a list of cells for each point."""
-        rows, cells = self.boundaries.visits(points, reach, home)
+        rows, cells = self.boundaries.visits(points, reach, home, enters)
         order = rows.argsort()
         return as_lists(cells[order], rows[order], len(points))
 

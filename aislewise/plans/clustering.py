@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.clustering import dbscan, kmeans, silhouette, ward
-from aislewise.operators.clustering.centres import Centres
+from aislewise.operators.clustering.centres import Centres, nearest_in_each
 from aislewise.operators.clustering.kmeans import SEED
 from aislewise.operators.clustering.spectral import spectral_labels
 from aislewise.operators.clustering.umap import umap_layout
+from aislewise.operators.spatial.cells import Blocking
 from aislewise.operators.spatial.neighbours import neighbour_pairs
 from aislewise.operators.spatial.points import keyed
 from aislewise.plans import views
@@ -134,20 +135,29 @@ def kmeans_silhouette(spark: SparkSession, data_dir: str, *, max_clusters: int =
     """Score k-means fits from two clusters up by their exact mean silhouette, to choose their number."""
     points, counts = views.spending_points(spark, data_dir), range(2, max_clusters + 1)
     fits = kmeans.fit_kmeans(points, counts, seed)
-    scores = silhouette.mean_silhouettes(points, [fit.centres for fit in fits])
+    scores = silhouette.mean_silhouettes(points, nearest_in_each([fit.centres for fit in fits]), counts)
     scored = scores.join(kmeans.fit_table(spark, counts, fits), F.col("k") == F.col("model") + counts.start)
     return scored.select("k", "silhouette", "centres")
 
 
-def ward_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 8, line: float | None = None) -> DataFrame:
+def ward_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clusters: int = 8,
+    line: float | None = None,
+    blocking: Blocking = ward.BLOCKING,
+) -> DataFrame:
     """Segment customers by cutting their exact Ward hierarchy into so many clusters, or at the height of a line."""
-    tree = ward.WardTree.fit(views.spending_points(spark, data_dir))
+    tree = ward.WardTree.fit(views.spending_points(spark, data_dir), blocking)
     return keyed(tree.cut(clusters) if line is None else tree.cut_at(line))
 
 
-def ward_linkage(spark: SparkSession, data_dir: str, *, line: float = 27.0) -> DataFrame:
+def ward_linkage(
+    spark: SparkSession, data_dir: str, *, line: float = 27.0, blocking: Blocking = ward.BLOCKING
+) -> DataFrame:
     """List every merge of the exact Ward hierarchy, as for a dendrogram, and mark those above a cutting line."""
-    merges = ward.WardTree.fit(views.spending_points(spark, data_dir)).linkage()
+    merges = ward.WardTree.fit(views.spending_points(spark, data_dir), blocking).linkage()
     return merges.withColumn("above_line", F.col("distance") > line)
 
 

@@ -5,8 +5,9 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from aislewise.operators import segments
-from aislewise.operators.clustering import kmeans, silhouette, umap
+from aislewise.operators.clustering import centres, kmeans, silhouette, spectral, umap, ward
 from aislewise.operators.clustering.centres import Centres, assign_to_nearest
+from aislewise.operators.clustering.silhouette_bounds import estimate_mean_silhouettes
 from aislewise.operators.clustering.spectral import spectral_labels
 from aislewise.operators.spatial.points import feature_points
 from aislewise.sources.tables import small_table
@@ -87,6 +88,42 @@ def test_spectral_clustering_separates_two_rings(spark, similarity, labelling):
     assert_array_equal(frame(labels, "id")["cluster"], np.arange(200) // 100)
 
 
+def test_an_embedding_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(spectral, "MAX_FILTERS", 1)
+    points = point_table(spark, np.random.default_rng(0).normal(size=(400, 5)))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        spectral.neighbour_embedding(points, 6, 9, seed=0, tolerance=1e-6)
+
+
+def test_landmarks_are_added_until_they_span_the_gaussian_graph(spark):
+    points = np.random.default_rng(0).uniform(0, [24, 7], size=(600, 2))
+    graph = brute_force.gaussian_graph(points)
+    degrees = graph.sum(axis=1)
+    vectors = np.stack(frame(spectral.gaussian_embedding(point_table(spark, points), 5, seed=0), "id")["point"])
+    quotients = np.diag(vectors.T @ graph @ vectors) / (degrees @ np.square(vectors))
+    assert_allclose(quotients, np.linalg.eigvalsh(graph / np.sqrt(np.outer(degrees, degrees)))[:-6:-1], atol=0.01)
+
+
+def test_coarse_micro_clusters_are_refined_until_the_cut_is_tight(spark, monkeypatch):
+    monkeypatch.setattr(centres, "MIN_MICRO_CLUSTERS", 2)
+    monkeypatch.setattr(centres, "ROWS_PER_MICRO_CLUSTER", 1000)
+    points = np.eye(6).repeat(80, axis=0) + 0.2 * np.random.default_rng(0).normal(size=(480, 6))
+    labels = frame(ward.approximate_ward(point_table(spark, points), 6)[0], "id")["cluster"].to_numpy()
+    exact = brute_force.cut(brute_force.ward_linkage(points), 6)
+    assert brute_force.inertia(points, labels) <= 1.05 * brute_force.inertia(points, exact)
+
+
+@pytest.mark.parametrize("clusters, max_error", [(3, 0.02), (3, 0.002), (40, 0.02), (200, 0.02)])
+def test_estimated_silhouettes_keep_their_bound_however_fine_the_clusters(spark, clusters, max_error):
+    points = np.random.default_rng(clusters).standard_t(3, size=(4000, 6))
+    points[3000:] = 0
+    labels = brute_force.distance_matrix(points[:clusters], points).argmin(axis=0)
+    table = small_table(spark, zip(range(4000), points.tolist(), labels), "id bigint, point array<double>, cluster int")
+    found = frame(estimate_mean_silhouettes(table, "cluster", max_error), "cluster")
+    exact = np.bincount(labels, brute_force.silhouettes(points, labels)) / np.bincount(labels)
+    assert_allclose(found["silhouette"], exact, rtol=0, atol=max_error)
+
+
 @pytest.mark.parametrize("options", [{"similarity": "cosine"}, {"labelling": "vote"}])
 def test_unknown_spectral_options_are_rejected(spark, options):
     with pytest.raises(ValueError, match="Unknown option"):
