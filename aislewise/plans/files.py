@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import lookup_join
+from aislewise.operators.ranking import first_per_group
 from aislewise.plans import views
 from aislewise.schema import BASKET_RECORD, CUSTOMER_RECORD, ROW_NO
 from aislewise.session import run_together
@@ -16,22 +17,28 @@ from aislewise.sources.export import export_table, read_export
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.storage import materialize
 from aislewise.sources.tables import read_table
-from aislewise.streaming.feeds import delivery_number
 from aislewise.streaming.files import load_new_files
+from aislewise.streaming.inbox import Inbox, delivery_number
+
+# The lines of a delivery are listed inside it, under a name that keeps the loader from taking the list for a file.
+_RECEIPT = "_receipt/lines"
 
 
 def load_customer_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Load the branches' customer files into a typed table, quarantining bad lines and listing refused files."""
+    """Load the branches' customer files into a typed table, quarantining bad lines and listing refused files.
+
+    All lines are judged and written once. The typed table is the part ``line_outcome=loaded`` of ``lines``.
+    """
     outputs = Outputs(spark, output_dir, "load_customer_files")
-    inbox = outputs.path("inbox")
+    inbox, store = outputs.path("inbox"), partial(outputs.store, "lines", partition_by=["line_outcome"])
     csv_files.lay_out_files(read_table(spark, data_dir, "customer_csv"), inbox)
-    loaded = csv_files.load_lines(csv_files.read_lines(spark.read, inbox, csv_files.RECORD_END), CUSTOMER_RECORD)
-    return run_together(
+    loaded = csv_files.load_lines(csv_files.read_lines(spark.read, inbox, csv_files.RECORD_END), CUSTOMER_RECORD, store)
+    run_together(
         spark,
-        lambda: outputs.store("customers", loaded.rows),
         lambda: outputs.write("quarantine", loaded.quarantined),
         lambda: outputs.write("refused_files", loaded.refused),
-    )[0]
+    )
+    return loaded.rows
 
 
 def load_basket_files(
@@ -39,17 +46,27 @@ def load_basket_files(
 ) -> DataFrame:
     """Load the branches' basket files as they are delivered, each exactly once.
 
-    The loader starts afresh after every delivery, as a scheduled run would, and finds out itself what is new.
+    The loader starts afresh after every delivery, as a scheduled run would, and finds out itself what is new. A rerun
+    with the same ``output_dir`` delivers the files, and the lines of earlier files, that have been added since.
     """
-    outputs = Outputs(spark, output_dir, "load_basket_files")
-    inbox, lines = outputs.path("inbox"), read_table(spark, data_dir, "basket_csv")
-    files = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("start")))
-    due = delivery_number(files, "start", deliveries)
-    for delivery in range(deliveries):
-        delivered = lookup_join(lines, files.where(due == delivery), "file_name", "left_semi")
-        deliver = partial(csv_files.lay_out_files, delivered, f"{inbox}/delivery-{delivery}")
-        outputs.stage(f"delivery-{delivery}", {"data_dir": data_dir}, deliver)
-        loaded = load_new_files(inbox, BASKET_RECORD, outputs, csv_files.RECORD_END)
+    outputs, lines = Outputs(spark, output_dir, "load_basket_files"), read_table(spark, data_dir, "basket_csv")
+    inbox, key = Inbox(spark, outputs.path("inbox")), ["file_name", "line_id"]
+    receipts = [f"{landing}/{_RECEIPT}" for landing in inbox.landings()]
+    fresh = lines.join(spark.read.parquet(*receipts), key, "left_anti") if receipts else lines
+    files = materialize(fresh.groupBy("file_name").agg(F.min("line_id").alias("start")))
+    due, headers = delivery_number(files, "start", deliveries), first_per_group(lines, ["file_name"], ["line_id"])
+    # Further lines of a file that has been delivered need its header once more.
+    pending = fresh.join(headers, key, "left_anti").unionByName(headers) if receipts else lines
+
+    def deliver(number: int, folder: str) -> None:
+        delivered = lookup_join(pending, files.where(due == number), "file_name", "left_semi")
+        csv_files.lay_out_files(delivered, folder)
+        delivered.select(*key).write.parquet(f"{folder}/{_RECEIPT}")
+
+    for number in range(deliveries):
+        if not inbox.landings() or not files.where(due == number).isEmpty():
+            inbox.land(partial(deliver, number))
+        loaded = load_new_files(inbox.folder, BASKET_RECORD, outputs, csv_files.RECORD_END)
     return loaded.rows
 
 

@@ -1,11 +1,15 @@
 """Jobs that keep tables current from the recorded feeds of invoices and customer updates.
 
-Each replays its feed in several batches. Run again with the same ``output_dir``, a job goes on where it stopped.
+Each takes its feed in several batches. Run again with the same ``output_dir``, a job goes on where it stopped and takes
+what the feed has gained since. If a table that it started from has changed, it starts over with the whole feed.
 To follow a live folder instead, pass its stream to the functions in ``aislewise.streaming``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +20,27 @@ from aislewise.plans import views
 from aislewise.plans.mining import MIN_CONFIDENCE, MIN_SUPPORT
 from aislewise.schema import TABLES
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.tables import read_table
-from aislewise.streaming import customers, feeds, invoices
+from aislewise.sources.storage import SharedPath, set_aside
+from aislewise.sources.tables import fingerprints, read_table
+from aislewise.streaming import customers, invoices
+from aislewise.streaming.inbox import Inbox
 
 DELIVERIES = 3
-# The column of each feed that gives its order of arrival.
-ARRIVAL = {"basket_feed": "received_at", "customer_updates": "update_id"}
+# The column of each feed that names a row, and the one that gives its order of arrival.
+FEED_COLUMNS = {"basket_feed": ("invoice_id", "received_at"), "customer_updates": ("update_id", "update_id")}
+HISTORY_BYTES_PER_BUCKET = 128 << 20
+MIN_BUCKETS = 8
 
 
 def upsert_customers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Store the customers and merge the changed and new records into them; each customer's latest version wins."""
-    table = customers.CustomerTable(Outputs(spark, output_dir, "upsert_customers"))
-    table.start(views.customers(spark, data_dir))
-    for batch, updates in enumerate(_batches(spark, data_dir, "customer_updates", batches), start=1):
-        table.merge(batch, updates)
+    outputs = Outputs(spark, output_dir, "upsert_customers")
+    table = customers.CustomerTable(outputs)
+    start = partial(table.start, views.customers(spark, data_dir))
+    _start_from(outputs, data_dir, ["customer_info"], start, results=["customers", "quarantine"])
+    _merge_deliveries(outputs, data_dir, "customer_updates", batches, table.merge)
     return table.read()
 
 
@@ -39,10 +48,12 @@ def merge_basket_stats(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Count each customer's invoices and products once from the history, then add only what the feed brings anew."""
-    stats = invoices.BasketStats(Outputs(spark, output_dir, "merge_basket_stats"))
-    stats.start(views.basket_rows(spark, data_dir))
-    for batch, arrived in enumerate(_batches(spark, data_dir, "basket_feed", batches), start=1):
-        stats.merge(batch, arrived)
+    outputs = Outputs(spark, output_dir, "merge_basket_stats")
+    history_bytes = SharedPath(spark, f"{data_dir}/customer_basket.parquet").size()
+    stats = invoices.BasketStats(outputs, max(history_bytes // HISTORY_BYTES_PER_BUCKET, MIN_BUCKETS))
+    start = partial(stats.start, views.basket_rows(spark, data_dir))
+    _start_from(outputs, data_dir, ["customer_basket"], start, results=["facts", "counts"])
+    _merge_deliveries(outputs, data_dir, "basket_feed", batches, stats.merge)
     return stats.read()
 
 
@@ -61,8 +72,10 @@ def stream_items_summary(spark: SparkSession, data_dir: str, *, output_dir: str
 def stream_segment_activity(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep daily baskets, buyers and items per segment current; a late invoice counts on its day of sale."""
     outputs = Outputs(spark, output_dir, "stream_segment_activity")
+    save_segments = partial(outputs.write, "segments", views.segments(spark, data_dir))
+    _start_from(outputs, data_dir, ["customer_segments"], save_segments, results=["daily_activity"])
     feed = _replay(outputs, data_dir, "basket_feed")
-    return invoices.track_segment_activity(feed, views.segments(spark, data_dir), outputs)
+    return invoices.track_segment_activity(feed, outputs.read("segments"), outputs)
 
 
 def stream_checkout_offers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +86,7 @@ def stream_checkout_offers(spark: SparkSession, data_dir: str, *, output_dir: st
         mined = rules.mine_rules(views.segment_index(spark, data_dir), MIN_SUPPORT, "confidence", MIN_CONFIDENCE)
         outputs.write("rules", mined)
 
-    outputs.stage("rules", {"data_dir": data_dir}, save_rules)
+    _start_from(outputs, data_dir, ["customer_basket", "customer_segments"], save_rules, results=["offers"])
     feed = _replay(outputs, data_dir, "basket_feed")
     return invoices.store_checkout_offers(feed, views.segments(spark, data_dir), outputs.read("rules"), outputs)
 
@@ -85,7 +98,7 @@ def stream_customer_audit(spark: SparkSession, data_dir: str, *, output_dir: str
     def save_stats() -> None:
         outputs.write("basket_stats", baskets.basket_stats(views.basket_rows(spark, data_dir)))
 
-    outputs.stage("basket_stats", {"data_dir": data_dir}, save_stats)
+    _start_from(outputs, data_dir, ["customer_basket"], save_stats, results=["inconsistencies"])
     updates = _replay(outputs, data_dir, "customer_updates")
     offending = customers.audit_updates(updates, outputs.read("basket_stats"), outputs)
     return offending.groupBy("change_day", "inconsistency").agg(F.count("*").alias("violations"))
@@ -101,23 +114,37 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str, *, output_dir: st
         outputs.write("scaler", scaler.to_table(spark))
         outputs.write("centres", centres.to_table(spark))
 
-    outputs.stage("model", {"data_dir": data_dir}, save_model)
+    _start_from(outputs, data_dir, ["customer_info", "customer_segments"], save_model, results=["labels", "quarantine"])
     scaler, centres = MinMaxScaler.from_table(outputs.read("scaler")), Centres.from_table(outputs.read("centres"))
     updates = _replay(outputs, data_dir, "customer_updates")
     return customers.score_updates(updates, scaler, centres, outputs).drop("changed_at")
 
 
-def _batches(spark: SparkSession, data_dir: str, name: str, count: int) -> list[DataFrame]:
-    feed = read_table(spark, data_dir, name)
-    delivery = feeds.delivery_number(feed, ARRIVAL[name], count)
-    return [feed.where(delivery == number) for number in range(count)]
+def _start_from(
+    outputs: Outputs, data_dir: str, tables: Sequence[str], start: Callable[[], None], results: Sequence[str]
+) -> None:
+    """Do ``start`` unless it was done on these very tables. The ``results`` of an earlier start are then replaced."""
 
+    def start_over() -> None:
+        for name in ("_progress", *results):
+            set_aside(outputs.spark, outputs.path(name))
+        start()
 
-def _replay(outputs: Outputs, data_dir: str, name: str) -> DataFrame:
-    inbox = outputs.path("inbox")
+    outputs.stage("start", fingerprints(outputs.spark, data_dir, *tables), start_over)
+
+
+def _received(outputs: Outputs, data_dir: str, name: str, deliveries: int) -> Inbox:
+    inbox = Inbox(outputs.spark, outputs.path("inbox"))
+    inbox.receive(read_table(outputs.spark, data_dir, name, spread=True), *FEED_COLUMNS[name], deliveries)
+    return inbox
 
-    def deliver() -> None:
-        feeds.land(read_table(outputs.spark, data_dir, name, spread=True), inbox, ARRIVAL[name], DELIVERIES)
 
-    outputs.stage("inbox", {"data_dir": data_dir}, deliver)
-    return feeds.read_feed(outputs.spark, inbox, TABLES[name], DELIVERIES)
+def _merge_deliveries(
+    outputs: Outputs, data_dir: str, name: str, deliveries: int, merge: Callable[[int, DataFrame], None]
+) -> None:
+    for batch, folder in enumerate(_received(outputs, data_dir, name, deliveries).deliveries(), start=1):
+        merge(batch, outputs.spark.read.schema(TABLES[name]).parquet(folder))
+
+
+def _replay(outputs: Outputs, data_dir: str, name: str) -> DataFrame:
+    return _received(outputs, data_dir, name, DELIVERIES).as_stream(TABLES[name], DELIVERIES)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.sources.storage import SharedPath, publish
@@ -21,6 +22,9 @@ class BatchTable:
     ``fold`` combines the rows of several batches, for example by summing counts or keeping the latest version. It is
     applied on reading, so a small batch does not rewrite a large table. Once ``max_pieces`` folders would have to be
     read, the next batch is written as the complete folded table.
+
+    With a ``key``, each batch is stored in ``buckets`` folders by a hash of that column and sorted by it, so that a
+    search for a few keys opens only their files.
     """
 
     def __init__(
@@ -30,7 +34,10 @@ class BatchTable:
         schema: StructType | str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
         max_pieces: int = 16,
+        key: str | None = None,
+        buckets: int = 1,
     ):
+        self._key, self._buckets = key, buckets
         self._spark, self._path, self._fold, self._max_pieces = spark, path, fold, max_pieces
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -43,7 +50,7 @@ class BatchTable:
         rows, pieces, kind = rows.select(*self._schema.names), self._pieces(finished), _PARTIAL
         if self._fold and len(pieces) >= self._max_pieces:
             rows, kind = self._fold(rows.union(self.read_batches(*pieces))), _COMPLETE
-        publish(self._spark, self._folder(batch), rows.write.parquet)
+        publish(self._spark, self._folder(batch), self._writer(rows).parquet)
         SharedPath(self._spark, f"{self._path}/_finished/{batch}.{kind}").write_text("")
 
     def read(self) -> DataFrame:
@@ -53,7 +60,29 @@ class BatchTable:
 
     def read_batches(self, *batches: int) -> DataFrame:
         """What was written for the given finished batches."""
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, batches))
+        return self._read(map(self._folder, batches))
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, not folded, of those buckets that hold the given rows' keys."""
+        wanted = {f"bucket={bucket}" for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+        folders = map(self._folder, self._pieces(self._finished()))
+        return self._read(f"{at}/{name}" for at in folders for name in wanted & {*SharedPath(self._spark, at).names()})
+
+    def has(self, batch: int) -> bool:
+        return batch in self._finished()
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._key:
+            return rows.write
+        # Rebalancing cuts up the bucket of a hot key, which repartitioning would leave to one task.
+        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return dealt.sortWithinPartitions("bucket", self._key).write.partitionBy("bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets))
 
     def _finished(self) -> dict[int, str]:
         markers = (name.split(".") for name in SharedPath(self._spark, f"{self._path}/_finished").names())

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.functions.sql import number
 from aislewise.session import default_settings, is_local
-from aislewise.sources.storage import publish
 
 # Deduplication remembers every key it has seen, which would outgrow Spark's default state store on the heap.
 STATE_ON_DISK = {
@@ -23,26 +18,12 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def delivery_number(table: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Cuts a recorded feed into deliveries, numbered from 0, that cover equal spans of the column ``arrival``."""
-    first, last = table.selectExpr(f"double(min({arrival}))", f"double(max({arrival}))").first()
-    bucket = f"width_bucket(double({arrival}), {number(first)}, {number(last)}, {deliveries})"
-    return F.expr(f"int(least(coalesce({bucket}, 1), {deliveries})) - 1")
-
-
-def land(table: DataFrame, folder: str, arrival: str, deliveries: int) -> None:
-    """Write a recorded feed as files by delivery, to be read again as a stream."""
-    delivered = table.withColumn("delivery", delivery_number(table, arrival, deliveries))
-    publish(table.sparkSession, folder, delivered.write.partitionBy("delivery").parquet)
-
-
-def read_feed(spark: SparkSession, folder: str, schema: StructType, batches: int) -> DataFrame:
-    """The Parquet files below a folder as a stream, at a rate that takes the present ones in so many batches."""
-    files = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True).inputFiles()
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(math.ceil(len(files) / batches), 1))
-    return reader.parquet(folder, recursiveFileLookup=True)
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How much input one micro-batch may take. A batch is cached, so the limit grows with the cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,9 +9,7 @@ from aislewise.session import run_together
 from aislewise.sources.csv_files import LoadedFiles, load_lines, read_lines
 from aislewise.sources.outputs import Outputs
 from aislewise.streaming.batch_table import BatchTable
-from aislewise.streaming.feeds import process_available
-
-MAX_BATCH_BYTES = 1 << 40
+from aislewise.streaming.feeds import max_batch_bytes, process_available
 
 
 def load_new_files(inbox: str, schema: StructType, outputs: Outputs, record_end: str | None = None) -> LoadedFiles:
@@ -19,7 +17,7 @@ def load_new_files(inbox: str, schema: StructType, outputs: Outputs, record_end:
     spark = outputs.spark
     rows = BatchTable(spark, outputs.path("rows"), f"file_name string, {schema.toDDL()}")
     quarantined = BatchTable(spark, outputs.path("quarantine"), "file_name string, line_text string, reason string")
-    refused = BatchTable(spark, outputs.path("refused_files"), "file_name string")
+    refused = BatchTable(spark, outputs.path("refused_files"), "file_name string", DataFrame.distinct)
 
     def handle(lines: DataFrame, batch: int) -> None:
         loaded = load_lines(lines, schema)
@@ -30,6 +28,6 @@ def load_new_files(inbox: str, schema: StructType, outputs: Outputs, record_end:
             lambda: refused.add(batch, loaded.refused),
         )
 
-    arriving = read_lines(spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES), inbox, record_end)
+    arriving = read_lines(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes(spark)), inbox, record_end)
     process_available(arriving, outputs.path("_progress"), handle)
     return LoadedFiles(rows.read(), quarantined.read(), refused.read())

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numbers import utc_date
 from aislewise.operators import baskets
-from aislewise.operators.joins import lookup_join
+from aislewise.operators.joins import Lookup, lookup_join
 from aislewise.operators.offers import Recommender
 from aislewise.schema import CUSTOMER_ID, without
 from aislewise.session import run_together
 from aislewise.sources.outputs import Outputs
+from aislewise.sources.storage import materialize
 from aislewise.streaming.batch_table import BatchTable
 from aislewise.streaming.feeds import first_arrivals, process_available
 
 LATE_HOURS = 24
+FACT_PIECES = 64
 
 _IS_LATE = f"unix_micros(received_at) - unix_micros(issued_at) > {LATE_HOURS * 3_600_000_000}L"
 
@@ -49,7 +51,7 @@ def store_prepared_baskets(feed: DataFrame, outputs: Outputs) -> DataFrame:
             lambda: quarantine.add(batch, baskets.malformed(invoices)),
         )
 
-    process_available(first_arrivals(feed, ["invoice_id"]), outputs.path("_progress"), handle)
+    process_available(feed.dropDuplicates(["invoice_id"]), outputs.path("_progress"), handle)
     return table.read()
 
 
@@ -91,9 +93,10 @@ def track_segment_activity(feed: DataFrame, segments: DataFrame, outputs: Output
     schema = "sale_day date, segment int, baskets bigint, customers bigint, item_count bigint, late_baskets bigint"
     per_segment = summed_by("sale_day", "segment")
     daily = BatchTable(outputs.spark, outputs.path("daily_activity"), schema, per_segment, max_pieces=1)
+    labels = Lookup.of(segments)
 
     def handle(fresh: DataFrame, batch: int) -> None:
-        gains = lookup_join(fresh, segments, CUSTOMER_ID).selectExpr(
+        gains = labels.join(fresh, CUSTOMER_ID).selectExpr(
             "sale_day",
             "segment",
             "int(invoice_id is not null) as baskets",
@@ -110,15 +113,15 @@ def track_segment_activity(feed: DataFrame, segments: DataFrame, outputs: Output
 
 def store_checkout_offers(feed: DataFrame, segments: DataFrame, rules: DataFrame, outputs: Outputs) -> DataFrame:
     """Append, for each invoice, the one further item that the rules of its buyer's segment suggest most strongly."""
-    recommender = Recommender.from_rules(rules, "segment")
+    recommender, labels = Recommender.from_rules(rules, "segment"), Lookup.of(segments)
     schema = "invoice_id bigint, customer_id bigint, segment int, item string, lift double"
     offers = BatchTable(outputs.spark, outputs.path("offers"), schema)
 
     def handle(invoices: DataFrame, batch: int) -> None:
-        holders = baskets.labelled_item_sets(invoices, segments)
+        holders = baskets.item_sets(labels.join(invoices, CUSTOMER_ID))
         offers.add(batch, recommender.offers(holders, ["invoice_id", CUSTOMER_ID], count=1))
 
-    process_available(first_arrivals(feed, ["invoice_id"]), outputs.path("_progress"), handle)
+    process_available(feed.dropDuplicates(["invoice_id"]), outputs.path("_progress"), handle)
     return offers.read()
 
 
@@ -126,30 +129,33 @@ class BasketStats:
     """Each customer's distinct invoices and products, kept current batch by batch.
 
     One table holds which invoices and items each customer has had, and another the counts. A batch adds the facts that
-    are new and their counts, so no earlier basket is parsed or counted again. Batch 0 is the history.
+    are new and their counts, so no earlier basket is parsed or counted again, and it reads only those of the
+    ``buckets`` of facts that hold its buyers. Their number must stay the same for a folder. Batch 0 is the history.
     """
 
-    def __init__(self, outputs: Outputs):
-        spark = outputs.spark
-        self._facts = BatchTable(spark, outputs.path("facts"), "customer_id bigint, invoice_id bigint, item string")
+    def __init__(self, outputs: Outputs, buckets: int):
+        spark, path, facts = outputs.spark, outputs.path("facts"), "customer_id bigint, invoice_id bigint, item string"
+        # No fact is stored twice, so folding them only gathers the files of many batches into few.
+        self._facts = BatchTable(spark, path, facts, lambda rows: rows, FACT_PIECES, CUSTOMER_ID, buckets)
         counters = "customer_id bigint, invoices bigint, products bigint, new_invoices bigint"
         self._counts = BatchTable(spark, outputs.path("counts"), counters, summed_by(CUSTOMER_ID))
 
     def start(self, history: DataFrame) -> None:
-        self._add(0, baskets.purchase_facts(history))
+        self._facts.add(0, baskets.purchase_facts(history))
+        self._counts.add(0, baskets.count_facts(self._facts.read_batches(0)).withColumn("new_invoices", F.expr("0L")))
 
     def merge(self, batch: int, invoices: DataFrame) -> None:
+        if self._facts.has(batch):
+            return
         # As one struct, facts compare equal in their null fields too.
         as_key = F.struct(CUSTOMER_ID, "invoice_id", "item").alias("fact")
-        buyers = invoices.select(CUSTOMER_ID).distinct()
-        known = lookup_join(self._facts.read(), buyers, CUSTOMER_ID, "left_semi").select(as_key)
+        buyers = materialize(invoices.select(CUSTOMER_ID).dropna().distinct())
+        known = lookup_join(self._facts.read_buckets_of(buyers), buyers, CUSTOMER_ID, "left_semi").select(as_key)
         arrived = baskets.purchase_facts(invoices).select(as_key)
-        self._add(batch, arrived.join(known.hint("merge"), "fact", "left_anti").select("fact.*"))
+        fresh = materialize(arrived.join(known.hint("merge"), "fact", "left_anti").select("fact.*"))
+        # The facts go last: until they are stored, a second try finds the same ones to be new.
+        self._counts.add(batch, baskets.count_facts(fresh).withColumn("new_invoices", F.col("invoices")))
+        self._facts.add(batch, fresh)
 
     def read(self) -> DataFrame:
         return baskets.as_basket_stats(self._counts.read())
-
-    def _add(self, batch: int, fresh: DataFrame) -> None:
-        self._facts.add(batch, fresh)
-        gains = baskets.count_facts(self._facts.read_batches(batch))
-        self._counts.add(batch, gains.withColumn("new_invoices", F.expr("invoices" if batch else "0L")))

@@ -48,13 +48,13 @@ def test_every_line_is_either_loaded_or_quarantined_with_its_reason(spark, schem
 
 
 def test_a_large_file_is_laid_out_in_parts_that_read_back_as_one(spark, schema, tmp_path):
-    name, lines = "_a/b+c=%.csv", ["id,name,spend", *[f'{n},"two\nlines",1' for n in range(50)]]
+    name, lines = "_a/b+c=%.csv", ["id,name,spend", *[f'{n},"three\r\nshort\nlines",1' for n in range(50)]]
     raw = small_table(spark, [(n, name, line) for n, line in enumerate(lines)], TABLES["basket_csv"].toDDL())
     csv_files.lay_out_files(raw, str(tmp_path / "inbox"), lines_per_part=20)
     read_back = csv_files.read_lines(spark.read, str(tmp_path / "inbox"), csv_files.RECORD_END)
     loaded = csv_files.load_lines(read_back, schema)
     assert len(list(tmp_path.rglob("part-*"))) == 3
-    assert sorted(loaded.rows.collect()) == [(name, n, "two\nlines", 1) for n in range(50)]
+    assert sorted(loaded.rows.collect()) == [(name, n, "three\r\nshort\nlines", 1) for n in range(50)]
     assert loaded.quarantined.isEmpty()
 
 

@@ -1,10 +1,16 @@
 """Jobs that are stopped halfway go on without losing, repeating or redoing anything."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from aislewise.plans import files, incremental, segmentation
+from aislewise.schema import TABLES
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.storage import SharedPath
 from aislewise.sources.tables import fingerprint, small_table
@@ -51,6 +57,77 @@ def test_an_incremental_job_resumes_after_a_stop(spark, small_dir, tmp_path, mon
     assert_same_table(job(spark, small_dir, output_dir=str(tmp_path)).toArrow(), run_sql(small_dir, STATEMENTS[job]))
 
 
+def part_of_the_input(source: str, target: Path, tables: Sequence[str]) -> Callable[[], None]:
+    """Copy the tables, but hold back early, late and scattered rows of some. The returned function adds them."""
+    held_back = {}
+    for name in TABLES:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        place = np.arange(len(table))
+        later = ((place % 5 == 1) | (place > 0.8 * len(table))) & (name in tables)
+        if name == "basket_csv":
+            later &= table["file_name"].to_pandas().duplicated().to_numpy()
+            later |= table["file_name"].to_numpy() == table["file_name"][0].as_py()
+        (target / f"{name}.parquet").mkdir(parents=True)
+        pq.write_table(table.filter(~later), target / f"{name}.parquet" / "first.parquet")
+        held_back[target / f"{name}.parquet" / "second.parquet"] = table.filter(later)
+
+    def add_the_rest() -> None:
+        for path, rows in held_back.items():
+            if len(rows):
+                pq.write_table(rows, path)
+
+    return add_the_rest
+
+
+@pytest.mark.parametrize(
+    "job, growing",
+    [
+        (files.load_basket_files, ["basket_csv"]),
+        (incremental.upsert_customers, ["customer_info"]),
+        (incremental.stream_prepare_baskets, ["basket_feed"]),
+        (incremental.stream_items_summary, ["basket_feed"]),
+        (incremental.stream_segment_activity, ["basket_feed"]),
+        (incremental.stream_checkout_offers, ["basket_feed"]),
+        (incremental.stream_customer_audit, ["customer_updates"]),
+        (incremental.stream_segment_scoring, ["customer_updates", "customer_info"]),
+    ],
+)
+def test_a_rerun_on_grown_input_equals_a_fresh_run(spark, small_dir, tmp_path, job, growing):
+    add_the_rest = part_of_the_input(small_dir, tmp_path / "in", growing)
+    run = partial(job, spark, str(tmp_path / "in"), output_dir=str(tmp_path / "out"))
+    run()
+    add_the_rest()
+    assert_same_table(run().toArrow(), run_sql(small_dir, STATEMENTS[job]))
+
+
+@pytest.mark.parametrize(
+    "job, feed, table",
+    [
+        (incremental.upsert_customers, "customer_updates", "customers"),
+        (incremental.merge_basket_stats, "basket_feed", "facts"),
+    ],
+)
+def test_a_merge_resumes_with_other_batches_and_more_input(spark, small_dir, tmp_path, monkeypatch, job, feed, table):
+    add_the_rest = part_of_the_input(small_dir, tmp_path / "in", [feed])
+    run = partial(job, spark, str(tmp_path / "in"), output_dir=str(tmp_path / "out"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        stop_before_marker(patch, f"{table}/_finished/2.")
+        run(batches=3)
+    started = part_files(tmp_path / "out" / table / "batch-0")
+    add_the_rest()
+    assert_same_table(run(batches=2).toArrow(), run_sql(small_dir, STATEMENTS[job]))
+    assert part_files(tmp_path / "out" / table / "batch-0") == started
+
+
+def test_a_search_for_a_key_opens_only_its_bucket(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", DataFrame.distinct, max_pieces=2, key="id", buckets=10)
+    for batch in range(4):
+        table.add(batch, spark.range(100 * batch, 100 * batch + 100))
+    found = table.read_buckets_of(spark.range(7, 8))
+    assert len(found.inputFiles()) == 2 and (7,) in rows_of(found)
+    assert table.read().count() == 400
+
+
 def test_a_batch_counts_once_and_only_when_it_is_finished(spark, tmp_path, monkeypatch):
     table = BatchTable(spark, str(tmp_path), "key string, n bigint", summed_by("key"), max_pieces=2)
     rows = small_table(spark, [("a", 1)], "key string, n bigint")
