@@ -60,6 +60,13 @@ def duplicate_summary(df: DataFrame, key: str = CUSTOMER_ID) -> DataFrame:
     )
 
 
+def require_each_once(labels: DataFrame, customers: int) -> None:
+    """Fail unless the table has exactly one row for each of so many customers."""
+    found = duplicate_summary(labels).first()
+    if not found.row_count == found.id_groups == customers:
+        raise RuntimeError(f"{customers} customers got {found.row_count} labels for {found.id_groups} ids")
+
+
 def keep_first(df: DataFrame, key: str = CUSTOMER_ID, order: str = ROW_NO) -> DataFrame:
     """The earliest whole row of each key, the null key included."""
     return first_per_group(df, [key], [order])

@@ -16,12 +16,20 @@ from aislewise.plans import (
     mining,
     preparation,
     profiles,
+    rollout,
     segmentation,
+    selection,
+)
+
+_MODULES = (
+    *(files, exploration, cleaning, preparation),
+    *(clustering, profiles, mining),
+    *(selection, segmentation, rollout, incremental),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (files, exploration, cleaning, preparation, clustering, profiles, mining, segmentation, incremental)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

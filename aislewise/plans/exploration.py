@@ -1,16 +1,20 @@
-"""Jobs that describe the inputs as they are, repeats and errors included: the tables behind the usual charts."""
+"""Jobs that give the tables behind the usual charts. Most describe the inputs as they are, repeats and errors too."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aislewise.functions.sql import texts
 from aislewise.operators import baskets, profiling
 from aislewise.operators.features import with_demographics
 from aislewise.operators.segments import map_cells
 from aislewise.plans import views
-from aislewise.schema import CUSTOMER_ID, CUSTOMER_NUMBERS, ROW_NO, without
+from aislewise.plans.cleaning import repair_customers
+from aislewise.schema import CUSTOMER_ID, CUSTOMER_NUMBERS, ROW_NO, numeric_columns, without
 from aislewise.session import run_together
 from aislewise.sources.outputs import Outputs
+from aislewise.sources.storage import snapshot
 from aislewise.sources.tables import read_table
 
 PREVIEW_ROWS = 5
@@ -88,3 +92,48 @@ def basket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         views.segments(spark, data_dir),
         read_table(spark, data_dir, "product_mapping"),
     )
+
+
+def profile_enriched_customers(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, bins: int = 30
+) -> DataFrame:
+    """Profile the enriched and repaired customers, age and basket counts included, to choose caps and features.
+
+    Writes the summary, box plots, histograms, frequencies and correlations, and returns them as one row per feature.
+    A continuous feature has whiskers and ``bin_counts``, a discrete one its ``levels`` and their counts, and both
+    have their ``correlations`` with all earlier features.
+    """
+    outputs = Outputs(spark, output_dir, "profile_enriched_customers")
+    customers = snapshot(repair_customers(spark, data_dir))
+    features = numeric_columns(customers)
+    continuous = without(features, *DISCRETE)
+    summary, boxes, binned, counted, correlated = run_together(
+        spark,
+        lambda: outputs.store("summary", profiling.describe(customers, features)),
+        lambda: outputs.store("box_stats", profiling.box_statistics(customers, continuous)),
+        lambda: outputs.store("histograms", profiling.histogram(customers, continuous, bins)),
+        lambda: outputs.store("frequencies", profiling.frequencies(customers, ["education_level", *DISCRETE])),
+        lambda: outputs.store("correlations", profiling.correlations(customers, features)),
+    )
+
+    def listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        return rows.groupBy("feature").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+
+    place = f"array_position({texts(features)}, feature_b) as place"
+    earlier = correlated.selectExpr("feature_a as feature", place, "r")
+    for part in (
+        boxes.select("feature", "lower_whisker", "upper_whisker", "outliers"),
+        listed(binned, "bins", "bin", "n"),
+        listed(counted, "counted", "number_value", "n"),
+        listed(earlier, "earlier", "place", "r"),
+    ):
+        summary = summary.join(part, "feature", "left")
+    discrete = f"array_contains({texts(DISCRETE)}, feature)"
+    every_bin = f"transform(sequence(1, {bins}), bin -> coalesce(map_from_entries(bins)[bin], 0))"
+    return summary.selectExpr(
+        "* except (bins, counted, earlier)",
+        f"if({discrete}, null, {every_bin}) as bin_counts",
+        f"if({discrete}, coalesce(counted.number_value, array()), null) as levels",
+        f"if({discrete}, coalesce(counted.n, array()), null) as level_counts",
+        "coalesce(earlier.r, array()) as correlations",
+    )

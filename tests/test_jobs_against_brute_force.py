@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from functools import cache
 from pathlib import Path
 
@@ -11,8 +12,10 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from aislewise.operators.clustering import ward
 from aislewise.operators.features import BIRTH_PARTS
 from aislewise.operators.quality import CAPS
+from aislewise.operators.spatial.cells import Blocking
 from aislewise.plans import (
     cleaning,
     cleaning_sql,
@@ -23,12 +26,14 @@ from aislewise.plans import (
     mining_sql,
     preparation,
     profiles,
+    rollout,
     segmentation,
+    selection,
     views_sql,
 )
-from aislewise.schema import CUSTOMER_NUMBERS, CUSTOMER_RECORD, LOCATION, SPEND
+from aislewise.schema import BASKET_RECORD, CUSTOMER_NUMBERS, CUSTOMER_RECORD, LOCATION, SPEND, TABLES
 from tests import brute_force
-from tests.support import assert_same_table, frame, read_csv_parts, run_sql, spending_matrix, sql_frame
+from tests.support import assert_same_table, frame, input_folder, read_csv_parts, run_sql, spending_matrix, sql_frame
 
 
 @cache
@@ -231,8 +236,9 @@ def test_ward_linkage(spark, data_dir):
     assert_array_equal(result["above_line"], result["distance"] > 5)
 
 
-def test_ward_clusters(spark, data_dir):
-    result = per_customer(clustering.ward_clusters, spark, data_dir)
+@pytest.mark.parametrize("blocking", [ward.BLOCKING, Blocking(min_cell_rows=200)], ids=["one cell", "many cells"])
+def test_ward_clusters(spark, data_dir, blocking):
+    result = per_customer(clustering.ward_clusters, spark, data_dir, blocking=blocking)
     assert_array_equal(result["cluster"], brute_force.cut(ward_linkage(data_dir), 8))
 
 
@@ -356,3 +362,130 @@ def test_segmentation_end_to_end(spark, data_dir, preparation_dir):
     means = brute_force.cluster_means(unscaled[is_kept], labels[is_kept])
     assert_array_equal(labels[~is_kept], brute_force.distance_matrix(unscaled[~is_kept], means).argmin(axis=1))
     assert_array_equal(read_csv_parts(f"{preparation_dir}/customer_clusters.csv")["cluster"], labels)
+
+
+def test_choose_outlier_radius(spark, data_dir, preparation_dir):
+    status = prepared(data_dir)[0]
+    base = sql_frame(data_dir, cleaning_sql.FEATURE_TABLE)[status != "over_cap"].to_numpy()
+    points, expected = brute_force.min_max(brute_force.imputed(base, base, 5), base), []
+    for step, eps in enumerate((0.5, 0.7, 0.9, 1.1, 1.3)):
+        labels, core = brute_force.dbscan(points, eps, 5)
+        expected.append((step, eps, core.sum(), labels.max() + 1, np.sum(labels < 0), 100 * np.mean(labels < 0)))
+    found = sorted(selection.choose_outlier_radius(spark, data_dir, output_dir=preparation_dir).collect())
+    assert_allclose(found, expected)
+    assert found[3].outliers == np.sum(status == "noise")
+
+
+def test_choose_cluster_count(spark, data_dir, preparation_dir):
+    status, _, scaled = prepared(data_dir)
+    kept = clustered_features(scaled[status == "kept"])
+    linkage = brute_force.ward_linkage(kept)
+    rows = sorted(selection.choose_cluster_count(spark, data_dir, output_dir=preparation_dir).collect())
+    assert [(row.k, len(row.kmeans_centres)) for row in rows] == [(k, k) for k in range(1, 11)]
+    for row in rows:
+        distances = brute_force.distance_matrix(np.array(row.kmeans_centres), kept)
+        by_kmeans, by_ward = distances.argmin(axis=0), brute_force.cut(linkage, row.k)
+        assert np.linalg.norm(brute_force.cluster_means(kept, by_kmeans) - row.kmeans_centres, axis=1).max() <= 0.01
+        assert row.kmeans_inertia == pytest.approx(np.square(distances.min(axis=0)).sum())
+        assert row.kmeans_inertia / 1.35 <= row.ward_inertia == pytest.approx(brute_force.inertia(kept, by_ward))
+        assert row.ward_height == (None if row.k == 1 else pytest.approx(linkage[1 - row.k][2]))
+        if row.k in (2, 7, 10):
+            means = [brute_force.silhouettes(kept, labels).mean() for labels in (by_kmeans, by_ward)]
+            assert [row.kmeans_silhouette, row.ward_silhouette] == pytest.approx(means, abs=1e-9)
+    assert rows[0].kmeans_silhouette is rows[0].ward_silhouette is None
+    assert len(pd.read_parquet(f"{preparation_dir}/ward_linkage")) == len(linkage)
+
+
+def test_inspect_prepared_clusters(spark, data_dir, preparation_dir):
+    status, _, scaled = prepared(data_dir)
+    kept = clustered_features(scaled[status == "kept"])
+    result = frame(selection.inspect_prepared_clusters(spark, data_dir, output_dir=preparation_dir))
+    means = pd.read_parquet(f"{preparation_dir}/mean_silhouettes").set_index("method")["silhouette"]
+    for method in ("ward", "kmeans", "spectral"):
+        labels = pd.read_parquet(f"{preparation_dir}/{method}/labels").sort_values("customer_id")["cluster"].to_numpy()
+        assert_array_equal(result[f"{method}_cluster"], labels)
+        assert_allclose(result[f"{method}_silhouette"], brute_force.silhouettes(kept, labels), atol=1e-9)
+        assert means[method] == pytest.approx(result[f"{method}_silhouette"].mean())
+    assert brute_force.trustworthiness(kept, result[["x", "y"]].to_numpy(), 15) >= 0.92
+
+
+@cache
+def final_clusters(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
+    """The kept customers' clusters by Ward's rule, as fitted and as renumbered."""
+    status, _, scaled = prepared(data_dir)
+    fitted = brute_force.cut(brute_force.ward_linkage(clustered_features(scaled[status == "kept"])), 8)
+    return fitted, np.array([2, 0, 1, 3, 3, 5, 6, 7])[fitted]
+
+
+def test_finalize_chosen_clusters(spark, data_dir, preparation_dir):
+    (status, filled, _), (fitted, mapped) = prepared(data_dir), final_clusters(data_dir)
+    is_kept, unscaled = (status == "kept").to_numpy(), clustered_features(filled)
+    special = frame(preparation.special_account_split(spark, data_dir, output_dir=preparation_dir))["special"]
+    distances = brute_force.distance_matrix(unscaled[~is_kept], brute_force.cluster_means(unscaled[is_kept], mapped))
+
+    result = per_customer(rollout.finalize_chosen_clusters, spark, data_dir, output_dir=preparation_dir)
+    assert_array_equal(result.pop("status"), status)
+    assert_array_equal(result[is_kept], np.column_stack([fitted, mapped, np.full(len(fitted), np.nan)]))
+    assert result["fitted_cluster"][~is_kept].isna().all() and special.any()
+    assert_array_equal(result["cluster"][~is_kept], np.where(special, 8, np.unique(mapped)[distances.argmin(axis=1)]))
+    assert_allclose(result["distance"][~is_kept], np.where(special, np.nan, distances.min(axis=1)))
+    assert_array_equal(read_csv_parts(f"{preparation_dir}/final/customer_clusters.csv")["cluster"], result["cluster"])
+
+    saved, as_fitted = set(Path(preparation_dir, "ward").rglob("part-*")), rollout.Choice(relabelling={})
+    rollout.finalize_chosen_clusters(spark, data_dir, output_dir=preparation_dir, choice=as_fitted)
+    assert_array_equal(read_csv_parts(f"{preparation_dir}/final/customers_scaled.csv")["cluster"], fitted)
+    assert set(Path(preparation_dir, "ward").rglob("part-*")) == saved
+
+
+def good_lines(data_dir: str, table: str, schema) -> list[tuple]:
+    """The number and the typed fields of each usable line, as Python's own CSV reader splits them."""
+    forms = {"bigint": (int, r"[+-]?\d+"), "double": (float, r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")}
+    kinds = [forms.get(field.dataType.simpleString(), (str, "(?s).*")) for field in schema]
+    missing, rows = {"", "NA", "N/A", "NaN", "nan", "NULL", "null", "None"}, []
+    lines = run_sql(data_dir, f"from {table} where file_name like '%.csv' order by line_id").to_pandas()
+    for _, file in lines.groupby("file_name"):
+        header, *records = ([] if line.count('"') % 2 else next(csv.reader([line])) for line in file["line_text"])
+        for number, record in zip(file["line_id"][1:], records):
+            cells = list(zip(record[-len(schema) :], kinds))
+            if len(record) == len(header) and all(x in missing or re.fullmatch(form, x) for x, (_, form) in cells):
+                rows.append((number, *[None if x in missing else read(x) for x, (read, _) in cells]))
+    return rows
+
+
+def test_score_branch_customers(spark, data_dir, preparation_dir, tmp_path):
+    tables = dict.fromkeys(TABLES, []) | {
+        "customer_info": good_lines(data_dir, "customer_csv", CUSTOMER_RECORD),
+        "customer_basket": [row[1:] for row in good_lines(data_dir, "basket_csv", BASKET_RECORD)],
+    }
+    new = sql_frame(input_folder(tmp_path, **tables), cleaning_sql.FEATURE_TABLE)
+    (status, _, scaled), (_, mapped) = prepared(data_dir), final_clusters(data_dir)
+    base = sql_frame(data_dir, cleaning_sql.FEATURE_TABLE)[status != "over_cap"].to_numpy()
+    points = pd.DataFrame(brute_force.min_max(brute_force.imputed(new.to_numpy(), base, 5), base), columns=new.columns)
+    centres = brute_force.cluster_means(clustered_features(scaled[status == "kept"]), mapped)
+    distances = brute_force.distance_matrix(clustered_features(points[scaled.columns]), centres)
+
+    result = frame(rollout.score_branch_customers(spark, data_dir, output_dir=preparation_dir))
+    assert result["filled"].to_dict() == new.isna().sum(axis=1).to_dict()
+    assert_array_equal(result["over_cap"], (new[list(CAPS)] > pd.Series(CAPS)).any(axis=1))
+    assert_array_equal(result["cluster"], np.unique(mapped)[distances.argmin(axis=1)])
+    assert_allclose(result["distance"], distances.min(axis=1))
+    exported = read_csv_parts(f"{preparation_dir}/branches/customer_clusters.csv")
+    assert_array_equal(exported["cluster"], result["cluster"])
+
+
+def test_profile_enriched_customers(spark, data_dir):
+    table = sql_frame(data_dir, cleaning_sql.REPAIRED_CUSTOMERS).select_dtypes("number")
+    result = {row.feature: row for row in exploration.profile_enriched_customers(spark, data_dir).collect()}
+    assert len(result) == 27
+    for place, (name, column) in enumerate(table.items()):
+        row, values = result[name], column.dropna()
+        assert_allclose(row[1:9], values.describe())
+        assert_allclose(np.array(row.correlations, float), table.corr()[name][:place], atol=1e-9)
+        if name in exploration.DISCRETE:
+            counts = values.value_counts().sort_index()
+            assert row[9:15] == (None, None, None, None, counts.index.tolist(), counts.tolist())
+        else:
+            inside = values[values.between(row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))]
+            bins = np.minimum(30 * (values - values.min()) / (values.max() - values.min()), 29).astype(int)
+            counts = np.bincount(bins, minlength=30).tolist()
+            assert row[9:15] == (inside.min(), inside.max(), len(values) - len(inside), counts, None, None)
