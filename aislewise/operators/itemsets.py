@@ -27,7 +27,7 @@ from aislewise.functions.numbers import as_fraction
 from aislewise.functions.sql import integers
 from aislewise.operators.joins import Lookup
 from aislewise.operators.segments import MAX_SEGMENTS
-from aislewise.sources.storage import materialize
+from aislewise.sources.storage import materialize, materialize_measured
 from aislewise.sources.tables import collect_at_most, small_table
 
 # A scan counts about this many candidates per group on the mere guess that their subsets are frequent.
@@ -92,19 +92,24 @@ class BasketIndex:
         large_enough = {label: total for label, total in self.totals.items() if total >= min_baskets}
         needed = _per_label({label: math.ceil(as_fraction(min_support) * n) for label, n in large_enough.items()})
         items = self._item_counts().where(F.col("baskets") >= needed)
-        levels = [materialize(items.selectExpr("label", "array(item) as itemset", "baskets", "false as whole"))]
-        while len(levels) != max_length and (growing := (frontier := levels[-1].where("not whole")).count()):
+        level = items.selectExpr("label", "array(item) as itemset", "baskets", "false as whole")
+        levels = []
+        while True:
+            level, growing = materialize_measured(level, F.expr("count_if(not whole)"))
+            levels.append(level)
+            if not growing or len(levels) == max_length:
+                break
             room = LOOKAHEAD_CANDIDATES * len(large_enough) // growing
-            families = _families(frontier, min(max(room.bit_length() - 1, 1), MAX_WHOLE_ENDINGS))
-            levels.append(materialize(self._count(families, growing, needed)))
+            families = _families(level.where("not whole"), min(max(room.bit_length() - 1, 1), MAX_WHOLE_ENDINGS))
+            level = self._count(families, growing, needed)
         found = reduce(DataFrame.union, levels).drop("whole").withColumn("total", _per_label(self.totals))
         return self._named(found.where(F.size("itemset") <= max_length) if max_length else found)
 
     def count(self, itemsets: DataFrame) -> DataFrame:
         """How many ``baskets`` of each group hold each distinct ``itemset``, however rare; zeros are left out."""
-        families = materialize(_by_stem(itemsets).withColumn("whole", F.lit(False)))
+        families, size = materialize_measured(_by_stem(itemsets).withColumn("whole", F.lit(False)), F.count("*"))
         for_all_groups = families.withColumn("label", F.explode(F.expr(integers(self.totals))))
-        return self._named(self._count(for_all_groups, families.count(), F.lit(1)).drop("whole"))
+        return self._named(self._count(for_all_groups, size, F.lit(1)).drop("whole"))
 
     def _item_counts(self) -> DataFrame:
         entries = self.blocks.selectExpr("label", "inline(arrays_zip(items, counts)) as (item, count)")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from aislewise.functions.sql import quoted
-from aislewise.sources.storage import materialize
+from aislewise.sources.storage import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -36,10 +36,9 @@ class Lookup:
 
     @classmethod
     def stored(cls, table: DataFrame) -> Lookup:
-        """Store a table and measure it on the way. A retried task may count twice, which errs on the safe side."""
-        measure = Observation()
-        table = materialize(table.observe(measure, _size(table).alias("bytes")))
-        return cls(table, measure.get["bytes"] <= MAX_BROADCAST_BYTES)
+        """Store a table and measure it on the way."""
+        table, size = materialize_measured(table, _size(table))
+        return cls(table, size <= MAX_BROADCAST_BYTES)
 
     def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         keys = [on] if isinstance(on, str) else list(on)

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from aislewise.session import is_local
 
@@ -38,6 +38,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_measured(df: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """``materialize``, with a sum or count that is taken on the way. A task that is run again may be counted twice."""
+    measure = Observation()
+    return materialize(df.observe(measure, total.alias("total"))), measure.get["total"]
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table.
 
