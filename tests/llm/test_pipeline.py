@@ -1,3 +1,6 @@
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -5,7 +8,7 @@ from aislewise.llm.byte_bpe import BytePairCodec
 from aislewise.llm.jobs import BYTE_RANKS
 from aislewise.llm.token_cache import vocabulary_file
 from aislewise.sources.tables import small_table
-from tests.llm.corpus import SYLLABLES, documents, edited, ids_of, prose, same_rows
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, edited, ids_of, prose, same_rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -34,6 +37,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder_of, tmp_path)
     assert same_rows(result.select("doc_id", decoded, "n_chars"), [(i, text, len(text)) for i, text in texts])
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("language_id", [9001, 9002, 9003, None]),
+        ("near_duplicates", [9006]),
+        ("decontamination", [9006, 9006]),
+        ("personal_data", []),
+        ("byte_pair_encoding", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, folder_of, name, dropped):
+    docs = documents(spark, [(*row, "aa" if place % 2 else None) for place, row in enumerate(ODD_ROWS)])
+    folder = folder_of(benchmark=small_table(spark, [(1, prose("repeated row", 50)), (None, None)], ITEMS))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert Counter(row.doc_id for row in result.collect()) + Counter(dropped) == Counter(row[0] for row in ODD_ROWS)
+
+
 def test_an_empty_corpus_passes_through(spark, folder_of):
     folder = folder_of(documents=documents(spark, []), benchmark=small_table(spark, [], ITEMS))
     assert corpus_pipeline.run(spark, folder).collect() == []
