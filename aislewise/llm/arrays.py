@@ -102,6 +102,8 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array]:
     return (texts[rows] for rows in portions(text_sizes(texts), limit))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Whole rows in their order, with a bounded amount of that column at a time."""
-    return (batch[rows] for batch in batches for rows in portions(text_sizes(batch[column]), PIECE_BYTES))
+    return (batch[rows] for batch in batches for rows in portions(text_sizes(batch[column]), limit))

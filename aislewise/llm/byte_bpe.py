@@ -61,7 +61,7 @@ class BytePairCodec:
         @F.arrow_udf("array<int>")
         def byte_pair_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
-            merged = TokenCache(lambda misses: (merge_bytes(miss, ranks) for miss in misses))
+            merged = TokenCache(lambda new: pa.array([merge_bytes(one, ranks) for one in new], pa.list_(pa.int32())))
             for texts in batches:
                 yield pa.concat_arrays([self._encode(piece, merged) for piece in pieces(texts)])
 

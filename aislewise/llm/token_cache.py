@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from aislewise.llm.arrays import as_lists, from_blobs
+from aislewise.llm.arrays import as_blobs, as_lists, from_blobs
 
 # A task remembers this many pieces of at most this length. The common ones come early, so nothing is evicted.
 MAX_PIECES = 750_000
@@ -26,9 +25,9 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class TokenCache:
-    """The token ids of the pieces that a task has met. ``encode`` gives those of new pieces."""
+    """The token ids of the pieces that a task has met. ``encode`` gives those of a list of new pieces."""
 
-    def __init__(self, encode: Callable[[list], Iterable[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list], pa.ListArray]):
         self._encode = encode
         self._known: dict[str | bytes, bytes] = {}
 
@@ -36,10 +35,12 @@ class TokenCache:
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, pieces))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode([pieces[place] for place in new]), strict=True):
-            packed[place] = array("i", ids).tobytes()
+        encoded = self._encode([pieces[place] for place in new])
+        blobs = as_blobs(encoded.values.to_numpy(), encoded.offsets.to_numpy()).to_numpy(zero_copy_only=False)
+        for place, ids in zip(new, blobs, strict=True):
+            packed[place] = ids
             if len(self._known) < MAX_PIECES and len(pieces[place]) <= MAX_PIECE_LENGTH:
-                self._known[pieces[place]] = packed[place]
+                self._known[pieces[place]] = ids
         return as_lists(*from_blobs(pa.array(packed, pa.binary()), np.int32))
 
 

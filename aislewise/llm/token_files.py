@@ -8,9 +8,11 @@ ids, and Bloom filters do so for single ids. Stripes are read independently, by
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from aislewise.functions.sql import integers
 from aislewise.llm.arrays import as_lists, offsets_of, small_batches
@@ -29,6 +31,8 @@ from aislewise.sources.storage import publish
 
 # ``part`` numbers the files in their order, and ``offset`` counts the ids before a document in its file.
 FILE_SCHEMA = "doc_id bigint, part bigint, offset bigint, n_tokens bigint, token_ids array<int>"
+BATCH_BYTES = 6 << 20
+WORDS_PER_CALL = 48
 
 
 @dataclass(frozen=True)
@@ -94,19 +98,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def _encode_part(
     definition: str, end_id: int, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A text that spells a special token must not be able to end a document.
-    tokenizer.encode_special_tokens = True
-    cache = TokenCache(lambda pieces: (tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces))
-    written = 0
-    for batch in small_batches(batches):
-        if by_word:
-            words = Words.of(batch["text"])
-            encoded = assembled(cache.ids_of(words.vocabulary), words.codes, words.offsets)
-        else:
-            encoded = cache.ids_of(batch["text"])
+    encode, written = (_encoder_by_word if by_word else _encoder)(_tokenizer(definition)), 0
+    for batch in small_batches(batches, limit=BATCH_BYTES):
+        encoded = encode(batch["text"])
         bounds = encoded.offsets.to_numpy()
         offsets = bounds + np.arange(len(bounds))
         yield pa.record_batch(
@@ -119,3 +113,40 @@ def _encode_part(
             }
         )
         written += offsets[-1]
+
+
+def _tokenizer(definition: str) -> Tokenizer:
+    # Spark gives a task one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A text that spells a special token must not be able to end a document.
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    return lambda texts: pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+
+def _encoder_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """New words go to the library many in one text, each on a line. The line break is made a token to part them by."""
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+
+    def encode_words(words: list[str]) -> pa.ListArray:
+        texts = ("\n".join([*words[at : at + WORDS_PER_CALL], ""]) for at in range(0, len(words), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(_ids(tokenizer, text) for text in texts), np.int32)
+        breaks = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+        return as_lists(np.delete(ids, breaks), np.append(0, breaks - np.arange(len(breaks))))
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts)
+        return assembled(cache.ids_of(words.vocabulary), words.codes, words.offsets)
+
+    cache = TokenCache(encode_words)
+    return encode
