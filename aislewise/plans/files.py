@@ -11,7 +11,7 @@ from aislewise.operators.joins import lookup_join
 from aislewise.operators.ranking import first_per_group
 from aislewise.plans import views
 from aislewise.schema import BASKET_RECORD, CUSTOMER_RECORD, ROW_NO
-from aislewise.session import run_together
+from aislewise.session import SHORT_METHODS, default_settings, run_together
 from aislewise.sources import csv_files
 from aislewise.sources.export import export_table, read_export
 from aislewise.sources.outputs import Outputs
@@ -32,7 +32,9 @@ def load_customer_files(spark: SparkSession, data_dir: str, *, output_dir: str |
     outputs = Outputs(spark, output_dir, "load_customer_files")
     inbox, store = outputs.path("inbox"), partial(outputs.store, "lines", partition_by=["line_outcome"])
     csv_files.lay_out_files(read_table(spark, data_dir, "customer_csv"), inbox)
-    loaded = csv_files.load_lines(csv_files.read_lines(spark.read, inbox, csv_files.RECORD_END), CUSTOMER_RECORD, store)
+    lines = csv_files.read_lines(spark.read, inbox, csv_files.RECORD_END)
+    with default_settings(spark, SHORT_METHODS):
+        loaded = csv_files.load_lines(lines, CUSTOMER_RECORD, store)
     run_together(
         spark,
         lambda: outputs.write("quarantine", loaded.quarantined),
@@ -77,7 +79,8 @@ def scan_customer_files(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     inbox = Outputs(spark, output_dir, "scan_customer_files").path("inbox")
     csv_files.lay_out_files(read_table(spark, data_dir, "customer_csv"), inbox)
-    return csv_files.read_csv(spark, inbox, csv_files.RECORD_END).rows
+    with default_settings(spark, SHORT_METHODS):
+        return csv_files.read_csv(spark, inbox, csv_files.RECORD_END).rows
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
