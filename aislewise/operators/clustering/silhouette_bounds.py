@@ -65,18 +65,21 @@ def _pivots(points: DataFrame, per_cluster: int, available: Sequence[int]) -> li
 def _moments(points: DataFrame, pivots: list[np.ndarray]) -> list[np.ndarray]:
     """Per cluster and pivot, the summed ``_products`` of ``(1, y, |y|²)``, with y measured from the first pivot."""
     starts = np.cumsum([0, *map(len, pivots)])
-    shape = starts[-1], math.comb(pivots[0].shape[1] + 3, 2)
 
-    def totals(batch: pa.RecordBatch) -> np.ndarray:
-        matrix, sizes, found = arrays.as_matrix(batch["point"]), batch["size"].to_numpy(), np.zeros(shape)
-        for cluster, rows in arrays.grouped(np.arange(len(batch)), batch["cluster"].to_numpy()).items():
-            own, moved = pivots[cluster], matrix[rows] - pivots[cluster][0]
-            products = _products(np.column_stack([np.ones(len(rows)), moved, arrays.squared_lengths(moved)]))
-            sums = arrays.sum_by(arrays.nearest_centre(matrix[rows], own), products * sizes[rows, None], len(own))
-            found[starts[cluster] : starts[cluster + 1]] = sums
-        return found
-
-    return np.split(sum_over_batches(points, totals, shape), starts[1:-1])
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, sizes = arrays.as_matrix(batch["point"]), batch["size"].to_numpy()
+            for cluster, rows in arrays.grouped(np.arange(len(batch)), batch["cluster"].to_numpy()).items():
+                moved = matrix[rows] - pivots[cluster][0]
+                products = _products(np.column_stack([np.ones(len(rows)), moved, arrays.squared_lengths(moved)]))
+                used, nearest = np.unique(arrays.nearest_centre(matrix[rows], pivots[cluster]), return_inverse=True)
+                sums = arrays.sum_by(nearest, products * sizes[rows, None], len(used))
+                yield pa.record_batch({"pivot": starts[cluster] + used, "sums": arrays.matrix_column(sums)})
+
+    terms = ", ".join(f"sum(sums[{term}])" for term in range(math.comb(pivots[0].shape[1] + 3, 2)))
+    by_pivot = points.mapInArrow(totals, "pivot bigint, sums array<double>").groupBy("pivot")
+    summed = by_pivot.agg(F.expr(f"array({terms}) as sums")).toArrow().sort_by("pivot")
+    return np.split(arrays.as_matrix(summed["sums"]), starts[1:-1])
 
 
 def _summed_scores(

@@ -55,9 +55,9 @@ class Inbox:
         self.land(delivered.write.partitionBy("delivery").parquet)
 
     def as_stream(self, schema: StructType, batches: int) -> DataFrame:
-        """All that was received. The last landing takes about so many batches, or more if they would be too large."""
+        """All that was received, at a rate that takes it in about so many batches, unless they would be too large."""
         # Whole files never fill a batch exactly, so half a batch is left spare.
-        share = SharedPath(self.spark, self.landings()[-1]).size() / (batches - 0.5)
+        share = SharedPath(self.spark, self.folder).size() / (batches - 0.5)
         limit = min(int(share) + 1, max_batch_bytes(self.spark))
         reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
         return reader.parquet(self.folder, recursiveFileLookup=True)
