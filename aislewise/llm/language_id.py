@@ -8,14 +8,16 @@ trained on sequences spliced together from runs of words of documents in differe
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislewise.functions.numbers import uniform_hash
 from aislewise.llm.arrays import (
     as_lists,
     code_points,
@@ -32,6 +34,8 @@ from aislewise.llm.arrays import (
 from aislewise.llm.chain_crf import ChainCrf, Features
 from aislewise.llm.documents import WORD_PATTERN, document_text, let
 from aislewise.llm.words import Words
+from aislewise.operators.ranking import top_per_group
+from aislewise.sources.storage import snapshot
 from aislewise.sources.tables import collect_at_most
 
 UNDETERMINED = "und"
@@ -130,10 +134,13 @@ def _sample(docs: DataFrame, training: Training) -> pa.Table:
     labelled = docs.select(F.col("lang").cast("string"), document_text())
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.xxhash64("lang", "text"))
-    languages = collect_at_most(docs.select("lang").dropna().distinct(), MAX_LANGUAGES, "languages")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = labelled.select("lang", "draw").distinct().withColumn("rank", rank)
-    chosen = ranked.where(F.col("rank") <= max(training.documents // max(len(languages), 1), 1)).select("draw")
+    draws = snapshot(labelled.select("lang", "draw").distinct())
+    sizes = dict(collect_at_most(draws.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    wanted = max(training.documents // max(len(sizes), 1), 1)
+    # A generous sieve comes first, so that ranking a language's texts is a small task however many it has.
+    size = F.create_map(*map(F.lit, chain(*sizes.items()))).cast("map<string, bigint>")[F.col("lang")]
+    lot = uniform_hash("draw", 0)
+    chosen = top_per_group(draws.where(lot * size <= 2 * wanted + 50), ["lang"], [lot, "draw"], wanted).select("draw")
 
     def excerpt(words: Column) -> Column:
         first = F.pmod("draw", F.greatest(F.size(words) - training.words + 1, F.lit(1))).cast("int")
