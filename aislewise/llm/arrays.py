@@ -97,13 +97,20 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array]:
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
     """Whole texts in their order, a bounded amount at a time."""
-    return (texts[rows] for rows in portions(text_sizes(texts), limit))
+    return (texts[rows] for rows in working_sets(text_sizes(texts)))
 
 
 def small_batches(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Whole rows in their order, with a bounded amount of that column at a time."""
-    return (batch[rows] for batch in batches for rows in portions(text_sizes(batch[column]), limit))
+    return (batch[rows] for batch in batches for rows in working_sets(text_sizes(batch[column]), limit))
+
+
+def working_sets(sizes: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[slice]:
+    """``portions`` of a batch. Arrow gives back its spare memory after each, or idle workers would keep their peak."""
+    for rows in portions(sizes, limit):
+        yield rows
+        pa.default_memory_pool().release_unused()

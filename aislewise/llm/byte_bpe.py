@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import PIECE_BYTES, as_blobs, as_lists, from_blobs, offsets_of, pieces, portions
+from aislewise.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, pieces, working_sets
 from aislewise.llm.perfect_hash import PerfectHash
 from aislewise.llm.token_cache import TokenCache, assembled
 
@@ -62,8 +62,7 @@ class BytePairCodec:
         def byte_pair_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
             merged = TokenCache(lambda new: pa.array([merge_bytes(one, ranks) for one in new], pa.list_(pa.int32())))
-            for texts in batches:
-                yield pa.concat_arrays([self._encode(piece, merged) for piece in pieces(texts)])
+            return (self._encode(piece, merged) for texts in batches for piece in pieces(texts))
 
         return byte_pair_encode(text)
 
@@ -74,8 +73,7 @@ class BytePairCodec:
         def byte_pair_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-                parts = portions(counts, PIECE_BYTES // 4)
-                yield pa.concat_arrays([self._decode(lists[rows].flatten(), counts[rows]) for rows in parts])
+                yield from (self._decode(lists[rows].flatten(), counts[rows]) for rows in working_sets(4 * counts))
 
         return byte_pair_decode(ids)
 

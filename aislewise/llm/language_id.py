@@ -26,10 +26,10 @@ from aislewise.llm.arrays import (
     mixed,
     offsets_of,
     owners,
-    pieces,
     ranges,
     run_starts,
     text_sizes,
+    working_sets,
 )
 from aislewise.llm.chain_crf import ChainCrf, Features
 from aislewise.llm.documents import WORD_PATTERN, document_text, let
@@ -98,7 +98,8 @@ class LanguageIdentifier:
         def identify(texts: pa.Array) -> pa.Array:
             # Texts of like length are labelled together, since the longest decides on the number of steps.
             order = np.argsort(text_sizes(texts))
-            return pa.concat_arrays([self._label(piece) for piece in pieces(texts.take(order))]).take(np.argsort(order))
+            labelled = [self._label(texts.take(order[rows])) for rows in working_sets(text_sizes(texts)[order])]
+            return pa.concat_arrays(labelled).take(np.argsort(order))
 
         if self.crf is None:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(StructType.fromDDL(PREDICTION))
