@@ -11,6 +11,7 @@ import base64
 import heapq
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -61,7 +62,7 @@ class BytePairCodec:
         @F.arrow_udf("array<int>")
         def byte_pair_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
-            merged = TokenCache(lambda new: pa.array([merge_bytes(one, ranks) for one in new], pa.list_(pa.int32())))
+            merged = TokenCache(partial(_merge_each, ranks), pa.binary())
             return (self._encode(piece, merged) for texts in batches for piece in pieces(texts))
 
         return byte_pair_encode(text)
@@ -117,3 +118,7 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
             heapq.heappush(heap, (rank, start, ends[end]))
     return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
+
+
+def _merge_each(ranks: Mapping[bytes, int], misses: list[bytes]) -> pa.ListArray:
+    return pa.array([merge_bytes(piece, ranks) for piece in misses], pa.list_(pa.int32()))

@@ -8,12 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from aislewise.llm.arrays import as_blobs, as_lists, from_blobs
+from aislewise.llm.arrays import as_lists
 
-# A task remembers this many pieces of at most this length. The common ones come early, so nothing is evicted.
-MAX_PIECES = 750_000
-MAX_PIECE_LENGTH = 48
+# A task remembers pieces up to this total size. The common ones come early, so nothing is evicted.
+MAX_CACHED_BYTES = 16 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -27,21 +27,19 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class TokenCache:
     """The token ids of the pieces that a task has met. ``encode`` gives those of a list of new pieces."""
 
-    def __init__(self, encode: Callable[[list], pa.ListArray]):
+    def __init__(self, encode: Callable[[list], pa.ListArray], piece_type: pa.DataType):
         self._encode = encode
-        self._known: dict[str | bytes, bytes] = {}
+        self._pieces, self._ids = pa.array([], piece_type), pa.array([], pa.list_(pa.int32()))
 
     def ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._encode([pieces[place] for place in new])
-        blobs = as_blobs(encoded.values.to_numpy(), encoded.offsets.to_numpy()).to_numpy(zero_copy_only=False)
-        for place, ids in zip(new, blobs, strict=True):
-            packed[place] = ids
-            if len(self._known) < MAX_PIECES and len(pieces[place]) <= MAX_PIECE_LENGTH:
-                self._known[pieces[place]] = ids
-        return as_lists(*from_blobs(pa.array(packed, pa.binary()), np.int32))
+        places = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        ids = pa.concat_arrays([self._ids, self._encode(new.to_numpy(zero_copy_only=False).tolist())])
+        places = np.where(is_new, len(self._pieces) + np.cumsum(is_new) - 1, places)
+        if self._pieces.nbytes + new.nbytes <= MAX_CACHED_BYTES:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
+        return ids.take(places)
 
 
 def assembled(piece_ids: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

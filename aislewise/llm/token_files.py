@@ -31,7 +31,7 @@ from aislewise.sources.storage import publish
 
 # ``part`` numbers the files in their order, and ``offset`` counts the ids before a document in its file.
 FILE_SCHEMA = "doc_id bigint, part bigint, offset bigint, n_tokens bigint, token_ids array<int>"
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 8 << 20
 WORDS_PER_CALL = 48
 
 
@@ -148,5 +148,5 @@ def _encoder_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]
         words = Words.of(texts)
         return assembled(cache.ids_of(words.vocabulary), words.codes, words.offsets)
 
-    cache = TokenCache(encode_words)
+    cache = TokenCache(encode_words, pa.string())
     return encode
