@@ -65,6 +65,7 @@ def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     for name, value in (shared.conf.getAll | dict(settings)).items():
         if value != inherited.get(name):
             own.conf.set(name, value)
+    # A union belongs to the session of its first part.
     return own.read.schema(df.schema).parquet().limit(0).union(df)
 
 

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from aislewise.operators.clustering import spectral
 from aislewise.plans import cleaning, exploration, files, mining, profiles
 from aislewise.session import with_settings
 from aislewise.sources.storage import shared_folder
 from tests.statements import STATEMENTS
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, point_table, run_sql
 
 
 def plan_of(df, capsys) -> str:
@@ -50,6 +51,14 @@ def test_a_list_is_parsed_once_and_without_python(spark, small_dir, capsys):
     assert plan.count("from_json") == 1 and "Python" not in plan
 
 
+def test_the_spectral_iteration_shuffles_only_its_vectors(spark, monkeypatch, capsys):
+    plans, stored = [], spectral.snapshot
+    monkeypatch.setattr(spectral, "snapshot", lambda df: plans.append(plan_of(df, capsys)) or stored(df))
+    spectral.neighbour_embedding(point_table(spark, range(100)), 2, 3, seed=0)
+    steps = spectral.FILTER_DEGREE + 1
+    assert len(re.findall(r"Exchange \(\d+\)", plans[0])) == steps + 1
+
+
 def test_the_settings_of_one_step_do_not_reach_the_shared_session(spark):
     own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
     assert own.count() == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
