@@ -28,6 +28,17 @@ from aislewise.llm.token_cache import TokenCache, assembled
 
 # The published pre-token pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode added after version 16. The regex package knows them and tiktoken does not, so
+# they are split like unassigned characters; otherwise ids would differ from those that a model is served with.
+LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+LATER_CHARACTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", LATER_CODE_POINTS).split()) + "]"
+UNASSIGNED = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -79,7 +90,7 @@ class BytePairCodec:
         return byte_pair_decode(ids)
 
     def _encode(self, texts: pa.Array, merged: TokenCache) -> pa.ListArray:
-        split = list(map(regex.compile(self.pattern).findall, texts.fill_null("").to_pylist()))
+        split = pre_tokens(texts.fill_null(""), self.pattern)
         coded = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
         guesses = self.slot_ids[self.whole_tokens.slots(coded.dictionary)]
         whole = pc.equal(self.tokens.take(guesses), coded.dictionary).to_numpy(zero_copy_only=False)
@@ -97,6 +108,16 @@ class BytePairCodec:
         return as_blobs(content, token_offsets[offsets_of(counts)])
 
 
+def pre_tokens(texts: pa.Array, pattern: str) -> list[list[str]]:
+    """The matches of the pattern in each text, by the character classes of Unicode 16."""
+    splitter, veiled = regex.compile(pattern), pc.replace_substring_regex(texts, LATER_CHARACTER, UNASSIGNED)
+    split = list(map(splitter.findall, veiled.to_pylist()))
+    for row in np.flatnonzero(pc.not_equal(veiled, texts)):
+        text = texts[row].as_py()
+        split[row] = [text[match.start() : match.end()] for match in splitter.finditer(veiled[row].as_py())]
+    return split
+
+
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Merge neighbouring parts for as long as they form a token: the lowest rank first, and of equals the leftmost.
 
