@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ from aislewise.sources.storage import publish
 FILE_SCHEMA = "doc_id bigint, part bigint, offset bigint, n_tokens bigint, token_ids array<int>"
 BATCH_BYTES = 8 << 20
 WORDS_PER_CALL = 48
+CLOSING_MARKS = ".,;:!?"
+# A tokenizer that cannot be applied word by word gives itself away on this text.
+PROBE = "One, two;  Three: it's\n4.5 km. Why? STOP! Straße."
 
 
 @dataclass(frozen=True)
@@ -69,18 +73,21 @@ def write_token_files(
 ) -> None:
     """Encode every text without special tokens, append ``end_id``, and write the rows in ascending order of id.
 
-    ``by_word`` is for tokenizers that drop white space and never merge across it. It gives the same ids far sooner,
-    since a task then encodes each distinct word once.
+    ``by_word`` is for tokenizers that read in lower case, drop white space, and merge neither across it nor letters
+    with punctuation; others are refused. It gives the same ids far sooner, since a task then encodes each word once.
 
     A null or empty text is only the end id. Null ids come last, a hash of the text orders equal ids, and repeated
     rows are written each time. An empty table gives a folder that reads as no rows.
     """
+    definition = Path(tokenizer_file).read_text("utf-8")
+    if by_word and not _suits_words(definition):
+        raise ValueError(f"{tokenizer_file} does not give the same ids word by word")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     files = max(cores, math.ceil(corpus_bytes(docs) / layout.text_bytes_per_file))
     order = F.asc_nulls_last("doc_id"), F.asc("tie")
     texts = docs.select(document_id(), document_text()).withColumn("tie", F.xxhash64("text"))
     ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    encode = partial(_encode_part, Path(tokenizer_file).read_text("utf-8"), end_id, by_word)
+    encode = partial(_encode_part, definition, end_id, by_word)
     publish(docs.sparkSession, path, ordered.mapInArrow(encode, FILE_SCHEMA).write.options(**layout.options()).orc)
 
 
@@ -146,7 +153,22 @@ def _encoder_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]
 
     def encode(texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)
-        return assembled(cache.ids_of(words.vocabulary), words.codes, words.offsets)
+        parts = Words.of(_plainly_spelled(words.vocabulary))
+        word_ids = assembled(cache.ids_of(parts.vocabulary), parts.codes, parts.offsets)
+        return assembled(word_ids, words.codes, words.offsets)
 
     cache = TokenCache(encode_words, pa.string())
     return encode
+
+
+def _plainly_spelled(words: pa.Array) -> pa.Array:
+    """``Word,`` as ``word ,``. Beyond ASCII, a letter's case can decide how it is normalised, so such words stay."""
+    words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+    stems, marks = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    is_closed = pc.and_(pc.ascii_is_alpha(stems), pc.is_in(marks, pa.array(list(CLOSING_MARKS))))
+    return pc.if_else(is_closed, pc.binary_join_element_wise(stems, marks, " "), words)
+
+
+def _suits_words(definition: str) -> bool:
+    tokenizer = _tokenizer(definition)
+    return [_ids(tokenizer, PROBE)] == _encoder_by_word(tokenizer)(pa.array([PROBE])).to_pylist()
