@@ -3,6 +3,9 @@
 Documents with equal shingle sets are worked on once. An LSH forest proposes which sets to compare, and their exact
 similarity decides. No pair becomes a row: sets meet in tiles of bounded size, and a tile reports only how many links
 each of its sets has and which sets they connect. Shingles and sets are known by 64-bit hashes.
+
+A crowd of near copies is not compared pair by pair. Jaccard distance obeys the triangle inequality, so the sets within
+half the allowed distance of the crowd's centre, its *core*, are all linked. Only those outside it need tiles.
 """
 
 from __future__ import annotations
@@ -14,10 +17,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import as_blobs, as_lists, hashes_of, offsets_of, owners, ranges, small_batches
+from aislewise.llm.arrays import as_blobs, as_lists, hashes_of, list_sums, offsets_of, owners, ranges, small_batches
 from aislewise.llm.documents import document_id, document_text, keyed_rows, row_key
 from aislewise.llm.lsh_forest import LshForest
 from aislewise.llm.words import Words, window_hashes
@@ -30,6 +33,8 @@ from aislewise.sources.storage import snapshot
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1_000_000
 MATRIX_CELLS = 8_000_000
+# About so many sets of a crowd vote on its centre. Any centre gives right links; a good one saves more comparisons.
+VOTERS = 11
 
 
 def similarity_classes(docs: DataFrame, ngram: int = 5, forest: LshForest = LshForest()) -> DataFrame:
@@ -72,7 +77,8 @@ def _classified(docs: DataFrame, ngram: int, forest: LshForest) -> DataFrame:
             F.min(rank).alias("leader"), F.count("*").alias("copies"), F.first("labels").alias("labels")
         )
     )
-    links = snapshot(_verified(_candidates(texts, sets, forest), ngram, forest))
+    candidates = _with_cores(_candidates(texts, sets, forest), ngram, forest.threshold)
+    links = snapshot(_verified(_tiles(candidates), ngram, forest).union(_links_within_cores(candidates)))
 
     components = connected_components(links.selectExpr("set_id as a", "root as b"))
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
@@ -121,27 +127,100 @@ def _candidates(texts: DataFrame, sets: DataFrame, forest: LshForest) -> DataFra
     return snapshot(lookup_join(texts.select("row_key", "text"), wanted, "row_key").dropDuplicates(["set_id"]))
 
 
-def _verified(candidates: DataFrame, ngram: int, forest: LshForest) -> DataFrame:
-    """``(set_id, partners, root)`` for each set and each tile in which it has links.
+def _visits(candidates: DataFrame) -> DataFrame:
+    """A set travels once per distinct anchor rather than once per tree."""
+    return candidates.withColumn("anchor", F.explode(F.array_distinct("nodes.anchor")))
+
+
+def _load() -> Column:
+    """How many blocks a group of sets fills."""
+    return F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
+
+
+def _with_cores(candidates: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """Add each set's ``core``, named by its least set. A set that is near no centre is a core by itself.
+
+    An anchor with more than a block of sets is a crowd, and a set is held against the largest crowd that it is in.
+    The voters go to every block of their crowd, so all its blocks arrive at the same centre.
+    """
+    visits = _visits(candidates).select("anchor", "set_id", "size")
+    sizes = visits.groupBy("anchor").agg(F.count("*").alias("sets"), F.ceil(_load()).alias("blocks"))
+    crowds = snapshot(sizes.where("blocks > 1"))
+    if crowds.isEmpty():
+        return candidates.withColumn("core", F.col("set_id"))
+    largest = F.max(F.struct("sets", "anchor", "blocks")).alias("crowd")
+    homes = snapshot(lookup_join(visits, crowds, "anchor").groupBy("set_id").agg(largest).select("set_id", "crowd.*"))
+    dealt = (
+        lookup_join(candidates.select("set_id", "text"), homes, "set_id")
+        .selectExpr("*", f"pmod(xxhash64(set_id), sets) < {VOTERS} as votes", "pmod(set_id, blocks) as own")
+        .selectExpr("*", "explode(if(votes, sequence(0, blocks - 1), array(own))) as block")
+        .selectExpr("anchor", "block", "set_id", "text", "votes", "block = own as at_home")
+    )
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        similarity = _similarity_to_centre(*_shingle_sets(block["text"].combine_chunks(), ngram), block["votes"])
+        return block.select(["set_id", "anchor"]).filter(pc.and_(block["at_home"], similarity > (1 + threshold) / 2))
+
+    inside = snapshot(dealt.groupBy("anchor", "block").applyInArrow(near_centre, "set_id bigint, anchor bigint"))
+    names = snapshot(inside.groupBy("anchor").agg(F.min("set_id").alias("core")))
+    cores = lookup_join(inside, names, "anchor").drop("anchor")
+    return snapshot(lookup_join(candidates, cores, "set_id", "left").withColumn("core", F.coalesce("core", "set_id")))
 
-    A set travels once per distinct anchor rather than once per tree. The sets of an anchor are cut into blocks, and
-    each pair of blocks is a tile of its own, so that a crowded node is shared out among many tasks.
+
+def _similarity_to_centre(shingles: np.ndarray, offsets: np.ndarray, votes: pa.ChunkedArray) -> np.ndarray:
+    """Each set's exact Jaccard similarity to the shingles that most of the voting sets have."""
+    sizes, votes = np.diff(offsets), votes.to_numpy()
+    proposed, times = np.unique(shingles[np.repeat(votes, sizes)], return_counts=True)
+    centre = pa.array(proposed[2 * times > votes.sum()])
+    common = list_sums(pc.is_in(shingles, centre).to_numpy(zero_copy_only=False), offsets)
+    return common / (sizes + len(centre) - common)
+
+
+def _links_within_cores(candidates: DataFrame) -> DataFrame:
+    """``(set_id, partners, root)``: a set is linked to the documents of all other sets of its core."""
+    members = candidates.select("set_id", "core", "copies")
+    totals = members.groupBy("core").agg(F.sum("copies").alias("total"), F.count("*").alias("sets")).where("sets > 1")
+    return lookup_join(members, snapshot(totals), "core").selectExpr("set_id", "total - copies", "core")
+
+
+def _tiles(candidates: DataFrame) -> DataFrame:
+    """The sets of each tile ``(anchor, low, high)``, with the ``block`` that they are in.
+
+    The sets of an anchor are cut into blocks, and each pair of blocks is a tile of its own, so that a crowded node is
+    shared out among many tasks. A core of more than a block gets the last blocks, which do not meet one another.
     """
-    visits = candidates.withColumn("anchor", F.explode(F.array_distinct("nodes.anchor")))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
-    crowded = visits.groupBy("anchor").agg(blocks.alias("blocks")).where("blocks > 1")
-    tiles = (
-        lookup_join(visits, crowded, "anchor", "left")
-        .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(set_id, blocks) as block", "explode(sequence(0, blocks - 1)) as other")
+    visits = _visits(candidates)
+    loads = visits.groupBy("anchor", "core").agg(_load().alias("load"))
+    crowded = (
+        loads.groupBy("anchor")
+        .agg(F.sum("load").alias("load"), F.expr("max(struct(load, core)) filter (where load > 1) as main"))
+        .where("load > 1")
+        .selectExpr(
+            "anchor",
+            "main.core as main_core",
+            "ceil(main.load) as core_blocks",
+            "ceil(load - zeroifnull(main.load)) as loose_blocks",
+        )
+    )
+    block = "if(core = main_core, loose_blocks + pmod(set_id, core_blocks), pmod(set_id, loose_blocks))"
+    return (
+        lookup_join(visits, snapshot(crowded), "anchor", "left")
+        .fillna({"core_blocks": 0, "loose_blocks": 1})
+        .selectExpr("*", f"{block} as block", "loose_blocks + if(core = main_core, 0, core_blocks) as meetings")
+        .where("meetings > 0")
+        .selectExpr("*", "explode(sequence(0, meetings - 1)) as other")
         .selectExpr("*", "least(block, other) as low", "greatest(block, other) as high")
-        .select("anchor", "low", "high", "block", "set_id", "copies", "nodes", "text")
+        .select("anchor", "low", "high", "block", "set_id", "core", "copies", "nodes", "text")
     )
 
+
+def _verified(tiles: DataFrame, ngram: int, forest: LshForest) -> DataFrame:
+    """``(set_id, partners, root)`` for each set and each tile in which it has links beyond its core."""
+
     def verify(tile: pa.Table) -> pa.Table:
-        set_ids, copies, block = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
+        set_ids, cores, copies, block = (tile[name].to_numpy() for name in ("set_id", "core", "copies", "block"))
         left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        due = _due_pairs(tile, left, right, forest.trees)
+        due = _due_pairs(tile, left, right, forest.trees) & (cores[left, None] != cores[None, right])
         if due.any():
             due &= _similarities(*_shingle_sets(tile["text"].combine_chunks(), ngram), left, right) >= forest.threshold
         ones, others = (side[places] for side, places in zip((left, right), np.nonzero(due)))

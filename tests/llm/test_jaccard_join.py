@@ -40,6 +40,23 @@ def test_crowded_nodes_are_tiled_without_losing_or_repeating_a_link(spark, monke
     assert same_rows(similarity_classes(documents(spark, graded_copies())), brute_force(graded_copies()))
 
 
+@pytest.mark.parametrize("strays", [0, 8])
+def test_a_crowd_of_near_copies_is_linked_without_meeting_in_tiles(spark, monkeypatch, strays):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 10)
+    verified, tiled = jaccard_join._verified, []
+
+    def counted(tiles, *settings):
+        tiled.append(tiles.count())
+        return verified(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    rows = [(i, edited(prose("crowd", 200), i, 3 + i % 3 if i < strays else 1)) for i in range(400)]
+    rows += [(1000 + doc_id, text) for doc_id, text in rows[:20]]
+    assert same_rows(similarity_classes(documents(spark, rows)), brute_force(rows))
+    # Block by block, every set would travel to forty tiles for each of its anchors.
+    assert tiled[0] < 20 * len(rows)
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_class_stays(spark):
     words = [f"w{number}" for number in range(14)]
     at_threshold = [(3, " ".join(words)), (2, " ".join(words[:12])), (4, " ".join(words[3:]))]
