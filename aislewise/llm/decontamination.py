@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a passage of ``m`` characters that aligns to a text with ``k`` edits shares at least
 ``m + 1 - q * (k + 1)`` q-grams with it, all on ``k + 1`` neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only bands that reach the bound are aligned. The filter loses no match.
+overlapping bands of diagonals, in a window that slides over every offset of an item, and only windows that reach the
+bound are aligned. The filter loses no match.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import code_points, offsets_of, owners, portions, ranges, run_starts, small_batches
+from aislewise.llm.arrays import code_points, offsets_of, portions, ranges, run_starts, small_batches
 from aislewise.llm.documents import corpus_bytes, document_id, document_text, keyed_rows, row_key
 from aislewise.operators.joins import lookup_join
 from aislewise.sources.storage import snapshot
@@ -26,7 +27,9 @@ from aislewise.sources.storage import snapshot
 # The benchmark is broadcast in blocks of about this size, and the documents are scanned once per block.
 BLOCK_BYTES = 1 << 20
 HITS_AT_ONCE = 250_000
-BANDS_AT_ONCE = 4096
+WINDOWS_AT_ONCE = 4096
+# Of so many windows in a row one is aligned first, because its cost bounds that of the others.
+NEIGHBOURS = 16
 SLOTS_PER_GRAM = 8
 # Normalised text has no line break, so a run of them keeps an alignment from reaching into the next document.
 SEPARATOR = "\n"
@@ -36,25 +39,31 @@ SEPARATOR = "\n"
 class Matching:
     """When a document counts as holding an item. Case and the amount of white space never matter.
 
-    Items are cut into passages of ``passage_chars`` that overlap by half, so a part of a long item is found too. One
-    of them must align with at most ``error_rate`` edits per character, or with as many as the lemma can vouch for in
-    a short one. Items below ``min_chars`` would be found in any text by chance, and match nothing.
+    A window of ``excerpt_chars`` or of ``passage_chars``, at any offset of the item, must align with at most
+    ``error_rate`` edits per character, or with as many as the lemma can vouch for in a short one. So the shortest
+    excerpt that is sure to be found has ``excerpt_chars``, about 13 words; the longer window adds passages whose edits
+    are spread too evenly for the shorter. An item that is shorter than a window is aligned whole. Items below
+    ``min_chars`` would be found in any text by chance, and match nothing.
     """
 
     q: int = 8
     error_rate: float = 0.1
     passage_chars: int = 128
     min_chars: int = 20
+    excerpt_chars: int = 78
 
     def __post_init__(self) -> None:
         if not (1 <= self.q <= self.min_chars <= self.passage_chars and 0 <= self.error_rate * self.q < 1):
             raise ValueError("Expected 1 <= q <= min_chars <= passage_chars, and an error rate below 1 / q")
+        if self.excerpt_chars < self.min_chars:
+            raise ValueError("Expected min_chars <= excerpt_chars")
 
     def passages(self, item: str) -> list[str]:
-        text = normalised(item)
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, math.ceil(self.passage_chars / 2)), last] if len(text) >= self.min_chars else []
-        return list(dict.fromkeys(text[start : start + self.passage_chars] for start in starts))
+        """The item, or the distinct sections of a long one. They overlap by a whole window, so none is cut in two."""
+        text, window = normalised(item), max(self.excerpt_chars, self.passage_chars)
+        last = max(len(text) - 4 * window, 0)
+        starts = [*range(0, last, 3 * window), last] if len(text) >= self.min_chars else []
+        return list(dict.fromkeys(text[start : start + 4 * window] for start in starts))
 
     def edit_budget(self, length: int) -> int:
         return min(math.floor(round(self.error_rate * length, 9)), length // self.q - 1)
@@ -67,7 +76,7 @@ def normalised(text: str) -> str:
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``(doc_id, contaminated, n_items, item_ids, edits)`` for every row, given items ``(item_id, text)``.
 
-    ``item_ids`` are the items found, in ascending order, and ``edits`` the fewest with which any of their passages
+    ``item_ids`` are the items found, in ascending order, and ``edits`` the fewest with which any of their windows
     aligns; it is null in a clean document. Null and empty texts, on either side, match nothing. Repeated items count
     once, and those without an id count as one item with a null id. Repeated documents each get their row. Against an
     empty benchmark all documents are clean.
@@ -112,7 +121,7 @@ def _scan(block: Broadcast, matching: Matching, batches: Iterator[pa.RecordBatch
         return
     item_ids = pa.array([item_id for item_id, _ in passages], pa.int64())
     index = PassageIndex([passage for _, passage in passages], matching)
-    gap = SEPARATOR * (index.half_band + 1)
+    gap = SEPARATOR * (2 * index.half_band + NEIGHBOURS)
     for batch in small_batches(batches):
         texts = [normalised(text) + gap for text in batch["text"].to_pylist()]
         numbers, ends, edits = index.matches(code_points("".join(texts)))
@@ -127,32 +136,30 @@ class PassageIndex:
 
     def __init__(self, passages: Sequence[str], matching: Matching):
         self.q = matching.q
+        self.window_chars = sorted({matching.excerpt_chars, matching.passage_chars})
         self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = np.array([matching.edit_budget(len(passage)) for passage in passages])
-        self.bounds = self.lengths + 1 - self.q * (self.budgets + 1)
-        self.half_band = max(int(self.budgets.max()), 1)
-        self.longest = int(self.lengths.max())
-        padded = code_points("".join(passage.ljust(self.longest) for passage in passages))
-        self.characters = padded.reshape(len(passages), self.longest)
-
-        grams = self.lengths - self.q + 1
-        passage, place = owners(grams), ranges(0, grams)
-        self.slot_bits = max(int(SLOTS_PER_GRAM * grams.sum()).bit_length(), 16)
-        slots = self._slots(padded)[passage * self.longest + place]
-        order = np.argsort(slots)
-        self.passage, self.place = passage[order], place[order]
+        self.offsets, self.characters = offsets_of(self.lengths), code_points("".join(passages))
+        windows = np.minimum.outer(self.lengths, self.window_chars)
+        self.longest = int(windows.max())
+        # Both by the length of a window.
+        self.budgets = np.array([matching.edit_budget(length) for length in range(self.longest + 1)])
+        self.bounds = np.arange(self.longest + 1) + 1 - self.q * (self.budgets + 1)
+        self.half_band, self.fewest = max(int(self.budgets[windows].max()), 1), int(self.bounds[windows].min())
+
+        places = ranges(self.offsets[:-1], self.lengths - self.q + 1)
+        self.slot_bits = max((SLOTS_PER_GRAM * len(places)).bit_length(), 16)
+        slots = self._slots(self.characters)[places]
+        self.place = places[np.argsort(slots)]
         self.slot_sizes = np.bincount(slots, minlength=1 << self.slot_bits).astype(np.int32)
         self.slot_starts = np.cumsum(self.slot_sizes, dtype=np.int32) - self.slot_sizes
         self.slot_used = self.slot_sizes > 0
 
     def matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Passage, end in the text and edits of the best alignment in each band that has one within the budget."""
+        """Passage, end in the text and edits of windows within their budget, among them the best of each occurrence."""
         found = [np.empty((3, 0), np.int64)]
-        for passages, diagonals in self._promising_bands(text):
-            for start in range(0, len(passages), BANDS_AT_ONCE):
-                numbers = passages[start : start + BANDS_AT_ONCE]
-                ends, edits = self._align(text, numbers, diagonals[start : start + BANDS_AT_ONCE])
-                found.append(np.stack([numbers, ends, edits])[:, edits <= self.budgets[numbers]])
+        for hits in self._hits(text):
+            for chars in self.window_chars:
+                found.append(self._verified(text, self._promising_windows(hits, chars), chars))
         return tuple(np.hstack(found))
 
     def _slots(self, text: np.ndarray) -> np.ndarray:
@@ -162,37 +169,69 @@ class PassageIndex:
             hashes *= np.uint32(0x9E3779B1)
         return hashes >> 32 - self.slot_bits
 
-    def _promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages and first diagonals of the bands that reach the lemma's bound. A band is two adjacent halves."""
-        slots = self._slots(text)
-        places = np.flatnonzero(self.slot_used[slots])
-        firsts, sizes = self.slot_starts[slots[places]], self.slot_sizes[slots[places]]
+    def _hits(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """Sorted keys ``band * len(characters) + place`` of the shared q-grams. Each gram lies in two bands."""
+        slots, total = self._slots(text), len(self.characters)
+        positions = np.flatnonzero(self.slot_used[slots])
+        firsts, sizes = self.slot_starts[slots[positions]], self.slot_sizes[slots[positions]]
         margin = self.longest + self.half_band
-        halves_per_passage = (len(text) + margin) // self.half_band + 2
-        base = self.passage * halves_per_passage * self.half_band + margin - self.place
         for part in portions(sizes, HITS_AT_ONCE):
             # Reading on for the length of an alignment keeps each one's hits together in some part.
-            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + margin))
-            hits = np.repeat(places[part], sizes[part]) + base[ranges(firsts[part], sizes[part])]
-            halves = np.sort(hits // self.half_band)
-            # Sorted like this, a band has n hits if a hit and the one n - 1 places on are at most one half apart.
-            fewest = int(self.bounds.min())
-            lows = np.flatnonzero(halves[fewest - 1 :] - halves[: max(len(halves) - fewest + 1, 0)] <= 1)
-            lows = halves[lows][run_starts(halves[lows])]
-            bands = np.union1d(lows - 1, lows)
-            counts = np.searchsorted(halves, bands + 2) - np.searchsorted(halves, bands)
-            passages, half = np.divmod(bands[counts >= self.bounds[bands // halves_per_passage]], halves_per_passage)
-            yield passages, half * self.half_band - margin
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """End and cost of the cheapest alignment of each whole passage within its band, for all bands in step."""
-        width, lengths = 2 * self.half_band, self.lengths[passages]
-        places = np.arange(self.longest + width)[:, None] + diagonals
-        region = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), ord(SEPARATOR))
+            part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + margin))
+            places = self.place[ranges(firsts[part], sizes[part])]
+            keys = (np.repeat(positions[part], sizes[part]) - places) // self.half_band * total + places
+            yield np.sort(np.concatenate([keys, keys - total]))
+
+    def _located(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passage of each key, and the offset in it."""
+        places = keys % len(self.characters)
+        passages = np.searchsorted(self.offsets, places, "right") - 1
+        return passages, places - self.offsets[passages]
+
+    def _promising_windows(self, hits: np.ndarray, chars: int) -> np.ndarray:
+        """Sorted keys of the starts of all windows that reach the lemma's bound within a band."""
+        # A window has n hits if it spans a hit and the one n - 1 places on.
+        spans = hits[self.fewest - 1 :] - hits[: max(len(hits) - self.fewest + 1, 0)]
+        firsts = np.flatnonzero(spans <= chars - self.q)
+        passages, offsets = self._located(hits[firsts])
+        origins, lengths = hits[firsts] - offsets, np.minimum(self.lengths[passages], chars)
+        lasts = firsts + self.bounds[lengths] - 1
+        lows = np.maximum(hits.take(lasts, mode="clip") + self.q - lengths, origins)
+        highs = np.minimum(hits[firsts], origins + self.lengths[passages] - lengths)
+        reached = (lasts < len(hits)) & (lows <= highs)
+        lows, highs = lows[reached], highs[reached]
+        lows[1:] = np.maximum(lows[1:], highs[:-1] + 1)
+        return ranges(lows, highs - lows + 1)
+
+    def _verified(self, text: np.ndarray, windows: np.ndarray, chars: int) -> np.ndarray:
+        """Rows of passages, ends and edits of the windows within their budget, less the neighbours of exact ones."""
+        passages, offsets = self._located(windows)
+        lengths = np.minimum(self.lengths[passages], chars)
+        budgets, groups = self.budgets[lengths], run_starts(windows - offsets % NEIGHBOURS)
+        sizes = np.diff(groups, append=len(windows))
+        probes = groups + sizes // 2
+        ends, edits = np.zeros_like(windows), budgets + 1
+        ends[probes], edits[probes] = self._align(text, windows[probes], lengths[probes])
+        # Moving a window by one character saves at most one edit, and nothing improves on an exact match.
+        probe = np.repeat(probes, sizes)
+        distances = np.abs(windows - windows[probe])
+        unsettled = (distances > 0) & (edits[probe] > 0) & (edits[probe] - distances <= budgets)
+        ends[unsettled], edits[unsettled] = self._align(text, windows[unsettled], lengths[unsettled])
+        return np.stack([passages, ends, edits])[:, edits <= budgets]
+
+    def _align(self, text: np.ndarray, windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Rows of ends and costs of the cheapest alignment of each window within its band, for many in step."""
+        width, found = 2 * self.half_band, [np.empty((2, 0), np.int64)]
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.zeros((width, len(passages)), np.int32)
-        for row, characters in enumerate(self.characters[passages].T):
-            step = costs + (region[row : row + width] != characters)
-            np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(step - lanes) + lanes, costs)
-        return diagonals + costs.argmin(axis=0) + lengths, costs.min(axis=0)
+        for first in range(0, len(windows), WINDOWS_AT_ONCE):
+            bands, starts = np.divmod(windows[first : first + WINDOWS_AT_ONCE], len(self.characters))
+            origins, rows = bands * self.half_band + starts, lengths[first : first + WINDOWS_AT_ONCE]
+            places = np.arange(rows.max() + width)[:, None] + origins
+            region = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), ord(SEPARATOR))
+            costs = np.zeros((width, len(starts)), np.int32)
+            for row in range(rows.max()):
+                step = costs + (region[row : row + width] != self.characters.take(starts + row, mode="clip"))
+                np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
+                costs = np.where(row < rows, np.minimum.accumulate(step - lanes) + lanes, costs)
+            found.append(np.stack([origins + costs.argmin(axis=0) + rows, costs.min(axis=0)]))
+        return np.hstack(found)

@@ -47,6 +47,41 @@ def test_the_filter_loses_no_alignment_within_the_budget(monkeypatch, seed):
     assert {number: edits[numbers == number].min() for number in np.unique(numbers)} == within
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_the_best_window_at_any_offset_is_found(monkeypatch, seed):
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 50)
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 30)
+    chance = random.Random(seed)
+    matching = Matching(q=4, error_rate=0.15, passage_chars=28, min_chars=8, excerpt_chars=19)
+    items, text = ["".join(chance.choices("abcé😀", k=chance.randint(30, 60))) for _ in range(3)], ""
+    for item in items:
+        excerpt = item[chance.randrange(len(item) - 20) :][: chance.randint(15, 35)]
+        for _ in range(chance.randint(0, 6)):
+            place = chance.randrange(len(excerpt))
+            excerpt = excerpt[:place] + chance.choice(["", "z", "z" + excerpt[place]]) + excerpt[place + 1 :]
+        text += excerpt + "".join(chance.choices("abc", k=chance.choice([0, 10])))
+    within = {}
+    for number, item in enumerate(items):
+        for chars in (matching.excerpt_chars, matching.passage_chars):
+            cost = min(fewest_edits(item[start : start + chars], text) for start in range(len(item) - chars + 1))
+            if cost <= matching.edit_budget(chars):
+                within[number] = min(cost, within.get(number, cost))
+    numbers, _, edits = PassageIndex(items, matching).matches(code_points(text))
+    assert {number: edits[numbers == number].min() for number in np.unique(numbers)} == within
+
+
+@pytest.mark.parametrize("chars, edits", [(78, 0), (128, 0), (150, 0), (78, 7)])
+def test_an_excerpt_is_found_at_every_offset(spark, chars, edits):
+    # The excerpts and their damage are made up for the test.
+    excerpts = [substituted(LONG_ITEM[start : start + chars], edits) for start in range(len(LONG_ITEM) - chars + 1)]
+    docs = documents(spark, [(i, f"{prose(i, 5)} {one} {prose(chars, 5)}") for i, one in enumerate(excerpts)])
+    items = benchmark(spark, [(1, ITEM), (2, LONG_ITEM)])
+    report = contamination(docs, items).collect()
+    assert len(report) == len(excerpts)
+    assert [row.doc_id for row in report if row.item_ids != [2] or row.edits > edits] == []
+    assert ids_of(drop_contaminated(docs, items)) == []
+
+
 def test_whole_edited_and_partial_items_are_found_and_other_rows_are_clean(spark, folder_of, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
     items = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, None), (4, ""), (5, "one")]
