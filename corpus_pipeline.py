@@ -46,10 +46,14 @@ def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, in place of any columns of those names. A null text has no tokens."""
+    """Add ``token_ids``, ``n_tokens`` and ``decoded_sha256``, in place of any columns of those names.
+
+    The last is the digest of what the ids decode to, which equals that of the text. A null text counts as empty.
+    """
     codec = BytePairCodec.from_file(vocabulary_file(BYTE_RANKS))
     encoded = docs.withColumn("token_ids", codec.encode(document_text()))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    decoded = codec.decode(F.col("token_ids"))
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "decoded_sha256": F.sha2(decoded, 256)})
 
 
 STAGES = [

@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,12 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, folder_of, name, dropped):
     assert Counter(row.doc_id for row in result.collect()) + Counter(dropped) == Counter(row[0] for row in ODD_ROWS)
 
 
+def test_the_last_stage_decodes_its_ids_to_the_text(spark, tmp_path):
+    result = corpus_pipeline.encode_tokens(spark, documents(spark, ODD_ROWS), str(tmp_path))
+    digests = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in ODD_ROWS]
+    assert same_rows(result.select("doc_id", "decoded_sha256"), digests)
+
+
 def test_an_empty_corpus_passes_through(spark, folder_of):
     folder = folder_of(documents=documents(spark, []), benchmark=small_table(spark, [], ITEMS))
     assert corpus_pipeline.run(spark, folder).collect() == []
