@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ class BatchTable:
     applied on reading, so a small batch does not rewrite a large table. Once ``max_pieces`` folders would have to be
     read, the next batch is written as the complete folded table.
 
-    With a ``key``, each batch is stored in ``buckets`` folders by a hash of that column and sorted by it, so that a
-    search for a few keys opens only their files.
+    With a ``key``, the table is partitioned by ``batch`` and ``bucket``, one of ``buckets`` by a hash of that column,
+    and sorted by the key, so that in a search for a few keys Spark opens only their files.
     """
 
     def __init__(
@@ -60,19 +60,22 @@ class BatchTable:
 
     def read_batches(self, *batches: int) -> DataFrame:
         """What was written for the given finished batches."""
-        return self._read(map(self._folder, batches))
+        return self._read(batches).select(*self._schema.names)
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, not folded, of those buckets that hold the given rows' keys."""
-        wanted = {f"bucket={bucket}" for (bucket,) in rows.select(self._bucket()).distinct().collect()}
-        folders = map(self._folder, self._pieces(self._finished()))
-        return self._read(f"{at}/{name}" for at in folders for name in wanted & {*SharedPath(self._spark, at).names()})
+        wanted = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        stored = self._read(self._pieces(self._finished()))
+        return stored.where(F.col("bucket").isin(wanted)).select(*self._schema.names)
 
     def has(self, batch: int) -> bool:
         return batch in self._finished()
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+    def _read(self, batches: Sequence[int]) -> DataFrame:
+        # Naming the batches' folders spares Spark the listing of those that are unfinished or folded into a later one.
+        schema = f"{self._schema.toDDL()}, batch bigint, bucket bigint" if self._key else self._schema
+        options = {"basePath": self._path} if self._key and batches else {}
+        return self._spark.read.schema(schema).options(**options).parquet(*map(self._folder, batches))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self._key:
@@ -89,7 +92,7 @@ class BatchTable:
         return {int(batch): kind for batch, kind in markers}
 
     def _folder(self, batch: int) -> str:
-        return f"{self._path}/batch-{batch}"
+        return f"{self._path}/batch={batch}" if self._key else f"{self._path}/batch-{batch}"
 
     @staticmethod
     def _pieces(finished: dict[int, str]) -> list[int]:

@@ -36,6 +36,12 @@ def part_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def files_opened(df: DataFrame) -> int:
+    """How many files the scan reads; ``inputFiles`` also lists those that Spark prunes."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
 @pytest.mark.parametrize(
     "job, table",
     [
@@ -113,10 +119,11 @@ def test_a_merge_resumes_with_other_batches_and_more_input(spark, small_dir, tmp
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
         stop_before_marker(patch, f"{table}/_finished/2.")
         run(batches=3)
-    started = part_files(tmp_path / "out" / table / "batch-0")
+    (first_batch,) = (tmp_path / "out" / table).glob("batch[-=]0")
+    started = part_files(first_batch)
     add_the_rest()
     assert_same_table(run(batches=2).toArrow(), run_sql(small_dir, STATEMENTS[job]))
-    assert part_files(tmp_path / "out" / table / "batch-0") == started
+    assert started and part_files(first_batch) == started
 
 
 def test_a_search_for_a_key_opens_only_its_bucket(spark, tmp_path):
@@ -124,10 +131,27 @@ def test_a_search_for_a_key_opens_only_its_bucket(spark, tmp_path):
     for batch in range(4):
         table.add(batch, spark.range(100 * batch, 100 * batch + 100))
     found = table.read_buckets_of(spark.range(7, 8))
-    assert len(found.inputFiles()) == 2 and (7,) in rows_of(found)
+    assert files_opened(found) == 2 and (7,) in rows_of(found)
     assert table.read().count() == 400
 
 
+def test_spark_prunes_the_buckets_of_finished_batches(spark, tmp_path, monkeypatch):
+    table, key = BatchTable(spark, str(tmp_path / "table"), "id bigint", key="id", buckets=10), spark.range(7, 8)
+    assert table.read_buckets_of(key).isEmpty()
+    table.add(0, spark.range(0))
+    assert table.read_buckets_of(key).isEmpty()
+    table.add(1, spark.range(100))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        stop_before_marker(patch, "_finished")
+        table.add(2, key)
+    found = table.read_buckets_of(key)
+    assert found.columns == ["id"] and found.where("id = 7").count() == 1
+    assert len(found.inputFiles()) == 10 and files_opened(found) == 1
+    assert table.read_buckets_of(spark.range(0)).isEmpty()
+    table.add(2, key)
+    assert table.read_buckets_of(key).where("id = 7").count() == 2
+
+
 def test_a_batch_counts_once_and_only_when_it_is_finished(spark, tmp_path, monkeypatch):
     table = BatchTable(spark, str(tmp_path), "key string, n bigint", summed_by("key"), max_pieces=2)
     rows = small_table(spark, [("a", 1)], "key string, n bigint")
