@@ -5,8 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -50,7 +51,42 @@ def snapshot(df: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of the plan that it replaces, and in a loop of joins that estimate grows
     without bound. A written table starts again from its true size, so open-ended loops carry their state in one.
     """
-    path = new_folder(df.sparkSession, "snapshot")
+    return _written(df, new_folder(df.sparkSession, "snapshot"))
+
+
+class Scratch:
+    """Intermediate tables of one operator, in a new folder that is removed when the ``with`` block ends.
+
+    A result that leaves the block must therefore be stored elsewhere first, for example by ``snapshot``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def snapshot(self, df: DataFrame) -> DataFrame:
+        return _written(df, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def bucketed(self, df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+        """A table that joins and groupings by the keys read without a shuffle.
+
+        Writing does not shuffle either. Rows that lie as after ``repartition(buckets, *keys)`` make one file a bucket.
+        """
+        name = f"aislewise_{uuid.uuid4().hex}"
+        df.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=f"{self._folder}/{name}")
+        table = self._spark.table(name)
+        # A resolved table keeps its layout, and dropping an external one leaves its files.
+        self._spark.sql(f"drop table {name}")
+        return table
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
