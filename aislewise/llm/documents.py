@@ -43,3 +43,29 @@ def corpus_bytes(docs: DataFrame) -> int:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often and in whatever loop the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda total, value: total + value)
+
+
+def running_sums(values: Column) -> Column:
+    """Appending to an array copies it, so the sums are built in blocks of about the root of the length."""
+
+    def extended(sums: Column, value: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + value)
+
+    def from_base(base: Column, block: Column) -> Column:
+        return F.slice(F.aggregate(block, F.array(base), extended), 2, F.size(block))
+
+    def joined(blocks: Column) -> Column:
+        def with_totals(totals: Column) -> Column:
+            return F.transform(blocks, lambda block, rank: from_base(F.zeroifnull(F.get(totals, rank - 1)), block))
+
+        return F.flatten(let(from_base(F.lit(0), F.transform(blocks, lambda block: array_sum(block))), with_totals))
+
+    def in_blocks(whole: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(whole), size), lambda first: F.slice(whole, first, size))
+
+    return let(let(values, in_blocks), joined)

@@ -1,12 +1,13 @@
 """Each operator applied to a whole input table, with a row per document or page that is small enough to audit.
 
-The tables are ``documents (doc_id, text, lang, source)``, ``benchmark (item_id, text)`` and
-``pages (page_id, url, html)``. Texts, spans and ids are reported by their digests.
+The tables are ``documents (doc_id, text, lang, source)``, ``benchmark (item_id, text)``, ``pages (page_id, url, html)``
+and ``embeddings (vec_id, embedding, label)``. Texts, spans and ids are reported by their digests.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -21,13 +22,17 @@ from aislewise.llm.documents import document_id, document_text, read_corpus_tabl
 from aislewise.llm.jaccard_join import similarity_classes
 from aislewise.llm.language_id import LanguageIdentifier, Training
 from aislewise.llm.lsh_forest import LshForest
+from aislewise.llm.periodic_runs import Repetition, periodic_runs
 from aislewise.llm.personal_data import CORE_RECOGNIZERS, personal_spans
 from aislewise.llm.repeated_passages import remove_repeated_passages
+from aislewise.llm.secret_scan import CORE_RULES, find_secrets
 from aislewise.llm.shards import ShardedCorpus, per_input_row
 from aislewise.llm.text_quality import Limits, assess_quality
 from aislewise.llm.token_cache import vocabulary_file
 from aislewise.llm.token_files import read_token_files, write_token_files
+from aislewise.llm.vector_codes import Quantising, compress_vectors
 from aislewise.llm.word_frequencies import WordFrequencies
+from aislewise.operators.joins import lookup_join
 from aislewise.sources.outputs import Outputs
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -104,20 +109,14 @@ def quality_report(spark: SparkSession, data_dir: str, *, limits: Limits = Limit
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of those of the core kinds."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    core = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
+    found = docs.select(document_id(), computed_once(personal_spans(document_text())).alias("found"))
+    return _span_report(found, [recognizer.kind for recognizer in CORE_RECOGNIZERS])
 
-    def of_kind(*kinds: str) -> Column:
-        return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])))
-
-    return docs.select(document_id(), computed_once(personal_spans(document_text())).alias("found")).select(
-        "doc_id",
-        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in core],
-        F.sha2(listed(of_kind(*core)), 256).alias("base_sha256"),
-        listed(F.col("found")).alias("spans"),
-    )
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of passwords, keys and tokens in each document, with counts and a digest of those of the core kinds."""
+    docs = read_corpus_table(spark, data_dir, "documents").select(document_id(), "text")
+    return _span_report(find_secrets(docs).withColumnRenamed("secrets", "found"), [rule.kind for rule in CORE_RULES])
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, *, depth: int = 4) -> DataFrame:
@@ -147,6 +146,58 @@ def repeated_passage_report(spark: SparkSession, data_dir: str, *, window: int =
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def periodic_run_report(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
+    """Each document's longest run, the first on ties, with digests of all its runs and of its collapsed text."""
+    longest = "array_min(transform(runs, run -> struct(-run.length as rank, run))).run"
+    lines = "concat_ws('', transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, chr(10))))"
+    return (
+        periodic_runs(docs, repetition)
+        .withColumn("longest", F.expr(longest))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) as n_runs",
+            "longest.*",
+            "1000 * longest.length div longest.period as exponent_milli",
+            f"sha2({lines}, 256) as runs_sha256",
+            "sha2(collapsed_text, 256) as collapsed_sha256",
+            "n_words",
+            "n_dropped",
+        )
+    )
+
+
+def vector_code_report(spark: SparkSession, data_dir: str, *, quantising: Quantising = Quantising()) -> DataFrame:
+    """Each vector's code and error, the summed error of its label, and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = compress_vectors(vectors, quantising)
+    # Inside a struct, null labels are equal to each other.
+    coded = coded.withColumn("label", F.struct("label"))
+    return lookup_join(coded, coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def _span_report(spans: DataFrame, core: Sequence[str]) -> DataFrame:
+    """From ``(doc_id, found)``: a count for each core kind, a digest of their spans, and all spans as text."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(found: Column) -> Column:
+        return F.concat_ws(",", F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])))
+
+    return spans.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in core],
+        F.sha2(listed(of_kind(*core)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by the id's checksum, which any other tool can repeat. A row without an id is in no fold."""
     return (F.crc32(document_id().cast("string").cast("binary")) % of).eqNullSafe(fold).alias("held_out")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.documents import let
+from aislewise.llm.documents import array_sum, let, running_sums
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -42,7 +42,7 @@ def passes_luhn(digits: Column) -> Column:
         value = digit.cast("int") * (1 + place % 2)
         return F.when(value > 9, value - 9).otherwise(value)
 
-    return _sum(F.transform(F.split(F.reverse(digits), ""), worth)) % 10 == 0
+    return array_sum(F.transform(F.split(F.reverse(digits), ""), worth)) % 10 == 0
 
 
 def passes_mod_97(account: Column) -> Column:
@@ -179,7 +179,7 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
             fields = {"kind": F.lit(recognizer.kind), "start": start, "end": end, "score": score}
             return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-        ends = _running_sums(F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match)))
+        ends = running_sums(F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match)))
         found = F.transform(ends, lambda end, number: F.when(recognizer.is_valid(matches[number]), span(number, end)))
         return F.filter(found, lambda entry: entry.isNotNull())
 
@@ -198,32 +198,6 @@ def _score(recognizer: Recognizer, context: Column) -> Column:
     return F.round(F.least(recognizer.score + change, F.lit(1.0)), 6)
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0), lambda total, value: total + value)
-
-
-def _running_sums(values: Column) -> Column:
-    """Appending to an array copies it, so the sums are built in blocks of about the root of the length."""
-
-    def extended(sums: Column, value: Column) -> Column:
-        return F.array_append(sums, F.element_at(sums, -1) + value)
-
-    def from_base(base: Column, block: Column) -> Column:
-        return F.slice(F.aggregate(block, F.array(base), extended), 2, F.size(block))
-
-    def joined(blocks: Column) -> Column:
-        def with_totals(totals: Column) -> Column:
-            return F.transform(blocks, lambda block, rank: from_base(F.zeroifnull(F.get(totals, rank - 1)), block))
-
-        return F.flatten(let(from_base(F.lit(0), F.transform(blocks, lambda block: _sum(block))), with_totals))
-
-    def in_blocks(whole: Column) -> Column:
-        size = F.ceil(F.sqrt(F.size(whole))).cast("int")
-        return F.transform(F.sequence(F.lit(1), F.size(whole), size), lambda first: F.slice(whole, first, size))
-
-    return let(let(values, in_blocks), joined)
-
-
 def _cut(chunks: Column, start: Column, end: Column) -> Column:
     """A part of a text that is held in chunks, since taking it from the whole text would count from the beginning."""
     first, last = (F.floor(place / CHUNK_CHARS).cast("int") for place in (start, end))
