@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aislewise.llm.arrays import as_lists, offsets_of, owners, portions, ranges, run_starts, small_batches
+from aislewise.llm.arrays import as_lists, owners, portions, ranges, run_starts, small_batches
 from aislewise.llm.documents import document_id, document_text
 from aislewise.llm.recompression import BACKWARD, FORWARD, Grammar
 from aislewise.llm.words import Words

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.sql import computed_once, quoted, text
-from aislewise.llm.documents import let, running_sums
+from aislewise.llm.documents import running_sums
 from aislewise.llm.personal_data import masked
 from aislewise.llm.trigram_index import TrigramIndex
 from aislewise.llm.trigram_queries import all_of, trigram_query, trigrams_in
