@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from aislewise.functions.sql import quoted
-from aislewise.sources.storage import materialize_measured
+from aislewise.sources.storage import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -35,9 +35,9 @@ class Lookup:
         return cls(table, fits_broadcast(table))
 
     @classmethod
-    def stored(cls, table: DataFrame) -> Lookup:
+    def stored(cls, table: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Lookup:
         """Store a table and measure it on the way."""
-        table, size = materialize_measured(table, _size(table))
+        table, size = materialize_measured(table, _size(table), store)
         return cls(table, size <= MAX_BROADCAST_BYTES)
 
     def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

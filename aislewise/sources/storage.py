@@ -39,10 +39,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, total: Column) -> tuple[DataFrame, int]:
-    """``materialize``, with a sum or count that is taken on the way. A task that is run again may be counted twice."""
+def materialize_measured(
+    df: DataFrame, total: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Store the rows, with a sum or count that is taken on the way. A task that is run again may be counted twice."""
     measure = Observation()
-    return materialize(df.observe(measure, total.alias("total"))), measure.get["total"]
+    return store(df.observe(measure, total.alias("total"))), measure.get["total"]
 
 
 def snapshot(df: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -35,11 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 
 
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A text that changes when files of the table are added, removed or written anew."""
-    path = f"{data_dir}/{name}.parquet"
-    files = sorted(spark.read.schema(TABLES[name]).parquet(path).inputFiles())
-    marks = [files, SharedPath(spark, path).size(), [SharedPath(spark, first).modified_at() for first in files[:1]]]
-    return hashlib.sha256(repr(marks).encode()).hexdigest()
+    """A text that changes when files of the table are added, removed or written anew. No file is opened."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 
 def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
