@@ -8,7 +8,7 @@ sample costs time but never changes a result.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,20 +70,38 @@ class Boundaries:
         ]
         return cls(np.array(cuts, np.dtype(fields, align=True)), root, next(cells))
 
+    def divided(self, inner: Mapping[int, Boundaries]) -> Boundaries:
+        """These boundaries with some cells cut up further, each by boundaries that were fitted to its own points."""
+        cuts, leaves, cut_count, cell_count = [], ~np.arange(self.cell_count), 0, self.cell_count
+        for cell, branch in sorted(inner.items()):
+            cells = np.append(cell, cell_count + np.arange(branch.cell_count - 1))
+            branch_cuts, leaves[cell] = branch._renumbered(cut_count, ~cells)
+            cuts.append(branch_cuts)
+            cut_count, cell_count = cut_count + len(branch_cuts), cell_count + branch.cell_count - 1
+        trunk, root = self._renumbered(cut_count, leaves)
+        return Boundaries(_with_spans(np.concatenate([*cuts, trunk], dtype=trunk.dtype), root), root, cell_count)
+
     def locate(self, points: np.ndarray, needed: np.ndarray | None = None) -> np.ndarray:
-        """The cell of each point or, given the dimension that each has ``needed``, a cell nearby that has it."""
+        """The cell of each point or, given the dimension that each has ``needed``, a cell nearby that has it.
+
+        A point first takes the detour that any of its gaps asks for, so that all its needs tend to get the same cell.
+        """
         cuts, place = self.cuts, np.full(len(points), self.root)
         while len(rows := np.flatnonzero(place >= 0)):
             at = place[rows]
             side = _side(points[rows, cuts["dimension"][at]], cuts["up_to"][at], cuts["from"][at])
-            place[rows] = cuts["sides"][at, side if needed is None else cuts["detours"][at, side, needed[rows]]]
+            if needed is not None:
+                asking = (cuts["detours"][at, side] != side[:, None]) & np.isnan(points[rows])
+                side = np.where(asking.any(axis=1), cuts["detours"][at, side, asking.argmax(axis=1)], side)
+                side = cuts["detours"][at, side, needed[rows]]
+            place[rows] = cuts["sides"][at, side]
         return (~place).astype(np.int32)
 
     def least_by_place(self, per_cell: np.ndarray) -> np.ndarray:
         """An array that gives, for any place as its index, the least of the values of the cells at or below it."""
-        least = np.concatenate([np.zeros(len(self.cuts), per_cell.dtype), per_cell[::-1]])
+        least = np.concatenate([np.zeros((len(self.cuts), *per_cell.shape[1:]), per_cell.dtype), per_cell[::-1]])
         for cut, sides in enumerate(self.cuts["sides"]):
-            least[cut] = least[sides].min()
+            least[cut] = least[sides].min(axis=0)
         return least
 
     def visits(
@@ -117,6 +135,26 @@ class Boundaries:
                 rows, at, spent = np.broadcast_to(rows, at.shape)[onward], at[onward], spent[onward]
         return tuple(np.hstack(found))
 
+    def _renumbered(self, first_cut: int, leaves: np.ndarray) -> tuple[np.ndarray, int]:
+        """The cuts and the root, with cuts counted from ``first_cut`` and cells replaced by the given places."""
+        cuts, places = self.cuts.copy(), np.concatenate([first_cut + np.arange(len(self.cuts)), leaves[::-1]])
+        has_aside = cuts["aside"] != _NOWHERE
+        cuts["sides"], cuts["aside"][has_aside] = places[cuts["sides"]], places[cuts["aside"][has_aside]]
+        return cuts, int(places[self.root])
+
+
+def _with_spans(cuts: np.ndarray, root: int) -> np.ndarray:
+    """Set each cut's span to what the cuts above it leave of its dimension."""
+    pending = [(root, {})]
+    while pending:
+        place, spans = pending.pop()
+        if place >= 0:
+            cut, dimension = cuts[place], cuts["dimension"][place]
+            cut["low"], cut["high"] = low, high = spans.get(dimension, (-np.inf, np.inf))
+            below, above = spans | {dimension: (low, cut["up_to"])}, spans | {dimension: (cut["from"], high)}
+            pending += [(cut["sides"][0], below), (cut["sides"][1], above), (cut["aside"], spans)]
+    return cuts
+
 
 def _side(values: np.ndarray, up_to: np.ndarray | float, start: np.ndarray | float) -> np.ndarray:
     return np.where(values <= up_to, 0, np.where(values >= start, 1, 2))

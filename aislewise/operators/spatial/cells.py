@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from aislewise.functions.numbers import uniform_hash
 from aislewise.functions.sql import integers
 from aislewise.operators.joins import task_count
 from aislewise.operators.spatial.arrays import as_lists, as_matrix
@@ -18,14 +20,17 @@ from aislewise.operators.spatial.points import sample_matrix
 
 # Groups differ widely in their work, so they get up to this many times the usual number of tasks.
 HEAVY_TASK_FACTOR = 4
+# A crowded cell is cut into this many times the fewest pieces that would do, so that chance leaves none too large.
+HEADROOM = 3
 
 
 @dataclass(frozen=True)
 class Blocking:
     """Sizes that bound a task's memory and trade shuffle volume against parallelism. No exact result depends on them.
 
-    A table is cut into ``min_cells`` cells or more, of between ``min_cell_rows`` and ``max_cell_rows`` rows. Cells grow
-    beyond that only when there would be more than ``max_cells``, which bounds the sample behind the boundaries.
+    A table is cut into ``min_cells`` cells or more, of about ``min_cell_rows`` to ``max_cell_rows`` rows. One sample
+    places the boundaries of at most ``max_cells``. Where that is too few, executors cut each crowded cell by a sample
+    of its own, until none has more than ``max_cell_rows`` distinct points.
     """
 
     min_cell_rows: int = 512
@@ -53,21 +58,24 @@ class Cells:
         rows = points.count() if rows is None else rows
         wanted = int(blocking.cell_count(rows) * SAMPLE_PER_CELL)
         sample = sample_matrix(points, wanted, rows, seed) if wanted > SAMPLE_PER_CELL else np.empty((0, 0))
-        return cls(Boundaries.fit(sample, incomplete), blocking)
+        cells, before = cls(Boundaries.fit(sample, incomplete), blocking), 0
+        while rows > blocking.max_cells * blocking.max_cell_rows and cells.count > before:
+            cells, before = cells._with_crowded_divided(points, incomplete), cells.count
+        return cells
 
     @property
     def count(self) -> int:
         return self.boundaries.cell_count
 
-    def place(self, points: DataFrame, *needed: str) -> DataFrame:
-        """Add each point's ``cell``. A column may name a dimension that the cell's points are ``needed`` to have."""
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``cell``."""
         boundaries = self.boundaries
 
         @F.arrow_udf("int")
-        def locate(*columns: pa.Array) -> pa.Array:
-            return pa.array(boundaries.locate(as_matrix(columns[0]), *map(np.asarray, columns[1:])))
+        def locate(point: pa.Array) -> pa.Array:
+            return pa.array(boundaries.locate(as_matrix(point)))
 
-        return points.withColumn("cell", locate("point", *needed))
+        return points.withColumn("cell", locate("point"))
 
     def to_visit(
         self, points: np.ndarray, reach: np.ndarray, home: np.ndarray, enters: Callable[..., np.ndarray] | None = None
@@ -104,6 +112,25 @@ class Cells:
         hosts, tiles = members.where(f"{count} > 0").withColumn("tile", copies), int(shares.sum())
         return in_tiles(guests, "tile", tiles).cogroup(in_tiles(hosts, "tile", tiles)).applyInArrow(function, schema)
 
+    def _with_crowded_divided(self, points: DataFrame, incomplete: bool) -> Cells:
+        """Each crowded cell's sample goes to one task, and only the cuts that it finds are collected."""
+
+        def fit(sample: pa.Table) -> pa.Table:
+            inner = Boundaries.fit(as_matrix(sample.sort_by("hash")["point"]), incomplete)
+            return pa.table({"cell": sample["cell"][:1], "inner": [pickle.dumps(vars(inner))]})
+
+        placed, sizes = self.place(points.selectExpr("point", "xxhash64(point) as hash")), np.zeros(self.count, int)
+        for cell, size in placed.groupBy("cell").agg(F.count_distinct("hash")).collect():
+            sizes[cell] = size
+        if sizes.max() <= (limit := self.blocking.max_cell_rows):
+            return self
+        pieces = np.clip(HEADROOM * sizes // limit, None, max(self.blocking.max_cells, HEADROOM)) * (sizes > limit)
+        size, wanted = f"{integers(sizes, 'bigint')}[cell]", f"{integers(pieces * SAMPLE_PER_CELL)}[cell]"
+        sampled = placed.where(uniform_hash("hash", self.count) * F.expr(size) < F.expr(wanted)).distinct()
+        fitted = self.group(sampled).applyInArrow(fit, "cell int, inner binary").collect()
+        inner = {cell: Boundaries(**pickle.loads(fields)) for cell, fields in fitted}
+        return Cells(self.boundaries.divided(inner) if self.count > 1 else inner[0], self.blocking)
+
 
 def in_tiles(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Rows grouped by a column that holds a ``number`` below ``count``, with the groups dealt out to tasks in turn.

@@ -23,7 +23,7 @@ def with_matches(queries: DataFrame, members: DataFrame, cells: Cells, search: N
     """Add each query's ``matches`` among the members, nearest first.
 
     Both are stored tables with ``id``, ``point`` and ``cell``; any further column of the queries is part of their key.
-    A match is ``(rank, id, cell, value)``: the distance as it is compared, the member, and what the search reports.
+    A match is ``(rank, id, cell, value)``: the distance as it is compared, the member, and the exact distance.
     """
     columns, keys = queries.columns, queries.drop("point", "cell").schema
 
@@ -32,7 +32,7 @@ def with_matches(queries: DataFrame, members: DataFrame, cells: Cells, search: N
             "rank": search.rank(found.distances),
             "id": there["id"].to_numpy()[found.columns],
             "cell": there["cell"].to_numpy()[found.columns],
-            "value": search.reported(here, there, found),
+            "value": found.distances,
         }
         return as_lists(pa.StructArray.from_arrays(list(fields.values()), list(fields)), found.rows, len(here))
 
@@ -53,7 +53,7 @@ def with_matches(queries: DataFrame, members: DataFrame, cells: Cells, search: N
     first = materialize(cells.meet(queries, members, search_first, first_schema))
     visitors = first.select(*keys.names, "point", "ceiling", F.explode("to_visit").alias("cell"))
     further_schema = f"{keys.toNullable().toDDL()}, {_MATCHES}"
-    further = cells.meet(search.worthwhile(visitors, members), members, search_further, further_schema)
+    further = cells.meet(visitors, members, search_further, further_schema)
 
     stayed = F.size("to_visit") == 0
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, search.k)

@@ -9,7 +9,6 @@ from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from aislewise.operators.spatial import arrays
 from aislewise.operators.spatial.boundaries import SAMPLE_PER_CELL, Boundaries
@@ -34,8 +33,8 @@ class Block:
 
     @classmethod
     def of(cls, table: pa.Table) -> Block:
-        optional = [table[name].to_numpy() if name in table.column_names else None for name in ("size", "gap")]
-        return cls(table["id"].to_numpy(), arrays.as_matrix(table["point"]), *optional)
+        sizes = table["size"].to_numpy() if "size" in table.column_names else None
+        return cls(table["id"].to_numpy(), arrays.as_matrix(table["point"]), sizes)
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -113,14 +112,6 @@ class Nearest:
         """How far in plain space a member can lie per unit of this distance; NaN for a query that nothing matches."""
         return 1.0
 
-    def reported(self, queries: pa.Table, members: pa.Table, found: Pairs) -> np.ndarray:
-        """The value that is returned with each match."""
-        return found.distances
-
-    def worthwhile(self, visitors: DataFrame, members: DataFrame) -> DataFrame:
-        """The visitors without those whose ``cell`` is known to hold nothing for them."""
-        return visitors
-
     def rank(self, distances: np.ndarray) -> np.ndarray:
         """Distances as they are compared."""
         return distances.round(TIE_DECIMALS) if self.rounded else distances

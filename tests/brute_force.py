@@ -44,6 +44,35 @@ def dbscan(points: np.ndarray, eps: float, min_points: int) -> tuple[np.ndarray,
     return labels, core
 
 
+def density_hierarchy(points: np.ndarray, min_points: int) -> np.ndarray:
+    """Per point: the least radius at which it is no outlier, at which it is core, and its ``first_joins``."""
+    distances = distance_matrix(points).round(9)
+    core = np.sort(distances)[:, min_points - 1]
+    beside_core = np.maximum(distances, core)
+    return np.column_stack([beside_core.min(axis=1), core, first_joins(np.maximum(beside_core, core[:, None]))])
+
+
+def first_joins(heights: np.ndarray) -> np.ndarray:
+    """Per node of a graph: the least height at which it reaches a lower node, and the lowest that it then reaches."""
+    found, lowest = np.full((len(heights), 2), np.nan), np.arange(len(heights))
+    for height in np.unique(spanning_heights(heights)):
+        for a, b in zip(*np.divmod(np.flatnonzero(heights == height), len(heights))) if height < np.inf else []:
+            lowest[lowest == max(lowest[a], lowest[b])] = min(lowest[a], lowest[b])
+        joining = np.isnan(found[:, 0]) & (lowest < np.arange(len(heights)))
+        found[joining, 0], found[joining, 1] = height, lowest[joining]
+    return found
+
+
+def spanning_heights(heights: np.ndarray) -> np.ndarray:
+    """The sorted heights of a minimum spanning tree, by Prim's rule; infinite for each gap between components."""
+    pending, needed, found = np.arange(1, len(heights)), heights[0], []
+    while len(pending):
+        node = pending[needed[pending].argmin()]
+        found.append(needed[node])
+        pending, needed = pending[pending != node], np.minimum(needed, heights[node])
+    return np.sort(found)
+
+
 def ward_linkage(points: np.ndarray) -> list[tuple[int, int, float, int]]:
     """``(left node, right node, height, size)`` from always merging the cheapest pair, the first one on ties."""
     count = len(points)

@@ -16,6 +16,7 @@ from aislewise.plans import views_sql
 from aislewise.schema import TABLES
 from aislewise.sources.storage import materialize
 from aislewise.sources.tables import small_table
+from tests import brute_force
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
@@ -59,6 +60,17 @@ def spending_matrix(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
     return points.index.to_numpy(), np.stack(points["point"].to_numpy())
 
 
+def awkward_points(count: int, dimensions: int, seed: int = 0) -> np.ndarray:
+    """Loose and very tight groups, one far outlier, and a third of all rows on the same spot."""
+    random = np.random.default_rng(seed)
+    group = random.integers(4, size=count)
+    spread = np.array([0.1, 0.05, 0.03, 1e-6])[group, None]
+    points = random.random((4, dimensions))[group] + spread * random.normal(size=(count, dimensions))
+    points[random.random(count) < 1 / 3] = 0.5
+    points[count // 2] = 1e6
+    return points
+
+
 def point_table(spark, matrix, ids=None):
     """A stored point table in several partitions."""
     matrix = np.asarray(matrix, dtype=float).reshape(len(matrix), -1)
@@ -90,6 +102,17 @@ def assert_same_rows(actual, expected) -> None:
     assert not different, f"{len(different)} rows differ, such as\n{different[0][0]}\ninstead of\n{different[0][1]}"
 
 
+def assert_nested_cuts(nested: pd.DataFrame, linkage: list[tuple], heights) -> None:
+    """Rows by level and id hold each height's cut of the linkage, with sizes and parents."""
+    parents = np.full(len(linkage) + 1, np.nan)
+    assert len(nested) == len(heights) * len(parents)
+    for level, height in enumerate(heights):
+        labels = brute_force.cut(linkage, len(parents) - sum(merge[2] < height for merge in linkage))
+        expected = np.column_stack([np.full(len(labels), height), labels, np.bincount(labels)[labels], parents])
+        np.testing.assert_array_equal(nested.loc[level], expected)
+        parents = labels
+
+
 def _order(row: tuple) -> tuple[str, str]:
     row = [value.timestamp() if isinstance(value, datetime) else value for value in row]
     exact = [value for value in row if not isinstance(value, float)]
