@@ -22,6 +22,14 @@ def as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**9)
 
 
+def evenly_spaced(first: float, last: float, step: float) -> list[float]:
+    """The numbers from the first up to the last, both included, without the drift of adding doubles."""
+    if step <= 0 or last < first:
+        raise ValueError("A range needs a positive step, and an end that is not below its start")
+    first, last, step = map(as_fraction, (first, last, step))
+    return [float(first + place * step) for place in range((last - first) // step + 1)]
+
+
 def wide(count: str) -> Column:
     """A count as a decimal, so that products of counts neither overflow nor lose digits."""
     return F.col(count).cast("decimal(18,0)")

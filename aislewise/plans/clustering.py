@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.clustering import dbscan, kmeans, silhouette, ward
 from aislewise.operators.clustering.centres import Centres, nearest_in_each
+from aislewise.operators.clustering.density_tree import radius_sweep
 from aislewise.operators.clustering.kmeans import SEED
 from aislewise.operators.clustering.spectral import spectral_labels
 from aislewise.operators.clustering.umap import umap_layout
@@ -75,7 +76,7 @@ def dbscan_eps_sweep(
     min_points: int = MIN_POINTS,
 ) -> DataFrame:
     """Count density clusters, core points and outliers at several radii, to choose one."""
-    return dbscan.radius_sweep(views.spending_points(spark, data_dir), radii, min_points)
+    return radius_sweep(views.spending_points(spark, data_dir), radii, min_points)
 
 
 def dbscan_outlier_split(
@@ -144,7 +145,7 @@ def ward_clusters(
     spark: SparkSession,
     data_dir: str,
     *,
-    clusters: int = 8,
+    clusters: int | None = 8,
     line: float | None = None,
     blocking: Blocking = ward.BLOCKING,
 ) -> DataFrame:

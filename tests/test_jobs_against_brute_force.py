@@ -33,7 +33,16 @@ from aislewise.plans import (
 )
 from aislewise.schema import BASKET_RECORD, CUSTOMER_NUMBERS, CUSTOMER_RECORD, LOCATION, SPEND, TABLES
 from tests import brute_force
-from tests.support import assert_same_table, frame, input_folder, read_csv_parts, run_sql, spending_matrix, sql_frame
+from tests.support import (
+    assert_nested_cuts,
+    assert_same_table,
+    frame,
+    input_folder,
+    read_csv_parts,
+    run_sql,
+    spending_matrix,
+    sql_frame,
+)
 
 
 @cache
@@ -236,7 +245,7 @@ def test_ward_linkage(spark, data_dir):
     assert_array_equal(result["above_line"], result["distance"] > 5)
 
 
-@pytest.mark.parametrize("blocking", [ward.BLOCKING, Blocking(min_cell_rows=200)], ids=["one cell", "many cells"])
+@pytest.mark.parametrize("blocking", [ward.BLOCKING, Blocking(200, 800)], ids=["few cells", "many cells"])
 def test_ward_clusters(spark, data_dir, blocking):
     result = per_customer(clustering.ward_clusters, spark, data_dir, blocking=blocking)
     assert_array_equal(result["cluster"], brute_force.cut(ward_linkage(data_dir), 8))
@@ -376,6 +385,33 @@ def test_choose_outlier_radius(spark, data_dir, preparation_dir):
     assert found[3].outliers == np.sum(status == "noise")
 
 
+def test_density_hierarchy(spark, data_dir, preparation_dir):
+    table = sql_frame(data_dir, cleaning_sql.FEATURE_TABLE)[prepared(data_dir)[0] != "over_cap"]
+    points = brute_force.min_max(brute_force.imputed(table.to_numpy(), table.to_numpy(), 5), table.to_numpy())
+    result = frame(selection.density_hierarchy(spark, data_dir, output_dir=preparation_dir).fillna({"joins_id": -1}))
+    expected = brute_force.density_hierarchy(points, 5)
+    assert_array_equal(result.index, table.index)
+    assert_array_equal(result.pop("joins_id"), [-1, *table.index[expected[1:, 3].astype(int)]])
+    assert_allclose(result, expected[:, :3], rtol=0, atol=2e-9)
+
+    sweep = pd.read_parquet(f"{preparation_dir}/radius_sweep").sort_values("step")
+    assert sweep["eps"].tolist() == [hundredths / 100 for hundredths in range(50, 131, 2)]
+    for row in sweep[::8].itertuples():
+        labels, core = brute_force.dbscan(points, row.eps, 5)
+        assert (row.clusters, row.core_points, row.outliers) == (labels.max() + 1, core.sum(), np.sum(labels < 0))
+
+
+def test_nested_ward_segments(spark, data_dir, preparation_dir, monkeypatch):
+    status, _, scaled = prepared(data_dir)
+    linkage = brute_force.ward_linkage(clustered_features(scaled[status == "kept"]))
+    nested = selection.nested_ward_segments(spark, data_dir, output_dir=preparation_dir)
+    assert_nested_cuts(frame(nested, ["level", "customer_id"]), linkage, [27, 9, 3, 1, 0.5, 0])
+
+    monkeypatch.delattr(ward.WardTree, "fit")
+    nested = selection.nested_ward_segments(spark, data_dir, output_dir=preparation_dir, heights=[2])
+    assert_nested_cuts(frame(nested, ["level", "customer_id"]), linkage, [2])
+
+
 def test_choose_cluster_count(spark, data_dir, preparation_dir):
     status, _, scaled = prepared(data_dir)
     kept = clustered_features(scaled[status == "kept"])
