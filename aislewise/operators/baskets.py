@@ -100,7 +100,7 @@ def estimated_item_summary(sketches: DataFrame) -> DataFrame:
 
 
 def purchase_facts(baskets: DataFrame) -> DataFrame:
-    """One row per customer and distinct invoice (``item`` null) or distinct item (``invoice_id`` null).
+    """A row for each invoice (``item`` null) and each item (``invoice_id`` null) of a customer, as often as it occurs.
 
     A customer with a row that lacks its invoice id also has a fact with neither, so no customer goes unrecorded.
     """
@@ -110,12 +110,11 @@ def purchase_facts(baskets: DataFrame) -> DataFrame:
         with_goods(known)
         .select(CUSTOMER_ID, "invoice_id", F.explode(entries).alias("item"))
         .selectExpr(CUSTOMER_ID, "if(item is null, invoice_id, null) as invoice_id", "item")
-        .distinct()
     )
 
 
 def count_facts(facts: DataFrame) -> DataFrame:
-    """The number of ``invoices`` and ``products`` among each customer's ``purchase_facts``."""
+    """The number of ``invoices`` and ``products`` among each customer's distinct ``purchase_facts``."""
     return facts.groupBy(CUSTOMER_ID).agg(F.count("invoice_id").alias("invoices"), F.count("item").alias("products"))
 
 
@@ -128,7 +127,7 @@ def as_basket_stats(counts: DataFrame) -> DataFrame:
 
 def basket_stats(baskets: DataFrame) -> DataFrame:
     """Each customer's distinct invoices, malformed lists included, and distinct products."""
-    return as_basket_stats(count_facts(purchase_facts(baskets)))
+    return as_basket_stats(count_facts(purchase_facts(baskets).distinct()))
 
 
 def item_categories(mapping: DataFrame) -> DataFrame:

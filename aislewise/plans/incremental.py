@@ -20,7 +20,7 @@ from aislewise.plans import views
 from aislewise.plans.mining import MIN_CONFIDENCE, MIN_SUPPORT
 from aislewise.schema import TABLES
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.storage import SharedPath, set_aside
+from aislewise.sources.storage import set_aside
 from aislewise.sources.tables import fingerprints, read_table
 from aislewise.streaming import customers, invoices
 from aislewise.streaming.inbox import Inbox
@@ -28,8 +28,6 @@ from aislewise.streaming.inbox import Inbox
 DELIVERIES = 3
 # The column of each feed that names a row, and the one that gives its order of arrival.
 FEED_COLUMNS = {"basket_feed": ("invoice_id", "received_at"), "customer_updates": ("update_id", "update_id")}
-HISTORY_BYTES_PER_BUCKET = 128 << 20
-MIN_BUCKETS = 8
 
 
 def upsert_customers(
@@ -49,12 +47,9 @@ def merge_basket_stats(
 ) -> DataFrame:
     """Count each customer's invoices and products once from the history, then add only what the feed brings anew."""
     outputs = Outputs(spark, output_dir, "merge_basket_stats")
-    history_bytes = SharedPath(spark, f"{data_dir}/customer_basket.parquet").size()
-    stats = invoices.BasketStats(outputs, max(history_bytes // HISTORY_BYTES_PER_BUCKET, MIN_BUCKETS))
-    start = partial(stats.start, views.basket_rows(spark, data_dir))
-    _start_from(outputs, data_dir, ["customer_basket"], start, results=["facts", "counts"])
-    _merge_deliveries(outputs, data_dir, "basket_feed", batches, stats.merge)
-    return stats.read()
+    start = partial(invoices.start_basket_stats, views.basket_rows(spark, data_dir), outputs)
+    _start_from(outputs, data_dir, ["customer_basket"], start, results=["counts"])
+    return invoices.track_basket_stats(_replay(outputs, data_dir, "basket_feed", batches), outputs)
 
 
 def stream_prepare_baskets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -146,5 +141,5 @@ def _merge_deliveries(
         merge(batch, outputs.spark.read.schema(TABLES[name]).parquet(folder))
 
 
-def _replay(outputs: Outputs, data_dir: str, name: str) -> DataFrame:
-    return _received(outputs, data_dir, name, DELIVERIES).as_stream(TABLES[name], DELIVERIES)
+def _replay(outputs: Outputs, data_dir: str, name: str, batches: int = DELIVERIES) -> DataFrame:
+    return _received(outputs, data_dir, name, batches).as_stream(TABLES[name], batches)

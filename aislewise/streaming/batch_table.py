@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aislewise.sources.storage import SharedPath, publish
@@ -22,9 +21,6 @@ class BatchTable:
     ``fold`` combines the rows of several batches, for example by summing counts or keeping the latest version. It is
     applied on reading, so a small batch does not rewrite a large table. Once ``max_pieces`` folders would have to be
     read, the next batch is written as the complete folded table.
-
-    With a ``key``, the table is partitioned by ``batch`` and ``bucket``, one of ``buckets`` by a hash of that column,
-    and sorted by the key, so that in a search for a few keys Spark opens only their files.
     """
 
     def __init__(
@@ -34,10 +30,7 @@ class BatchTable:
         schema: StructType | str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
         max_pieces: int = 16,
-        key: str | None = None,
-        buckets: int = 1,
     ):
-        self._key, self._buckets = key, buckets
         self._spark, self._path, self._fold, self._max_pieces = spark, path, fold, max_pieces
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -49,50 +42,27 @@ class BatchTable:
             raise ValueError(f"Batch {batch} comes after batch {max(finished)} in {self._path}")
         rows, pieces, kind = rows.select(*self._schema.names), self._pieces(finished), _PARTIAL
         if self._fold and len(pieces) >= self._max_pieces:
-            rows, kind = self._fold(rows.union(self.read_batches(*pieces))), _COMPLETE
-        publish(self._spark, self._folder(batch), self._writer(rows).parquet)
+            rows, kind = self._fold(rows.union(self._read(pieces))), _COMPLETE
+        publish(self._spark, self._folder(batch), rows.write.parquet)
         SharedPath(self._spark, f"{self._path}/_finished/{batch}.{kind}").write_text("")
 
     def read(self) -> DataFrame:
         """The table as of now; later batches do not change the returned rows."""
-        rows = self.read_batches(*self._pieces(self._finished()))
+        rows = self._read(self._pieces(self._finished()))
         return self._fold(rows) if self._fold else rows
 
-    def read_batches(self, *batches: int) -> DataFrame:
-        """What was written for the given finished batches."""
-        return self._read(batches).select(*self._schema.names)
-
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows, not folded, of those buckets that hold the given rows' keys."""
-        wanted = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
-        stored = self._read(self._pieces(self._finished()))
-        return stored.where(F.col("bucket").isin(wanted)).select(*self._schema.names)
-
     def has(self, batch: int) -> bool:
         return batch in self._finished()
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
-        # Naming the batches' folders spares Spark the listing of those that are unfinished or folded into a later one.
-        schema = f"{self._schema.toDDL()}, batch bigint, bucket bigint" if self._key else self._schema
-        options = {"basePath": self._path} if self._key and batches else {}
-        return self._spark.read.schema(schema).options(**options).parquet(*map(self._folder, batches))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self._key:
-            return rows.write
-        # Rebalancing cuts up the bucket of a hot key, which repartitioning would leave to one task.
-        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        return dealt.sortWithinPartitions("bucket", self._key).write.partitionBy("bucket")
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets))
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, batches))
 
     def _finished(self) -> dict[int, str]:
         markers = (name.split(".") for name in SharedPath(self._spark, f"{self._path}/_finished").names())
         return {int(batch): kind for batch, kind in markers}
 
     def _folder(self, batch: int) -> str:
-        return f"{self._path}/batch={batch}" if self._key else f"{self._path}/batch-{batch}"
+        return f"{self._path}/batch-{batch}"
 
     @staticmethod
     def _pieces(finished: dict[int, str]) -> list[int]:

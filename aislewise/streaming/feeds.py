@@ -18,6 +18,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A state that starts large is saved as RocksDB's own files, or every restart would replay the log of its seeding.
+SEEDED_STATE = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}
 BATCH_BYTES_PER_CORE = 128 << 20
 
 
@@ -26,11 +28,11 @@ def max_batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str], seed: DataFrame | None = None) -> DataFrame:
     """Each key's first row, however late it comes again. There is no watermark, so the state keeps every key.
 
     Spark's streaming deduplication shuffles all rows, so copies are first removed where they are read; otherwise one
-    busy key would send a large share of every batch to a single task.
+    busy key would send a large share of every batch to a single task. A ``seed`` is a further stream, without copies.
     """
     keys = list(keys)
 
@@ -40,7 +42,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates(keys)
+    thinned = stream.mapInArrow(drop_local_copies, stream.schema)
+    return (thinned if seed is None else thinned.unionByName(seed)).dropDuplicates(keys)
 
 
 def process_available(stream: DataFrame, progress_folder: str, handle: Callable[[DataFrame, int], None]) -> None:

@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numbers import utc_date
 from aislewise.operators import baskets
-from aislewise.operators.joins import Lookup, lookup_join
+from aislewise.operators.joins import Lookup
 from aislewise.operators.offers import Recommender
 from aislewise.schema import CUSTOMER_ID, without
-from aislewise.session import run_together
+from aislewise.session import default_settings, run_together
 from aislewise.sources.outputs import Outputs
-from aislewise.sources.storage import materialize
 from aislewise.streaming.batch_table import BatchTable
-from aislewise.streaming.feeds import first_arrivals, process_available
+from aislewise.streaming.feeds import SEEDED_STATE, first_arrivals, process_available
 
 LATE_HOURS = 24
-FACT_PIECES = 64
 
 _IS_LATE = f"unix_micros(received_at) - unix_micros(issued_at) > {LATE_HOURS * 3_600_000_000}L"
 
@@ -125,37 +123,30 @@ def store_checkout_offers(feed: DataFrame, segments: DataFrame, rules: DataFrame
     return offers.read()
 
 
-class BasketStats:
-    """Each customer's distinct invoices and products, kept current batch by batch.
+def start_basket_stats(history: DataFrame, outputs: Outputs) -> None:
+    """Store which invoices and items each customer has had so far, for ``track_basket_stats`` to start from."""
+    facts = outputs.store("history_facts", baskets.purchase_facts(history).distinct())
+    outputs.write("history_counts", baskets.count_facts(facts))
 
-    One table holds which invoices and items each customer has had, and another the counts. A batch adds the facts that
-    are new and their counts, so no earlier basket is parsed or counted again, and it reads only those of the
-    ``buckets`` of facts that hold its buyers. Their number must stay the same for a folder. Batch 0 is the history.
+
+def track_basket_stats(feed: DataFrame, outputs: Outputs) -> DataFrame:
+    """Keep each customer's distinct invoices and products, and how many of the invoices the history did not have.
+
+    Every fact is a key of the stream's state, which the first batch seeds from ``start_basket_stats``. A later batch
+    looks up only its own facts and counts those that are new, so its work does not grow with the history. The facts of
+    a busy account are spread over all tasks like any others.
     """
+    spark, arriving = outputs.spark, baskets.purchase_facts(feed)
+    history = spark.readStream.schema(arriving.schema).parquet(outputs.path("history_facts"))
+    schema = "customer_id bigint, invoices bigint, products bigint"
+    counts = BatchTable(spark, outputs.path("counts"), schema, summed_by(CUSTOMER_ID))
 
-    def __init__(self, outputs: Outputs, buckets: int):
-        spark, path, facts = outputs.spark, outputs.path("facts"), "customer_id bigint, invoice_id bigint, item string"
-        # No fact is stored twice, so folding them only gathers the files of many batches into few.
-        self._facts = BatchTable(spark, path, facts, lambda rows: rows, FACT_PIECES, CUSTOMER_ID, buckets)
-        counters = "customer_id bigint, invoices bigint, products bigint, new_invoices bigint"
-        self._counts = BatchTable(spark, outputs.path("counts"), counters, summed_by(CUSTOMER_ID))
-
-    def start(self, history: DataFrame) -> None:
-        self._facts.add(0, baskets.purchase_facts(history))
-        self._counts.add(0, baskets.count_facts(self._facts.read_batches(0)).withColumn("new_invoices", F.expr("0L")))
-
-    def merge(self, batch: int, invoices: DataFrame) -> None:
-        if self._facts.has(batch):
-            return
-        # As one struct, facts compare equal in their null fields too.
-        as_key = F.struct(CUSTOMER_ID, "invoice_id", "item").alias("fact")
-        buyers = materialize(invoices.select(CUSTOMER_ID).dropna().distinct())
-        known = lookup_join(self._facts.read_buckets_of(buyers), buyers, CUSTOMER_ID, "left_semi").select(as_key)
-        arrived = baskets.purchase_facts(invoices).select(as_key)
-        fresh = materialize(arrived.join(known.hint("merge"), "fact", "left_anti").select("fact.*"))
-        # The facts go last: until they are stored, a second try finds the same ones to be new.
-        self._counts.add(batch, baskets.count_facts(fresh).withColumn("new_invoices", F.col("invoices")))
-        self._facts.add(batch, fresh)
-
-    def read(self) -> DataFrame:
-        return baskets.as_basket_stats(self._counts.read())
+    def handle(fresh: DataFrame, batch: int) -> None:
+        counts.add(batch, baskets.count_facts(fresh))
+
+    with default_settings(spark, SEEDED_STATE):
+        process_available(first_arrivals(arriving, arriving.columns, history), outputs.path("_progress"), handle)
+    earlier = outputs.read("history_counts").selectExpr(CUSTOMER_ID, "invoices as earlier")
+    gained = counts.read().join(earlier, CUSTOMER_ID, "left")
+    gained = gained.withColumn("new_invoices", F.col("invoices") - F.zeroifnull("earlier"))
+    return baskets.as_basket_stats(gained.drop("earlier"))

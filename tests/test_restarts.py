@@ -1,5 +1,6 @@
 """Jobs that are stopped halfway go on without losing, repeating or redoing anything."""
 
+import os
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
@@ -7,15 +8,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.plans import files, incremental, segmentation
-from aislewise.schema import TABLES
+from aislewise.schema import BASKET_RECORD, TABLES
 from aislewise.sources.outputs import Outputs
 from aislewise.sources.storage import SharedPath
 from aislewise.sources.tables import fingerprint, small_table
 from aislewise.streaming.batch_table import BatchTable
-from aislewise.streaming.invoices import summed_by
+from aislewise.streaming.invoices import start_basket_stats, summed_by, track_basket_stats
 from tests.statements import STATEMENTS
 from tests.support import assert_same_table, frame, rows_of, run_sql
 
@@ -36,12 +37,6 @@ def part_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
-def files_opened(df: DataFrame) -> int:
-    """How many files the scan reads; ``inputFiles`` also lists those that Spark prunes."""
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
-
-
 @pytest.mark.parametrize(
     "job, table",
     [
@@ -110,46 +105,40 @@ def test_a_rerun_on_grown_input_equals_a_fresh_run(spark, small_dir, tmp_path, j
     "job, feed, table",
     [
         (incremental.upsert_customers, "customer_updates", "customers"),
-        (incremental.merge_basket_stats, "basket_feed", "facts"),
+        (incremental.merge_basket_stats, "basket_feed", "counts"),
     ],
 )
 def test_a_merge_resumes_with_other_batches_and_more_input(spark, small_dir, tmp_path, monkeypatch, job, feed, table):
     add_the_rest = part_of_the_input(small_dir, tmp_path / "in", [feed])
     run = partial(job, spark, str(tmp_path / "in"), output_dir=str(tmp_path / "out"))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         stop_before_marker(patch, f"{table}/_finished/2.")
         run(batches=3)
-    (first_batch,) = (tmp_path / "out" / table).glob("batch[-=]0")
+    first_batch = tmp_path / "out" / table / "batch-0"
     started = part_files(first_batch)
     add_the_rest()
     assert_same_table(run(batches=2).toArrow(), run_sql(small_dir, STATEMENTS[job]))
     assert started and part_files(first_batch) == started
 
 
-def test_a_search_for_a_key_opens_only_its_bucket(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id bigint", DataFrame.distinct, max_pieces=2, key="id", buckets=10)
-    for batch in range(4):
-        table.add(batch, spark.range(100 * batch, 100 * batch + 100))
-    found = table.read_buckets_of(spark.range(7, 8))
-    assert files_opened(found) == 2 and (7,) in rows_of(found)
-    assert table.read().count() == 400
+def test_a_batch_of_many_buyers_looks_up_only_its_own_facts(spark, tmp_path, monkeypatch):
+    def invoices(first: int, last: int):
+        goods = """format_string("['item %d', 'item %d']", id div 20000, id % 7 + 100) as list_of_goods"""
+        return spark.range(first, last).selectExpr("id as invoice_id", goods, "id % 20000 as customer_id")
 
+    outputs, tills = Outputs(spark, f"{tmp_path}/out", "test"), f"{tmp_path}/in"
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    start_basket_stats(invoices(0, 60_000), outputs)
+    for first, last in ((59_990, 60_010), (60_000, 60_500)):
+        invoices(first, last).write.mode("append").parquet(tills)
+        stats = frame(track_basket_stats(spark.readStream.schema(BASKET_RECORD).parquet(tills), outputs))
 
-def test_spark_prunes_the_buckets_of_finished_batches(spark, tmp_path, monkeypatch):
-    table, key = BatchTable(spark, str(tmp_path / "table"), "id bigint", key="id", buckets=10), spark.range(7, 8)
-    assert table.read_buckets_of(key).isEmpty()
-    table.add(0, spark.range(0))
-    assert table.read_buckets_of(key).isEmpty()
-    table.add(1, spark.range(100))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
-        stop_before_marker(patch, "_finished")
-        table.add(2, key)
-    found = table.read_buckets_of(key)
-    assert found.columns == ["id"] and found.where("id = 7").count() == 1
-    assert len(found.inputFiles()) == 10 and files_opened(found) == 1
-    assert table.read_buckets_of(spark.range(0)).isEmpty()
-    table.add(2, key)
-    assert table.read_buckets_of(key).where("id = 7").count() == 2
+    (seeding,), (merging,) = (batch.stateOperators for batch in progress)
+    assert seeding.customMetrics["rocksdbPutCount"] >= 180_000
+    assert progress[1].numInputRows == 500 and merging.customMetrics["rocksdbGetCount"] == 1500
+    assert merging.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert stats.to_numpy().tolist() == [[4, 8, 1]] * 500 + [[3, 6, 0]] * 19_500
 
 
 def test_a_batch_counts_once_and_only_when_it_is_finished(spark, tmp_path, monkeypatch):
@@ -178,6 +167,13 @@ def test_a_table_has_another_fingerprint_once_a_file_is_added(spark, tmp_path):
     assert seen[0] == seen[1] != seen[2] == seen[3]
 
 
+def test_a_table_has_another_fingerprint_once_any_file_is_rewritten_in_place(spark, tmp_path):
+    spark.range(4, numPartitions=2).write.parquet(f"{tmp_path}/customer_basket.parquet")
+    before = fingerprint(spark, str(tmp_path), "customer_basket")
+    os.utime(max(part_files(tmp_path)), (1e9, 1e9))
+    assert fingerprint(spark, str(tmp_path), "customer_basket") != before
+
+
 def test_the_whole_segmentation_resumes_at_the_first_unfinished_stage(spark, small_dir, tmp_path, monkeypatch):
     def run(**parameters):
         return frame(segmentation.segmentation_end_to_end(spark, small_dir, output_dir=str(tmp_path), **parameters))
