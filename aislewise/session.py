@@ -8,14 +8,12 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Spark sorts a task's rows once it holds sketches for 128 groups. Those in use here are small enough for many more.
 MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 # The JVM only interprets a method longer than this, so the code for a very wide row is better generated in pieces.
 SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-# Equal stages of a plan, such as the steps of an iteration, then share their compiled code.
-SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 # These settings affect speed only: every job gives the same results in a session without them.
 TUNING = {
@@ -24,7 +22,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    **SHARED_CODE,
+    # Equal stages of a plan, such as the steps of an iteration, then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -45,7 +44,7 @@ def is_local(spark: SparkSession) -> bool:
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of the block, those of the settings on which the session has made no choice.
 
-    They hold for the whole session, so a step that may run beside others uses ``with_settings`` instead.
+    They hold for the whole session, so the block goes around steps that run side by side, not inside one of them.
     """
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
@@ -57,18 +56,6 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a session of their own, whose further settings hold for all that is derived from them."""
-    shared = df.sparkSession
-    own = shared.newSession()
-    inherited = own.conf.getAll
-    for name, value in (shared.conf.getAll | dict(settings)).items():
-        if value != inherited.get(name):
-            own.conf.set(name, value)
-    # A union belongs to the session of its first part.
-    return own.read.schema(df.schema).parquet().limit(0).union(df)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

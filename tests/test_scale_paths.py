@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from aislewise.operators.clustering import spectral
-from aislewise.plans import cleaning, exploration, files, mining, profiles
-from aislewise.session import with_settings
-from aislewise.sources.storage import shared_folder
+from aislewise.plans import cleaning, clustering, exploration, files, mining, profiles, rollout
+from aislewise.session import build_session
+from aislewise.sources.storage import Scratch, SharedPath, materialize, shared_folder
 from tests.statements import STATEMENTS
 from tests.support import assert_same_table, point_table, run_sql
 
@@ -52,18 +52,29 @@ def test_a_list_is_parsed_once_and_without_python(spark, small_dir, capsys):
 
 
 def test_the_spectral_iteration_shuffles_only_its_vectors(spark, monkeypatch, capsys):
-    plans, stored = [], spectral.snapshot
-    monkeypatch.setattr(spectral, "snapshot", lambda df: plans.append(plan_of(df, capsys)) or stored(df))
+    plans, stored = [], Scratch.snapshot
+    monkeypatch.setattr(Scratch, "snapshot", lambda own, df: plans.append(plan_of(df, capsys)) or stored(own, df))
     spectral.neighbour_embedding(point_table(spark, range(100)), 2, 3, seed=0)
     steps = spectral.FILTER_DEGREE + 1
     assert len(re.findall(r"Exchange \(\d+\)", plans[0])) == steps + 1
+    assert plans[0].count("Bucketed: true") == steps
 
 
-def test_the_settings_of_one_step_do_not_reach_the_shared_session(spark):
-    own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
-    assert own.count() == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert own.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert own.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+def test_jobs_run_in_a_session_that_was_asked_for_again_with_a_core_option(spark, small_dir):
+    again = build_session(settings={"spark.driver.memory": "3g"})
+    assert again is spark
+    assert clustering.spectral_clusters(again, small_dir).select("cluster").distinct().count() == 10
+    assert not rollout.score_branch_customers(again, small_dir).isEmpty()
+
+
+def test_scratch_tables_are_gone_when_their_block_ends(spark):
+    with pytest.raises(RuntimeError, match="stopped on purpose"), Scratch(spark) as scratch:
+        tables = [scratch.snapshot(spark.range(3)), scratch.bucketed(spark.range(3), ["id"], 2)]
+        kept = materialize(tables[0].union(tables[1]))
+        paths = [SharedPath(spark, path) for table in tables for path in table.inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+        raise RuntimeError("stopped on purpose")
+    assert kept.count() == 6 and not any(path.exists() for path in paths) and not spark.catalog.listTables()
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
