@@ -35,12 +35,7 @@ def load_customer_files(spark: SparkSession, data_dir: str, *, output_dir: str |
     lines = csv_files.read_lines(spark.read, inbox, csv_files.RECORD_END)
     with default_settings(spark, SHORT_METHODS):
         loaded = csv_files.load_lines(lines, CUSTOMER_RECORD, store)
-    run_together(
-        spark,
-        lambda: outputs.write("quarantine", loaded.quarantined),
-        lambda: outputs.write("refused_files", loaded.refused),
-    )
-    return loaded.rows
+    return _with_rejects_written(loaded, outputs)
 
 
 def load_basket_files(
@@ -83,6 +78,24 @@ def scan_customer_files(spark: SparkSession, data_dir: str, *, output_dir: str |
         return csv_files.read_csv(spark, inbox, csv_files.RECORD_END).rows
 
 
+def load_partner_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    inference: csv_files.Inference = csv_files.Inference(nullable_integers=True, as_text=("postcode", "fax")),
+) -> DataFrame:
+    """Load the partner shops' customer files, whose columns differ and whose records may span lines, as one table.
+
+    Columns are matched by name and typed from all their values. Bad records are quarantined and refused files listed.
+    """
+    outputs = Outputs(spark, output_dir, "load_partner_files")
+    store = partial(outputs.store, "records", partition_by=["line_outcome"])
+    with default_settings(spark, SHORT_METHODS):
+        loaded = csv_files.read_line_table(read_table(spark, data_dir, "partner_csv"), inference, store)
+    return _with_rejects_written(loaded, outputs)
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each column of each customer file holds, to spot drift and dirt before loading."""
     return csv_files.column_types(read_table(spark, data_dir, "customer_csv"))
@@ -100,3 +113,12 @@ def export_customers_csv(
     folder = Outputs(spark, output_dir, "export_customers_csv").folder
     export_table(views.customer_rows(spark, data_dir).drop(ROW_NO), folder, name, file_format)
     return read_export(spark, folder, name, CUSTOMER_RECORD, file_format)
+
+
+def _with_rejects_written(loaded: csv_files.LoadedFiles, outputs: Outputs) -> DataFrame:
+    run_together(
+        outputs.spark,
+        lambda: outputs.write("quarantine", loaded.quarantined),
+        lambda: outputs.write("refused_files", loaded.refused),
+    )
+    return loaded.rows

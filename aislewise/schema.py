@@ -76,6 +76,7 @@ TABLES = {
     "basket_feed": _schema(**_BASKET_TYPES, issued_at=TimestampType(), received_at=TimestampType()),
     "customer_csv": _RAW_LINES,
     "basket_csv": _RAW_LINES,
+    "partner_csv": _RAW_LINES,
 }
 
 
