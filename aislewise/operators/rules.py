@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.numbers import at_least, precise_ratio, wide
 from aislewise.operators.itemsets import BasketIndex
 from aislewise.operators.ranking import top_per_group
-from aislewise.sources.storage import materialize
+from aislewise.sources.storage import materialize, materialize_measured
 
 # Every measure is a ratio of whole numbers made from four basket counts: those with the antecedents (a), with the
 # consequents (c), with both (s), and all (n). Each entry is numerator, denominator and the value if that is zero.
@@ -28,6 +30,8 @@ MEASURES = {
     "kulczynski": ("s * (a + c)", "2 * a * c", "null"),
 }
 SIDES = ("antecedents", "consequents")
+# Trying all choices of up to so many items costs less than further levels would.
+WHOLE_ENDINGS = 6
 
 
 def require_measure(measure: str) -> None:
@@ -51,32 +55,33 @@ def mine_rules(
 def derive_rules(itemsets: DataFrame, measure: str, threshold: float, by: Sequence[str] = ()) -> DataFrame:
     """Every split of a frequent itemset whose ``measure`` reaches the threshold exactly, with all ``MEASURES``.
 
-    Either side may hold several items, which MLlib's rules do not allow for the consequents.
+    Either side may hold several items, which MLlib's rules do not allow for the consequents. Consequents grow level by
+    level (Agrawal and Srikant, 1994): one is extended only by the last items of its siblings, and only while both may
+    still lead to a rule. A *family* is a ``stem`` with such ``endings``, all as bits for places in the itemset.
     """
     require_measure(measure)
-    splits = (
-        itemsets.where("size(itemset) > 1")
-        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(itemset)) - 2)) as chosen")
-        .selectExpr(
-            *by,
-            "filter(itemset, (item, place) -> bit_get(chosen, place) = 1) as antecedents",
-            "filter(itemset, (item, place) -> bit_get(chosen, place) = 0) as consequents",
-            "baskets as s",
-            "total as n",
-        )
-    )
-    for side, count in zip(SIDES, "ac"):
-        splits = splits.join(itemsets.selectExpr(*by, f"itemset as {side}", f"baskets as {count}"), [*by, side])
-
-    numerator, denominator, otherwise = map(F.expr, MEASURES[measure])
-    reached = F.when(denominator == 0, otherwise.cast("double") >= threshold).otherwise(
-        at_least(numerator, denominator, threshold)
+    families = itemsets.where("size(itemset) > 1").selectExpr(
+        *by,
+        "itemset",
+        "baskets as s",
+        "total as n",
+        "0L as stem",
+        "transform(itemset, (item, place) -> shiftleft(1L, place)) as endings",
     )
+    verdicts = {"is_rule": _reaches(measure, threshold), "grows": ~F.col("whole") & _may_lead_on(measure, threshold)}
+    levels = []
+    while True:
+        judged = _counted_splits(families, itemsets, by).withColumns(verdicts).where("is_rule or grows")
+        level, growing = materialize_measured(judged, F.count_if("grows"))
+        levels.append(level)
+        if not growing:
+            break
+        families = _next_families(level.where("grows"), by)
     values = [
         f"coalesce(try_divide(double({top}), double({bottom})), double({if_zero})) as {name}"
         for name, (top, bottom, if_zero) in MEASURES.items()
     ]
-    return splits.withColumns({count: wide(count) for count in "sacn"}).where(reached).selectExpr(*by, *SIDES, *values)
+    return reduce(DataFrame.union, levels).where("is_rule").selectExpr(*by, *SIDES, *values)
 
 
 def strongest_first(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -125,6 +130,51 @@ def signature_items(index: BasketIndex, count: int, min_support: float) -> DataF
     )
 
 
+def _counted_splits(families: DataFrame, itemsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each stem with one of its endings or, in a family small enough to be tried ``whole``, with any choice of them."""
+    choices = "aggregate(endings, array(0L), (sums, ending) -> concat(sums, transform(sums, sum -> sum + ending)))"
+    splits = (
+        families.selectExpr("*", f"size(endings) <= {WHOLE_ENDINGS} as whole")
+        .selectExpr("*", f"explode(if(whole, array_remove({choices}, 0L), endings)) as added")
+        .selectExpr(
+            "* except (endings)",
+            "filter(itemset, (item, place) -> bit_get(stem + added, place) = 0) as antecedents",
+            "filter(itemset, (item, place) -> bit_get(stem + added, place) = 1) as consequents",
+        )
+    )
+    for side, count in zip(SIDES, "ac"):
+        splits = splits.join(itemsets.selectExpr(*by, f"itemset as {side}", f"baskets as {count}"), [*by, side])
+    return splits.withColumns({count: wide(count) for count in "sacn"})
+
+
+def _next_families(growing: DataFrame, by: Sequence[str]) -> DataFrame:
+    kept = [*by, "itemset", "s", "n"]
+    return (
+        growing.groupBy(*kept, "stem")
+        .agg(F.expr("sort_array(collect_list(added)) as endings"))
+        .selectExpr("*", "posexplode(slice(endings, 1, size(endings) - 1)) as (place, added)")
+        .selectExpr(*kept, "stem + added as stem", "slice(endings, place + 2, size(endings)) as endings")
+    )
+
+
+def _reaches(measure: str, threshold: float, consequents: str = "c") -> Column:
+    """Whether the measure reaches the threshold, if so many baskets hold the ``consequents``."""
+    numerator, denominator, otherwise = (F.expr(re.sub(r"\bc\b", consequents, part)) for part in MEASURES[measure])
+    undivided = otherwise.cast("double") >= threshold
+    return F.when(denominator == 0, undivided).otherwise(at_least(numerator, denominator, threshold))
+
+
+def _may_lead_on(measure: str, threshold: float) -> Column:
+    """Whether the measure can still reach the threshold when further items move to the consequents.
+
+    Such a move never makes the antecedents rarer, nor the consequents rarer than the whole itemset. Apart from the two
+    sides' own supports, no measure gains from a commoner side, so its value for those rarest consequents bounds it.
+    """
+    if measure == "antecedent_support":
+        return F.lit(True)
+    return _reaches(measure, threshold, "c" if measure == "consequent_support" else "s")
+
+
 def _whole_itemset() -> Column:
     return F.sort_array(F.concat(*SIDES))
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 
 import pandas as pd
 import pytest
@@ -110,6 +111,34 @@ def test_any_measure_can_select_rules(spark, measure, threshold):
     assert sorted(chosen) == sorted(rule for rule in every if rule[measure] >= threshold - 1e-12)
 
 
+@pytest.mark.parametrize("measure", rules.MEASURES)
+def test_growing_the_consequents_loses_no_rule(spark, monkeypatch, measure):
+    chance = random.Random(0)
+    bought = [chance.sample("abcde", chance.choice([0, 1, 2, 4, 5])) for _ in range(64)]
+    counted = [(list(itemset), count, 64) for itemset, count in brute_force.itemset_counts(bought).items()]
+    frequent = small_table(spark, counted, "itemset array<string>, baskets bigint, total bigint")
+    every = rules.derive_rules(frequent, "support", 0).collect()
+    threshold = sorted(rule[measure] for rule in every)[len(every) * 2 // 3]
+    monkeypatch.setattr(rules, "WHOLE_ENDINGS", 2)
+    chosen = rules.derive_rules(frequent, measure, threshold).collect()
+    assert len(every) == 3**5 - 2**6 + 1
+    assert sorted(chosen) == sorted(rule for rule in every if rule[measure] >= threshold - 1e-12)
+
+
+def test_a_large_bundle_is_split_only_where_a_rule_can_follow(spark, monkeypatch):
+    """The counts are made up as if each of 16 items halved the baskets, apart from three that always come along."""
+    items = f"filter(split('{string.ascii_lowercase[:16]}', ''), (item, place) -> bit_get(id, place) = 1)"
+    frequent = spark.range(1, 2**16).selectExpr(
+        f"{items} as itemset", "shiftright(65536L, bit_count(id div 8)) as baskets", "65536L as total"
+    )
+    tried, splits = [], rules._counted_splits
+    monkeypatch.setattr(rules, "_counted_splits", lambda *given: tried.append(splits(*given)) or tried[-1])
+    found = rules.derive_rules(frequent, "confidence", 0.6).groupBy("consequents").count().collect()
+    expected = {"".join(free): 2 ** (16 - len(free)) - 1 for free in brute_force.itemset_counts(["abc"])}
+    assert {"".join(consequents): count for consequents, count in found} == expected
+    assert sum(level.count() for level in tried) < 3**16 / 25
+
+
 def test_an_unknown_measure_is_rejected_before_any_data_is_read(spark):
     with pytest.raises(ValueError, match="Unknown measure 'lfit'"):
         mining.rules_by_lift(spark, "/nowhere", measure="lfit")
