@@ -3,7 +3,7 @@
 By the q-gram lemma, a passage of ``m`` characters that aligns to a text with ``k`` edits shares at least
 ``m + 1 - q * (k + 1)`` q-grams with it, all on ``k + 1`` neighbouring diagonals. So shared q-grams are counted in
 overlapping bands of diagonals, in a window that slides over every offset of an item, and only windows that reach the
-bound are aligned. The filter loses no match.
+bound are aligned. The filter loses no match. Items too short for edits to mean anything are searched verbatim.
 """
 
 from __future__ import annotations
@@ -11,21 +11,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
+from itertools import islice
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import code_points, offsets_of, portions, ranges, run_starts, small_batches
+from aislewise.llm.arrays import code_points, offsets_of, portions, ranges, run_starts, small_batches, text_sizes
 from aislewise.llm.documents import corpus_bytes, document_id, document_text, keyed_rows, row_key
 from aislewise.operators.joins import lookup_join
 from aislewise.sources.storage import snapshot
 
-# The benchmark is broadcast in blocks of about this size, and the documents are scanned once per block.
+# A benchmark that measures at most this is broadcast whole. A larger one takes a scan for each such share.
+SHARE_BYTES = 64 << 20
+# An index is a hundred times as large as its items, so a task builds one for a block of this size at a time.
 BLOCK_BYTES = 1 << 20
+# With several blocks, a task holds so many pieces of its texts while it goes through them.
+HELD_PIECES = 16
 HITS_AT_ONCE = 250_000
 WINDOWS_AT_ONCE = 4096
 # Of so many windows in a row one is aligned first, because its cost bounds that of the others.
@@ -33,6 +40,8 @@ NEIGHBOURS = 16
 SLOTS_PER_GRAM = 8
 # Normalised text has no line break, so a run of them keeps an alignment from reaching into the next document.
 SEPARATOR = "\n"
+# Two neighbours within a word. The scripts that are left out set no spaces between words.
+INSIDE_WORD = regex.compile(r"(?V1)[\w--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]{2}")
 
 
 @dataclass(frozen=True)
@@ -42,8 +51,8 @@ class Matching:
     A window of ``excerpt_chars`` or of ``passage_chars``, at any offset of the item, must align with at most
     ``error_rate`` edits per character, or with as many as the lemma can vouch for in a short one. So the shortest
     excerpt that is sure to be found has ``excerpt_chars``, about 13 words; the longer window adds passages whose edits
-    are spread too evenly for the shorter. An item that is shorter than a window is aligned whole. Items below
-    ``min_chars`` would be found in any text by chance, and match nothing.
+    are spread too evenly for the shorter. An item that is shorter than a window is aligned whole. One below
+    ``min_chars`` would be found anywhere if edits were allowed; it must occur unchanged, and not as part of a word.
     """
 
     q: int = 8
@@ -78,8 +87,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
     ``item_ids`` are the items found, in ascending order, and ``edits`` the fewest with which any of their windows
     aligns; it is null in a clean document. Null and empty texts, on either side, match nothing. Repeated items count
-    once, and those without an id count as one item with a null id. Repeated documents each get their row. Against an
-    empty benchmark all documents are clean.
+    once, and those without an id count as one item with a null id. Repeated documents each get their row, and very
+    long texts and items are searched whole. Against an empty benchmark all documents are clean, an empty table gives
+    no rows, and other columns are ignored whatever their names.
     """
     found = _leaks(docs, benchmark, matching).groupBy("row_key").agg(
         F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"), F.min("edits").alias("edits")
@@ -104,31 +114,61 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     """``(row_key, item_id, edits)`` for the items in each document."""
     texts = docs.select(row_key(), document_text())
     items = benchmark.select(F.col("item_id").cast("bigint"), document_text()).distinct()
-    blocks = max(1, math.ceil(corpus_bytes(items) / BLOCK_BYTES))
+    shares = max(1, math.ceil(corpus_bytes(items) / SHARE_BYTES))
     found = []
-    for number in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-        block = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in rows])
-        leaks = texts.mapInArrow(partial(_scan, block, matching), "row_key bigint, item_id bigint, edits bigint")
+    for number in range(shares):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == number).toArrow()
+        share = docs.sparkSession.sparkContext.broadcast(rows)
+        leaks = texts.mapInArrow(partial(_scan, share, matching), "row_key bigint, item_id bigint, edits bigint")
         found.append(snapshot(leaks))
-        block.destroy()
+        share.destroy()
     return reduce(DataFrame.union, found)
 
 
-def _scan(block: Broadcast, matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    passages = [(item_id, passage) for item_id, text in block.value for passage in matching.passages(text)]
-    if not passages:
-        return
-    item_ids = pa.array([item_id for item_id, _ in passages], pa.int64())
-    index = PassageIndex([passage for _, passage in passages], matching)
-    gap = SEPARATOR * (2 * index.half_band + NEIGHBOURS)
-    for batch in small_batches(batches):
-        texts = [normalised(text) + gap for text in batch["text"].to_pylist()]
-        numbers, ends, edits = index.matches(code_points("".join(texts)))
-        rows = np.searchsorted(offsets_of([len(text) for text in texts]), ends - 1, "right") - 1
-        found = pa.table({"row_key": batch["row_key"].take(rows), "item_id": item_ids.take(numbers), "edits": edits})
+def _scan(share: Broadcast, matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = [share.value[rows] for rows in portions(text_sizes(share.value["text"]), BLOCK_BYTES)]
+    searcher = lru_cache(maxsize=1)(lambda number: _ItemSearch(blocks[number], matching))
+    pieces = ((batch["row_key"], list(map(normalised, batch["text"].to_pylist()))) for batch in small_batches(batches))
+    while held := list(islice(pieces, HELD_PIECES if len(blocks) > 1 else 1)):
+        for number in range(len(blocks)):
+            for keys, texts in held:
+                yield from searcher(number).leaks(keys, texts).to_batches()
+
+
+class _ItemSearch:
+    """The q-gram index of a block of items, and an automaton of those among them that are too short for it."""
+
+    def __init__(self, items: pa.Table, matching: Matching):
+        self.item_ids, self.short_items, passages, owners = items["item_id"], ahocorasick.Automaton(), [], []
+        for row, item in enumerate(map(normalised, items["text"].to_pylist())):
+            sections = matching.passages(item)
+            passages += sections
+            owners += [row] * len(sections)
+            if item and not sections:
+                self.short_items.add_word(item, [*self.short_items.get(item, []), (row, len(item))])
+        self.short_items.make_automaton()
+        self.owners, self.index = np.array(owners), PassageIndex(passages, matching) if passages else None
+
+    def leaks(self, keys: pa.Array, texts: list[str]) -> pa.Table:
+        """``(row_key, item_id, edits)`` for the items in each of these normalised texts."""
+        gap = SEPARATOR * (2 * self.index.half_band + NEIGHBOURS if self.index else 1)
+        joined = gap.join([*texts, ""])
+        matches = [np.array(list(self._verbatim(joined)), np.int64).reshape(-1, 3).T]
+        if self.index:
+            numbers, ends, edits = self.index.matches(code_points(joined))
+            matches.append([self.owners[numbers], ends, edits])
+        items, ends, edits = np.hstack(matches)
+        rows = np.searchsorted(offsets_of([len(text) + len(gap) for text in texts]), ends - 1, "right") - 1
+        found = pa.table({"row_key": keys.take(rows), "item_id": self.item_ids.take(items), "edits": edits})
         best = found.group_by(["row_key", "item_id"], use_threads=False).aggregate([("edits", "min")])
-        yield from best.rename_columns({"edits_min": "edits"}).to_batches()
+        return best.rename_columns({"edits_min": "edits"})
+
+    def _verbatim(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Item, end and edits of each occurrence of a short item that neither begins nor ends inside a word."""
+        for last, entries in self.short_items.iter(text) if len(self.short_items) else ():
+            for row, length in entries:
+                if not any(before >= 0 and INSIDE_WORD.match(text, before) for before in (last - length, last)):
+                    yield row, last + 1, 0
 
 
 class PassageIndex:

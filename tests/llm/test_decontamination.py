@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -84,7 +85,7 @@ def test_an_excerpt_is_found_at_every_offset(spark, chars, edits):
 
 def test_whole_edited_and_partial_items_are_found_and_other_rows_are_clean(spark, folder_of, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
-    items = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, None), (4, ""), (5, "one")]
+    items = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, None), (4, ""), (5, " \n")]
     items += [(None, "an item that has no id at all")]
     leaks = {
         1: (f"{prose(1, 5000)} {ITEM}", [1], 0),
@@ -100,6 +101,47 @@ def test_whole_edited_and_partial_items_are_found_and_other_rows_are_clean(spark
     assert same_rows(report, expected + [(doc_id, False, 0, [], None) for doc_id, _ in clean])
 
 
+def test_short_items_are_found_verbatim_and_not_inside_words(spark):
+    items = [(1, "What is 17*23? 391"), (2, "中国的首都是哪里？北京"), (3, "cat"), (4, "CAT")]
+    expected = {
+        "What is 17*23? 391": [1],
+        "😀 WHAT is\n17*23?  391.": [1],
+        "What is 17*23? 3912": [],
+        "Somewhat is 17*23? 391": [],
+        "What is 17*24? 391": [],
+        "请问中国的首都是哪里？北京是答案": [2],
+        "(cat) concatenated": [3, 4],
+        "cats écat": [],
+    }
+    found = contamination(documents(spark, enumerate(expected), partitions=1), benchmark(spark, items))
+    assert same_rows(found.select("doc_id", "item_ids"), enumerate(expected.values()))
+
+
+@pytest.mark.parametrize("share_bytes, scans", [(decontamination.SHARE_BYTES, 1), (400, 3)])
+def test_the_report_equals_brute_force_and_many_blocks_share_a_scan(spark, folder_of, monkeypatch, share_bytes, scans):
+    stored, snapshot = [], decontamination.snapshot
+    monkeypatch.setattr(decontamination, "snapshot", lambda scan: stored.append(scan) or snapshot(scan))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(decontamination, "SHARE_BYTES", share_bytes)
+    chance, matching = random.Random(0), Matching()
+    items = [prose(-length, 50, "bb")[:length].strip() for length in (21, 30, 55, 77, 79, 85, 95, 130)]
+    texts = [substituted(item[chance.randrange(4) :], chance.randrange(len(item) // 7)) for item in items * 2]
+
+    def expected(doc_id, text):
+        costs = {}
+        for (item_id, item), chars in product(enumerate(items), (matching.excerpt_chars, matching.passage_chars)):
+            for window in {item[start : start + chars] for start in range(max(len(item) - chars, 0) + 1)}:
+                if (cost := fewest_edits(window, text)) <= matching.edit_budget(len(window)):
+                    costs[item_id] = min(cost, costs.get(item_id, cost))
+        return doc_id, bool(costs), len(costs), sorted(costs), min(costs.values(), default=None)
+
+    rows = [(doc_id, f"so,{text},and") for doc_id, text in enumerate(texts)]
+    folder = folder_of(documents=documents(spark, rows), benchmark=benchmark(spark, enumerate(items)))
+    report = [expected(*row) for row in rows]
+    assert {row[1] for row in report} == {True, False}
+    assert same_rows(jobs.benchmark_leaks(spark, folder), report) and len(stored) == scans
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     docs = documents(spark, [(1, ITEM), (1, ITEM), (1, "clean"), (None, ITEM), (None, "clean"), (2, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(1, ITEM)]))
