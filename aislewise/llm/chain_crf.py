@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +22,15 @@ class Features(NamedTuple):
     features: np.ndarray
 
 
+class Examples(NamedTuple):
+    """Sequences of the given ``lengths``, as the kind and the true label of each token."""
+
+    features: Features
+    tokens: np.ndarray
+    labels: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class ChainCrf:
     """``weights[label, feature]`` scores a token, and ``transitions[label, next label]`` a pair of neighbours."""
@@ -29,44 +39,38 @@ class ChainCrf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(
-        cls,
-        features: Features,
-        tokens: np.ndarray,
-        labels: np.ndarray,
-        lengths: np.ndarray,
-        shape: tuple[int, int],
-        epochs: int,
-    ) -> ChainCrf:
-        """Maximise the penalised conditional likelihood of labelled sequences by AdaGrad.
-
-        The gradient is what the true labels count less what the model expects, which forward-backward gives.
+    def fit(cls, batches: Iterable[Examples], shape: tuple[int, int], share: float) -> ChainCrf:
+        """Maximise the penalised conditional likelihood by AdaGrad, with one step for each batch.
+
+        A batch is that ``share`` of all examples, and moves only the weights of the features that it has.
         """
-        n_labels, n_features = shape
-        used, renumbered = np.unique(features.features, return_inverse=True)
-        features = features._replace(features=renumbered)
-        model = cls(np.zeros((n_labels, len(used))), np.zeros((n_labels, n_labels)))
+        weights, transitions = np.zeros(shape, np.float32), np.zeros((shape[0], shape[0]))
+        tables = [(values, np.ones_like(values)) for values in (weights, transitions)]
+        for batch in batches:
+            is_used = np.bincount(batch.features.features, minlength=shape[1]) > 0
+            renumbered = batch.features._replace(features=(is_used.cumsum() - 1)[batch.features.features])
+            gradients = cls(weights[:, is_used], transitions).gradients(batch._replace(features=renumbered))
+            for (values, squares), gradient, columns in zip(tables, gradients, (is_used, slice(None))):
+                gradient -= share * PENALTY * values[:, columns]
+                squares[:, columns] += gradient**2
+                values[:, columns] += STEP_SIZE * gradient / np.sqrt(squares[:, columns])
+        return cls(weights, transitions)
+
+    def gradients(self, examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+        """Of the log-likelihood, by weights and by transitions: what the true labels count, less what is expected."""
+        features, tokens, labels, lengths = examples
+        evidence, links = self._evidence(features)[tokens], np.exp(self.transitions)
+        forward, backward = forward_backward(evidence, links, lengths)
+        errors = -_normalised(forward * backward)
+        errors[np.arange(len(labels)), labels] += 1
+        by_token = (np.bincount(tokens, error, features.kinds)[features.tokens] for error in errors.T)
+        by_feature = [np.bincount(features.features, error, self.weights.shape[1]) for error in by_token]
+
         followers = np.flatnonzero(ranges(0, lengths))
-        true_pairs = np.zeros_like(model.transitions)
-        np.add.at(true_pairs, (labels[followers - 1], labels[followers]), 1)
-        squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
-        for _ in range(epochs):
-            evidence, links = model._evidence(features)[tokens], np.exp(model.transitions)
-            forward, backward = forward_backward(evidence, links, lengths)
-            errors = -_normalised(forward * backward)
-            errors[np.arange(len(labels)), labels] += 1
-            by_token = [np.bincount(tokens, error, features.kinds) for error in errors.T]
-            by_feature = [np.bincount(features.features, error[features.tokens], len(used)) for error in by_token]
-            before, after = forward[followers - 1], (evidence * backward)[followers]
-            expected_pairs = links * ((before / np.sum(before @ links * after, axis=1, keepdims=True)).T @ after)
-            gradients = np.array(by_feature), true_pairs - expected_pairs
-            for values, gradient, square in zip((model.weights, model.transitions), gradients, squares):
-                gradient -= PENALTY * values
-                square += gradient**2
-                values += STEP_SIZE * gradient / np.sqrt(square)
-        weights = np.zeros((n_labels, n_features), np.float32)
-        weights[:, used] = model.weights
-        return cls(weights, model.transitions)
+        before, after = forward[followers - 1], (evidence * backward)[followers]
+        by_pair = -links * ((before / np.sum(before @ links * after, axis=1, keepdims=True)).T @ after)
+        np.add.at(by_pair, (labels[followers - 1], labels[followers]), 1)
+        return np.array(by_feature), by_pair
 
     def marginals(self, features: Features, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each token of the sequences, the probability of each label given its whole sequence."""

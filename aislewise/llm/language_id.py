@@ -7,8 +7,8 @@ trained on sequences spliced together from runs of words of documents in differe
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.functions.numbers import uniform_hash
 from aislewise.llm.arrays import (
+    PIECE_BYTES,
     as_lists,
     code_points,
     from_blobs,
@@ -31,17 +32,16 @@ from aislewise.llm.arrays import (
     text_sizes,
     working_sets,
 )
-from aislewise.llm.chain_crf import ChainCrf, Features
-from aislewise.llm.documents import WORD_PATTERN, document_text, let
+from aislewise.llm.chain_crf import ChainCrf, Examples, Features
+from aislewise.llm.documents import document_text
 from aislewise.llm.words import Words
+from aislewise.operators.joins import lookup_join
 from aislewise.operators.ranking import top_per_group
-from aislewise.sources.storage import snapshot
-from aislewise.sources.tables import collect_at_most
+from aislewise.sources.storage import Scratch
 
 UNDETERMINED = "und"
 PREDICTION = "lang string, score double, spans array<struct<lang: string, start: bigint, end: bigint>>"
 
-MAX_LANGUAGES = 256
 HASHED_FEATURES = 1 << 17
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
@@ -49,20 +49,23 @@ LEXICON_WORDS = 500
 # Training sequences have this many words, and change their document after so many on average.
 SEQUENCE_WORDS = 64
 RUN_WORDS = 20
+# Working arrays have a number for each word and language. A step of training has about so many.
+BATCH_NUMBERS = 1 << 18
+# With more languages than this, a task labels correspondingly less text at a time.
+FEW_LANGUAGES = 4
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds of the training sample, which is all that is collected.
 
-    It has at most ``documents`` distinct texts, shared equally among the languages, and of each at most ``words``
-    consecutive words and ``characters`` characters, from a place chosen by hash.
+    It has at most ``documents`` distinct, whole texts, shared equally among the languages, or ``per_language`` for
+    each if that is more. Training goes through all their words, and again until it has taken so many ``steps``.
     """
 
     documents: int = 1000
-    words: int = 150
-    characters: int = 3000
-    epochs: int = 30
+    per_language: int = 10
+    steps: int = 30
 
 
 @dataclass(frozen=True)
@@ -73,17 +76,28 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, docs: DataFrame, training: Training = Training()) -> LanguageIdentifier:
-        """Learn from ``text`` and ``lang``. Rows without a label or without a letter teach nothing."""
+        """Learn any number of languages from ``text`` and ``lang``; other columns are ignored whatever their names.
+
+        Rows without a label or without a letter teach nothing, and nor does an empty table. Repeated rows count once,
+        and a very long text is learned whole.
+        """
         sample = _sample(docs, training)
-        if not len(sample):
+        words, _ = _letter_words(sample["text"].combine_chunks())
+        if not len(words.codes):
             return cls((), (), None)
         languages, text_labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-        words, _ = _letter_words(sample["text"].combine_chunks())
         labels = np.repeat(text_labels, words.counts)
         lexicons = tuple(_lexicon(words, labels == label) for label in range(len(languages)))
-        order, lengths = _spliced(len(labels))
-        features, shape = _features(words.vocabulary, lexicons), (len(languages), HASHED_FEATURES + len(lexicons))
-        crf = ChainCrf.fit(features, words.codes[order], labels[order], lengths, shape, training.epochs)
+        order, size = _spliced(len(labels)), math.ceil(BATCH_NUMBERS / len(languages))
+        parts = np.array_split(order, math.ceil(len(order) / size))
+
+        def examples(part: np.ndarray) -> Examples:
+            kinds, tokens = np.unique(words.codes[part], return_inverse=True)
+            lengths = np.bincount(np.arange(len(part)) // SEQUENCE_WORDS)
+            return Examples(_features(words.vocabulary.take(kinds), lexicons), tokens, labels[part], lengths)
+
+        batches = map(examples, parts * math.ceil(training.steps / len(parts)))
+        crf = ChainCrf.fit(batches, (len(languages), HASHED_FEATURES + len(lexicons)), share=1 / len(parts))
         return cls(tuple(languages.tolist()), lexicons, crf)
 
     def predict(self, text: Column) -> Column:
@@ -91,14 +105,16 @@ class LanguageIdentifier:
 
         ``lang`` has the largest expected share of the words, and ``score`` is that share; of equal ones the first by
         name wins. ``spans`` are the runs of words with one language, by word number with the end excluded. A text
-        that is null or has no letter is ``und`` with the score 0, as is every text if nothing was learned.
+        that is null or has no letter is ``und`` with the score 0, as is every text if nothing was learned. A very
+        long text is labelled whole, and equal texts get equal results.
         """
 
         @F.arrow_udf(PREDICTION)
         def identify(texts: pa.Array) -> pa.Array:
             # Texts of like length are labelled together, since the longest decides on the number of steps.
             order = np.argsort(text_sizes(texts))
-            labelled = [self._label(texts.take(order[rows])) for rows in working_sets(text_sizes(texts)[order])]
+            limit = PIECE_BYTES * FEW_LANGUAGES // max(len(self.languages), FEW_LANGUAGES)
+            labelled = [self._label(texts.take(order[rows])) for rows in working_sets(text_sizes(texts)[order], limit)]
             return pa.concat_arrays(labelled).take(np.argsort(order))
 
         if self.crf is None:
@@ -131,25 +147,18 @@ def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, min_score
 
 
 def _sample(docs: DataFrame, training: Training) -> pa.Table:
-    """Excerpts of each language's texts with the least hashes. Only the hashes are shuffled to find them."""
+    """Each language's texts with the least hashes. Only the hashes are shuffled to find them."""
     labelled = docs.select(F.col("lang").cast("string"), document_text())
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.xxhash64("lang", "text"))
-    draws = snapshot(labelled.select("lang", "draw").distinct())
-    sizes = dict(collect_at_most(draws.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-    wanted = max(training.documents // max(len(sizes), 1), 1)
-    # A generous sieve comes first, so that ranking a language's texts is a small task however many it has.
-    size = F.create_map(*map(F.lit, chain(*sizes.items()))).cast("map<string, bigint>")[F.col("lang")]
-    lot = uniform_hash("draw", 0)
-    chosen = top_per_group(draws.where(lot * size <= 2 * wanted + 50), ["lang"], [lot, "draw"], wanted).select("draw")
-
-    def excerpt(words: Column) -> Column:
-        first = F.pmod("draw", F.greatest(F.size(words) - training.words + 1, F.lit(1))).cast("int")
-        return F.left(F.array_join(F.slice(words, first + 1, training.words), " "), F.lit(training.characters))
-
-    lettered = F.regexp_extract_all("text", F.lit(rf"(?=\p{{L}}){WORD_PATTERN}"), 0)
-    drawn = labelled.join(F.broadcast(chosen), "draw", "left_semi")
-    return drawn.select("draw", "lang", let(lettered, excerpt).alias("text")).distinct().toArrow().sort_by("draw")
+    with Scratch(docs.sparkSession) as scratch:
+        draws = scratch.snapshot(labelled.select("lang", "draw").distinct())
+        sizes = scratch.snapshot(draws.groupBy("lang").count())
+        wanted, lot = max(training.documents // max(sizes.count(), 1), training.per_language), uniform_hash("draw", 0)
+        # A generous sieve comes first, so that ranking a language's texts is a small task however many it has.
+        sieved = lookup_join(draws, sizes, "lang").where(lot * F.col("count") <= 2 * wanted + 50)
+        chosen = scratch.snapshot(top_per_group(sieved, ["lang"], [lot, "draw"], wanted).select("draw"))
+        return lookup_join(labelled, chosen, "draw", "left_semi").distinct().toArrow().sort_by("draw")
 
 
 def _letter_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -191,9 +200,8 @@ def _features(vocabulary: pa.Array, lexicons: tuple[pa.Array, ...]) -> Features:
     return Features(len(vocabulary), *map(np.concatenate, zip(*groups)))
 
 
-def _spliced(n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the words that shuffles short runs of them, and the lengths of the sequences cut from it."""
+def _spliced(n_words: int) -> np.ndarray:
+    """An order of the words that shuffles short runs of them."""
     random = np.random.default_rng(0)
     runs = np.cumsum(random.random(n_words) < 1 / RUN_WORDS)
-    order = np.argsort(random.permutation(n_words + 1)[runs], kind="stable")
-    return order, np.bincount(np.arange(n_words) // SEQUENCE_WORDS)
+    return np.argsort(random.permutation(n_words + 1)[runs], kind="stable")

@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import product
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 
 from aislewise.llm import jobs
-from aislewise.llm.chain_crf import ChainCrf, Features
+from aislewise.llm.chain_crf import ChainCrf, Examples, Features
 from aislewise.llm.language_id import LanguageIdentifier, Training, drop_unidentified
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, ids_of, prose
 from tests.support import applied
@@ -23,8 +24,8 @@ def is_held_out(doc_id):
 
 
 def test_marginals_equal_the_sum_over_all_labellings():
-    random, lengths = np.random.default_rng(1), np.array([3, 0, 1, 5, 3])
-    crf, tokens = ChainCrf(random.normal(size=(3, 4)), random.normal(size=(3, 3))), random.integers(0, 4, 12)
+    chance, lengths = np.random.default_rng(1), np.array([3, 0, 1, 5, 3])
+    crf, tokens = ChainCrf(chance.normal(size=(3, 4)), chance.normal(size=(3, 3))), chance.integers(0, 4, 12)
     expected = []
     for sequence in filter(len, np.split(tokens, lengths.cumsum())):
         totals = np.zeros((len(sequence), 3))
@@ -36,6 +37,50 @@ def test_marginals_equal_the_sum_over_all_labellings():
     np.testing.assert_allclose(found, np.vstack(expected))
 
 
+def test_gradients_equal_differences_of_the_likelihood():
+    chance, lengths = np.random.default_rng(2), np.array([3, 1, 4])
+    has = chance.random((4, 5)) < 0.6
+    examples = Examples(Features(4, *np.nonzero(has)), chance.integers(0, 4, 8), chance.integers(0, 3, 8), lengths)
+    crf = ChainCrf(chance.normal(size=(3, 5)), chance.normal(size=(3, 3)))
+
+    def score(tokens, labels):
+        return (crf.weights[labels] * has[tokens]).sum() + crf.transitions[labels[:-1], labels[1:]].sum()
+
+    def likelihood():
+        total = 0
+        for rows in np.split(np.arange(8), lengths.cumsum()[:-1]):
+            every = [score(examples.tokens[rows], np.array(labels)) for labels in product(range(3), repeat=len(rows))]
+            total += score(examples.tokens[rows], examples.labels[rows]) - np.logaddexp.reduce(every)
+        return total
+
+    before = likelihood()
+    for values, gradient in zip((crf.weights, crf.transitions), crf.gradients(examples)):
+        for place in np.ndindex(values.shape):
+            values[place] += 1e-6
+            assert (likelihood() - before) / 1e-6 == pytest.approx(gradient[place], abs=1e-4)
+            values[place] -= 1e-6
+
+
+def test_the_end_of_a_long_text_is_learned_too(spark):
+    opening = prose(0, 3000, "cc")
+    rows = [(i, f"{opening} {prose(i, 60, language)}", language) for i, language in enumerate(["aa", "bb"])]
+    identifier = LanguageIdentifier.fit(documents(spark, rows))
+    found = applied(spark, identifier.predict, [prose(7, 50, "aa"), prose(7, 50, "bb")])
+    assert [one.lang for one in found] == ["aa", "bb"] and min(one.score for one in found) > 0.9
+
+
+def test_hundreds_of_languages_each_get_their_texts(spark):
+    def text(language: int, seed: int) -> str:
+        """A made-up language has three characters of its own."""
+        chance, characters = random.Random(seed), [chr(0x4E00 + 3 * language + place) for place in range(3)]
+        return " ".join("".join(chance.choices(characters, k=2)) for _ in range(3))
+
+    rows = [(0, text(language, seed), f"{language:03}") for language in range(300) for seed in range(5)]
+    identifier = LanguageIdentifier.fit(documents(spark, rows), Training(documents=100, steps=12))
+    found = applied(spark, identifier.predict, [text(language, 9) for language in range(300)])
+    assert [one.lang for one in found] == [f"{language:03}" for language in range(300)]
+
+
 def test_held_out_documents_are_identified_and_teach_nothing(spark, folder_of):
     rows = [(i, text, "leaked" if is_held_out(i) else language) for i, text, language in LABELLED]
     odd = [*ODD_ROWS, (9009, "12 + 34 = ?!")]
@@ -77,7 +122,7 @@ def test_texts_without_a_main_language_are_dropped(spark, identifier):
 
 def test_the_sample_does_not_depend_on_partitions_or_copies(spark):
     tables = documents(spark, LABELLED, 1), documents(spark, LABELLED[::-1] + LABELLED[:30], 5)
-    one, other = (LanguageIdentifier.fit(docs, Training(documents=12, words=20, epochs=2)) for docs in tables)
+    one, other = (LanguageIdentifier.fit(docs, Training(12, per_language=1, steps=2)) for docs in tables)
     np.testing.assert_array_equal(one.crf.weights, other.crf.weights)
 
 
@@ -85,3 +130,7 @@ def test_nothing_to_learn_from(spark):
     untaught = LanguageIdentifier.fit(documents(spark, []))
     assert applied(spark, untaught.predict, ["words"]) == [("und", 0, [])]
     assert ids_of(drop_unidentified(documents(spark, [(1, "words"), (2, "123")]), untaught)) == [1]
+
+
+def test_an_empty_table_gives_no_rows(spark, folder_of):
+    assert jobs.document_languages(spark, folder_of(documents=documents(spark, []))).collect() == []
