@@ -68,7 +68,10 @@ class BytePairCodec:
         return cls.of({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, text: Column) -> Column:
-        """The ids of a whole text, without special tokens. A null or empty text has none."""
+        """The ids of a whole text, however long, without special tokens. A null or empty text has none.
+
+        As a column expression it reads no other column, gives repeated rows equal ids and leaves an empty table empty.
+        """
 
         @F.arrow_udf("array<int>")
         def byte_pair_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -84,7 +84,8 @@ class ContextTreeModel:
     def score(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         """``(doc_id, n_bytes, log10_probability, bits_per_byte)`` for every row; the end counts as one byte.
 
-        A null text is scored as an empty one. Ids may be null or repeat. An empty table gives no rows.
+        A null text is scored as an empty one. Ids may be null or repeat. An empty table gives no rows. A very long
+        text is scored whole, each repeated row gets its score, and other columns are ignored whatever their names.
         """
         return per_input_row(self.annotate(ShardedCorpus.of(docs, shard_bytes)))
 

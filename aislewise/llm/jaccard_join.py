@@ -45,7 +45,8 @@ def similarity_classes(docs: DataFrame, ngram: int = 5, forest: LshForest = LshF
 
     A text with fewer words than a shingle is one shingle. A null or blank text is linked only to repeats of its own
     row. Repeated rows are linked to each other. Rows with null or equal ids take part like any other, and a class
-    without any id has a null ``class_id``. An empty table gives no rows.
+    without any id has a null ``class_id``. An empty table gives no rows. A very long text is compared by all its
+    shingles, and other columns are ignored whatever their names.
     """
     return _classified(docs, ngram, forest).select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 

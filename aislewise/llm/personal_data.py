@@ -128,7 +128,7 @@ def personal_spans(
 
     Places count code points from 0, with the end excluded. Each kind takes its leftmost matches that do not overlap,
     and a match that fails its validator is not tried again in part. Spans of different kinds may overlap. A null or
-    empty text has no spans.
+    empty text has no spans, and a very long one is searched whole.
     """
 
     def spans(whole: Column) -> Column:
@@ -163,7 +163,10 @@ def masked(text: Column, spans: Column) -> Column:
 def mask_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """All rows and columns, with the ``personal_spans`` of ``text`` masked. A null text stays null."""
+    """All rows and columns, with the ``personal_spans`` of ``text`` masked. A null text stays null.
+
+    Repeated rows are each masked, an empty table stays empty, and no other column is read or changed.
+    """
     text = F.col("text").cast("string")
     return docs.withColumn("text", masked(text, personal_spans(text, recognizers, min_score)))
 

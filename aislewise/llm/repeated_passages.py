@@ -52,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int
     ``removed`` lists the removed stretches as ``(start, end)`` in words, the end excluded.
 
     A null text counts as empty, and one shorter than a window loses nothing. Repeated rows are copies of each other,
-    and so lose all their windows. Ids may be null or repeat. An empty table gives no rows.
+    and so lose all their windows. Ids may be null or repeat. An empty table gives no rows. A very long text is
+    searched whole, and other columns are ignored whatever their names.
     """
     if window < 1:
         raise ValueError("A window has at least one word")

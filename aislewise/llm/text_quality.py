@@ -46,7 +46,8 @@ def assess_quality(docs: DataFrame, host: str = "source", limits: Limits = Limit
 
     Lines are equal if they differ only in case, spacing, punctuation or the value of numbers. Exact copies of a text,
     and so repeated rows, count as one document: being copied does not turn a text into boilerplate. A null text is
-    empty and fails. Rows without a host form one host. An empty table gives no rows.
+    empty and fails. Rows without a host form one host. An empty table gives no rows. A very long text is judged
+    whole, and other columns are ignored whatever their names.
     """
     host_key = F.xxhash64(F.col(quoted(host)).cast("string"))
     texts = docs.select(document_id(), document_text(), host_key.alias("host"))

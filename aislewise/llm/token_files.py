@@ -77,7 +77,8 @@ def write_token_files(
     with punctuation; others are refused. It gives the same ids far sooner, since a task then encodes each word once.
 
     A null or empty text is only the end id. Null ids come last, a hash of the text orders equal ids, and repeated
-    rows are written each time. An empty table gives a folder that reads as no rows.
+    rows are written each time. An empty table gives a folder that reads as no rows. A very long text is encoded
+    whole, into one row. Other columns are ignored whatever their names.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     if by_word and not _suits_words(definition):

@@ -71,7 +71,8 @@ def write_archives(pages: DataFrame, path: str, archiving: Archiving = Archiving
     Of the pages with equal payloads, that with the least id is a response and the others are revisits of it. Null
     ids come last, the address decides between equal ids, and a repeated row revisits its twin. Null html is an empty
     payload; a null id or address is left out of the header. Characters that an address may not have are
-    percent-encoded. An empty table gives a folder that reads as no records.
+    percent-encoded. An empty table gives a folder that reads as no records. A very long page is stored whole, in
+    segments, and other columns are ignored whatever their names.
     """
     spark = pages.sparkSession
     date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"

@@ -46,6 +46,36 @@ def test_lines_go_per_host_and_depleted_documents_are_rejected(spark, no_broadca
     )
 
 
+def test_verdicts_equal_counting_the_lines_of_each_host(spark, folder_of):
+    chance, limits = random.Random(1), Limits()
+    notices = [f"{prose(-number, 4 * number)}, No. {{}}!" for number in range(1, 7)]
+
+    def text(seed):
+        chosen = [notice for rank, notice in enumerate(notices) if chance.random() < 0.35 - 0.05 * rank]
+        lines = [chance.choice([str.upper, str.lower])(notice.format(chance.randrange(999))) for notice in chosen]
+        return "\n".join([prose(seed, chance.randrange(25)), *lines])
+
+    def key(line):
+        return re.sub(r"[\s,.!]", "", re.sub("[0-9]+", "0", line.lower()))
+
+    rows = [(i, text(i), None, chance.choices(["large", "small", None], [12, 2, 1])[0]) for i in range(400)]
+    rows += rows[:40]
+    texts = {(host, text) for _, text, _, host in rows if words_of(text)}
+    in_host = Counter(host for host, _ in texts)
+    holders = Counter((host, line) for host, text in texts for line in set(map(key, text.split("\n"))))
+
+    def verdict(doc_id, text, _, host):
+        limit = min(limits.max_documents, max(limits.max_share * in_host[host], limits.min_documents - 1))
+        removed = sum(len(words_of(line)) for line in text.split("\n") if holders[host, key(line)] > limit)
+        words, *_, failed = counted(text)
+        return doc_id, not failed and words - removed >= max(limits.min_words, limits.min_kept_share * words), removed
+
+    expected = [verdict(*row) for row in rows]
+    assert len({(kept, removed > 0) for _, kept, removed in expected}) == 4
+    report = jobs.quality_report(spark, folder_of(documents=documents(spark, rows)))
+    assert same_rows(report.select("doc_id", "kept", "n_removed_words"), expected)
+
+
 def test_the_share_limit_applies_to_small_hosts_only(spark):
     sizes = {"small": 10, "large": 60}
     rows = [(i, "menu\n" * (i < 5) + prose(i, 20), None, host) for host, size in sizes.items() for i in range(size)]
