@@ -22,6 +22,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and hash table begins by clearing one page, which on a large heap would have 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Equal stages of a plan, such as the steps of an iteration, then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }
