@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given, further ones included. Ids may be
-null or repeat, and an empty table passes through as an empty table.
+null or repeat, and an empty table passes through as an empty table. Every stage reads a very long text whole, and no
+column of the input can clash with one that a stage uses inside.
 """
 
 from __future__ import annotations
