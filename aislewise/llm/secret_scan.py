@@ -22,7 +22,10 @@ from aislewise.llm.trigram_queries import all_of, trigram_query, trigrams_in
 
 @dataclass(frozen=True)
 class Rule:
-    """A match of the ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match of the ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters.
+
+    The pattern is one of Java's, and must not match the empty string.
+    """
 
     kind: str
     pattern: str

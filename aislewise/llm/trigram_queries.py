@@ -18,8 +18,8 @@ TRIGRAM = "[!-~]{3}"
 # A part of a pattern with more spellings than this is known only by its ends and its trigrams.
 MAX_SPELLINGS = 16
 
-# Nested and intersected classes, and two escapes, which Python would read in another way than Spark does.
-_DIALECT = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]")
+# Nested and intersected classes, two escapes and two flags, which Python would read in another way than Spark does.
+_DIALECT = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]|\(\?[a-z]*[ux]")
 
 
 @dataclass(frozen=True)

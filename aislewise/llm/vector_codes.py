@@ -28,6 +28,8 @@ SALT_ROWS = 1 << 14
 BUCKET_BYTES = 64 << 20
 OWNER = ("position", "entry", "salt")
 
+_TOO_LARGE = "The components are too large for exact squared distances; choose a smaller scale"
+
 
 @dataclass(frozen=True)
 class Quantising:
@@ -108,11 +110,12 @@ class _Layout:
         count, longest, lowest, highest = (value or 0 for value in measures.first())
         parts, peak = quantising.parts, max(-lowest, highest)
         width = max(math.ceil(longest / parts), 1)
-        if (2 * peak) ** 2 * parts * width >= 2**63:
-            raise ValueError("The components are too large for exact squared distances; choose a smaller scale")
+        if (2 * peak) ** 2 * width >= 2**63:
+            raise ValueError(_TOO_LARGE)
         member = np.dtype([("slot", np.uint16), ("part", np.min_scalar_type(-peak - 1), (width,))])
-        needed = math.ceil(count * parts * member.itemsize / BUCKET_BYTES)
-        return cls(parts, width, member, max(needed, rows.sparkSession.sparkContext.defaultParallelism))
+        spark, wanted = rows.sparkSession, math.ceil(count * parts * member.itemsize / BUCKET_BYTES)
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return cls(parts, width, member, min(max(wanted, spark.sparkContext.defaultParallelism), allowed))
 
     def cut(self, vectors: pa.ListArray) -> np.ndarray:
         """``[row, position, component]``, padded with zeros."""
@@ -214,6 +217,8 @@ def _codes(residents: DataFrame, layout: _Layout, books: Codebooks) -> DataFrame
         slots, rows = np.unique(found["slot"], return_inverse=True)
         by_vector = np.empty((len(slots), layout.parts), verdict)
         by_vector[rows, np.repeat(salt["position"], np.diff(offsets))] = found
+        if by_vector["error"].sum(axis=1, dtype=float).max() >= 2**63:
+            raise ValueError(_TOO_LARGE)
         return pa.table(
             {
                 "serial": salt["salt"][0].as_py() * SALT_ROWS + slots.astype(np.int64),

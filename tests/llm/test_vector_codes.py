@@ -65,7 +65,7 @@ ODD = [(None, [0.25] * 32, None), (3, [-0.25] * 32, 1), (-5, [], 2), (-6, [1.5]
     [
         (random_rows(300, 32) + UNUSABLE + ODD, Quantising()),
         (random_rows(200, 16, spread=0.005), Quantising()),
-        (random_rows(5, 64), Quantising()),
+        (random_rows(5, 64) + [(9, [1e6] + [0.0] * 63, 1)], Quantising()),
         (random_rows(400, 10, spread=5000), Quantising(parts=3, entries=200, rounds=4)),
         (random_rows(40_000, 2), Quantising(parts=2, entries=3, rounds=0)),
     ],
