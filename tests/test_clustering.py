@@ -8,8 +8,11 @@ from aislewise.operators import segments
 from aislewise.operators.clustering import centres, kmeans, silhouette, spectral, umap, ward
 from aislewise.operators.clustering.centres import Centres, assign_to_nearest
 from aislewise.operators.clustering.silhouette_bounds import estimate_mean_silhouettes
+from aislewise.operators.clustering.similarity_graphs import RadiusGraph
 from aislewise.operators.clustering.spectral import spectral_labels
+from aislewise.operators.spatial.cells import Blocking
 from aislewise.operators.spatial.points import feature_points
+from aislewise.sources.storage import Scratch
 from aislewise.sources.tables import small_table
 from tests import brute_force
 from tests.support import frame, point_table, rows_of
@@ -104,6 +107,31 @@ def test_landmarks_are_added_until_they_span_the_gaussian_graph(spark):
     assert_allclose(quotients, np.linalg.eigvalsh(graph / np.sqrt(np.outer(degrees, degrees)))[:-6:-1], atol=0.01)
 
 
+def test_a_walk_within_the_radius_equals_that_on_the_whole_gaussian_graph(spark):
+    random = np.random.default_rng(0)
+    points, vectors = random.uniform(0, [40, 4], size=(400, 2)), random.normal(size=(400, 3))
+    points[300:], vectors[300:], owners = points[0], vectors[0], np.arange(400) % 3 * (np.arange(400) < 300)
+    with Scratch(spark) as scratch:
+        graph = RadiusGraph.of(point_table(spark, points), 1.0, scratch, Blocking(min_cell_rows=50))
+        found = frame(graph.walk(point_table(spark, vectors), 3, [0.25]), "id")
+        between = graph.between(small_table(spark, enumerate(owners), "id bigint, pivot int")).toPandas()
+
+    weights, members = brute_force.gaussian_graph(points), np.eye(3)[owners]
+    walk = weights / weights.sum(axis=1, keepdims=True)
+    assert_allclose(np.stack(found["walked"]), (walk @ (walk @ vectors - 0.25 * vectors))[:300], atol=1e-6)
+    assert found["degree"].sum() == pytest.approx(weights.sum())
+    assert_allclose(between.pivot_table("weight", "pivot", "other_pivot", "sum"), members.T @ weights @ members)
+
+
+@pytest.mark.parametrize("unit", [1, 1e4], ids=["two long bands", "no two points in reach"])
+def test_gaussian_clusters_of_points_that_landmarks_cannot_span(spark, monkeypatch, unit):
+    monkeypatch.setattr(spectral, "MAX_LANDMARKS", 8)
+    monkeypatch.setattr(spectral, "FILTER_DEGREE", 2)
+    band, along = np.divmod(np.arange(400), 200)
+    points = unit * np.column_stack([along / 4, band * (6 if unit == 1 else 100)])
+    assert_array_equal(frame(spectral_labels(point_table(spark, points), 2, "rbf"), "id")["cluster"], band)
+
+
 def test_coarse_micro_clusters_are_refined_until_the_cut_is_tight(spark, monkeypatch):
     monkeypatch.setattr(centres, "MIN_MICRO_CLUSTERS", 2)
     monkeypatch.setattr(centres, "ROWS_PER_MICRO_CLUSTER", 1000)
