@@ -19,7 +19,7 @@ from aislewise.schema import CUSTOMER_ID, without
 from aislewise.session import default_settings, run_together
 from aislewise.sources.outputs import Outputs
 from aislewise.streaming.batch_table import BatchTable
-from aislewise.streaming.feeds import SEEDED_STATE, first_arrivals, process_available
+from aislewise.streaming.feeds import SEEDED_STATE, first_arrivals, max_batch_bytes, process_available
 
 LATE_HOURS = 24
 
@@ -132,12 +132,13 @@ def start_basket_stats(history: DataFrame, outputs: Outputs) -> None:
 def track_basket_stats(feed: DataFrame, outputs: Outputs) -> DataFrame:
     """Keep each customer's distinct invoices and products, and how many of the invoices the history did not have.
 
-    Every fact is a key of the stream's state, which the first batch seeds from ``start_basket_stats``. A later batch
+    Every fact is a key of the stream's state, which the first batches seed from ``start_basket_stats``. A later batch
     looks up only its own facts and counts those that are new, so its work does not grow with the history. The facts of
     a busy account are spread over all tasks like any others.
     """
     spark, arriving = outputs.spark, baskets.purchase_facts(feed)
-    history = spark.readStream.schema(arriving.schema).parquet(outputs.path("history_facts"))
+    reader = spark.readStream.schema(arriving.schema).option("maxBytesPerTrigger", max_batch_bytes(spark))
+    history = reader.parquet(outputs.path("history_facts"))
     schema = "customer_id bigint, invoices bigint, products bigint"
     counts = BatchTable(spark, outputs.path("counts"), schema, summed_by(CUSTOMER_ID))
 
