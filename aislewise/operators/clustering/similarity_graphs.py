@@ -67,7 +67,7 @@ class NeighbourGraph:
             .agg(F.expr("if(id = other, 0, sum(count) / 2) as weight"))
             .selectExpr("*", "if(id = other, sum(weight) over (partition by other), 0) as degree")
         )
-        return cls(linked.drop("near"), scratch.bucketed(edges, ["other"], buckets), buckets)
+        return cls(linked.drop("near").coalesce(buckets), scratch.bucketed(edges, ["other"], buckets), buckets)
 
     def between(self, owners: DataFrame) -> DataFrame:
         return self.edges.join(owners, "id").join(owners.toDF("other", "other_pivot"), "other")
