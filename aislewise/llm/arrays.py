@@ -97,9 +97,9 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Whole texts in their order, a bounded amount at a time."""
-    return (texts[rows] for rows in working_sets(text_sizes(texts)))
+    return (texts[rows] for rows in working_sets(text_sizes(texts), limit))
 
 
 def small_batches(

@@ -39,6 +39,8 @@ LATER_CODE_POINTS = """
 """
 LATER_CHARACTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", LATER_CODE_POINTS).split()) + "]"
 UNASSIGNED = "\uffff"
+# A task splits this much text at a time, since each pre-token then becomes a Python string.
+PIECE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class BytePairCodec:
         def byte_pair_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
             merged = TokenCache(partial(_merge_each, ranks), pa.binary())
-            return (self._encode(piece, merged) for texts in batches for piece in pieces(texts))
+            return (self._encode(piece, merged) for texts in batches for piece in pieces(texts, PIECE_BYTES))
 
         return byte_pair_encode(text)
 

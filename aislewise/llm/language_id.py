@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from aislewise.functions.numbers import uniform_hash
 from aislewise.llm.arrays import (
-    PIECE_BYTES,
     as_lists,
     code_points,
     from_blobs,
@@ -51,7 +50,8 @@ SEQUENCE_WORDS = 64
 RUN_WORDS = 20
 # Working arrays have a number for each word and language. A step of training has about so many.
 BATCH_NUMBERS = 1 << 18
-# With more languages than this, a task labels correspondingly less text at a time.
+# A task labels this much text at a time, and correspondingly less if there are more than a few languages.
+PIECE_BYTES = 1 << 20
 FEW_LANGUAGES = 4
 
 
