@@ -77,9 +77,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def byte_pair_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
-            merged = TokenCache(partial(_merge_each, ranks), pa.binary())
-            return (self._encode(piece, merged) for texts in batches for piece in pieces(texts, PIECE_BYTES))
+            return self._encoded(batches)
 
         return byte_pair_encode(text)
 
@@ -94,6 +92,22 @@ class BytePairCodec:
 
         return byte_pair_decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``(ids, decoded)``: ``encode`` and then ``decode`` in one Python worker, where chaining them takes two."""
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def byte_pair_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in self._encoded(batches):
+                decoded = self._decode(lists.flatten(), lists.value_lengths().to_numpy())
+                yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
+
+        return byte_pair_round_trip(text)
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
+        merged = TokenCache(partial(_merge_each, ranks), pa.binary())
+        return (self._encode(piece, merged) for texts in batches for piece in pieces(texts, PIECE_BYTES))
+
     def _encode(self, texts: pa.Array, merged: TokenCache) -> pa.ListArray:
         split = pre_tokens(texts.fill_null(""), self.pattern)
         coded = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
