@@ -52,9 +52,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The last is the digest of what the ids decode to, which equals that of the text. A null text counts as empty.
     """
     codec = BytePairCodec.from_file(vocabulary_file(BYTE_RANKS))
-    encoded = docs.withColumn("token_ids", codec.encode(document_text()))
-    decoded = codec.decode(F.col("token_ids"))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "decoded_sha256": F.sha2(decoded, 256)})
+    ids, decoded = F.col("token_ids")["ids"], F.col("token_ids")["decoded"]
+    added = {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "decoded_sha256": F.sha2(decoded, 256)}
+    return docs.withColumn("token_ids", codec.round_trip(document_text())).withColumns(added)
 
 
 STAGES = [
