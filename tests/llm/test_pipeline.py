@@ -60,6 +60,7 @@ def test_the_last_stage_decodes_its_ids_to_the_text(spark, tmp_path):
     result = corpus_pipeline.encode_tokens(spark, documents(spark, ODD_ROWS), str(tmp_path))
     digests = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in ODD_ROWS]
     assert same_rows(result.select("doc_id", "decoded_sha256"), digests)
+    assert result._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_an_empty_corpus_passes_through(spark, folder_of):
