@@ -4,15 +4,17 @@ Documents with equal shingle sets are worked on once. An LSH forest proposes whi
 similarity decides. No pair becomes a row: sets meet in tiles of bounded size, and a tile reports only how many links
 each of its sets has and which sets they connect. Shingles and sets are known by 64-bit hashes.
 
-A crowd of near copies is not compared pair by pair. Jaccard distance obeys the triangle inequality, so the sets within
-half the allowed distance of the crowd's centre, its *core*, are all linked. Only those outside it need tiles.
+The forest gathers sets at *anchors*, and a set's *home* is the fullest of its anchors. Its text goes there and no
+further: from then on the set is its small difference from the home's *centre*. Jaccard distance obeys the triangle
+inequality, so the sets within half the allowed distance of the centre, the *core*, are all linked without being
+compared. Other pairs with one home are judged there, and pairs with two homes at the least anchor that they share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +22,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.arrays import as_blobs, as_lists, hashes_of, list_sums, offsets_of, owners, ranges, small_batches
+from aislewise.llm.arrays import as_blobs, as_lists, from_blobs, hashes_of, offsets_of, owners, ranges, small_batches
 from aislewise.llm.documents import document_id, document_text, keyed_rows, row_key
 from aislewise.llm.lsh_forest import LshForest
 from aislewise.llm.words import Words, window_hashes
 from aislewise.operators.components import connected_components, relabel
-from aislewise.operators.joins import lookup_join
+from aislewise.operators.joins import Lookup, lookup_join, salted_join
 from aislewise.operators.spatial.arrays import unite
-from aislewise.sources.storage import snapshot
+from aislewise.sources.storage import Scratch, snapshot
 
 # A tile compares two blocks, each of about this many sets and shingles at most.
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1_000_000
 MATRIX_CELLS = 8_000_000
-# About so many sets of a crowd vote on its centre. Any centre gives right links; a good one saves more comparisons.
+# About so many sets of a home vote on its centre. Any centre gives right links; a good one saves more comparisons.
 VOTERS = 11
 
+_TILE = ("anchor", "low", "high")
+
 
 def similarity_classes(docs: DataFrame, ngram: int = 5, forest: LshForest = LshForest()) -> DataFrame:
     """``(doc_id, class_id, n_links)`` for every row.
@@ -48,7 +52,9 @@ def similarity_classes(docs: DataFrame, ngram: int = 5, forest: LshForest = LshF
     without any id has a null ``class_id``. An empty table gives no rows. A very long text is compared by all its
     shingles, and other columns are ignored whatever their names.
     """
-    return _classified(docs, ngram, forest).select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
+    with Scratch(docs.sparkSession) as scratch:
+        classified = _classified(docs, ngram, forest, scratch)
+        return snapshot(classified.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, ngram: int = 5, forest: LshForest = LshForest()) -> DataFrame:
@@ -56,9 +62,10 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, forest: LshForest = Ls
 
     Null ids come last, and a hash of the text decides between equal ids.
     """
-    classified = _classified(docs, ngram, forest).where("n_links > 0")
-    verdicts = classified.groupBy("row_key", F.expr("row_key = leader.row_key").alias("leads")).count()
-    touched = snapshot(verdicts.where("not leads or count > 1"))
+    with Scratch(docs.sparkSession) as scratch:
+        classified = _classified(docs, ngram, forest, scratch).where("n_links > 0")
+        verdicts = classified.groupBy("row_key", F.expr("row_key = leader.row_key").alias("leads")).count()
+        touched = snapshot(verdicts.where("not leads or count > 1"))
     rows = keyed_rows(docs)
     kept = lookup_join(rows, touched.select("row_key"), "row_key", "left_anti")
     repeated_leaders = touched.where("leads").select("row_key")
@@ -67,19 +74,22 @@ def drop_near_duplicates(docs: DataFrame, ngram: int = 5, forest: LshForest = Ls
     return kept.select("row.*")
 
 
-def _classified(docs: DataFrame, ngram: int, forest: LshForest) -> DataFrame:
+def _classified(docs: DataFrame, ngram: int, forest: LshForest, scratch: Scratch) -> DataFrame:
     """Each row's ``doc_id``, ``row_key`` and ``n_links``, and the ``leader`` of its class."""
     texts = docs.select(document_id(), row_key(), document_text())
     schema = "doc_id bigint, row_key bigint, set_id bigint, size int, labels array<bigint>"
-    sketches = snapshot(texts.mapInArrow(partial(_sketch, ngram, forest), schema))
+    sketches = scratch.snapshot(texts.mapInArrow(partial(_sketch, ngram, forest), schema))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-    sets = snapshot(
+    sets = scratch.snapshot(
         sketches.groupBy("set_id", "size").agg(
             F.min(rank).alias("leader"), F.count("*").alias("copies"), F.first("labels").alias("labels")
         )
     )
-    candidates = _with_cores(_candidates(texts, sets, forest), ngram, forest.threshold)
-    links = snapshot(_verified(_tiles(candidates), ngram, forest).union(_links_within_cores(candidates)))
+    candidates = _candidates(sets, forest, scratch)
+    centred = scratch.snapshot(_centred(_sent_home(texts, candidates, scratch), ngram, forest.threshold))
+    members = scratch.snapshot(centred.drop("home").join(candidates.drop("row_key"), "set_id"))
+    tiles = _tiles(members, centred.where("set_id is null").select("home", "difference"), scratch)
+    links = scratch.snapshot(_verified(tiles, forest.threshold).union(_links_within_cores(members, scratch)))
 
     components = connected_components(links.selectExpr("set_id as a", "root as b"))
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
@@ -88,7 +98,7 @@ def _classified(docs: DataFrame, ngram: int, forest: LshForest) -> DataFrame:
         .selectExpr("set_id", "set_id as component", "leader", "copies - 1 + coalesce(partners, 0) as n_links")
         .where("n_links > 0")
     )
-    linked = snapshot(relabel(linked, "component", components))
+    linked = scratch.snapshot(relabel(linked, "component", components))
     leaders = linked.groupBy("component").agg(F.min("leader").alias("leader"))
     classes = lookup_join(linked.drop("leader"), leaders, "component").drop("component")
     return lookup_join(sketches.select("doc_id", "row_key", "set_id"), classes, "set_id", "left").select(
@@ -120,17 +130,16 @@ def _sketch(ngram: int, forest: LshForest, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch({"doc_id": batch["doc_id"], "row_key": batch["row_key"], **columns})
 
 
-def _candidates(texts: DataFrame, sets: DataFrame, forest: LshForest) -> DataFrame:
-    """The sets that have company in the forest, each with one of its texts and its anchor in each such tree."""
-    nodes = F.collect_list(F.struct("tree", "anchor")).alias("nodes")
-    anchored = forest.shared_nodes(sets).groupBy("set_id").agg(nodes)
-    wanted = snapshot(anchored.join(sets, "set_id").select("leader.row_key", "set_id", "size", "copies", "nodes"))
-    return snapshot(lookup_join(texts.select("row_key", "text"), wanted, "row_key").dropDuplicates(["set_id"]))
-
-
-def _visits(candidates: DataFrame) -> DataFrame:
-    """A set travels once per distinct anchor rather than once per tree."""
-    return candidates.withColumn("anchor", F.explode(F.array_distinct("nodes.anchor")))
+def _candidates(sets: DataFrame, forest: LshForest, scratch: Scratch) -> DataFrame:
+    """The sets that have company in the forest, each with its distinct ``anchors`` and its ``home``."""
+    visits = scratch.snapshot(forest.shared_nodes(sets, scratch.snapshot).select("set_id", "anchor").distinct())
+    visitors = Lookup.stored(visits.groupBy("anchor").agg(F.count("*").alias("visitors")), scratch.snapshot)
+    anchored = (
+        visitors.join(visits, "anchor")
+        .groupBy("set_id")
+        .agg(F.collect_list("anchor").alias("anchors"), F.expr("max(struct(visitors, anchor)).anchor as home"))
+    )
+    return scratch.snapshot(anchored.join(sets.select("set_id", "leader.row_key", "size", "copies"), "set_id"))
 
 
 def _load() -> Column:
@@ -138,92 +147,102 @@ def _load() -> Column:
     return F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
 
 
-def _with_cores(candidates: DataFrame, ngram: int, threshold: float) -> DataFrame:
-    """Add each set's ``core``, named by its least set. A set that is near no centre is a core by itself.
-
-    An anchor with more than a block of sets is a crowd, and a set is held against the largest crowd that it is in.
-    The voters go to every block of their crowd, so all its blocks arrive at the same centre.
-    """
-    visits = _visits(candidates).select("anchor", "set_id", "size")
-    sizes = visits.groupBy("anchor").agg(F.count("*").alias("sets"), F.ceil(_load()).alias("blocks"))
-    crowds = snapshot(sizes.where("blocks > 1"))
-    if crowds.isEmpty():
-        return candidates.withColumn("core", F.col("set_id"))
-    largest = F.max(F.struct("sets", "anchor", "blocks")).alias("crowd")
-    homes = snapshot(lookup_join(visits, crowds, "anchor").groupBy("set_id").agg(largest).select("set_id", "crowd.*"))
-    dealt = (
-        lookup_join(candidates.select("set_id", "text"), homes, "set_id")
+def _sent_home(texts: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """One text of each candidate, dealt to a ``block`` of its home. Voters go to every block, so all agree."""
+    homes = candidates.groupBy("home").agg(F.count("*").alias("sets"), F.ceil(_load()).alias("blocks"))
+    wanted = lookup_join(texts.select("row_key", "text"), candidates.select("row_key", "set_id", "home"), "row_key")
+    return (
+        Lookup.stored(homes, scratch.snapshot)
+        .join(wanted.dropDuplicates(["set_id"]), "home")
         .selectExpr("*", f"pmod(xxhash64(set_id), sets) < {VOTERS} as votes", "pmod(set_id, blocks) as own")
         .selectExpr("*", "explode(if(votes, sequence(0, blocks - 1), array(own))) as block")
-        .selectExpr("anchor", "block", "set_id", "text", "votes", "block = own as at_home")
+        .selectExpr("home", "block", "set_id", "text", "votes", "block = own as resides")
     )
 
-    def near_centre(block: pa.Table) -> pa.Table:
-        similarity = _similarity_to_centre(*_shingle_sets(block["text"].combine_chunks(), ngram), block["votes"])
-        return block.select(["set_id", "anchor"]).filter(pc.and_(block["at_home"], similarity > (1 + threshold) / 2))
 
-    inside = snapshot(dealt.groupBy("anchor", "block").applyInArrow(near_centre, "set_id bigint, anchor bigint"))
-    names = snapshot(inside.groupBy("anchor").agg(F.min("set_id").alias("core")))
-    cores = lookup_join(inside, names, "anchor").drop("anchor")
-    return snapshot(lookup_join(candidates, cores, "set_id", "left").withColumn("core", F.coalesce("core", "set_id")))
+def _centred(dealt: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """``(set_id, home, in_core, difference)``: the shingles that either the set or its home's centre has, not both.
+
+    The centre has the shingles that most voters have. It is listed once, as the difference of a row without a set.
+    """
 
+    def subtract(block: pa.Table) -> pa.Table:
+        shingles, offsets = _shingle_sets(block["text"].combine_chunks(), ngram)
+        sizes, votes = np.diff(offsets), block["votes"].to_numpy()
+        proposed, times = np.unique(shingles[np.repeat(votes, sizes)], return_counts=True)
+        centre = proposed[2 * times > votes.sum()]
+        differences, bounds = _toggled(shingles, offsets, repeat(centre))
+        in_core = _jaccard(sizes + len(centre), np.diff(bounds)) > (1 + threshold) / 2
+        found = {"in_core": in_core, "difference": as_blobs(differences, bounds)}
+        residents = pa.table({"set_id": block["set_id"], "home": block["home"], **found}).filter(block["resides"])
+        listed = [{"home": block["home"][0].as_py(), "difference": centre.tobytes()}] * (block["block"][0].as_py() == 0)
+        return pa.concat_tables([residents, pa.Table.from_pylist(listed, residents.schema)])
 
-def _similarity_to_centre(shingles: np.ndarray, offsets: np.ndarray, votes: pa.ChunkedArray) -> np.ndarray:
-    """Each set's exact Jaccard similarity to the shingles that most of the voting sets have."""
-    sizes, votes = np.diff(offsets), votes.to_numpy()
-    proposed, times = np.unique(shingles[np.repeat(votes, sizes)], return_counts=True)
-    centre = pa.array(proposed[2 * times > votes.sum()])
-    common = list_sums(pc.is_in(shingles, centre).to_numpy(zero_copy_only=False), offsets)
-    return common / (sizes + len(centre) - common)
+    schema = "set_id bigint, home bigint, in_core boolean, difference binary"
+    return dealt.groupBy("home", "block").applyInArrow(subtract, schema)
 
 
-def _links_within_cores(candidates: DataFrame) -> DataFrame:
+def _links_within_cores(members: DataFrame, scratch: Scratch) -> DataFrame:
     """``(set_id, partners, root)``: a set is linked to the documents of all other sets of its core."""
-    members = candidates.select("set_id", "core", "copies")
-    totals = members.groupBy("core").agg(F.sum("copies").alias("total"), F.count("*").alias("sets")).where("sets > 1")
-    return lookup_join(members, snapshot(totals), "core").selectExpr("set_id", "total - copies", "core")
+    inside = members.where("in_core").select("set_id", "home", "copies")
+    cores = inside.groupBy("home").agg(F.sum("copies").alias("total"), F.min("set_id").alias("root"))
+    linked = Lookup.stored(cores, scratch.snapshot).join(inside, "home").where("total > copies")
+    return linked.selectExpr("set_id", "total - copies", "root")
 
 
-def _tiles(candidates: DataFrame) -> DataFrame:
-    """The sets of each tile ``(anchor, low, high)``, with the ``block`` that they are in.
+def _tiles(members: DataFrame, centres: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sets of each tile ``(anchor, low, high)`` with their ``block``, and their centres if they have several.
 
     The sets of an anchor are cut into blocks, and each pair of blocks is a tile of its own, so that a crowded node is
-    shared out among many tasks. A core of more than a block gets the last blocks, which do not meet one another.
+    shared out among many tasks. The core is a *party*, and so are the guests from each other home: they have nothing to
+    settle here among themselves. An anchor with only one party has no tiles, and a party of more than a block gets the
+    last blocks, which do not meet one another.
     """
-    visits = _visits(candidates)
-    loads = visits.groupBy("anchor", "core").agg(_load().alias("load"))
-    crowded = (
-        loads.groupBy("anchor")
-        .agg(F.sum("load").alias("load"), F.expr("max(struct(load, core)) filter (where load > 1) as main"))
-        .where("load > 1")
+    visits = members.withColumn("anchor", F.explode("anchors")).withColumn(
+        "party", F.expr("if(in_core or home != anchor, home, null)")
+    )
+    parties = visits.groupBy("anchor", "party").agg(_load().alias("load"))
+    layouts = (
+        parties.groupBy("anchor")
+        .agg(
+            F.sum("load").alias("load"),
+            F.expr("max(struct(load, party)) filter (where load > 1 and party is not null) as main"),
+            F.expr("count(*) > 1 or count(party) = 0 as has_pairs"),
+        )
+        .where("has_pairs")
         .selectExpr(
             "anchor",
-            "main.core as main_core",
-            "ceil(main.load) as core_blocks",
+            "main.party as main_party",
+            "zeroifnull(ceil(main.load)) as party_blocks",
             "ceil(load - zeroifnull(main.load)) as loose_blocks",
         )
     )
-    block = "if(core = main_core, loose_blocks + pmod(set_id, core_blocks), pmod(set_id, loose_blocks))"
-    return (
-        lookup_join(visits, snapshot(crowded), "anchor", "left")
-        .fillna({"core_blocks": 0, "loose_blocks": 1})
-        .selectExpr("*", f"{block} as block", "loose_blocks + if(core = main_core, 0, core_blocks) as meetings")
-        .where("meetings > 0")
-        .selectExpr("*", "explode(sequence(0, meetings - 1)) as other")
+    block = "if(party = main_party, loose_blocks + pmod(set_id, party_blocks), pmod(set_id, loose_blocks))"
+    tiled = (
+        Lookup.stored(layouts, scratch.snapshot)
+        .join(visits, "anchor")
+        .selectExpr("*", f"{block} as block", "filter(anchors, other -> other < anchor) as earlier")
+        .selectExpr("*", "explode(sequence(0, loose_blocks + if(party = main_party, 0, party_blocks) - 1)) as other")
         .selectExpr("*", "least(block, other) as low", "greatest(block, other) as high")
-        .select("anchor", "low", "high", "block", "set_id", "core", "copies", "nodes", "text")
+        .select(*_TILE, "block", "set_id", "home", "in_core", "size", "copies", "earlier", "difference")
     )
+    mixed = tiled.groupBy(*_TILE).agg(F.collect_set("home").alias("homes")).where("size(homes) > 1")
+    wanted = scratch.snapshot(mixed.select(*_TILE, F.explode("homes").alias("home")))
+    return tiled.unionByName(salted_join(wanted, centres, ["home"]), allowMissingColumns=True)
 
 
-def _verified(tiles: DataFrame, ngram: int, forest: LshForest) -> DataFrame:
+def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
     """``(set_id, partners, root)`` for each set and each tile in which it has links beyond its core."""
 
-    def verify(tile: pa.Table) -> pa.Table:
-        set_ids, cores, copies, block = (tile[name].to_numpy() for name in ("set_id", "core", "copies", "block"))
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        due = _due_pairs(tile, left, right, forest.trees) & (cores[left, None] != cores[None, right])
+    def verify(rows: pa.Table) -> pa.Table:
+        tile, centres = rows.filter(rows["set_id"].is_valid()), rows.filter(rows["set_id"].is_null())
+        set_ids, copies, block = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
+        anchor, low, high = (rows[name][0].as_py() for name in _TILE)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        due = _due_pairs(tile, anchor, left, right)
+        due = np.triu(due, 1) if low == high else due
         if due.any():
-            due &= _similarities(*_shingle_sets(tile["text"].combine_chunks(), ngram), left, right) >= forest.threshold
+            due &= _similarities(tile, centres, left, right) >= threshold
         ones, others = (side[places] for side, places in zip((left, right), np.nonzero(due)))
         partners, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
         np.add.at(partners, ones, copies[others])
@@ -231,31 +250,52 @@ def _verified(tiles: DataFrame, ngram: int, forest: LshForest) -> DataFrame:
         unite(root, ones, others)
         return pa.table({"set_id": set_ids, "partners": partners, "root": set_ids[root]}).filter(partners > 0)
 
-    return tiles.groupBy("anchor", "low", "high").applyInArrow(verify, "set_id bigint, partners bigint, root bigint")
+    return tiles.groupBy(*_TILE).applyInArrow(verify, "set_id bigint, partners bigint, root bigint")
+
+
+def _due_pairs(tile: pa.Table, anchor: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The pairs that this anchor has to judge, so that each is judged once."""
+    homes, in_core, earlier = tile["home"].to_numpy(), tile["in_core"].to_numpy(), tile["earlier"].combine_chunks()
+    met_before = _common(earlier.flatten().to_numpy(), earlier.value_lengths().to_numpy(), left, right) > 0
+    open_at_home = (homes[left, None] == anchor) & ~(in_core[left, None] & in_core[None, right])
+    return np.where(homes[left, None] == homes[None, right], open_at_home, ~met_before)
+
+
+def _similarities(tile: pa.Table, centres: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact Jaccard similarities. Two sets are as far apart as their differences from one centre are."""
+    shingles, offsets = from_blobs(tile["difference"], np.uint64)
+    if len(centres):
+        listed, bounds = from_blobs(centres["difference"], np.uint64)
+        centre_of = dict(zip(centres["home"].to_pylist(), np.split(listed, bounds[1:-1])))
+        # The centre of a home without voters is empty, and may not be listed.
+        whole = (centre_of.get(home, listed[:0]) for home in tile["home"].to_pylist())
+        shingles, offsets = _toggled(shingles, offsets, whole)
+    sizes, lengths = tile["size"].to_numpy().astype(np.int64), np.diff(offsets)
+    apart = np.add.outer(lengths[left], lengths[right]) - 2 * _common(shingles, lengths, left, right)
+    return _jaccard(np.add.outer(sizes[left], sizes[right]), apart)
+
+
+def _jaccard(together: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """The similarity of two sets, from the sum of their sizes and the number of elements that only one has."""
+    return (together - apart) / (together + apart)
 
 
-def _due_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, trees: int) -> np.ndarray:
-    """The pairs that this tile has to judge: those whose first common node has its anchor. So each is judged once."""
-    set_ids, nodes = tile["set_id"].to_numpy(), tile["nodes"].combine_chunks()
-    anchors = np.repeat(set_ids[:, None], trees, axis=1)
-    tree, anchor = nodes.flatten().flatten()
-    anchors[nodes.value_parent_indices(), tree] = anchor
-    together = anchors[left, None, :] == anchors[None, right, :]
-    first_anchor = np.take_along_axis(anchors[left], together.argmax(axis=2), axis=1)
-    due = together.any(axis=2) & (first_anchor == tile["anchor"][0].as_py())
-    return np.triu(due, 1) if tile["low"][0] == tile["high"][0] else due
+def _toggled(shingles: np.ndarray, offsets: np.ndarray, centres: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each list's symmetric difference with its centre. Taken twice, it gives the list back."""
+    lists = np.split(shingles, offsets[1:-1])
+    toggled = [np.setxor1d(one, centre, assume_unique=True) for one, centre in zip(lists, centres)]
+    return np.concatenate(toggled), offsets_of(list(map(len, toggled)))
 
 
-def _similarities(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact Jaccard similarities, by multiplying incidence matrices over the shingles that occur more than once."""
-    sizes = np.diff(offsets)
-    kinds = pa.array(shingles).dictionary_encode().indices.to_numpy()
+def _common(elements: np.ndarray, lengths: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements two lists share, by multiplying incidence matrices over those that occur more than once."""
+    kinds = pa.array(elements).dictionary_encode().indices.to_numpy()
     recurs = np.bincount(kinds) > 1
-    rows, columns = owners(sizes)[recurs[kinds]], (np.cumsum(recurs) - 1)[kinds[recurs[kinds]]]
-    common, width = np.zeros((len(left), len(right))), MATRIX_CELLS // len(sizes)
+    rows, columns = owners(lengths)[recurs[kinds]], (np.cumsum(recurs) - 1)[kinds[recurs[kinds]]]
+    common, width = np.zeros((len(left), len(right))), MATRIX_CELLS // len(lengths)
     for start in range(0, recurs.sum(), width):
         inside = (columns >= start) & (columns < start + width)
-        incidence = np.zeros((len(sizes), min(width, recurs.sum() - start)), np.float32)
+        incidence = np.zeros((len(lengths), min(width, recurs.sum() - start)), np.float32)
         incidence[rows[inside], columns[inside] - start] = 1
         common += incidence[left] @ incidence[right].T
-    return common / (sizes[left, None] + sizes[None, right] - common)
+    return common

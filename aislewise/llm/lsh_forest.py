@@ -3,23 +3,30 @@
 In each tree a set has a label of eight MinHash values, one byte each. Two sets of Jaccard similarity ``s`` agree in the
 first ``d`` bytes with a probability of at least ``s ** d``. Sorted by label, a tree is a prefix trie: the sets below a
 node are neighbours, and a set's longest matched prefix is the one that it shares with the set before or after it.
+
+A set ascends from its leaves, one byte in one tree at a time, and what it has matched decides where it stops. Each set
+in its *company*, the others below its fullest node, stands for a partner that it might still be missing. So a set with
+a thousand matches goes on until missing any one partner is a thousand times less likely than for a set with one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.sql import number
 from aislewise.llm.arrays import mixed, portions
-from aislewise.operators.joins import lookup_join
-from aislewise.sources.storage import snapshot
+from aislewise.operators.joins import Lookup
+from aislewise.sources.storage import materialize_measured, snapshot
 
 LABEL_BYTES = 8
 # So many elements are hashed at a time, to stay in the processor's cache.
@@ -28,9 +35,20 @@ CACHED_ELEMENTS = 50_000
 LARGE_SET = 64
 
 
+class Step(NamedTuple):
+    """A set shortens its prefix in the ``tree`` to ``depth`` bytes. Until then it has the ``risk`` to miss a partner."""
+
+    tree: int
+    depth: int
+    risk: float
+
+
 @dataclass(frozen=True)
 class LshForest:
-    """Finds each pair with a similarity of ``threshold`` or more with a probability of at least ``recall``."""
+    """Finds each pair with a similarity of ``threshold`` or more with a probability of at least ``recall``.
+
+    A set with many partners aims at that recall for all of them together.
+    """
 
     threshold: float = 0.8
     recall: float = 0.9999
@@ -53,30 +71,55 @@ class LshForest:
                 minima[sets, column] = np.minimum.reduceat(part * factor, starts)
         return mixed(minima).astype(np.uint8).view(np.int64)
 
-    def stop_depths(self, size: int) -> np.ndarray:
-        """The shortest prefix that a set of this size has to follow in each tree.
-
-        Starting from the leaves, it shortens its prefix by a byte in one tree after another, until even the least
-        similar partner that its size allows would be met with the target recall.
-        """
-        similarity, depths = self._weakest_link(size), np.full(self.trees, LABEL_BYTES)
-        while 1 - np.prod(1 - similarity**depths) < self.recall:
-            depths[depths.argmax()] -= 1
+    def stop_depths(self, size: int, company: int = 1) -> np.ndarray:
+        """The shortest prefix that a set of this size, which has matched so many others, follows in each tree."""
+        depths = np.full(self.trees, LABEL_BYTES)
+        for step in self._steps(size):
+            if company * step.risk <= 1 - self.recall:
+                break
+            depths[step.tree] = step.depth
         return depths
 
-    def shared_nodes(self, sets: DataFrame) -> DataFrame:
-        """``(set_id, tree, anchor)`` for each node at which a set ``(set_id, size, labels)`` has company.
+    def shared_nodes(self, sets: DataFrame, store: Callable[[DataFrame], DataFrame] = snapshot) -> DataFrame:
+        """``(set_id, tree, depth, anchor, company)`` for each node at which sets ``(set_id, size, labels)`` meet.
 
-        The anchor is the least set below the node. The tries are cut into ranges without regard to their nodes, so
-        a node may be of any size.
+        The anchor is the least set that has reached the node. The steps that every set has to take are taken in one
+        pass over the sorted tries, which are cut into ranges without regard to their nodes, so a node may be of any
+        size. Each further level holds only the sets that are still short of the target, given their company so far.
         """
         order = ("tree", "label", "set_id")
         leaves = sets.select("set_id", "size", F.posexplode("labels").alias("tree", "label"))
         tries = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
-        reached = snapshot(tries.mapInArrow(self._ascend, "set_id bigint, tree int, prefix bigint"))
-        nodes = reached.groupBy("tree", "prefix").agg(F.min("set_id").alias("anchor"), F.count("*").alias("sets"))
-        shared = snapshot(nodes.where("sets > 1").drop("sets"))
-        return lookup_join(reached, shared, ["tree", "prefix"]).select("set_id", "tree", "anchor")
+        reached = store(tries.mapInArrow(self._ascend, "set_id bigint, tree int, depth int, prefix bigint"))
+        levels = [_meetings(reached, store)]
+        further = [step for step in self._steps(LARGE_SET) if step.risk <= 1 - self.recall]
+        for first in range(0, len(further), self.trees):
+            shortened = self._shortened(sets, levels[-1], further[first : first + self.trees])
+            reached, count = materialize_measured(shortened, F.count("*"), store)
+            if not count:
+                break
+            levels.append(_meetings(reached, store))
+        return reduce(DataFrame.union, levels)
+
+    def _steps(self, size: int) -> Iterator[Step]:
+        """The way from the leaves to the roots' children, for the least similar partner that this size allows."""
+        similarity, depths = self._weakest_link(size), np.full(self.trees, LABEL_BYTES)
+        for depth in range(LABEL_BYTES - 1, 0, -1):
+            for tree in range(self.trees):
+                yield Step(tree, depth, float(np.prod(1 - similarity**depths)))
+                depths[tree] = depth
+
+    def _shortened(self, sets: DataFrame, below: DataFrame, steps: list[Step]) -> DataFrame:
+        """The nodes that the sets of the level ``below`` reach by those of the steps that their company calls for."""
+        listed = (f"struct({tree} as tree, {depth} as depth, {number(risk)} as risk)" for tree, depth, risk in steps)
+        companies = below.groupBy("set_id").agg(F.max("company").alias("company"))
+        return (
+            companies.where(F.col("company") * steps[0].risk > 1 - self.recall)
+            .join(sets.select("set_id", "labels"), "set_id")
+            .selectExpr("*", f"inline(array({', '.join(listed)}))")
+            .where(F.col("company") * F.col("risk") > 1 - self.recall)
+            .selectExpr("set_id", "tree", "depth", f"shiftright(labels[tree], 8 * ({LABEL_BYTES} - depth)) as prefix")
+        )
 
     def _ascend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the leaves that meet another before they stop, and those at the ends, whose neighbour is not in hand."""
@@ -88,8 +131,9 @@ class LshForest:
             matched = np.maximum(np.append(common, LABEL_BYTES), np.append(LABEL_BYTES, common))
             met = matched >= stops[np.minimum(size, LARGE_SET) - 1, tree]
             # Sets of different sizes stop at different depths; all are gathered at the highest of these nodes.
-            prefix = label >> 8 * (LABEL_BYTES - stops[-1, tree])
-            yield pa.record_batch({"set_id": batch["set_id"], "tree": tree, "prefix": prefix}).filter(met)
+            depth = stops[-1, tree].astype(np.int32)
+            node = {"tree": tree, "depth": depth, "prefix": label >> 8 * (LABEL_BYTES - depth)}
+            yield pa.record_batch({"set_id": batch["set_id"], **node}).filter(met)
 
     def _weakest_link(self, size: int) -> float:
         """The least fraction from the threshold on that a set of this size can have as its similarity."""
@@ -97,3 +141,10 @@ class LshForest:
             return self.threshold
         least = Fraction(str(self.threshold))
         return min(common / math.floor(common / least) for common in range(math.ceil(least * size), size + 1))
+
+
+def _meetings(reached: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    node = ["tree", "depth", "prefix"]
+    nodes = reached.groupBy(*node).agg(F.min("set_id").alias("anchor"), (F.count("*") - 1).alias("company"))
+    shared = Lookup.stored(nodes.where("company > 0"), store)
+    return shared.join(reached, node).select("set_id", "tree", "depth", "anchor", "company")

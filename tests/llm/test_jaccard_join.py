@@ -1,4 +1,5 @@
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,6 +7,8 @@ import pytest
 from aislewise.llm import jaccard_join, jobs
 from aislewise.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from aislewise.llm.lsh_forest import LABEL_BYTES, LshForest
+from aislewise.sources.storage import shared_folder
+from aislewise.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, ids_of, prose, same_rows, words_of
 
 
@@ -57,6 +60,45 @@ def test_a_crowd_of_near_copies_is_linked_without_meeting_in_tiles(spark, monkey
     assert tiled[0] < 20 * len(rows)
 
 
+def test_a_loose_crowd_travels_as_small_differences_and_leaves_only_its_result(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 200)
+    verified, sent = jaccard_join._verified, []
+
+    def measured(tiles, *settings):
+        sent.extend(tiles.selectExpr("count(*)", "avg(length(difference)) / 8").first())
+        return verified(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified", measured)
+    rows = [(i, edited(prose("crowd", 200), i, 2 + i % 2)) for i in range(600)]
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("aislewise/*"))
+    assert same_rows(similarity_classes(documents(spark, rows)), brute_force(rows))
+    # Three blocks make three tiles for a set, and three changed words make thirty shingles of difference.
+    assert sent[0] < 4 * len(rows) and sent[1] <= 30
+    assert len(set(folder.glob("aislewise/*")) - before) == 1
+
+
+@pytest.mark.parametrize("voters", [0, 11])
+def test_links_between_homes_are_found_once(spark, monkeypatch, voters):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 12)
+    monkeypatch.setattr(jaccard_join, "VOTERS", voters)
+    drifting = [(i, " ".join(f"w{number}" for number in range(i, i + 100))) for i in range(200)]
+    assert same_rows(similarity_classes(documents(spark, drifting)), brute_force(drifting))
+
+
+def test_sets_of_one_size_ascend_as_far_as_their_company_calls_for(spark):
+    forest, groups = LshForest(), [1, 2, 10, 300]
+    labels = np.random.default_rng(0).integers(-(2**63), 2**63, (len(groups), forest.trees)).tolist()
+    rows = [(1000 * size + i, 90, shared) for size, shared in zip(groups, labels) for i in range(size)]
+    nodes = forest.shared_nodes(small_table(spark, rows, "set_id bigint, size int, labels array<bigint>"))
+    highest = nodes.selectExpr("set_id div 1000 as size", "tree", "depth").groupBy("size", "tree").min("depth")
+    stops = {size: forest.stop_depths(90, size - 1).tolist() for size in groups[1:]}
+    assert same_rows(highest, [(size, *stop) for size, depths in stops.items() for stop in enumerate(depths)])
+    assert sum(stops[2]) > sum(stops[10]) > sum(stops[300])
+    for size, depths in stops.items():
+        assert (size - 1) * np.prod(1 - forest.threshold ** np.array(depths)) <= 1 - forest.recall
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_class_stays(spark):
     words = [f"w{number}" for number in range(14)]
     at_threshold = [(3, " ".join(words)), (2, " ".join(words[:12])), (4, " ".join(words[3:]))]
