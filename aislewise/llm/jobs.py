@@ -84,7 +84,7 @@ def archived_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
     outputs = Outputs(spark, output_dir, "archived_pages")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), outputs.path("archives"))
     digests = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
-    records = warc.read_archives(spark, outputs.path("archives")).withColumns(digests).drop("payload")
+    records = warc.read_archives(spark, outputs.path("archives"), lambda df: df.withColumns(digests).drop("payload"))
     resolved = warc.resolve_revisits(outputs.store("records", records), *digests)
     return resolved.selectExpr("page_id", *digests, "record_type", "original_page_id as refers_to", "problem")
 

@@ -7,23 +7,27 @@ and then removes the chunked transfer framing. Files are written and read throug
 
 from __future__ import annotations
 
+import posixpath
 import string
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislewise.functions.sql import quoted
-from aislewise.llm.arrays import PIECE_BYTES, small_batches
+from aislewise.llm.arrays import PIECE_BYTES, portions, small_batches
 from aislewise.llm.warc_format import (
     RESPONSE_HEAD,
     Record,
@@ -46,7 +50,13 @@ RECORDS = pa.schema(
         "problem": pa.string(),
     }
 )
-SEGMENTS = pa.schema({"origin": pa.string(), "fields": pa.map_(pa.string(), pa.string()), "block": pa.binary()})
+SEGMENTS = pa.schema(
+    {"origin": pa.string(), "number": pa.int64(), "fields": pa.map_(pa.string(), pa.string()), "block": pa.binary()}
+)
+# A row of a parsed file is either a whole record or a segment.
+PARSED = pa.unify_schemas([RECORDS, SEGMENTS])
+# Spark limits a file by its rows, so records are handed to it in bundles of about equal size.
+BUNDLES_PER_FILE = 256
 
 # A gzip member ends with its content's length, lowest byte first, and so with a zero if that is below 16 MiB.
 EMPTY_GZIP_MEMBER = zlib.compress(b"", wbits=31)
@@ -54,14 +64,14 @@ EMPTY_GZIP_MEMBER = zlib.compress(b"", wbits=31)
 
 @dataclass(frozen=True)
 class Archiving:
-    """A file holds at most ``records_per_file`` blocks of at most ``segment_bytes``, which bounds a reader's memory.
+    """A file has about ``file_bytes`` at most, and a block ``segment_bytes``, which bounds a reader's memory.
 
     A payload is stored only once if it has ``min_revisit_bytes`` or more; a shorter one costs less than a reference.
     """
 
     segment_bytes: int = 32 << 10
     chunk_bytes: int = 4 << 10
-    records_per_file: int = 2048
+    file_bytes: int = 64 << 20
     min_revisit_bytes: int = 100
 
 
@@ -76,35 +86,38 @@ def write_archives(pages: DataFrame, path: str, archiving: Archiving = Archiving
     """
     spark = pages.sparkSession
     date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    members = _captures(pages, archiving.min_revisit_bytes).mapInArrow(
-        partial(_members, archiving, uuid.uuid4(), date), "member binary"
+    bundles = _captures(pages, archiving.min_revisit_bytes).mapInArrow(
+        partial(_bundles, archiving, uuid.uuid4(), date), "bundle binary"
     )
 
     def write(folder: str) -> None:
-        # The text writer copies bytes as they are, and puts back as its line end the zero that each member lacks.
-        lines = members.select(F.col("member").cast("string"))
-        lines.write.options(lineSep="\0", maxRecordsPerFile=archiving.records_per_file, compression="none").text(folder)
-        for name in SharedPath(spark, folder).names():
-            if name.endswith(".txt"):
-                SharedPath(spark, f"{folder}/{name}").move_to(f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        # The text writer copies bytes as they are, and puts back as its line end the zero that each bundle lacks.
+        lines = bundles.select(F.col("bundle").cast("string"))
+        lines.write.options(lineSep="\0", maxRecordsPerFile=BUNDLES_PER_FILE, compression="none").text(folder)
+        _name_archives(spark, folder)
 
     publish(spark, path, write)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, condense: Callable[[DataFrame], DataFrame] = lambda records: records
+) -> DataFrame:
     """``(record_id, record_type, page_id, url, refers_to, payload, problem)`` for each whole record in a folder.
 
     The payload of an HTTP message is its body, and that of another record its block. A revisit has none: it
     ``refers_to`` the record that does. Nor has a damaged record, whose ``problem`` is ``truncated``,
     ``missing segment``, ``wrong total length`` or ``broken framing``. A segment that occurs twice counts once.
 
-    A task holds a file in memory as it is stored, and unpacks it record by record.
+    A task holds a file in memory as it is stored, and unpacks it record by record. That is done once, and the outcome
+    is stored. To keep it small, ``condense`` may replace the payload by what is wanted of it, row by row; it has to
+    pass all other columns on.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path).select("content")
-    whole = files.mapInArrow(_whole_records, from_arrow_schema(RECORDS))
-    segments = files.mapInArrow(_segments, from_arrow_schema(SEGMENTS))
-    grouped = segments.groupBy("origin").agg(F.collect_list(F.struct("fields", "block")).alias("segments"))
-    return whole.union(grouped.select("segments").mapInArrow(_reassembled_records, from_arrow_schema(RECORDS)))
+    parsed = snapshot(condense(files.mapInArrow(_parsed, from_arrow_schema(PARSED))))
+    segments = parsed.where("origin is not null").select(*SEGMENTS.names)
+    ordered = segments.repartition("origin").sortWithinPartitions("origin", "number")
+    reassembled = condense(ordered.mapInArrow(_reassembled_records, from_arrow_schema(RECORDS)))
+    return parsed.where("origin is null").drop(*SEGMENTS.names).unionByName(reassembled)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -143,15 +156,49 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return singles.select(*columns).union(originals.select(*columns)).union(revisits.select(*columns))
 
 
-def _members(
+def _bundles(
     archiving: Archiving, archive_id: uuid.UUID, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The gzipped records of the captures, each without its last byte, which is zero."""
+    """The gzipped records of the captures, in bundles that each lack their last byte, which is zero."""
     for batch in small_batches(batches, "payload"):
         records = (record for row in batch.to_pylist() for record in _records_of(row, archiving, archive_id, date))
-        members = (gzipped_record(fields, block) for fields, block in records)
-        lines = [(member + EMPTY_GZIP_MEMBER if member[-1] else member)[:-1] for member in members]
-        yield pa.record_batch({"member": pa.array(lines, pa.binary())})
+        members = [gzipped_record(fields, block) for fields, block in records]
+        shares = portions(list(map(len, members)), archiving.file_bytes // BUNDLES_PER_FILE)
+        bundles = (b"".join(members[share]) for share in shares)
+        lines = [(bundle + EMPTY_GZIP_MEMBER if bundle[-1] else bundle)[:-1] for bundle in bundles]
+        yield pa.record_batch({"bundle": pa.array(lines, pa.binary())})
+
+
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the committed files their suffix. Tasks do it, and report the files that only Spark's own client can reach.
+
+    A task that is run again skips the files that it has already named.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = [path for batch in batches for path in batch["path"].to_pylist()]
+        yield pa.record_batch({"path": pa.array(_left_unnamed(paths), pa.string())})
+
+    written = spark.read.load(folder, "binaryFile", pathGlobFilter="*.txt", ignoreMissingFiles=True).select("path")
+    for path in written.mapInArrow(name, "path string").toArrow()["path"].to_pylist():
+        SharedPath(spark, path).move_to(_archive_name(path))
+
+
+def _left_unnamed(paths: list[str]) -> list[str]:
+    """Rename files of one folder for as long as Arrow's client for their file system can, and return the rest."""
+    for done, path in enumerate(paths):
+        try:
+            if not done:
+                files, folder = FileSystem.from_uri(quote(posixpath.dirname(path), ":/@"))
+            source = posixpath.join(folder, posixpath.basename(path))
+            files.move(source, _archive_name(source))
+        except (OSError, pa.ArrowException):
+            return paths[done:]
+    return []
+
+
+def _archive_name(path: str) -> str:
+    return f"{path.removesuffix('.txt')}.warc.gz"
 
 
 def _records_of(
@@ -193,40 +240,35 @@ def _records_of(
         yield header("continuation") | about_segment, message[start : start + size]
 
 
-def _parsed(files: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-    return (record for batch in files for content in batch["content"] for record in parse_records(content.as_py()))
-
-
-def _origin(record: Record) -> str | None:
-    """The id of the first segment, if the record is a usable segment."""
-    if not record.intact or record.number("warc-segment-number") is None:
-        return None
-    return record.fields.get("warc-segment-origin-id") or record.fields.get("warc-record-id")
-
-
-def _whole_records(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (record for record in _parsed(files) if not _origin(record))
-    return _batched((_row(record, None if record.intact else "truncated") for record in records), RECORDS, "payload")
+def _parsed(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = (record for batch in files for content in batch["content"] for record in parse_records(content.as_py()))
+    return _batched(map(_whole_or_segment, records), PARSED)
 
 
-def _segments(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ({"origin": origin, **record._asdict()} for record in _parsed(files) if (origin := _origin(record)))
-    return _batched(rows, SEGMENTS, "block")
+def _whole_or_segment(record: Record) -> dict[str, Any]:
+    """A usable segment has a number and, as its ``origin``, the id of the first segment."""
+    if not record.intact:
+        return _row(record, "truncated")
+    number = record.number("warc-segment-number")
+    origin = record.fields.get("warc-segment-origin-id") or record.fields.get("warc-record-id")
+    if number is None or not origin:
+        return _row(record, None)
+    return {"origin": origin, "number": number, "fields": record.fields, "block": record.block}
 
 
 def _reassembled_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    groups = (group.as_py() for batch in batches for group in batch["segments"])
-    rows = (_reassembled([Record(dict(part["fields"]), part["block"]) for part in group]) for group in groups)
-    return _batched(rows, RECORDS, "payload")
+    """The segments arrive by origin and number, so only those of one record are held, and each of them once."""
+    groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("origin"))
+    numbered = ({row["number"]: Record(dict(row["fields"]), row["block"]) for row in rows} for _, rows in groups)
+    return _batched(map(_reassembled, numbered), RECORDS)
 
 
-def _reassembled(segments: list[Record]) -> dict[str, Any]:
-    by_number = {segment.number("warc-segment-number"): segment for segment in segments}
-    numbers = sorted(by_number)
-    first, total = by_number[numbers[0]], by_number[numbers[-1]].number("warc-segment-total-length")
-    if total is None or numbers != list(range(1, len(numbers) + 1)):
+def _reassembled(by_number: dict[int, Record]) -> dict[str, Any]:
+    segments = list(by_number.values())
+    first, total = segments[0], segments[-1].number("warc-segment-total-length")
+    if total is None or list(by_number) != list(range(1, len(segments) + 1)):
         return _row(first, "missing segment")
-    block = b"".join(by_number[number].block for number in numbers)
+    block = b"".join(segment.block for segment in segments)
     return _row(Record(first.fields, block), None if len(block) == total else "wrong total length")
 
 
@@ -247,12 +289,12 @@ def _row(record: Record, problem: str | None) -> dict[str, Any]:
     }
 
 
-def _batched(rows: Iterable[dict[str, Any]], schema: pa.Schema, bulk: str) -> Iterator[pa.RecordBatch]:
-    """Gather rows until their column ``bulk`` has grown large; a row counts as at least a kilobyte."""
+def _batched(rows: Iterable[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows until their payloads and blocks have grown large; a row counts as at least a kilobyte."""
     gathered, size = [], 0
     for row in rows:
         gathered.append(row)
-        size += max(len(row[bulk] or b""), 1024)
+        size += max(len(row.get("payload") or row.get("block") or b""), 1024)
         if size >= PIECE_BYTES:
             yield pa.RecordBatch.from_pylist(gathered, schema)
             gathered, size = [], 0
