@@ -37,7 +37,7 @@ from aislewise.llm.warc_format import (
     response_payload,
 )
 from aislewise.operators.joins import lookup_join
-from aislewise.sources.storage import SharedPath, publish, snapshot
+from aislewise.sources.storage import Scratch, SharedPath, publish, snapshot
 
 RECORDS = pa.schema(
     {
@@ -86,14 +86,14 @@ def write_archives(pages: DataFrame, path: str, archiving: Archiving = Archiving
     """
     spark = pages.sparkSession
     date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    bundles = _captures(pages, archiving.min_revisit_bytes).mapInArrow(
-        partial(_bundles, archiving, uuid.uuid4(), date), "bundle binary"
-    )
+    bundled = partial(_bundles, archiving, uuid.uuid4(), date)
 
     def write(folder: str) -> None:
-        # The text writer copies bytes as they are, and puts back as its line end the zero that each bundle lacks.
-        lines = bundles.select(F.col("bundle").cast("string"))
-        lines.write.options(lineSep="\0", maxRecordsPerFile=BUNDLES_PER_FILE, compression="none").text(folder)
+        with Scratch(spark) as scratch:
+            bundles = _captures(pages, archiving.min_revisit_bytes, scratch).mapInArrow(bundled, "bundle binary")
+            # The text writer copies bytes as they are, and puts back as its line end the zero that each bundle lacks.
+            lines = bundles.select(F.col("bundle").cast("string"))
+            lines.write.options(lineSep="\0", maxRecordsPerFile=BUNDLES_PER_FILE, compression="none").text(folder)
         _name_archives(spark, folder)
 
     publish(spark, path, write)
@@ -134,7 +134,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _captures(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
     """``(page_id, url, digest, payload)`` for each page, with a null payload for a revisit.
 
     Equal payloads are found by their digests, so however many pages share one, it is not shuffled with them.
@@ -143,9 +143,9 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     page_id, url = F.col("page_id").cast("bigint"), F.col("url").cast("string")
     page = F.struct(F.isnull(page_id).alias("unnamed"), page_id.alias("page_id"), url.alias("url"))
     rows = pages.select(page.alias("page"), F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
-    tallies = snapshot(rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest", "page").count())
+    tallies = scratch.snapshot(rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest", "page").count())
     groups = tallies.groupBy("digest").agg(F.min("page").alias("first"), F.sum("count").alias("pages"))
-    repeated = snapshot(groups.where("pages > 1").drop("pages"))
+    repeated = scratch.snapshot(groups.where("pages > 1").drop("pages"))
 
     singles = lookup_join(rows, repeated, "digest", "left_anti")
     originals = lookup_join(rows, repeated, "digest").where("page = first").dropDuplicates(["digest"])
