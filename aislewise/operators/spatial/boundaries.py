@@ -8,13 +8,11 @@ sample costs time but never changes a result.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-from aislewise.operators.spatial.arrays import strips
-
 SAMPLE_PER_CELL = 32
 SAMPLE_PER_CUT = 512
 # So many cells share a spare one for the few points that belong on neither side of a cut.
@@ -79,7 +77,12 @@ class Boundaries:
             cuts.append(branch_cuts)
             cut_count, cell_count = cut_count + len(branch_cuts), cell_count + branch.cell_count - 1
         trunk, root = self._renumbered(cut_count, leaves)
-        return Boundaries(_with_spans(np.concatenate([*cuts, trunk], dtype=trunk.dtype), root), root, cell_count)
+        return Boundaries(_with_spans(np.concatenate([*cuts, trunk], dtype=trunk.dtype), root, {}), root, cell_count)
+
+    def enclosed(self, low: np.ndarray, high: np.ndarray) -> Boundaries:
+        """These boundaries for points that all lie in one box, so that no cell is taken to extend beyond it."""
+        spans = dict(enumerate(zip(low, high)))
+        return Boundaries(_with_spans(self.cuts.copy(), self.root, spans), self.root, self.cell_count)
 
     def locate(self, points: np.ndarray, needed: np.ndarray | None = None) -> np.ndarray:
         """The cell of each point or, given the dimension that each has ``needed``, a cell nearby that has it.
@@ -115,25 +118,46 @@ class Boundaries:
 
         ``enters(rows, places, squared distances to them)`` can keep points out of whole branches.
         """
-        cuts, found = self.cuts, [np.empty((2, 0), dtype=np.int32)]
-        travelling = np.flatnonzero(reach >= 0)
-        for strip in strips(len(travelling), self.cell_count // 8):
-            rows = travelling[strip]
-            at, spent = np.full(len(rows), self.root), np.zeros(len(rows))
-            while len(rows):
-                entering = enters(rows, at, spent) if enters else True
-                arrived, going = entering & (at < 0) & (~at != home[rows]), entering & (at >= 0)
-                found.append(np.array([rows[arrived], ~at[arrived]], dtype=np.int32))
-                rows, at, spent = rows[going], at[going], spent[going]
-                values = points[rows, cuts["dimension"][at]]
-                # The squared distance to each side, in place of that to the whole span.
-                paid = np.fmax(np.fmax(cuts["low"][at] - values, values - cuts["high"][at]), 0)
-                due = np.fmax([values - cuts["up_to"][at], cuts["from"][at] - values, paid], paid)
-                spent = spent + (np.square(due) - np.square(paid))
-                at = np.array([cuts["sides"][at, 0], cuts["sides"][at, 1], cuts["aside"][at]])
-                onward = (spent <= np.square(reach[rows]) * (1 + 1e-9)) & (at != _NOWHERE)
-                rows, at, spent = np.broadcast_to(rows, at.shape)[onward], at[onward], spent[onward]
-        return tuple(np.hstack(found))
+        found = dict(self.visitors(points, reach, home, enters))
+        cells = np.array(list(found), np.int32).repeat([len(rows) for rows in found.values()])
+        return np.concatenate([np.empty(0, np.int32), *found.values()]), cells
+
+    def visitors(
+        self,
+        points: np.ndarray,
+        reach: np.ndarray,
+        home: np.ndarray,
+        enters: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None,
+        outset: np.ndarray | None = None,
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The ``visits`` one cell at a time, each with its rows. A ``reach`` that is lowered meanwhile takes effect.
+
+        ``outset`` is each point's squared distance to the box in which the cells are ``enclosed``.
+        """
+        outset = np.zeros(len(points)) if outset is None else outset
+        pending = [(self.root, np.arange(len(points), dtype=np.int32), outset)]
+        cuts = self.cuts[["dimension", "low", "up_to", "from", "high", "sides", "aside"]]
+        while pending:
+            place, rows, spent = pending.pop()
+            going = in_reach(spent, reach[rows])
+            if enters:
+                going &= enters(rows, np.full(len(rows), place), spent)
+            if place < 0:
+                going &= home[rows] != ~place
+            rows, spent = rows[going], spent[going]
+            if not len(rows):
+                continue
+            if place < 0:
+                yield int(~place), rows
+                continue
+            dimension, low, up_to, start, high, (below, above, _), aside = cuts[place].item()
+            values = points[rows, dimension]
+            # The squared distance to each side, in place of that to the whole span.
+            paid = np.fmax(np.fmax(low - values, values - high), 0)
+            for side, due in ((below, values - up_to), (above, start - values)):
+                pending.append((side, rows, spent + (np.square(np.fmax(due, paid)) - np.square(paid))))
+            if aside != _NOWHERE:
+                pending.append((aside, rows, spent))
 
     def _renumbered(self, first_cut: int, leaves: np.ndarray) -> tuple[np.ndarray, int]:
         """The cuts and the root, with cuts counted from ``first_cut`` and cells replaced by the given places."""
@@ -143,9 +167,14 @@ class Boundaries:
         return cuts, int(places[self.root])
 
 
-def _with_spans(cuts: np.ndarray, root: int) -> np.ndarray:
+def in_reach(squared_distances: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether a distance to a box is within the reach, allowing for rounding; never if the reach is NaN."""
+    return squared_distances <= np.square(reach) * (1 + 1e-9)
+
+
+def _with_spans(cuts: np.ndarray, root: int, spans: dict[int, tuple[float, float]]) -> np.ndarray:
     """Set each cut's span to what the cuts above it leave of its dimension."""
-    pending = [(root, {})]
+    pending = [(root, spans)]
     while pending:
         place, spans = pending.pop()
         if place >= 0:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from aislewise.operators.spatial import arrays
-from aislewise.operators.spatial.boundaries import SAMPLE_PER_CELL, Boundaries
+from aislewise.operators.spatial.boundaries import SAMPLE_PER_CELL, Boundaries, in_reach
 
 # Distances that agree to this many decimals are tied, so that ties go by id rather than by floating-point noise.
 TIE_DECIMALS = 9
@@ -20,6 +20,8 @@ TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 PATCH_ROWS = 512
 # Fewer queries than this do not repay cutting the members into patches.
 MIN_PATCHED_QUERIES = 128
+# Queries are answered in turns of about this many matches, which bounds the candidates that a task holds.
+TURN_MATCHES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -51,25 +53,41 @@ class Pairs(NamedTuple):
     distances: np.ndarray
 
 
+_NO_PAIRS = Pairs(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))
+
+
 class Patches:
-    """A task's members cut into small boxes, as the table was cut into cells, so a query can skip most of them."""
+    """A task's members cut into small boxes, as the table was cut into cells, so a query can skip most of them.
+
+    The boxes end where the members do, so a visitor from another cell arrives with much of its reach spent.
+    """
 
     def __init__(self, members: np.ndarray, query_count: int, incomplete: bool = False):
         sample = members[:: PATCH_ROWS // SAMPLE_PER_CELL] if query_count >= MIN_PATCHED_QUERIES else members[:0]
-        self.boundaries = Boundaries.fit(sample, incomplete)
+        # A coordinate that any member lacks has no bounds.
+        self._low, self._high = np.fmax(members.min(axis=0), -np.inf), np.fmin(members.max(axis=0), np.inf)
+        self.boundaries = Boundaries.fit(sample, incomplete).enclosed(self._low, self._high)
         self.members = arrays.grouped(np.arange(len(members)), self.boundaries.locate(members))
         self._lacking = np.isnan(members)
 
-    def meetings(
-        self, rows: np.ndarray, patches: np.ndarray, needed: np.ndarray | None = None
+    def outset(self, points: np.ndarray) -> np.ndarray:
+        """The squared distance from each point to the box around all members."""
+        return arrays.squared_lengths(np.fmax(np.fmax(self._low - points, points - self._high), 0))
+
+    def meetings(self, rows: np.ndarray, patches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per patch, the rows that go there and its members."""
+        return self.receive(arrays.grouped(rows, patches).items())
+
+    def receive(
+        self, arrivals: Iterable[tuple[int, np.ndarray]], needed: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per patch, the rows that go there and its members. Rows skip one that lacks what they have ``needed``."""
-        for patch, visitors in arrays.grouped(rows, patches).items():
+        """The ``meetings`` of ``Boundaries.visitors``. Rows skip a patch that lacks what they have ``needed``."""
+        for patch, visitors in arrivals:
             if (members := self.members.get(patch)) is None:
                 continue
             if needed is not None:
                 visitors = visitors[~self._lacking[members].all(axis=0)[needed[visitors]]]
-            for strip in arrays.strips(len(visitors), len(members) // 8):
+            for strip in arrays.strips(len(visitors), max(len(members), PATCH_ROWS) // 8):
                 yield visitors[strip], members
 
 
@@ -78,7 +96,7 @@ class Nearest:
     """A search for the ``k`` nearest members by Euclidean distance, ties by id. Subclasses use other measures.
 
     ``radius`` leaves out members beyond it. A query that finds any ``k`` members nearer than ``good_enough`` stops
-    looking for nearer ones. With ``slack`` above 0 the search skips boxes that could improve little: the k-th
+    looking for nearer ones. With ``slack`` above 0 the search skips cells that could improve little: the k-th
     distance found is then at most ``1 + slack`` times the true one.
     """
 
@@ -122,26 +140,60 @@ class Nearest:
         cannot_improve = (ceiling == 0) & (self.slack > 0)
         return np.where((ceiling < self.good_enough) | cannot_improve, np.nan, reach)
 
+    def layers(self, members: Block) -> list[np.ndarray]:
+        """The rows of the members, in groups that are searched one after another, each with a reach of its own."""
+        return [np.arange(len(members))]
+
+    def share_of_reach(self, queries: Block, members: Block, layer: np.ndarray) -> np.ndarray | float:
+        """How much of its ``reach`` each query needs in one of the ``layers``."""
+        return 1.0
+
     def among(self, queries: Block, members: Block, ceiling: np.ndarray | None = None) -> tuple[Pairs, np.ndarray]:
         """Each query's nearest members within its ``ceiling``, in order, and that ceiling lowered to the k-th rank."""
         ceiling = np.full(len(queries), self.radius if ceiling is None else ceiling, dtype=float)
-        found = [Pairs(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-        if not len(queries) or not len(members):
-            return found[0], ceiling
-        patches = Patches(members.points, len(queries), self.incomplete)
-        home = patches.boundaries.locate(queries.points, queries.gaps)
-        asking = np.flatnonzero(self.reach(queries, ceiling) >= 0)
-        for rows, columns in patches.meetings(asking, home[asking]):
-            ceiling[rows] = np.fmin(ceiling[rows], self._guess(queries[rows], members[columns]))
-            found.append(self._within(queries, members, rows, columns, ceiling))
-
-        room = pending = arrays.STRIP_ENTRIES + 4 * self.k * len(queries)
-        further = patches.boundaries.visits(queries.points, self.reach(queries, ceiling), home)
-        for rows, columns in patches.meetings(*further, queries.gaps):
-            found.append(self._within(queries, members, rows, columns, ceiling))
-            if (pending := pending - len(found[-1].rows)) < 0:
-                found, pending = [self._best(found, members, ceiling)], room
-        return self._best(found, members, ceiling), ceiling
+        found = [_NO_PAIRS]
+        if len(queries) and len(members):
+            layers = [(at, Patches(members.points[at], len(queries), self.incomplete)) for at in self.layers(members)]
+            # Queries that lie together take the same turn, so that a turn meets few patches.
+            home = layers[0][1].boundaries.locate(queries.points, queries.gaps)
+            turns = min(math.ceil(self.k * len(queries) / TURN_MATCHES), len(queries))
+            for turn in np.array_split(home.argsort(kind="stable"), turns):
+                pairs, ceiling[turn] = self._take_turn(queries[turn], members, layers, home[turn], ceiling[turn])
+                found.append(pairs._replace(rows=turn[pairs.rows]))
+        order = np.concatenate([pairs.rows for pairs in found]).argsort(kind="stable")
+        return Pairs(*(np.concatenate(pieces)[order] for pieces in zip(*found))), ceiling
+
+    def _take_turn(
+        self,
+        queries: Block,
+        members: Block,
+        layers: list[tuple[np.ndarray, Patches]],
+        home: np.ndarray,
+        ceiling: np.ndarray,
+    ) -> tuple[Pairs, np.ndarray]:
+        """Search each layer's nearest patch and then those in reach. ``home`` is that patch in the first layer."""
+        found, room = [_NO_PAIRS], max(2 * self.k * len(queries), TURN_MATCHES // 8)
+        for number, (layer, patches) in enumerate(layers):
+            home = patches.boundaries.locate(queries.points, queries.gaps) if number else home
+            # Slack only spares visits. Within a task the search is exact, so no answer depends on the turn it is in.
+            share = self.share_of_reach(queries, members, layer) * (1 + self.slack)
+            outset = patches.outset(queries.points)
+            reach = self.reach(queries, ceiling) * share
+            asking = np.flatnonzero(in_reach(outset, reach))
+            further = patches.boundaries.visitors(queries.points, reach, home, outset=outset)
+            at_home = patches.meetings(asking, home[asking])
+            for meetings in (at_home, patches.receive(further, queries.gaps)):
+                pending = 0
+                for rows, columns in meetings:
+                    if len(new := rows[ceiling[rows] >= (self.radius if meetings is at_home else math.inf)]):
+                        ceiling[new] = np.fmin(ceiling[new], self._guess(queries[new], members[layer[columns]]))
+                    found.append(self._within(queries, members, rows, layer[columns], ceiling))
+                    if (pending := pending + len(found[-1].rows)) > room:
+                        found, pending = [self._best(found, members, ceiling)], 0
+                        reach[:] = self.reach(queries, ceiling) * share
+                found = [self._best(found, members, ceiling)]
+                reach[:] = self.reach(queries, ceiling) * share
+        return found[0], ceiling
 
     def _guess(self, queries: Block, members: Block) -> np.ndarray:
         """An upper bound on each query's k-th rank, from members that look near; NaN if too few of them match."""
@@ -159,8 +211,8 @@ class Nearest:
         """All pairs of the given rows and columns within the ceiling: screened by a product, then measured."""
         factors = self.factors(queries[rows], members[columns], ceiling[rows] + TIE_WIDTH)
         row, column = arrays.not_positive(arrays.single_precision_products(factors))
-        rows, columns = rows[row], columns[column]
-        distances = self.distances(queries[rows], members[columns])
+        rows, columns, dimensions = rows[row], columns[column], members.points.shape[1]
+        distances = arrays.by_strips(lambda a, b: self.distances(queries[a], members[b]), rows, columns, dimensions)
         inside = self.rank(distances) <= ceiling[rows]
         return Pairs(rows[inside], columns[inside], distances[inside])
 

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import tracemalloc
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -84,6 +85,15 @@ def applied(spark, expression, values, data_type: str = "string") -> list:
     return [row[1] for row in sorted(table.select("place", expression(table["value"])).collect())]
 
 
+def with_peak_bytes(work) -> tuple:
+    """The result of a call, and the most memory that it held at any time."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def rows_of(df) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return sorted(map(tuple, df.collect()), key=_order)
