@@ -91,15 +91,13 @@ class Boundaries:
     def locate(self, points: np.ndarray, needed: np.ndarray | None = None) -> np.ndarray:
         """The cell of each point or, given the dimension that each has ``needed``, a cell nearby that has it.
 
-        A point first takes the detour that any of its gaps asks for, so that all its needs tend to get the same cell.
+        A need takes only its own detours. One that followed another's would start far off and have to visit every cell.
         """
         cuts, place = self.cuts, np.full(len(points), self.root)
         while len(rows := np.flatnonzero(place >= 0)):
             at = place[rows]
             side = _side(points[rows, cuts["dimension"][at]], cuts["up_to"][at], cuts["from"][at])
             if needed is not None:
-                asking = (cuts["detours"][at, side] != side[:, None]) & np.isnan(points[rows])
-                side = np.where(asking.any(axis=1), cuts["detours"][at, side, asking.argmax(axis=1)], side)
                 side = cuts["detours"][at, side, needed[rows]]
             place[rows] = cuts["sides"][at, side]
         return (~place).astype(np.int32)
