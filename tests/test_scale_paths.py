@@ -3,14 +3,17 @@
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 
-from aislewise.operators.clustering import spectral
+from aislewise.operators.clustering import similarity_graphs, spectral
 from aislewise.plans import cleaning, clustering, exploration, files, mining, profiles, rollout
 from aislewise.session import build_session
 from aislewise.sources.storage import Scratch, SharedPath, materialize, shared_folder
+from tests import brute_force
 from tests.statements import STATEMENTS
-from tests.support import assert_same_table, point_table, run_sql
+from tests.support import assert_same_table, frame, point_table, run_sql
 
 
 def plan_of(df, capsys) -> str:
@@ -86,3 +89,19 @@ def test_a_cluster_gets_no_temporary_folder_in_place_of_a_shared_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_step_of_the_walk_sends_a_vertex_one_sum_per_region_and_not_a_row_per_edge(spark, monkeypatch):
+    monkeypatch.setattr(similarity_graphs, "MIN_TASK_EDGES", 5000)
+    points = np.random.default_rng(0).random((3000, 2))
+    weights, table = np.zeros((3000, 3000)), point_table(spark, points)
+    np.put_along_axis(weights, np.asarray(brute_force.nearest_others(points, 9)), 0.5, axis=1)
+    weights += weights.T.copy()
+    step = weights / weights.sum(axis=1, keepdims=True)
+    with Scratch(spark) as scratch:
+        graph = similarity_graphs.NeighbourGraph.of(table, 9, scratch)
+        assert graph.edges.select("origin").distinct().count() > 1
+        assert graph.edges.select("id", "origin").distinct().count() < graph.edges.count() / 8
+        found = frame(graph.walk(table, 2, [0.25]), "id")
+    assert_allclose(np.stack(found["point"]), step @ points - 0.25 * points, atol=1e-12)
+    assert_allclose(np.stack(found["walked"]), step @ np.stack(found["point"]), atol=1e-12)
