@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from aislewise.functions.goods import is_well_formed, parse_goods
 from aislewise.functions.sql import computed_once, quoted, text
-from aislewise.operators.joins import fits_broadcast, lookup_join
+from aislewise.operators.joins import fits_broadcast, is_frequent, lookup_join
 from aislewise.operators.ranking import with_index
 from aislewise.operators.spatial.arrays import as_lists
 from aislewise.schema import CUSTOMER_ID, without
@@ -19,6 +19,8 @@ from aislewise.sources.storage import materialize
 
 BAND_COLUMNS = 1000
 UNMAPPED = "unmapped"
+# The baskets of an invoice or a customer are gathered in one row, unless they may be this share of all baskets.
+BUSY_SHARE = 0.001
 
 
 def with_goods(baskets: DataFrame) -> DataFrame:
@@ -68,13 +70,25 @@ def labelled_item_sets(baskets: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def item_summary(parsed: DataFrame) -> DataFrame:
-    """The distinct invoices and distinct customers of each item."""
+    """The distinct invoices and distinct customers of each item.
+
+    Baskets travel whole, once to their invoice and once to their customer, and are taken apart only after the repeats
+    there are gone. Those of a busy key are spread over all tasks, and its items are made distinct afterwards.
+    """
+    owned = parsed.selectExpr(f"posexplode(array(invoice_id, {CUSTOMER_ID})) as (role, key)", "goods")
+    is_busy = is_frequent(owned, "xxhash64(role, key)", BUSY_SHARE / 2)
     return (
-        parsed.select("invoice_id", CUSTOMER_ID, F.explode("goods").alias("item"))
+        owned.withColumn("salt", F.when(is_busy, F.xxhash64("goods", F.spark_partition_id())))
+        .repartition("key", "role", "salt")
+        .groupBy("key", "role", "salt")
+        .agg(F.array_distinct(F.flatten(F.collect_set("goods"))).alias("items"))
+        .selectExpr("key", "role", "if(salt is null, null, key) as busy_key", "explode(items) as item")
+        .groupBy("item", "role", "busy_key")
+        .agg(F.expr("if(busy_key is null, count(key), 1) as keys"))
         .groupBy("item")
         .agg(
-            F.count_distinct("invoice_id").alias("invoice_count"),
-            F.count_distinct(CUSTOMER_ID).alias("customer_count"),
+            F.expr("sum(if(role = 0, keys, 0)) as invoice_count"),
+            F.expr("sum(if(role = 1, keys, 0)) as customer_count"),
         )
     )
 

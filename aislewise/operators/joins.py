@@ -64,7 +64,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     common = facts.select(*map(quoted, keys)).union(lookup.select(*map(quoted, keys))).dtypes
     key_hash = f"xxhash64({', '.join(f'cast({quoted(name)} as {data_type})' for name, data_type in common)})"
     tasks = task_count(facts)
-    is_hot = _is_frequent(facts, key_hash, max(1 / (4 * tasks), MIN_HOT_SHARE))
+    is_hot = is_frequent(facts, key_hash, max(1 / (4 * tasks), MIN_HOT_SHARE))
     own_task = F.expr(f"int(pmod({key_hash}, {tasks}))")
     dealt = facts.withColumn("_task", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(own_task))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(own_task))
@@ -83,7 +83,7 @@ def task_count(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * cores)
 
 
-def _is_frequent(df: DataFrame, key_hash: str, share: float) -> Column:
+def is_frequent(df: DataFrame, key_hash: str, share: float) -> Column:
     """True for every key with at least that share of the rows, and perhaps for others, by a sketch of fixed size."""
     frequent = df.selectExpr(f"{key_hash} as hash").freqItems(["hash"], share).first()[0]
     return F.expr(f"{key_hash} in ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from aislewise.functions.goods import format_goods
 from aislewise.operators import baskets, itemsets, rules
@@ -184,3 +185,24 @@ def test_a_matrix_of_any_width_is_written_in_bands(spark, tmp_path):
     assert rows_of(rows) == [(3, 1, 7, 10_001, list(range(10_001))), (3, None, 7, 10_001, [10_000])]
     bands = [pd.read_parquet(tmp_path / f"out/matrix/band-{band}").set_index("basket_no") for band in range(11)]
     assert sorted(pd.concat(bands, axis=1).select_dtypes(bool).sum(axis=1)) == [1, 10_001]
+
+
+def repeating_baskets(spark):
+    """Made-up baskets with copies, null ids, an invoice of two customers, and one number as invoice and customer."""
+    rows = [(1, 1, "['a', 'a', 'b']")] * 2 + [(1, 2, "['b', 'c']"), (2, 1, "['a']"), (None, 3, "['a']")]
+    rows += [(3, None, "['c']"), (None, None, "['d']"), (4, 2, "[broken"), (5, 4, "[]"), (6, 5, None)]
+    return small_table(spark, rows, "invoice_id bigint, customer_id bigint, list_of_goods string").repartition(3)
+
+
+def treat_as_busy(monkeypatch, remainders: str) -> None:
+    """Make the keys busy whose hash leaves one of these remainders by 2."""
+    monkeypatch.setattr(baskets, "is_frequent", lambda _, key_hash, __: F.expr(f"pmod({key_hash}, 2) in {remainders}"))
+
+
+@pytest.mark.parametrize("remainders", ["(2)", "(0)", "(1)", "(0, 1)"])
+def test_the_item_summary_shuffles_whole_baskets_whichever_keys_are_busy(spark, monkeypatch, capsys, remainders):
+    treat_as_busy(monkeypatch, remainders)
+    summary = baskets.item_summary(baskets.well_formed(repeating_baskets(spark)))
+    summary.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert rows_of(summary) == [("a", 2, 2), ("b", 1, 2), ("c", 2, 1), ("d", 0, 0)]
