@@ -206,3 +206,10 @@ def test_the_item_summary_shuffles_whole_baskets_whichever_keys_are_busy(spark,
     summary.explain()
     assert "Expand" not in capsys.readouterr().out
     assert rows_of(summary) == [("a", 2, 2), ("b", 1, 2), ("c", 2, 1), ("d", 0, 0)]
+
+
+@pytest.mark.parametrize("remainders", ["(2)", "(0)", "(1)", "(0, 1)"])
+def test_basket_stats_are_the_same_for_busy_and_ordinary_customers(spark, monkeypatch, remainders):
+    treat_as_busy(monkeypatch, remainders)
+    expected = [(1, 2, 2), (2, 2, 2), (3, None, None), (4, 1, 0), (5, 1, 0)]
+    assert rows_of(baskets.basket_stats(repeating_baskets(spark))) == expected
