@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from aislewise.operators.clustering import similarity_graphs, spectral
+from aislewise.operators import baskets
+from aislewise.operators.clustering import dbscan, similarity_graphs, spectral
+from aislewise.operators.spatial.neighbours import findable
 from aislewise.plans import cleaning, clustering, exploration, files, mining, profiles, rollout
 from aislewise.session import build_session
 from aislewise.sources.storage import Scratch, SharedPath, materialize, shared_folder
@@ -105,3 +107,24 @@ def test_a_step_of_the_walk_sends_a_vertex_one_sum_per_region_and_not_a_row_per_
         found = frame(graph.walk(table, 2, [0.25]), "id")
     assert_allclose(np.stack(found["point"]), step @ points - 0.25 * points, atol=1e-12)
     assert_allclose(np.stack(found["walked"]), step @ np.stack(found["point"]), atol=1e-12)
+
+
+def test_only_points_with_too_many_copies_are_shuffled_to_be_thinned(spark, capsys):
+    table = materialize(point_table(spark, [7, 1, 7, 2, 7, 2]))
+    assert "Exchange" not in plan_of(findable(table, 3), capsys)
+    assert frame(findable(table, 2), "id").index.tolist() == [0, 1, 2, 3, 5]
+
+
+def test_finding_noise_stores_no_core_point(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(dbscan, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    noise = dbscan.noise_ids(point_table(spark, [0, 1, 2, 3, 9]), eps=1, min_points=3)
+    assert frame(noise, "id").index.tolist() == [4]
+    assert [frame(rows, "id").index.tolist() for rows in stored] == [[0, 3, 4]]
+
+
+def test_a_customers_baskets_are_shuffled_before_they_are_parsed(spark, capsys):
+    invoices = spark.range(9000).selectExpr("id as invoice_id", "concat('[', id) as list_of_goods", "id as customer_id")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(baskets.basket_stats(materialize(invoices)), capsys))
+    assert any("list_of_goods#" in columns for columns in shuffled)
+    assert not any(" goods#" in columns for columns in shuffled)
