@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from numpy.testing import assert_array_equal
+from numpy.testing import assert_allclose, assert_array_equal
 
+from aislewise.operators.clustering.ward import WardTree
 from aislewise.operators.spatial.cells import Blocking, Cells
 from aislewise.operators.spatial.neighbours import neighbour_pairs
 from aislewise.sources import task_tables
@@ -30,6 +31,13 @@ def test_neighbours_among_ties_and_copies(spark, route):
     assert_array_equal(found["neighbour_id"].unstack(), brute_force.nearest_others(points, 5))
 
 
+def test_the_ward_tree(spark, route):
+    points = awkward_points(300, 3)
+    tree = WardTree.fit(point_table(spark, points), Blocking(min_cell_rows=40, max_cell_rows=160))
+    assert len(tree.sweeps) > 1
+    assert_allclose(frame(tree.linkage(), "merge_no"), brute_force.ward_linkage(points), rtol=1e-8)
+
+
 def test_the_queries_of_a_crowded_cell_are_dealt_out_evenly(spark):
     cells = Cells.fit(point_table(spark, awkward_points(300, 2)), SMALL_CELLS)
     queries = spark.range(6000).selectExpr("id", "int(id % 20 = 0) as cell")
