@@ -5,10 +5,13 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from aislewise.operators import imputation
 from aislewise.operators.clustering.ward import WardTree
+from aislewise.operators.scaling import MinMaxScaler
 from aislewise.operators.spatial.cells import Blocking, Cells
 from aislewise.operators.spatial.neighbours import neighbour_pairs
 from aislewise.sources import task_tables
+from aislewise.sources.tables import small_table
 from tests import brute_force
 from tests.support import awkward_points, frame, point_table
 
@@ -38,6 +41,19 @@ def test_the_ward_tree(spark, route):
     assert_allclose(frame(tree.linkage(), "merge_no"), brute_force.ward_linkage(points), rtol=1e-8)
 
 
+def test_donors_for_stray_gaps_a_region_without_a_column_and_an_empty_row(spark, route):
+    random = np.random.default_rng(0)
+    values = np.where(random.random((900, 4)) < 0.2, np.nan, random.random((900, 4)))
+    values[values[:, 0] < 0.25, 3], values[3] = np.nan, np.nan
+    values[100:110] = [0.5, np.nan, 0.5, np.nan]
+    rows = [(place, *(None if np.isnan(x) else x for x in row)) for place, row in enumerate(values)]
+    table = small_table(spark, rows, "customer_id bigint, a double, b double, c double, d double")
+    donors = table.where("customer_id < 800")
+    found = imputation.donor_values(table, MinMaxScaler.fit(donors, list("abcd")), donors, k=3, blocking=SMALL_CELLS)
+    filled = frame(imputation.fill_gaps(table, found, list("abcd")))
+    assert_allclose(filled, brute_force.imputed(values, values[:800], 3), rtol=1e-12)
+
+
 def test_the_queries_of_a_crowded_cell_are_dealt_out_evenly(spark):
     cells = Cells.fit(point_table(spark, awkward_points(300, 2)), SMALL_CELLS)
     queries = spark.range(6000).selectExpr("id", "int(id % 20 = 0) as cell")
