@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -140,22 +140,38 @@ def as_basket_stats(counts: DataFrame) -> DataFrame:
 
 
 def basket_stats(baskets: DataFrame) -> DataFrame:
-    """Each customer's distinct invoices, malformed lists included, and distinct products.
+    """Each customer's distinct invoices, malformed lists included, and distinct products."""
+    ordinary, busy_facts = _by_customer(baskets)
+    counts = ordinary.agg(
+        F.array_size(F.collect_set("invoice_id")).alias("invoices"),
+        F.array_size(F.array_distinct(F.flatten(F.collect_list("goods")))).alias("products"),
+    )
+    return as_basket_stats(count_facts(busy_facts).union(counts))
+
+
+def distinct_facts(baskets: DataFrame) -> DataFrame:
+    """Each of the ``purchase_facts`` once. An ordinary customer's follow each other, and none of them is shuffled."""
+    ordinary, busy_facts = _by_customer(baskets)
+    # Inside a struct, a missing invoice id is collected too.
+    gathered = ordinary.agg(
+        F.collect_set(F.struct("invoice_id")).alias("invoices"),
+        F.array_distinct(F.flatten(F.collect_list("goods"))).alias("items"),
+    )
+    facts = """concat(transform(invoices, one -> struct(one.invoice_id as invoice_id, string(null) as item)),
+                      transform(items, one -> struct(null as invoice_id, one as item)))"""
+    return busy_facts.union(gathered.selectExpr(CUSTOMER_ID, f"inline({facts})"))
+
+
+def _by_customer(baskets: DataFrame) -> tuple[GroupedData, DataFrame]:
+    """The parsed baskets of each ordinary customer, and the distinct ``purchase_facts`` of the busy ones.
 
     An ordinary customer's baskets travel whole, as list text, which is smaller than the parsed items. Only a busy one's
     are taken apart, so that no task gets them all.
     """
     known = baskets.where(F.col(CUSTOMER_ID).isNotNull())
     is_busy = is_frequent(known, f"xxhash64({CUSTOMER_ID})", BUSY_SHARE / 2)
-    ordinary = (
-        with_goods(known.where(~is_busy).repartition(CUSTOMER_ID))
-        .groupBy(CUSTOMER_ID)
-        .agg(
-            F.array_size(F.collect_set("invoice_id")).alias("invoices"),
-            F.array_size(F.array_distinct(F.flatten(F.collect_list("goods")))).alias("products"),
-        )
-    )
-    return as_basket_stats(count_facts(purchase_facts(known.where(is_busy)).distinct()).union(ordinary))
+    ordinary = with_goods(known.where(~is_busy).repartition(CUSTOMER_ID))
+    return ordinary.groupBy(CUSTOMER_ID), purchase_facts(known.where(is_busy)).distinct()
 
 
 def item_categories(mapping: DataFrame) -> DataFrame:

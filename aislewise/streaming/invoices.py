@@ -125,7 +125,7 @@ def store_checkout_offers(feed: DataFrame, segments: DataFrame, rules: DataFrame
 
 def start_basket_stats(history: DataFrame, outputs: Outputs) -> None:
     """Store which invoices and items each customer has had so far, for ``track_basket_stats`` to start from."""
-    facts = outputs.store("history_facts", baskets.purchase_facts(history).distinct())
+    facts = outputs.store("history_facts", baskets.distinct_facts(history))
     outputs.write("history_counts", baskets.count_facts(facts))
 
 
@@ -142,11 +142,12 @@ def track_basket_stats(feed: DataFrame, outputs: Outputs) -> DataFrame:
     schema = "customer_id bigint, invoices bigint, products bigint"
     counts = BatchTable(spark, outputs.path("counts"), schema, summed_by(CUSTOMER_ID))
 
-    def handle(fresh: DataFrame, batch: int) -> None:
-        counts.add(batch, baskets.count_facts(fresh))
+    def handle(gains: DataFrame, batch: int) -> None:
+        counts.add(batch, gains)
 
+    fresh = first_arrivals(arriving, arriving.columns, history)
     with default_settings(spark, SEEDED_STATE):
-        process_available(first_arrivals(arriving, arriving.columns, history), outputs.path("_progress"), handle)
+        process_available(fresh, outputs.path("_progress"), handle, summarise=baskets.count_facts)
     earlier = outputs.read("history_counts").selectExpr(CUSTOMER_ID, "invoices as earlier")
     gained = counts.read().join(earlier, CUSTOMER_ID, "left")
     gained = gained.withColumn("new_invoices", F.col("invoices") - F.zeroifnull("earlier"))

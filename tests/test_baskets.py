@@ -213,3 +213,14 @@ def test_basket_stats_are_the_same_for_busy_and_ordinary_customers(spark, monkey
     treat_as_busy(monkeypatch, remainders)
     expected = [(1, 2, 2), (2, 2, 2), (3, None, None), (4, 1, 0), (5, 1, 0)]
     assert rows_of(baskets.basket_stats(repeating_baskets(spark))) == expected
+
+
+@pytest.mark.parametrize("busy", ["false", "customer_id = 1"])
+def test_distinct_facts_need_no_shuffle_of_an_ordinary_customers_facts(spark, monkeypatch, capsys, busy):
+    monkeypatch.setattr(baskets, "is_frequent", lambda *_: F.expr(busy))
+    rows = [(1, "['a', 'a']", 1), (1, "['b']", 1), (None, "['c']", 1), (None, "[", 2), (2, None, 3), (3, "[]", None)]
+    facts = baskets.distinct_facts(small_table(spark, rows, "invoice_id long, list_of_goods string, customer_id long"))
+    expected = [(1, 1, None), (1, None, None), *[(1, None, item) for item in "abc"], (2, None, None), (3, 2, None)]
+    facts.explain()
+    assert (capsys.readouterr().out.count("Exchange") == 1) == (busy == "false")
+    assert sorted(map(tuple, facts.collect()), key=str) == sorted(expected, key=str)
