@@ -63,7 +63,7 @@ def _pivots(points: DataFrame, per_cluster: int, available: Sequence[int]) -> li
 
 
 def _moments(points: DataFrame, pivots: list[np.ndarray]) -> list[np.ndarray]:
-    """Per cluster and pivot, the summed ``_products`` of ``(1, y, |y|²)``, with y measured from the first pivot."""
+    """Per cluster and pivot, the summed ``column_products`` of ``(1, y, |y|²)``, y measured from the first pivot."""
     starts = np.cumsum([0, *map(len, pivots)])
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,8 @@ def _moments(points: DataFrame, pivots: list[np.ndarray]) -> list[np.ndarray]:
             matrix, sizes = arrays.as_matrix(batch["point"]), batch["size"].to_numpy()
             for cluster, rows in arrays.grouped(np.arange(len(batch)), batch["cluster"].to_numpy()).items():
                 moved = matrix[rows] - pivots[cluster][0]
-                products = _products(np.column_stack([np.ones(len(rows)), moved, arrays.squared_lengths(moved)]))
+                extended = np.column_stack([np.ones(len(rows)), moved, arrays.squared_lengths(moved)])
+                products = arrays.column_products(extended)
                 used, nearest = np.unique(arrays.nearest_centre(matrix[rows], pivots[cluster]), return_inverse=True)
                 sums = arrays.sum_by(nearest, products * sizes[rows, None], len(used))
                 yield pa.record_batch({"pivot": starts[cluster] + used, "sums": arrays.matrix_column(sums)})
@@ -107,12 +108,7 @@ def _distance_bounds(moved: np.ndarray, moments: np.ndarray) -> Iterator[np.ndar
     both_ways = moments * (2 - np.eye(terms)[np.triu_indices(terms)])
     for rows in arrays.strips(len(moved), len(moments)):
         squares = np.maximum(factors[rows] @ moments[:, :terms].T, 0)
-        fourths = np.maximum(_products(factors[rows]) @ both_ways.T, np.square(squares) / moments[:, 0] + 1e-300)
+        products = arrays.column_products(factors[rows])
+        fourths = np.maximum(products @ both_ways.T, np.square(squares) / moments[:, 0] + 1e-300)
         lower, upper = squares * np.sqrt(squares / fourths), np.sqrt(squares * moments[:, 0])
         yield np.stack([lower.sum(axis=1), upper.sum(axis=1)])
-
-
-def _products(columns: np.ndarray) -> np.ndarray:
-    """The products of every two columns, those with the first one first."""
-    one, other = np.triu_indices(columns.shape[1])
-    return columns[:, one] * columns[:, other]
